@@ -1,0 +1,67 @@
+"""Stored tables that are kept current by rewriting only the buckets that a change touches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sitelabels.sources import files
+from sitelabels.sources.tables import LabTables
+from sitelabels.sources.versioned import VersionedTable, by_folder
+from sitelabels.sources.workspace import materialize
+
+MIN_BUCKETS = 4
+MAX_BUCKETS = 4096
+SOURCE_BYTES_PER_BUCKET = 512 * 1024**2
+
+
+def bucket_count_for(tables: LabTables, source: str) -> int:
+    """A number of buckets that suits a table derived from the named input table."""
+    wanted = files.size_in_bytes(tables.spark, tables.path(source)) // SOURCE_BYTES_PER_BUCKET
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, wanted))
+
+
+class BucketedTable:
+    """A `VersionedTable` whose rows are spread over folders by the hash of `keys`.
+
+    `bucket_count` applies to a new table; an existing one keeps its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_count: int = MIN_BUCKETS) -> None:
+        self.storage = VersionedTable(spark, path, partition_by="bucket")
+        self.keys = list(keys)
+        self.bucket_count = self.notes().get("bucket_count", bucket_count)
+
+    def exists(self) -> bool:
+        return self.storage.exists()
+
+    def notes(self) -> dict[str, Any]:
+        commit = self.storage.last_commit()
+        return commit.notes if commit else {}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        return self.storage.read(buckets).drop("bucket")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which the rows' keys belong; never more than `bucket_count`."""
+        return [row[0] for row in rows.select(self._bucket()).distinct().collect()]
+
+    def replace(self, rows: DataFrame, buckets: Collection[int] | None = None, **notes: Any) -> None:
+        """Make `rows` the whole table, or the whole content of some buckets."""
+        bucketed = by_folder(rows.withColumn("bucket", self._bucket()), "bucket")
+        self.storage.replace(bucketed, buckets, bucket_count=self.bucket_count, **notes)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
+        """Replace the touched buckets by `combine(their rows, changes)`. The first changes start the table."""
+        if not self.exists():
+            self.replace(changes, **notes)
+            return
+        changes = materialize(changes)
+        buckets = self.buckets_of(changes)
+        self.replace(combine(self.read(buckets), changes), buckets, **notes)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.bucket_count))

@@ -1,0 +1,108 @@
+"""Parquet tables that can be replaced, whole or by partition, while others read them.
+
+Every write goes to a new folder, and a small commit file then names the folders that make up the table.
+Readers follow the newest commit, so they never see a half-written table, and a job that is stopped leaves
+the previous one intact. Nothing is overwritten or removed; `superseded` lists what a retention job may drop.
+A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from sitelabels.sources import files
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One state of a table: its folders, relative to the table's path, and the writer's own notes."""
+
+    number: int
+    schema: dict[str, Any]
+    folders: list[str]
+    notes: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """The table at `path`, optionally with one folder per value of a column of integers or plain words."""
+
+    spark: SparkSession
+    path: str
+    partition_by: str | None = None
+
+    def last_commit(self) -> Commit | None:
+        number = files.count_matches(self.spark, f"{self.path}/_commits/*.json")
+        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(number)))) if number else None
+
+    def exists(self) -> bool:
+        return self.last_commit() is not None
+
+    def read(self, partitions: Collection[int | str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes do not change the returned frame."""
+        commit = self.last_commit()
+        if commit is None:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        schema = StructType.fromJson(commit.schema)
+        folders = commit.folders if partitions is None else _folders_of(commit.folders, partitions)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.drop("table_version") if self.partition_by is None else rows.selectExpr(*schema.names)
+
+    def replace(self, rows: DataFrame, partitions: Collection[int | str] | None = None, **notes: Any) -> None:
+        """Make `rows` the whole table, or the whole content of the given partitions.
+
+        A given partition without rows becomes empty. `notes` are committed together with the rows.
+        """
+        previous = self.last_commit() or Commit(0, {}, [], {})
+        folders = self._write(rows, f"table_version=v{previous.number + 1}-{uuid.uuid4().hex[:12]}")
+        if partitions is not None:
+            if len(_folders_of(folders, partitions)) < len(folders):
+                raise ValueError(f"Some rows lie outside the partitions of {self.path} that they replace")
+            folders += set(previous.folders) - set(_folders_of(previous.folders, partitions))
+        commit = Commit(previous.number + 1, rows.schema.jsonValue(), sorted(folders), {**previous.notes, **notes})
+        files.publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer uses. Ask while no job is writing to it."""
+        commit = self.last_commit()
+        versions = files.matching_names(self.spark, f"{self.path}/table_version=*")
+        written = {folder for version in versions for folder in self._folders_in(version)}
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(commit.folders if commit else []))]
+
+    def _write(self, rows: DataFrame, version: str) -> list[str]:
+        rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
+        return self._folders_in(version)
+
+    def _folders_in(self, version: str) -> list[str]:
+        if self.partition_by is None:
+            return [version]
+        names = files.matching_names(self.spark, f"{self.path}/{version}/{self.partition_by}=*")
+        return [f"{version}/{name}" for name in names]
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
+
+def _folders_of(folders: list[str], partitions: Collection[int | str]) -> list[str]:
+    wanted = {str(partition) for partition in partitions}
+    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+
+
+def by_folder(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a partitioned write: few files per folder, yet several writers for a large one."""
+    return rows.hint("rebalance", column)
+
+
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at `path` with the rows, and return them as read back."""
+    table = VersionedTable(rows.sparkSession, path)
+    table.replace(rows)
+    return table.read()
