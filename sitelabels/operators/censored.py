@@ -1,0 +1,194 @@
+"""Estimating a concentration distribution when non-detects tell only that a value lies below a limit."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sitelabels.operators.hot_groups import join_back, running_totals
+from sitelabels.sources.workspace import materialize
+
+# A group with more distinct values than this is fitted by passes over many tasks, not inside one.
+VALUES_PER_TASK = 50_000
+
+_MAX_NEWTON_STEPS = 200
+_STEP_TOLERANCE = 1e-11
+_TERM_COUNT = 6
+
+
+def kaplan_meier_means(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group with a detect: `value_count`, `detect_count`, `km_mean` and `half_limit_mean`.
+
+    Going up through the values, each detected one pulls the mean so far toward itself by its share of the
+    rows at or below it. Such steps compose, so they are combined within slices and then across them.
+    """
+    histogram = rows.groupBy(*keys, "result_value").agg(F.expr("count(*) AS rows"), F.expr("count_if(detected) AS detects"))
+    ranked = running_totals(histogram, keys, ["result_value"], ["rows", "detects"]).where("total_detects > 0")
+    steps = ranked.selectExpr(
+        *keys,
+        "slice",
+        "result_value",
+        "rows AS value_count",
+        "detects AS detect_count",
+        "double(result_value) * (rows + detects) / 2 AS half_limit_sum",
+        # The lowest detect takes all the mass that lies below it.
+        "IF(detects > 0 AND detects = running_detects, 1D, detects / running_rows) AS pull",
+    ).withColumns({"gain": F.expr("pull * double(result_value)"), "keep": F.expr("1 - pull")})
+    groups = _compose(_compose(steps, [*keys, "slice"], "result_value"), keys, "slice")
+    return groups.selectExpr(
+        *keys, "value_count", "detect_count", "gain AS km_mean", "half_limit_sum / value_count AS half_limit_mean"
+    )
+
+
+def _compose(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Chain the steps `mean -> keep * mean + gain` of each key into one, and add up their counts."""
+    later = Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        steps.withColumn("kept_later", F.product("keep").over(later))
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(gain * coalesce(kept_later, 1)) AS gain"),
+            F.product("keep").alias("keep"),
+            *(F.sum(name).alias(name) for name in ("value_count", "detect_count", "half_limit_sum")),
+        )
+    )
+
+
+def fit_lognormal(
+    rows: DataFrame, keys: Sequence[str], min_distinct_detects: int, values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
+    """Per group of positive values: `value_count`, `detect_count` and the most likely `log_mean` and `log_sd`."""
+    histogram = rows.groupBy(*keys, "detected", "result_value").agg(F.count("*").alias("weight"))
+    histogram = materialize(histogram.selectExpr(*keys, "detected", "weight", "ln(result_value) AS log_value"))
+    summary = [
+        F.expr("sum(weight) AS value_count"),
+        F.expr("sum(IF(detected, weight, 0)) AS detect_count"),
+        F.expr("count(*) AS distinct_values"),
+        F.expr("count_if(detected) AS distinct_detects"),
+        F.expr("avg(IF(detected, log_value, NULL)) AS centre"),
+        F.expr("stddev_pop(log_value) AS spread"),
+    ]
+    fittable = f"distinct_detects >= {min_distinct_detects} AND spread > 0"
+    large = histogram.groupBy(*keys).agg(*summary).where(f"{fittable} AND distinct_values > {values_per_task}").toArrow()
+    large_groups = rows.sparkSession.createDataFrame(large.append_column("group_no", pa.array(np.arange(len(large)))))
+
+    ordinary = join_back(histogram, large_groups, keys, "left_anti").groupBy(*keys).agg(*summary, _observations())
+    schema = large_groups.drop("group_no").schema.add("shift", "double").add("scale", "double")
+    fitted = ordinary.where(fittable).mapInArrow(_fit_batches, schema)
+    if len(large):
+        estimates = _fit_across_tasks(join_back(histogram, large_groups, keys), len(large), values_per_task)
+        fitted = fitted.unionByName(rows.sparkSession.createDataFrame(_with_estimates(large, estimates)))
+    return fitted.selectExpr(
+        *keys, "value_count", "detect_count", "centre + spread * shift / scale AS log_mean", "spread / scale AS log_sd"
+    )
+
+
+def _observations():
+    return F.expr("collect_list(struct(log_value, weight, detected)) AS observations")
+
+
+def _with_estimates(groups: pa.Table | pa.RecordBatch, estimates: np.ndarray) -> pa.Table | pa.RecordBatch:
+    return groups.append_column("shift", pa.array(estimates[:, 0])).append_column("scale", pa.array(estimates[:, 1]))
+
+
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        estimates = _maximise(_Likelihood.of(batch).terms, len(batch))
+        yield _with_estimates(batch.drop_columns(["observations"]), estimates)
+
+
+def _fit_across_tasks(values: DataFrame, group_count: int, values_per_task: int) -> np.ndarray:
+    """Fit groups that are too large for one task. Each Newton step sums the likelihood over their chunks."""
+    chunk = F.expr(f"pmod(xxhash64(log_value), distinct_values div {values_per_task} + 1) AS chunk")
+    chunks = materialize(values.groupBy("group_no", "centre", "spread", chunk).agg(_observations()))
+
+    def summed_terms(estimates: np.ndarray) -> np.ndarray:
+        def chunk_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                terms = _Likelihood.of(batch).terms(estimates[batch["group_no"].to_numpy()])
+                yield pa.record_batch({"group_no": batch["group_no"], "terms": terms.tolist()})
+
+        sums = F.array(*(F.sum(F.col("terms")[position]) for position in range(_TERM_COUNT)))
+        totals = chunks.mapInArrow(chunk_terms, "group_no long, terms array<double>").groupBy("group_no").agg(sums)
+        return np.array([terms for _, terms in sorted(totals.collect())])
+
+    return _maximise(summed_terms, group_count)
+
+
+@dataclass(frozen=True)
+class _Likelihood:
+    """The standardised observations of a batch of rows, flattened.
+
+    A log value z is modelled by `scale * z - shift` being standard normal. In these parameters the
+    log-likelihood is concave (Olsen, 1978), so Newton's method finds its only maximum.
+    """
+
+    row: np.ndarray
+    z: np.ndarray
+    weight: np.ndarray
+    detected: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> _Likelihood:
+        row = batch["observations"].value_parent_indices().to_numpy()
+        log_value, weight, detected = (
+            field.to_numpy(zero_copy_only=False) for field in batch["observations"].flatten().flatten()
+        )
+        return cls(row, (log_value - batch["centre"].to_numpy()[row]) / batch["spread"].to_numpy()[row], weight, detected)
+
+    def terms(self, estimates: np.ndarray) -> np.ndarray:
+        """Per row: the log-likelihood, its two first derivatives and its three second derivatives, negated."""
+        shift, scale = estimates[self.row].T
+        u = scale * self.z - shift
+        log_likelihood, slope, curvature = np.log(scale) - u * u / 2, -u, np.ones_like(u)
+
+        below = u[~self.detected]
+        log_below = _log_normal_cdf(below)
+        hazard = np.exp(-below * below / 2 - log_below) / math.sqrt(2 * math.pi)
+        log_likelihood[~self.detected] = log_below
+        slope[~self.detected] = hazard
+        curvature[~self.detected] = hazard * (hazard + below)
+
+        terms = [
+            log_likelihood,
+            -slope,
+            slope * self.z + self.detected / scale,
+            curvature,
+            -curvature * self.z,
+            curvature * self.z**2 + self.detected / scale**2,
+        ]
+        return np.column_stack([np.bincount(self.row, self.weight * term, len(estimates)) for term in terms])
+
+
+def _log_normal_cdf(u: np.ndarray) -> np.ndarray:
+    """The logarithm of the normal distribution function, by its asymptotic series where it would underflow."""
+    tail = np.minimum(u, -35.0)
+    series = np.log1p(-(tail**-2) + 3 * tail**-4 - 15 * tail**-6) - tail * tail / 2 - np.log(-tail * math.sqrt(2 * math.pi))
+    direct = np.log(np.vectorize(math.erfc, otypes=[float])(-np.maximum(u, -35.0) / math.sqrt(2)) / 2)
+    return np.where(u < -35.0, series, direct)
+
+
+def _maximise(terms_at: Callable[[np.ndarray], np.ndarray], group_count: int) -> np.ndarray:
+    """Newton's method for all groups at once, halving any step that lowers a group's likelihood."""
+    estimates = np.tile([0.0, 1.0], (group_count, 1))
+    terms = terms_at(estimates)
+    damping = np.ones(group_count)
+    for _ in range(_MAX_NEWTON_STEPS):
+        information = terms[:, [3, 4, 4, 5]].reshape(-1, 2, 2)
+        step = np.linalg.solve(information, terms[:, 1:3, None])[:, :, 0]
+        # The scale must stay positive, so it may at most halve in one step.
+        step *= (damping / np.maximum(1, -2 * step[:, 1] / estimates[:, 1]))[:, None]
+        if np.all(np.abs(step) <= _STEP_TOLERANCE * (1 + np.abs(estimates))):
+            return estimates + step
+        trial = terms_at(estimates + step)
+        no_worse = trial[:, 0] >= terms[:, 0] - 1e-12 * (1 + np.abs(terms[:, 0]))
+        estimates = np.where(no_worse[:, None], estimates + step, estimates)
+        terms = np.where(no_worse[:, None], trial, terms)
+        damping = np.where(no_worse, 1, damping / 2)
+    raise ArithmeticError(f"The lognormal fit did not converge in {_MAX_NEWTON_STEPS} steps")
