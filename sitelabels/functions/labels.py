@@ -70,6 +70,10 @@ def label_depth_intervals(start: Column | str, end: Column | str, unit: Column |
     return F.concat(interval, F.coalesce(F.concat(F.lit(" ("), unit, F.lit(")")), F.lit("")))
 
 
+def clip_text(text: Column | str, width: int) -> Column:
+    return F.substring(text, 1, width)
+
+
 def align_text(text: Column, width: Column) -> Column:
     """Text padded on the right to a width. Without a width it stays as it is."""
     return F.coalesce(F.rpad(text, width, " "), text)

@@ -24,18 +24,18 @@ def governing_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(governing_value().alias("result_value"), F.bool_or("detected").alias("detected"))
 
 
+def governing_order(carry: Sequence[str] = ()) -> Column:
+    """A struct that sorts the governing result first, the lowest id on ties, and holds the `carry` columns."""
+    signed_value = F.expr("IF(detected, -result_value, result_value) AS signed_value")
+    return F.struct(F.expr("NOT detected AS undetected"), signed_value, "result_id", *carry)
+
+
 def governing_results(rows: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Like `governing_values`, with the governing row's `result_id` and `carry` columns.
 
-    Ties go to the lowest id. `candidate_count` tells how many rows competed.
+    `candidate_count` tells how many rows competed.
     """
-    candidate = F.struct(
-        F.expr("NOT detected AS undetected"),
-        F.expr("IF(detected, -result_value, result_value) AS signed_value"),
-        "result_id",
-        *carry,
-    )
-    best = rows.groupBy(*keys).agg(F.min(candidate).alias("best"), F.count("*").alias("candidate_count"))
+    best = rows.groupBy(*keys).agg(F.min(governing_order(carry)).alias("best"), F.count("*").alias("candidate_count"))
     return best.selectExpr(
         *keys,
         "IF(best.undetected, best.signed_value, -best.signed_value) AS result_value",

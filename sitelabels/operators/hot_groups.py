@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sitelabels.sources.workspace import materialize
@@ -25,6 +25,13 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows for work that costs far more than their size suggests, so that Spark must not merge the tasks."""
+    task_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = rows.withColumn("group_hash", F.xxhash64(*keys))
+    return hashed.repartition(task_count, "group_hash").groupBy("group_hash", *keys)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelabels.operators.hot_groups import join_back
+from sitelabels.operators.hot_groups import join_back, spread_groups
 from sitelabels.sources.workspace import materialize
 
 SUPPORT_CELL = 50
@@ -95,7 +95,7 @@ def krige(supports: DataFrame, variograms: DataFrame) -> DataFrame:
         tiles = f"sequence(floor(({axis} - {SEARCH_RADIUS}) / {side}), floor(({axis} + {SEARCH_RADIUS}) / {side}))"
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.expr(tiles)))
     schema = "facility_id long, node_x long, node_y long, support_count long, estimate double, estimate_sd double"
-    return tiled.groupBy("facility_id", "tile_x", "tile_y").applyInArrow(_krige_tile, schema)
+    return spread_groups(tiled, ["facility_id", "tile_x", "tile_y"]).applyInArrow(_krige_tile, schema)
 
 
 def _krige_tile(supports: pa.Table) -> pa.Table:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelabels.functions.geometry import grid_index
+from sitelabels.operators.hot_groups import spread_groups
 from sitelabels.sources.workspace import materialize
 
 # Where a label may lie from its point, in order of preference, with the offset of its lower left corner in boxes.
@@ -75,7 +76,7 @@ def _settle(pending: DataFrame, width: int, height: int, labels_per_task: int) -
         return outcome.filter(labels["at_home"].to_numpy() & (corners != _UNSETTLED))
 
     schema = "facility_id long, priority long, x long, y long, corner int"
-    return batch.groupBy(*tile).applyInArrow(settle_tile, schema)
+    return spread_groups(batch, tile).applyInArrow(settle_tile, schema)
 
 
 def _choose_corners(labels: dict[str, np.ndarray], width: int, height: int) -> np.ndarray:

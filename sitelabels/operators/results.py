@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitelabels.functions.numbers import parse_number
 from sitelabels.keys import LOCATION
+from sitelabels.operators.hot_groups import join_back
 
 
 def normalize_fraction(tests: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def convert_units(rows: DataFrame, factors: DataFrame, value: str, unit: str, ta
     joined = rows.join(steps, (F.col("from_unit") == F.col(unit)) & (F.col("to_unit") == target), "left")
     return joined.withColumns(
         {
-            value: F.expr(f"{value} * coalesce(factor, 1)"),
+            value: F.expr(f"coalesce(factor * {value}, {value})"),
             unit: F.coalesce("to_unit", unit),
             "converted": F.isnotnull("factor"),
         }
@@ -61,14 +62,14 @@ def positions(coordinates: DataFrame, coord_type: str | None) -> DataFrame:
     return cast_coordinates(chosen)
 
 
-def join_coordinates(rows: DataFrame, coordinates: DataFrame, coord_type: str | None, how: str = "left") -> DataFrame:
-    """Add the `x_coord` and `y_coord` of each row's location."""
-    return rows.join(positions(coordinates, coord_type), LOCATION, how)
+def join_coordinates(rows: DataFrame, places: DataFrame, how: str = "left") -> DataFrame:
+    """Add the `x_coord` and `y_coord` of each row's location, from `positions`."""
+    return rows.join(places, LOCATION, how)
 
 
 def join_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the name and area of each row's location, null where it is unknown."""
-    return rows.join(locations.withColumn("loc_name", F.rtrim("loc_name")), LOCATION, "left")
+    return join_back(rows, locations.withColumn("loc_name", F.rtrim("loc_name")), LOCATION, "left")
 
 
 def join_subfacility(rows: DataFrame, subfacilities: DataFrame) -> DataFrame:

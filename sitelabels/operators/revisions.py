@@ -40,12 +40,7 @@ def latest_versions(versions: DataFrame, summed: Sequence[str] = ()) -> DataFram
     return reduced.selectExpr("result_id", "latest.*", *summed)
 
 
-def apply_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Bring one version per result up to date. Any revision beats an original, whenever that was loaded."""
-    untouched = current.where("revision_id IS NULL").join(changes, "result_id", "left_anti")
-    revised = latest_versions(current.where("revision_id IS NOT NULL").unionByName(changes))
-    return untouched.unionByName(revised)
-
-
-def surviving_results(versions: DataFrame) -> DataFrame:
-    return versions.where("NOT is_deleted").drop("is_deleted")
+def revise_results(originals: DataFrame, latest: DataFrame) -> DataFrame:
+    """The results that survive their latest revisions. Any revision beats an original, whenever that was loaded."""
+    current = originals.join(latest, "result_id", "left_anti").unionByName(latest)
+    return current.where("NOT is_deleted").drop("is_deleted")

@@ -71,6 +71,10 @@ def filter_fraction(rows: DataFrame, t_or_d: Column) -> DataFrame:
     return rows.where(F.col("match_fraction") == F.when(t_or_d == "T", "T").otherwise("D"))
 
 
+def filter_validated(rows: DataFrame) -> DataFrame:
+    return rows.where(is_validated())
+
+
 def filter_tasks(rows: DataFrame, codes: Iterable[str] | None) -> DataFrame:
     return rows.where(in_tasks(codes))
 

@@ -1 +1,4 @@
-"""Batch jobs. Each takes a session and the folder of the input tables, and returns a DataFrame."""
+"""Batch jobs.
+
+Each takes a session and a `Source`, usually the folder of the input tables, and returns a DataFrame.
+"""

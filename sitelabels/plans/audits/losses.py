@@ -13,7 +13,7 @@ from sitelabels.operators.results import cast_coordinates, normalize_fraction
 from sitelabels.operators.selection import in_tasks, is_field_sample, is_reportable, is_target
 from sitelabels.plans.core import stages
 from sitelabels.sources.schemas import TABLES
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import VOLATILES, WATER, ReportSpec
 
 # Each link's child table, parent table and the column that refers from one to the other.
@@ -27,9 +27,9 @@ LINKS = {
 }
 
 
-def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def broken_references(spark: SparkSession, source: Source) -> DataFrame:
     """Per facility, how many rows each join of the reports would lose or leave unnamed."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
 
     def references(link: str, child: str, parent: str, column: str) -> DataFrame:
         keys = ["facility_id", column] if "facility_id" in TABLES[parent] else [column]
@@ -51,9 +51,9 @@ def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def selection_funnel(spark: SparkSession, data_dir: str, spec: ReportSpec = VOLATILES) -> DataFrame:
+def selection_funnel(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
     """Why results are missing from the detects report: every result, counted under the first rule it fails."""
-    tables = LabTables(spark, data_dir).for_facility(spec.facility_id)
+    tables = open_tables(spark, source).for_facility(spec.facility_id)
     samples = tables.read("samples").select(
         "sample_id",
         "facility_id",
@@ -88,9 +88,9 @@ def selection_funnel(spark: SparkSession, data_dir: str, spec: ReportSpec = VOLA
     return counts.withColumn("share", F.col("result_count") / facility_total)
 
 
-def unmapped_locations(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def unmapped_locations(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The locations whose results cannot be put on the map, with the cause and what stays unseen."""
-    tables = LabTables(spark, data_dir).for_facility(spec.facility_id)
+    tables = open_tables(spark, source).for_facility(spec.facility_id)
     wanted = F.col("coord_type_code").eqNullSafe(spec.coord_type)
     coordinates = (
         cast_coordinates(tables.read("coordinates"))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from sitelabels.functions.numbers import parse_number
 from sitelabels.operators.screening import listed_levels, one_level_set
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 
-def unit_mismatch_audit(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def unit_mismatch_audit(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Where detects and their levels are in different units, and how many flags an unconverted level gets wrong."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     as_listed = listed_levels(one_level_set(tables.lookup("action_levels"), spec.level_set))
     detects = stages.screened(tables, spec).where("detected AND result_value IS NOT NULL")
     return (
@@ -57,12 +57,12 @@ def shortest_routes(steps: Iterable[tuple[str, str, Decimal]], target: str) -> d
     return routes
 
 
-def chained_unit_conversion(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def chained_unit_conversion(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The results that escape screening because their unit reaches the report unit only through other units.
 
     The routes depend on the fixed catalogue of unit factors alone, so they are worked out once and joined in.
     """
-    tables = LabTables(spark, data_dir).for_facility(spec.facility_id)
+    tables = open_tables(spark, source).for_facility(spec.facility_id)
     routes = shortest_routes(tables.read("unit_factors").collect(), spec.units)
     chains = [
         {"result_unit": unit, "step_count": length, "total_factor": float(product)}

@@ -10,19 +10,19 @@ from sitelabels.keys import SERIES
 from sitelabels.operators.labels import format_result_cells
 from sitelabels.operators.results import convert_results, join_coordinates, join_locations, join_sample_tests
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 
-def results_view(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def results_view(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """One flat row per result, in the report unit and with map coordinates.
 
     Only the spec's facility, unit and coordinate type apply. A result needs its test, sample and analyte;
     an unknown location or missing coordinates leave nulls.
     """
-    tables = LabTables(spark, data_dir).for_facility(spec.facility_id)
+    tables = open_tables(spark, source).for_facility(spec.facility_id)
     samples = join_locations(tables.read("samples"), tables.read("locations"))
-    samples = join_coordinates(samples, tables.read("coordinates"), spec.coord_type)
+    samples = join_coordinates(samples, stages.positions_of(tables, spec))
     samples = samples.withColumns({name: F.col(name).cast("double") for name in ("x_coord", "y_coord")})
     rows = stages.results_of(tables, join_sample_tests(samples, tables.read("tests")), tables.read("results"))
     return convert_results(rows, tables.lookup("unit_factors"), F.lit(spec.units)).select(
@@ -58,9 +58,9 @@ def results_view(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -
     )
 
 
-def screened_results(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def screened_results(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """A method group's reportable target results, with the detects that reach their level flagged."""
-    return stages.screened(LabTables(spark, data_dir), spec).select(
+    return stages.screened(open_tables(spark, source), spec).select(
         "result_id",
         "facility_id",
         "sample_id",
@@ -83,20 +83,20 @@ def screened_results(spark: SparkSession, data_dir: str, spec: ReportSpec = WATE
     )
 
 
-def result_labels(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def result_labels(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The label text of every screened result, such as `< 1,234.5 J`, and its value, level and flag cells."""
-    cells = format_result_cells(stages.screened(LabTables(spark, data_dir), spec))
+    cells = format_result_cells(stages.screened(open_tables(spark, source), spec))
     return cells.select(
         "result_id", "result_label", "label_cell", "value_cell", "level_cell", "detect_cell", "exceed_cell"
     )
 
 
-def daily_values(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def daily_values(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The one result that governs each location, analyte, fraction and day.
 
     Primaries, duplicates, depths and reruns compete: the highest detect wins, or else the lowest limit.
     """
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     return stages.with_levels(stages.daily_results(tables, spec, ["task_code"]), tables, spec).select(
         *SERIES,
         "sample_day",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.concurrency import run_together
-from sitelabels.sources.tables import LabTables, canonical_spellings
+from sitelabels.sources.tables import LabTables, Source, canonical_spellings, open_tables
 from sitelabels.sources.versioned import VersionedTable, by_folder
 from sitelabels.sources.workspace import fresh_folder
 
@@ -21,14 +21,14 @@ def _stored(spark: SparkSession, store_dir: str, table: str) -> VersionedTable:
 
 
 def load_facility_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, facility_id: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, facility_id: int | None = None
 ) -> DataFrame:
     """Store the tables with normalised codes and one folder per facility, and count what was stored.
 
     With `facility_id`, only that facility is reloaded. No table is touched unless all have the declared columns.
     """
     output_dir = output_dir or fresh_folder(spark, "facility-store")
-    tables = LabTables(spark, data_dir).for_facility(facility_id)
+    tables = open_tables(spark, source).for_facility(facility_id)
 
     def load(table: str) -> DataFrame:
         store = _stored(spark, output_dir, table)
@@ -45,9 +45,9 @@ def load_facility_store(
     )
 
 
-def open_facility_store(spark: SparkSession, store_dir: str, data_dir: str, facility_id: int | None = None) -> LabTables:
-    """Tables that read from the store, listing only the facility's folders, and take catalogues from `data_dir`."""
-    tables = LabTables(spark, data_dir).for_facility(facility_id)
+def open_facility_store(spark: SparkSession, store_dir: str, source: Source, facility_id: int | None = None) -> LabTables:
+    """Tables that read from the store, listing only the facility's folders, and take catalogues from `source`."""
+    tables = open_tables(spark, source).for_facility(facility_id)
     return tables.substitute(
         **{table: _stored(spark, store_dir, table).read(tables.facility_ids) for table in STORED_TABLES}
     )

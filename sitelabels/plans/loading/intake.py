@@ -13,7 +13,7 @@ from sitelabels.functions.codes import LIST_SEPARATOR, code, unit_code
 from sitelabels.functions.numbers import parse_number
 from sitelabels.operators.revisions import is_delete
 from sitelabels.sources.revision_files import read_revision_files
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.versioned import VersionedTable
 from sitelabels.sources.workspace import fresh_folder
 
@@ -72,8 +72,8 @@ def find_problems(tables: LabTables) -> DataFrame:
     return joined.select(*results.columns, F.nullif(problems, F.lit("")).alias("problems"))
 
 
-def validate_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_results(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Quarantine the results that would break a report or silently fall out of it, and list them."""
     path = f"{output_dir or fresh_folder(spark, 'validation')}/checked_results"
-    table = _store_checked(find_problems(LabTables(spark, data_dir)), F.isnull("problems"), path)
+    table = _store_checked(find_problems(open_tables(spark, source)), F.isnull("problems"), path)
     return table.read([QUARANTINED]).select("result_id", "facility_id", "result_text", "problems")

@@ -9,44 +9,39 @@ from sitelabels.concurrency import run_together
 from sitelabels.keys import LOCATION
 from sitelabels.operators.hot_groups import join_back, number_rows
 from sitelabels.operators.layout import CELL_COLUMNS
-from sitelabels.operators.revisions import (
-    apply_versions,
-    latest_versions,
-    original_versions,
-    revised_versions,
-    surviving_results,
-)
+from sitelabels.operators.revisions import latest_versions, original_versions, revise_results, revised_versions
 from sitelabels.plans.core import stages
+from sitelabels.plans.loading.revised_results import RevisedResults
 from sitelabels.plans.reports.detects import detects_labels, list_detects
 from sitelabels.plans.reports.stored import STORED_COLUMNS, label_table, replace_locations
-from sitelabels.sources.bucketed import BucketedTable, bucket_count_for
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.bucketed import bucket_count_for
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.versioned import store_table
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import VOLATILES, ReportSpec
-from sitelabels.streaming.sinks import merge_stream
+from sitelabels.streaming.sinks import fold_stream
 
 
 def merge_result_revisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Merge the delivered revision files into a stored copy of the results, batch by batch, and return it.
+    """Merge the delivered revision files into a stored results table, batch by batch, and return that table.
 
     The first run stores the results. Each batch is committed on its own, so a stopped run leaves the earlier
     table readable, and the next one with the same `output_dir` takes up the remaining files.
     """
     output_dir = output_dir or fresh_folder(spark, "merged-results")
-    tables = LabTables(spark, data_dir)
-    table = BucketedTable(spark, f"{output_dir}/results", ["result_id"], bucket_count_for(tables, "results"))
-    if not table.exists():
-        table.replace(original_versions(tables.raw("results")))
-    changes = revised_versions(tables.stream("result_revisions", files_per_batch))
-    return surviving_results(merge_stream(changes, output_dir, table, latest_versions, apply_versions))
+    tables = open_tables(spark, source)
+    stored = RevisedResults(spark, f"{output_dir}/results", bucket_count_for(tables, "result_revisions"))
+    if not stored.exists():
+        stored.create(tables.raw("results"))
+    fold_stream(tables.stream("result_revisions", files_per_batch), output_dir, stored.revised, stored.merge)
+    return stored.read()
 
 
-def result_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def result_history(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store every version of each revised result with its period of validity, to explain an earlier map."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     fields = ["is_deleted", "result_text", "result_unit", "detect_flag", "validated_yn"]
     revised = revised_versions(tables.raw("result_revisions"))
     revised_ids = revised.select("result_id").distinct()
@@ -63,14 +58,14 @@ def result_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def refresh_label_table(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = VOLATILES, output_dir: str | None = None
+    spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored detects report up to date with the revisions, and return the labels to redraw.
 
     Only locations that a revision touches are laid out again. Without a stored table, the report over the
     unrevised results is stored first. Repeating the refresh changes nothing and returns no rows.
     """
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     table = label_table(tables, output_dir or fresh_folder(spark, "labels"))
 
     def labels_of(source: LabTables) -> DataFrame:
@@ -85,12 +80,12 @@ def refresh_label_table(
         originals = original_versions(tables.raw("results"))
         changes = latest_versions(revised_versions(tables.raw("result_revisions")))
         touched = materialize(_touched_locations(tables, originals, changes))
-        revised = tables.substitute(results=surviving_results(apply_versions(originals, changes)))
+        revised = tables.substitute(results=revise_results(originals, changes))
         return touched, labels_of(revised.where_samples(lambda rows: join_back(rows, touched, LOCATION, "left_semi")))
 
-    old, (touched, new) = run_together(spark, [stored_labels, revised_labels])
-    replace_locations(table, touched, new)
-    return _label_changes(join_back(old, touched, LOCATION, "left_semi"), new)
+    old, (touched, relaid) = run_together(spark, [stored_labels, revised_labels])
+    replace_locations(table, touched, relaid)
+    return _label_changes(*(join_back(labels, touched, LOCATION, "left_semi") for labels in (old, table.read())))
 
 
 def _touched_locations(tables: LabTables, originals: DataFrame, changes: DataFrame) -> DataFrame:
@@ -104,17 +99,16 @@ def _touched_locations(tables: LabTables, originals: DataFrame, changes: DataFra
 
 def _label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per label that differs. Cells beyond the end of a row count as empty."""
-    identity = ["sample_id", "units", "facility_id", "sys_loc_code"]
+    # Within a struct, null units and locations match each other.
+    identity = "struct(sample_id, units, facility_id, sys_loc_code) AS identity"
     label = f"struct({', '.join(CELL_COLUMNS)})"
-    both = old.selectExpr(*identity, f"{label} AS old").unionByName(
-        new.selectExpr(*identity, f"{label} AS new"), allowMissingColumns=True
-    )
-    paired = both.groupBy(*identity).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    old = old.selectExpr("sample_id", identity, f"{label} AS old")
+    paired = old.join(new.selectExpr("sample_id", identity, f"{label} AS new"), ["sample_id", "identity"], "full")
     differs = "array_contains(zip_with(old.{0}, new.{0}, (a, b) -> coalesce(a, '') != coalesce(b, '')), true)"
     changed = " OR ".join(differs.format(cells) for cells in CELL_COLUMNS)
     listed = "array_size(array_remove({}.detect_cells, ''))"
     return paired.where(f"old IS NULL OR new IS NULL OR (old != new AND ({changed}))").selectExpr(
-        *identity,
+        "identity.*",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
         f"{listed.format('old')} AS old_results",
         f"{listed.format('new')} AS new_results",

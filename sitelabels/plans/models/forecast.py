@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sitelabels.keys import SERIES
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.versioned import store_table
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import WATER, ReportSpec
@@ -76,13 +76,13 @@ def score_forecast(examples: DataFrame, model: DataFrame) -> DataFrame:
 
 def exceedance_forecast(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     spec: ReportSpec = WATER,
     output_dir: str | None = None,
     train_before: date = date(2022, 1, 1),
 ) -> DataFrame:
     """Train and store a model on the days before `train_before`, and score all later days with the stored model."""
-    examples = materialize(forecast_examples(stages.screened_series(LabTables(spark, data_dir), spec)))
+    examples = materialize(forecast_examples(stages.screened_series(open_tables(spark, source), spec)))
     is_history = F.col("sample_day") < train_before
     path = f"{output_dir or fresh_folder(spark, 'forecast')}/forecast_model"
     model = store_table(train_forecast(examples.where(is_history)).hint("rebalance"), path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitelabels.operators.clustering import fit_clusters
 from sitelabels.operators.factorization import fit_profiles, unmix
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.versioned import store_table
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import VOLATILES, ReportSpec
@@ -52,13 +52,13 @@ def _store_shares(spark: SparkSession, shares: np.ndarray, number: str, analytes
 
 def fingerprint_clusters(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     spec: ReportSpec = VOLATILES,
     output_dir: str | None = None,
     cluster_count: int = 5,
 ) -> DataFrame:
     """Cluster the samples of all sites by their mix of chemicals, and store each cluster's mean fingerprint."""
-    samples, analytes = fingerprints(LabTables(spark, data_dir), spec)
+    samples, analytes = fingerprints(open_tables(spark, source), spec)
     clusters = fit_clusters(samples, cluster_count)
     path = f"{output_dir or fresh_folder(spark, 'fingerprints')}/cluster_fingerprints"
     _store_shares(spark, clusters.means[np.argsort(clusters.numbers())], "cluster_no", analytes, path)
@@ -69,7 +69,7 @@ def fingerprint_clusters(
 
 def source_apportionment(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     spec: ReportSpec = VOLATILES,
     output_dir: str | None = None,
     source_count: int = 4,
@@ -81,7 +81,7 @@ def source_apportionment(
     the source's main analyte; and `misfit` runs from 0, for a sample that the sources explain fully, to 1.
     Fingerprints are factored rather than raw values, so that a few very high samples do not decide the sources.
     """
-    samples, analytes = fingerprints(LabTables(spark, data_dir), spec)
+    samples, analytes = fingerprints(open_tables(spark, source), spec)
     profiles = fit_profiles(samples, source_count)
     path = f"{output_dir or fresh_folder(spark, 'sources')}/source_profiles"
     _store_shares(spark, profiles, "source_no", analytes, path)

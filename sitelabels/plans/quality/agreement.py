@@ -12,7 +12,7 @@ from sitelabels.operators.hot_groups import join_back, middle_values
 from sitelabels.operators.results import convert_results, join_sample_tests
 from sitelabels.operators.selection import filter_reportable, filter_sample_types, filter_target_results
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import WATER, ReportSpec
 
@@ -27,9 +27,9 @@ MIN_HISTORY = 5
 BLANK_SAMPLE_TYPES = ("TB", "EB")
 
 
-def field_duplicate_precision(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def field_duplicate_precision(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Compare each field duplicate with its primary sample, analyte by analyte, and flag pairs that disagree."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     primary_code = F.expr("IF(sample_type_code = 'FD', parent_sample_code, sys_sample_code)")
 
     def in_a_pair(samples: DataFrame) -> DataFrame:
@@ -64,9 +64,9 @@ def field_duplicate_precision(spark: SparkSession, data_dir: str, spec: ReportSp
     )
 
 
-def dissolved_above_total(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def dissolved_above_total(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Pair each dissolved detect with its total result, and flag those implausibly larger than the whole."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     ever_dissolved = stages.members_of(tables, spec).where("match_fraction = 'D'")
     rows = stages.comparable(tables, spec).join(ever_dissolved, "cas_rn", "left_semi")
     pairs = (
@@ -91,9 +91,9 @@ def dissolved_above_total(spark: SparkSession, data_dir: str, spec: ReportSpec =
     )
 
 
-def blank_contamination(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def blank_contamination(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The detects whose analyte was also found in a blank of that day, flagged where the blank could explain them."""
-    tables = LabTables(spark, data_dir).for_facility(spec.facility_id)
+    tables = open_tables(spark, source).for_facility(spec.facility_id)
     same_day = ["sample_day", "facility_id", "cas_rn"]
 
     def dated_detects(rows: DataFrame) -> DataFrame:
@@ -119,12 +119,18 @@ def blank_contamination(spark: SparkSession, data_dir: str, spec: ReportSpec = W
     )
 
 
-def competing_results(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
-    """The analytes reported more than once for a sample, which would print twice, and whether the copies agree."""
+def competing_results(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
+    """The analytes reported more than once for a sample, which would print twice, and whether the copies agree.
+
+    Nearly all are reported once, so a cheap count finds the others before their copies are compared.
+    """
+    tables = open_tables(spark, source)
     keys = ["sample_id", "cas_rn", "match_fraction", "facility_id"]
-    rows = stages.screened(LabTables(spark, data_dir), spec)
+    repeated = materialize(stages.selected(tables, spec).groupBy(*keys).count().where("count > 1"))
+    affected = tables.where_samples(lambda samples: samples.join(repeated, "sample_id", "left_semi"))
     copies = (
-        rows.withColumn("finding", F.struct("detect_flag", "result_unit", "result_value"))
+        join_back(stages.screened(affected, spec), repeated, keys, "left_semi")
+        .withColumn("finding", F.struct("detect_flag", "result_unit", "result_value"))
         .groupBy(*keys)
         .agg(
             F.expr("count(*) AS result_count"),
@@ -135,24 +141,26 @@ def competing_results(spark: SparkSession, data_dir: str, spec: ReportSpec = WAT
             F.expr("max(struct(loaded_at, result_id)).result_id AS newest_result_id"),
         )
     )
-    return copies.where("result_count > 1").selectExpr(
+    return copies.selectExpr(
         *keys,
         "result_count",
         "test_count",
         "method_count",
-        "CASE WHEN method_count > 1 THEN 'several_methods' WHEN test_count > 1 THEN 'rerun' ELSE 'reloaded' END AS cause",
+        """CASE WHEN method_count > 1 THEN 'several_methods'
+                WHEN test_count > 1 THEN 'rerun'
+                ELSE 'reloaded' END AS cause""",
         "agree",
         "flag_conflict",
         "newest_result_id",
     )
 
 
-def suspect_results(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def suspect_results(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The detects that lie a hundredfold off their series' median, as a wrong unit or slipped point would cause.
 
     Only a series whose extremes are that far apart can hold one, so few need their exact median.
     """
-    rows = stages.comparable(LabTables(spark, data_dir), spec)
+    rows = stages.comparable(open_tables(spark, source), spec)
     detects = rows.where("detected AND result_value > 0 AND sys_loc_code IS NOT NULL")
     detects = materialize(detects.select("result_id", *SERIES, "result_value"))
     spans = detects.groupBy(*SERIES).agg(

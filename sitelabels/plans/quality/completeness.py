@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from sitelabels.functions.codes import joined_codes
 from sitelabels.keys import LOCATION
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 
-def limits_above_level(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def limits_above_level(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The samples with non-detects that prove nothing, because their reporting limit lies above the level."""
-    rows = stages.screened(LabTables(spark, data_dir), spec).selectExpr(
+    rows = stages.screened(open_tables(spark, source), spec).selectExpr(
         "*",
         "detect_flag = 'N' AND action_level > 0 AND result_value > action_level AS blind",
         "detected OR (detect_flag = 'N' AND result_value <= action_level) AS conclusive",
@@ -40,9 +40,9 @@ def limits_above_level(spark: SparkSession, data_dir: str, spec: ReportSpec = WA
     )
 
 
-def missing_group_members(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def missing_group_members(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The analyses that lack some of the analytes which the group lists for their method and fraction."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     method = ["analytic_method", "match_fraction"]
     analysis = ["sample_id", *method, "facility_id", "task_code"]
     expected = stages.members_of(tables, spec).groupBy(*method).agg(F.collect_set("cas_rn").alias("expected"))

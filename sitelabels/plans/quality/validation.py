@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from sitelabels.operators.hot_groups import number_rows
 from sitelabels.operators.selection import is_validated
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 
-def validation_backlog(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def validation_backlog(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """How much of each sampling event still awaits validation, and whether its map can be released.
 
     Waiting time is counted up to the last load of any result.
     """
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     last_load = tables.raw("results").agg(F.max("loaded_at")).scalar()
     tasks = (
         stages.screened(tables, spec)
@@ -36,12 +36,12 @@ def validation_backlog(spark: SparkSession, data_dir: str, spec: ReportSpec = WA
     ).drop("waiting_since")
 
 
-def validation_sample(spark: SparkSession, data_dir: str, seed: int = 1, one_in: int = 10) -> DataFrame:
+def validation_sample(spark: SparkSession, source: Source, seed: int = 1, one_in: int = 10) -> DataFrame:
     """Draw a tenth, rounded up, of each site's and method's tests that have an unvalidated result.
 
     Tests are ranked by a seeded hash of their id, so the draw is fair and independent of the order of the rows.
     """
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     stratum = ["facility_id", "analytic_method"]
     pending = tables.read("results").where(~is_validated()).select("test_id", "facility_id").distinct()
     eligible = tables.read("tests").join(pending, ["test_id", "facility_id"], "left_semi")

@@ -10,7 +10,7 @@ from sitelabels.functions.labels import NO_DETECTIONS
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.detects import detects_labels, list_detects
 from sitelabels.sources.label_tables import read_point_features, write_point_features
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.workspace import fresh_folder
 from sitelabels.spec import VOLATILES, ReportSpec
 
@@ -35,14 +35,14 @@ def compose_callouts(labels: DataFrame) -> DataFrame:
 
 
 def export_map_callouts(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = VOLATILES, output_dir: str | None = None
+    spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES, output_dir: str | None = None
 ) -> DataFrame:
     """Export the labels as GeoJSON points with multi-line callouts, and return the features as read back.
 
     Features go to `features` in a new `output_dir`; labels that lack a coordinate are listed in `unplaced`.
     """
     output_dir = output_dir or fresh_folder(spark, "callouts")
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     callouts = compose_callouts(detects_labels(list_detects(stages.screened(tables, spec)), tables, spec))
     placed = F.expr("x_coord IS NOT NULL AND y_coord IS NOT NULL")
     writes = [

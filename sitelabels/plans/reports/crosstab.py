@@ -12,7 +12,7 @@ from sitelabels.functions.codes import canonical_code
 from sitelabels.operators.governing import severity_order
 from sitelabels.operators.labels import format_result_labels, label_cell
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import METALS, ReportSpec
 
 # Column name and analyte code of the metals that are tabulated by default.
@@ -28,11 +28,11 @@ METAL_COLUMNS = MappingProxyType(
 
 
 def analyte_crosstab(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = METALS, columns: Mapping[str, str] = METAL_COLUMNS
+    spark: SparkSession, source: Source, spec: ReportSpec = METALS, columns: Mapping[str, str] = METAL_COLUMNS
 ) -> DataFrame:
     """One row per sample and fraction, with the label of each analyte's most severe result in its own column."""
     keys = ["sample_id", "match_fraction", "facility_id", "sys_sample_code", "sys_loc_code", "sample_day"]
-    rows = format_result_labels(stages.with_sample_day(stages.screened(LabTables(spark, data_dir), spec)))
+    rows = format_result_labels(stages.with_sample_day(stages.screened(open_tables(spark, source), spec)))
     rows = rows.withColumn("cell", F.struct(severity_order(), label_cell().alias("label"), "exceeds"))
     chosen = rows.groupBy(*keys).agg(
         *(F.min(F.when(rows.cas_rn == canonical_code(cas_rn), rows.cell)).alias(name) for name, cas_rn in columns.items())

@@ -15,7 +15,7 @@ from sitelabels.operators.selection import filter_sample_types
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.report import LabelReport
 from sitelabels.sources.label_tables import write_label_table
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import VAPORS, ReportSpec
 
@@ -57,26 +57,26 @@ def build_depth_report(tables: LabTables, spec: ReportSpec = VAPORS) -> LabelRep
 
 
 def depth_report(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = VAPORS, output_dir: str | None = None
+    spark: SparkSession, source: Source, spec: ReportSpec = VAPORS, output_dir: str | None = None
 ) -> DataFrame:
     """Detects and non-detects per location, date and depth interval, each chemical keeping its slot across dates.
 
     With `output_dir`, the flat table is stored there as well.
     """
-    report = build_depth_report(LabTables(spark, data_dir), spec)
+    report = build_depth_report(open_tables(spark, source), spec)
     if output_dir is not None:
         write_label_table(report.flat(), f"{output_dir}/depth_labels")
     return report.cells()
 
 
-def depth_flat_table(spark: SparkSession, data_dir: str, spec: ReportSpec = VAPORS) -> DataFrame:
+def depth_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = VAPORS) -> DataFrame:
     """The depth report with six numbered columns per slot, ready to join to a map layer."""
-    return build_depth_report(LabTables(spark, data_dir), spec).flat()
+    return build_depth_report(open_tables(spark, source), spec).flat()
 
 
-def depth_interval_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def depth_interval_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's sampled depth intervals from the top down, labelled for boring logs and cross sections."""
-    samples = filter_sample_types(LabTables(spark, data_dir).read("samples"))
+    samples = filter_sample_types(open_tables(spark, source).read("samples"))
     interval = ["depth_unit", "start_depth", "end_depth"]
     intervals = (
         samples.where("sys_loc_code IS NOT NULL AND coalesce(start_depth, end_depth) IS NOT NULL")

@@ -15,7 +15,7 @@ from sitelabels.operators.selection import is_validated
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport, format_headers
 from sitelabels.sources.label_tables import write_label_table
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import VOLATILES, ReportSpec
 
@@ -69,26 +69,26 @@ def build_detects_report(tables: LabTables, spec: ReportSpec = VOLATILES, valida
 
 
 def detects_report(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = VOLATILES, output_dir: str | None = None
+    spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES, output_dir: str | None = None
 ) -> DataFrame:
     """One wide row per sample and unit with its detects, names aligned and exceedances in bold.
 
     A clean primary sample reads `No Detections`. With `output_dir`, the flat table is stored there as well.
     """
-    report = build_detects_report(LabTables(spark, data_dir), spec)
+    report = build_detects_report(open_tables(spark, source), spec)
     if output_dir is not None:
         write_label_table(report.flat(), f"{output_dir}/detects_labels")
     return report.cells()
 
 
-def detects_flat_table(spark: SparkSession, data_dir: str, spec: ReportSpec = VOLATILES) -> DataFrame:
+def detects_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
     """The detects report with six numbered columns per slot, ready to join to a map layer."""
-    return build_detects_report(LabTables(spark, data_dir), spec).flat()
+    return build_detects_report(open_tables(spark, source), spec).flat()
 
 
-def validated_detects_report(spark: SparkSession, data_dir: str, spec: ReportSpec = VOLATILES) -> DataFrame:
+def validated_detects_report(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
     """The detects report for release: validated detects only, with a count of those still withheld."""
-    return build_detects_report(LabTables(spark, data_dir), spec, validated_only=True).cells("withheld_detects")
+    return build_detects_report(open_tables(spark, source), spec, validated_only=True).cells("withheld_detects")
 
 
 def _tallied_samples(tables: LabTables, spec: ReportSpec) -> DataFrame:
@@ -96,15 +96,15 @@ def _tallied_samples(tables: LabTables, spec: ReportSpec) -> DataFrame:
     return stages.selected(tables, spec).groupBy(*keys).agg(*detect_tallies())
 
 
-def detected_samples(spark: SparkSession, data_dir: str, spec: ReportSpec = VOLATILES) -> DataFrame:
+def detected_samples(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
     """The samples in which at least one member of the group was detected."""
-    found = _tallied_samples(LabTables(spark, data_dir), spec).where("detect_count > 0")
+    found = _tallied_samples(open_tables(spark, source), spec).where("detect_count > 0")
     return found.select("sample_id", "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "detect_count")
 
 
-def clean_sample_status(spark: SparkSession, data_dir: str, spec: ReportSpec = RELEASED_VOLATILES) -> DataFrame:
+def clean_sample_status(spark: SparkSession, source: Source, spec: ReportSpec = RELEASED_VOLATILES) -> DataFrame:
     """The primary samples in which nothing was found, with the status text that their validation allows."""
-    clean = all_nd_samples(_tallied_samples(LabTables(spark, data_dir), spec), spec.show_unvalidated)
+    clean = all_nd_samples(_tallied_samples(open_tables(spark, source), spec), spec.show_unvalidated)
     return clean.select(
         "sample_id", "status", "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "nondetect_count"
     )

@@ -9,15 +9,15 @@ from sitelabels.keys import LOCATION
 from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.labels import format_result_labels
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import WATER, ReportSpec
 
 
-def report_dimensions(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def report_dimensions(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The slots, depth rows and text widths that each location needs, to size label templates before drawing."""
     visit = [*LOCATION, "task_code", "sample_type_code", "sample_day"]
-    rows = format_result_labels(stages.with_sample_day(stages.measured(LabTables(spark, data_dir), spec)))
+    rows = format_result_labels(stages.with_sample_day(stages.measured(open_tables(spark, source), spec)))
     samples = rows.groupBy("sample_id", *visit).agg(
         F.count("*").alias("max_analytes"),
         F.count_if("detected").alias("max_detects"),

@@ -14,11 +14,12 @@ from sitelabels.functions.numbers import as_double
 from sitelabels.keys import LOCATION
 from sitelabels.operators.layout import LabelStyle, assign_slots, report_units, slot_entry, split_fractions
 from sitelabels.operators.nondetects import placeholder_rows
+from sitelabels.operators.results import join_coordinates
 from sitelabels.operators.selection import join_tasks, number_tasks, select_tasks
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport
 from sitelabels.sources.label_tables import write_label_table
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.versioned import store_table
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import FUELS, ReportSpec
@@ -135,13 +136,13 @@ def build_fraction_report(tables: LabTables, spec: ReportSpec = FUELS) -> Fracti
 
 
 def fraction_report(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = FUELS, output_dir: str | None = None
+    spark: SparkSession, source: Source, spec: ReportSpec = FUELS, output_dir: str | None = None
 ) -> DataFrame:
     """One wide row per sample, fraction and unit, with names and labels aligned per location.
 
     With `output_dir`, the roster, the long table and the flat table are stored there as well.
     """
-    report = build_fraction_report(LabTables(spark, data_dir), spec)
+    report = build_fraction_report(open_tables(spark, source), spec)
     labels = report.labels()
     if output_dir is not None:
         writes = [
@@ -154,25 +155,25 @@ def fraction_report(
 
 
 def fraction_report_with_nondetects(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = FUELS, output_dir: str | None = None
+    spark: SparkSession, source: Source, spec: ReportSpec = FUELS, output_dir: str | None = None
 ) -> DataFrame:
     """The fraction report showing non-detects as `< limit` beside the detects."""
     return fraction_report(spark, data_dir, replace(spec, detects_only=False), output_dir)
 
 
-def fraction_flat_table(spark: SparkSession, data_dir: str, spec: ReportSpec = FUELS_WITH_NONDETECTS) -> DataFrame:
+def fraction_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = FUELS_WITH_NONDETECTS) -> DataFrame:
     """The fraction report with six numbered columns per slot, ready to join to a map layer."""
-    return build_fraction_report(LabTables(spark, data_dir), spec).labels().flat()
+    return build_fraction_report(open_tables(spark, source), spec).labels().flat()
 
 
-def fraction_long_table(spark: SparkSession, data_dir: str, spec: ReportSpec = FUELS) -> DataFrame:
+def fraction_long_table(spark: SparkSession, source: Source, spec: ReportSpec = FUELS) -> DataFrame:
     """The fraction report before pivoting: labelled, slotted results, and placeholders for samples without any."""
-    return _plan_fraction_report(LabTables(spark, data_dir), spec).long_table()
+    return _plan_fraction_report(open_tables(spark, source), spec).long_table()
 
 
-def sample_roster(spark: SparkSession, data_dir: str, spec: ReportSpec = FUELS) -> DataFrame:
+def sample_roster(spark: SparkSession, source: Source, spec: ReportSpec = FUELS) -> DataFrame:
     """Every sample with coordinates that was analysed for the group, whatever was found in it."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     samples = stages.selected(tables, spec).select(*_ROSTER_COLUMNS).distinct()
-    placed = samples.join(stages.positions_of(tables, spec), LOCATION)
+    placed = join_coordinates(samples, stages.positions_of(tables, spec), "inner")
     return placed.select(*_ROSTER_COLUMNS, as_double("x_coord"), as_double("y_coord"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sitelabels.functions.numbers import as_double
 from sitelabels.keys import LOCATION, SERIES
-from sitelabels.operators.governing import governing_results
+from sitelabels.operators.governing import governing_order
 from sitelabels.operators.labels import LABEL_PARTS, format_result_labels, label_cell
+from sitelabels.operators.results import join_coordinates
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 
@@ -22,16 +23,16 @@ def _named(series: DataFrame, tables: LabTables) -> DataFrame:
     return series.join(tables.lookup("analytes").selectExpr("cas_rn", "rtrim(chemical_name) AS chemical_name"), "cas_rn")
 
 
-def latest_and_peak_labels(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def latest_and_peak_labels(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The most recent result beside the historical maximum, for everything ever detected at a location."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     days = _labelled(stages.daily_results(tables, spec, LABEL_PARTS), tables, spec)
     series = days.groupBy(*SERIES).agg(
         F.count("*").alias("day_count"),
         F.expr("max(struct(sample_day, label_cell, exceeds)) AS latest"),
         F.expr("max(IF(detected, struct(result_value, sample_day, label_cell), NULL)) AS peak"),
     )
-    placed = _named(series.where("peak IS NOT NULL"), tables).join(stages.positions_of(tables, spec), LOCATION, "left")
+    placed = join_coordinates(_named(series.where("peak IS NOT NULL"), tables), stages.positions_of(tables, spec))
     return placed.select(
         *SERIES,
         "chemical_name",
@@ -46,23 +47,25 @@ def latest_and_peak_labels(spark: SparkSession, data_dir: str, spec: ReportSpec
     )
 
 
-def task_history_labels(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def task_history_labels(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Data boxes that span sampling events: per location, one line per detected analyte and one cell per task."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     # A location has at most one daily row per catalogued analyte, fraction and day, however often it is sampled.
     days = stages.daily_results(tables, spec, ["task_code", *LABEL_PARTS]).repartition(*LOCATION)
-    tasks = _labelled(governing_results(days, [*SERIES, "task_code"], LABEL_PARTS), tables, spec)
-    lines = tasks.groupBy(*SERIES).agg(
-        F.expr("bool_or(detected) AS ever_detected"),
-        F.expr("map_from_entries(collect_list(struct(task_code, label_cell))) AS cells"),
+    # Sorted, a series' cells list each task's governing day before its other days.
+    cell = F.struct("task_code", governing_order(), "label_cell")
+    lines = (
+        _labelled(days, tables, spec)
+        .withColumn("cell", cell)
+        .groupBy(*SERIES)
+        .agg(F.bool_or("detected").alias("ever_detected"), F.sort_array(F.collect_list("cell")).alias("cells"))
+        .selectExpr(*SERIES, "ever_detected", "cells.task_code AS tasks", "cells.label_cell AS labels")
     )
     boxes = lines.groupBy(*LOCATION).agg(
-        F.expr("sort_array(array_distinct(flatten(collect_list(map_keys(cells))))) AS task_codes"),
-        F.expr("collect_list(IF(ever_detected, struct(cas_rn, match_fraction, cells), NULL)) AS lines"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(tasks)))) AS task_codes"),
+        F.expr("collect_list(IF(ever_detected, struct(cas_rn, match_fraction, tasks, labels), NULL)) AS lines"),
     )
+    label_of_task = "coalesce(get(labels, int(array_position(tasks, task)) - 1), '')"
     return _named(boxes.select(*LOCATION, "task_codes", F.inline("lines")), tables).select(
-        *SERIES,
-        "chemical_name",
-        "task_codes",
-        F.expr("transform(task_codes, task -> coalesce(cells[task], '')) AS label_cells"),
+        *SERIES, "chemical_name", "task_codes", F.expr(f"transform(task_codes, task -> {label_of_task}) AS label_cells")
     )

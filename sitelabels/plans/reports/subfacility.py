@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelabels.functions.labels import ALL_NONDETECT, DATE_FORMAT
+from sitelabels.functions.labels import ALL_NONDETECT, DATE_FORMAT, clip_text
 from sitelabels.operators.layout import LabelStyle, assign_slots, nest_slots, order_report, slot_entry
 from sitelabels.operators.nondetects import detect_tallies, is_clean, nd_statuses, placeholder_rows
 from sitelabels.operators.results import join_locations, join_subfacility
@@ -16,7 +16,7 @@ from sitelabels.plans.core import stages
 from sitelabels.plans.reports.detects import rows_by_unit
 from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport
 from sitelabels.sources.label_tables import read_label_table, write_label_table
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import AROMATICS, ReportSpec
 
@@ -56,7 +56,7 @@ def subfacility_label_rows(
     status_width = F.array_max(F.transform(nd_statuses(show_unvalidated)["status"], lambda text: F.length(text)))
     rows = rows_by_unit(placeholder_rows(samples, is_clean(), len(ALL_NONDETECT), status_width))
     rows = join_subfacility(join_locations(rows, tables.read("locations")), tables.lookup("subfacilities"))
-    return rows.withColumn("location_name", F.substring("loc_name", 1, LOCATION_NAME_WIDTH)).drop("loc_name")
+    return rows.withColumn("location_name", clip_text("loc_name", LOCATION_NAME_WIDTH)).drop("loc_name")
 
 
 def build_subfacility_report(tables: LabTables, spec: ReportSpec = AROMATICS) -> LabelReport:
@@ -69,7 +69,7 @@ def build_subfacility_report(tables: LabTables, spec: ReportSpec = AROMATICS) ->
 
 
 def subfacility_report(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = AROMATICS, output_dir: str | None = None
+    spark: SparkSession, source: Source, spec: ReportSpec = AROMATICS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the labels of one fraction's detects for other readers, and return them as read back.
 
@@ -77,7 +77,7 @@ def subfacility_report(
     `output_dir` replaces the table.
     """
     path = f"{output_dir or fresh_folder(spark, 'report')}/subfacility_labels"
-    write_label_table(build_subfacility_report(LabTables(spark, data_dir), spec).flat(), path)
+    write_label_table(build_subfacility_report(open_tables(spark, source), spec).flat(), path)
     stored = nest_slots(read_label_table(spark, path))
     # The files are sorted, but Spark reads them in order of size.
     dated = stored.withColumn("sample_day", F.try_to_date("sample_date", DATE_FORMAT))

@@ -7,6 +7,7 @@ there are. Only the final write is done per request, because each report has its
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
@@ -33,7 +34,7 @@ from sitelabels.plans.reports.report import LabelReport
 from sitelabels.plans.reports.subfacility import SUBFACILITY_STYLE, subfacility_label_rows
 from sitelabels.plans.requests.parameters import REPORT_KINDS, resolve_members, resolve_tasks
 from sitelabels.sources.label_tables import write_label_table
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.versioned import VersionedTable, by_folder
 from sitelabels.sources.workspace import fresh_folder, materialize
 
@@ -58,7 +59,7 @@ def report_path(output_dir: str, request_id: int) -> str:
     return f"{output_dir}/request_{request_id}"
 
 
-def requested_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def requested_reports(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Produce and store the report of every saved request, and return one row of counts per request.
 
     A report's counts are committed together with its table, which marks the request as finished: a second
@@ -66,7 +67,7 @@ def requested_reports(spark: SparkSession, data_dir: str, output_dir: str | None
     is rejected and does not stop the others.
     """
     output_dir = output_dir or fresh_folder(spark, "requested-reports")
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     requests = tables.read("report_requests").select("request_id", "report_kind", "facility_id", "grp_name").collect()
 
     def stored(request: Row) -> VersionedTable:
@@ -79,7 +80,7 @@ def requested_reports(spark: SparkSession, data_dir: str, output_dir: str | None
 
     pending = [request for request in requests if _is_runnable(request) and not stored(request).exists()]
     if pending:
-        _produce(LabTables(spark, data_dir, {request.facility_id for request in pending}), pending, output_dir)
+        _produce(replace(tables, facility_ids={request.facility_id for request in pending}), pending, output_dir)
     return spark.createDataFrame(pa.Table.from_pylist([outcome(request) for request in requests], _OUTCOME_SCHEMA))
 
 

@@ -11,7 +11,7 @@ from sitelabels.functions.codes import code_list
 from sitelabels.keys import MEMBER
 from sitelabels.operators.results import normalize_fraction
 from sitelabels.operators.selection import explode_code_list, name_members, number_tasks, select_tasks
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 
 REPORT_KINDS = ("DETECTS", "SUBFACILITY", "FRACTION", "DEPTH")
 
@@ -36,16 +36,16 @@ def resolve_members(tables: LabTables, requests: DataFrame) -> DataFrame:
     return kept.withColumnRenamed("fraction", "match_fraction").select("request_id", *MEMBER, "display_name").distinct()
 
 
-def request_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """The sampling events that each saved request resolves to, numbered in code order."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     tasks = number_tasks(resolve_tasks(tables, tables.lookup("report_requests")), within="request_id")
     return tasks.select("request_id", "task_code", "task_id", "sample_count")
 
 
-def request_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_group_members(spark: SparkSession, source: Source) -> DataFrame:
     """The group members that each saved request resolves to, with the number of results each has at its site."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     requests = tables.lookup("report_requests")
     tests = normalize_fraction(_at_requested_sites(tables, "tests", requests))
     counts = (
@@ -65,9 +65,9 @@ def request_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_checks(spark: SparkSession, source: Source) -> DataFrame:
     """One row per problem of a saved request, since a mistyped parameter silently gives an empty or unflagged map."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     requests, sites = tables.read("report_requests"), tables.lookup("report_requests")
     tasks = _at_requested_sites(tables, "samples", sites).select("facility_id", "task_code").distinct()
     coord_types = _at_requested_sites(tables, "coordinates", sites).select("facility_id", "coord_type_code").distinct()

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from sitelabels.functions.numbers import addable, as_double, is_above
 from sitelabels.keys import LOCATION, SERIES
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import WATER, ReportSpec
 
 DAYS_IN_WINDOW = 365
 
 
-def monitoring_gaps(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER, max_days: int = 365) -> DataFrame:
+def monitoring_gaps(spark: SparkSession, source: Source, spec: ReportSpec = WATER, max_days: int = 365) -> DataFrame:
     """Breaks of over a year in a location's sampling, including one that lasts to the end of the data."""
-    rows = stages.located_days(stages.screened(LabTables(spark, data_dir), spec))
+    rows = stages.located_days(stages.screened(open_tables(spark, source), spec))
     visits = materialize(
         rows.groupBy(*LOCATION, F.col("sample_day").alias("last_day")).agg(F.bool_or("exceeds").alias("was_exceeding"))
     )
@@ -33,11 +33,11 @@ def monitoring_gaps(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER
     )
 
 
-def changes_since_last_visit(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def changes_since_last_visit(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """What is new at each visit: first detections, new maxima, and results that crossed their level either way."""
     by_day = Window.partitionBy(*SERIES).orderBy("sample_day")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    days = stages.screened_series(LabTables(spark, data_dir), spec).withColumns(
+    days = stages.screened_series(open_tables(spark, source), spec).withColumns(
         {
             "previous_day": F.lag("sample_day").over(by_day),
             "previous_value": F.lag("result_value").over(by_day),
@@ -59,10 +59,10 @@ def changes_since_last_visit(spark: SparkSession, data_dir: str, spec: ReportSpe
     return changes.where("first_detection OR new_maximum OR became_exceeding OR stopped_exceeding")
 
 
-def exceedance_episodes(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def exceedance_episodes(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Each series' unbroken runs of exceeding days, with when they began, peaked and ended."""
     by_day = Window.partitionBy(*SERIES).orderBy("sample_day")
-    days = stages.screened_series(LabTables(spark, data_dir), spec).where("action_level IS NOT NULL")
+    days = stages.screened_series(open_tables(spark, source), spec).where("action_level IS NOT NULL")
     begins = F.col("exceeds") & ~F.lag("exceeds", default=False).over(by_day)
     # An episode's number also covers the days below the level that follow it.
     numbered = days.withColumn("begins", begins).withColumn("episode", F.count_if("begins").over(by_day))
@@ -81,7 +81,7 @@ def exceedance_episodes(spark: SparkSession, data_dir: str, spec: ReportSpec = W
     )
 
 
-def running_annual_average(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def running_annual_average(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Screen each series' mean over the last 365 days, with non-detects at half their limit."""
     by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("sample_day"))
     to_date = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -92,7 +92,7 @@ def running_annual_average(spark: SparkSession, data_dir: str, spec: ReportSpec
         return F.count_if(condition).over(to_date) - F.count_if(condition).over(before_window)
 
     value = addable("result_value")
-    days = stages.screened_series(LabTables(spark, data_dir), spec)
+    days = stages.screened_series(open_tables(spark, source), spec)
     days = days.withColumn("doubled", value + F.when(F.col("detected"), value).otherwise(0))
     left_behind = F.coalesce(addable(F.sum("doubled").over(before_window)), F.lit(0))
     windows = days.withColumns(

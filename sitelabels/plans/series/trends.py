@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.keys import SERIES
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 MIN_POINTS = 4
@@ -19,56 +19,63 @@ CRITICAL_Z = 1.96
 # A decay rate this close to zero is rounding noise.
 FLAT_RATE = 1e-9
 
+# A value travels as its nearest double and what that leaves over, so that only equal decimals tie.
+_POINT = """named_struct(
+    'day', unix_date(sample_day),
+    'quarter', trunc(sample_day, 'quarter'),
+    'detected', detect IS NOT NULL,
+    'value', coalesce(double(detect), 0D),
+    'rest', coalesce(double(CAST(detect AS DECIMAL(37,17)) - CAST(double(detect) AS DECIMAL(37,17))), 0D))"""
 
-def _over_pairs(term: str) -> str:
-    """SQL for the array of `term` over each point `a` and every later point `b` of a row's `points`."""
-    return f"flatten(transform(points, (a, i) -> transform(slice(points, i + 2, size(points)), b -> {term})))"
+_LAST_OF_EACH_QUARTER = "filter(points, (point, i) -> NOT point.quarter <=> get(points, i + 1).quarter)"
 
+_SLOPES = """sort_array(flatten(transform(points, (a, i) -> transform(
+    slice(points, i + 2, size(points)),
+    b -> IF(a.value = b.value, b.rest - a.rest, b.value - a.value) / (b.day - a.day)))))"""
 
-def concentration_trends(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+_TIE_CORRECTION = """aggregate(
+    transform(array_distinct(amounts), amount -> size(amounts) - size(array_remove(amounts, amount))),
+    0L,
+    (total, t) -> total + t * (t - 1L) * (2 * t + 5))"""
+
+
+def concentration_trends(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Test every series for a trend by the Mann-Kendall statistic, and size it by Sen's slope.
 
     The last day of each quarter stands for that quarter, and non-detects count as zero. A series thus has
     four points a year at most, and its points are compared inside one row.
     """
-    quarter = F.trunc("sample_day", "quarter")
-    next_quarter = F.lead(quarter).over(Window.partitionBy(*SERIES).orderBy("sample_day"))
-    days = stages.daily_series(LabTables(spark, data_dir), spec)
-    quarters = days.withColumn("superseded", quarter.eqNullSafe(next_quarter)).where("NOT superseded")
+    rows = stages.located_days(stages.comparable(open_tables(spark, source), spec))
+    days = rows.groupBy(*SERIES, "sample_day").agg(F.expr("max(IF(detected, result_value, NULL)) AS detect"))
     series = (
-        quarters.selectExpr("*", "unix_date(sample_day) AS day", "IF(detected, result_value, 0) AS exact")
+        days.withColumn("point", F.expr(_POINT))
         .groupBy(*SERIES)
-        .agg(
-            F.expr("sort_array(collect_list(struct(day, exact, double(exact) AS value))) AS points"),
-            F.expr("count(*) AS n"),
-            F.expr("bool_or(detected) AS ever_detected"),
-        )
-        .where(f"n >= {MIN_POINTS} AND ever_detected")
+        .agg(F.sort_array(F.collect_list("point")).alias("points"))
+        .withColumn("points", F.expr(_LAST_OF_EACH_QUARTER))
+        .where(f"size(points) >= {MIN_POINTS} AND array_contains(points.detected, true)")
     )
-    signs = _over_pairs("CASE WHEN b.exact > a.exact THEN 1 WHEN b.exact < a.exact THEN -1 ELSE 0 END")
-    slopes = _over_pairs(f"(b.value - a.value) / (b.day - a.day) * {DAYS_PER_YEAR}D")
-    tie_sizes = "transform(array_distinct(points.exact), value -> n - size(array_remove(points.exact, value)))"
     compared = series.selectExpr(
+        *SERIES, "bigint(size(points)) AS n", f"{_SLOPES} AS slopes", "arrays_zip(points.value, points.rest) AS amounts"
+    ).selectExpr(
         *SERIES,
         "n",
-        f"aggregate({signs}, 0L, (total, sign) -> total + sign) AS s",
-        f"aggregate({tie_sizes}, 0L, (total, t) -> total + t * (t - 1) * (2 * t + 5)) AS ties",
-        f"sort_array({slopes}) AS slopes",
+        "aggregate(slopes, 0L, (total, slope) -> total + bigint(signum(slope))) AS s",
+        f"(n * (n - 1) * (2 * n + 5) - {_TIE_CORRECTION}) / 18 AS variance",
+        "(slopes[(size(slopes) - 1) div 2] + slopes[size(slopes) div 2]) / 2 AS median_slope",
     )
-    z_score = F.expr("IF(s = 0, 0D, (s - signum(s)) / sqrt((n * (n - 1) * (2 * n + 5) - ties) / 18))")
-    return compared.select(
+    return compared.withColumn("z_score", F.expr("IF(s = 0, 0D, (s - signum(s)) / sqrt(variance))")).selectExpr(
         *SERIES,
-        F.expr("n AS point_count"),
-        F.expr("s AS s_statistic"),
-        z_score.alias("z_score"),
-        F.when(z_score >= CRITICAL_Z, "increasing").when(z_score <= -CRITICAL_Z, "decreasing").otherwise("none").alias("trend"),
-        F.expr("(slopes[(size(slopes) - 1) div 2] + slopes[size(slopes) div 2]) / 2 AS sen_slope"),
+        "n AS point_count",
+        "s AS s_statistic",
+        "z_score",
+        f"IF(abs(z_score) < {CRITICAL_Z}, 'none', IF(z_score > 0, 'increasing', 'decreasing')) AS trend",
+        f"median_slope * {DAYS_PER_YEAR} AS sen_slope",
     )
 
 
-def attenuation_rates(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def attenuation_rates(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Fit first-order decay to each series' detects, and project when it will fall below its level."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     points = stages.daily_detects(tables, spec).selectExpr(
         "*", "ln(result_value) AS log_value", f"unix_date(sample_day) / {DAYS_PER_YEAR}D AS years"
     )

@@ -10,9 +10,10 @@ from sitelabels.keys import LOCATION
 from sitelabels.operators.hot_groups import join_back, number_rows
 from sitelabels.operators.nondetects import detect_tallies, is_clean
 from sitelabels.operators.placement import place_labels
+from sitelabels.operators.results import join_coordinates
 from sitelabels.plans.core import stages
 from sitelabels.plans.spatial.points import mapped_locations
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import VOLATILES, WATER, ReportSpec
 
@@ -36,19 +37,19 @@ def _callout_boxes(tables: LabTables, spec: ReportSpec) -> DataFrame:
     # A sample has a heading for each unit and a line for each detect; a placeholder has one of either.
     lines = F.when(is_clean(), 2).otherwise(F.expr("unit_count + detect_count"))
     callouts = samples.groupBy(*LOCATION, "task_code").agg(F.sum(lines).alias("lines")).where("lines > 0")
-    mapped = callouts.join(stages.positions_of(tables, spec).dropna(), LOCATION)
+    mapped = join_coordinates(callouts, stages.positions_of(tables, spec).dropna(), "inner")
     return mapped.selectExpr(
         *LOCATION, "task_code", "x_coord AS west", "y_coord AS south", f"y_coord + lines * {LINE_HEIGHT} AS north"
     )
 
 
-def label_overlaps(spark: SparkSession, data_dir: str, spec: ReportSpec = VOLATILES) -> DataFrame:
+def label_overlaps(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
     """The pairs of locations whose callouts would cover each other on the map of a sampling event.
 
     Of two overlapping boxes, the higher has its corner within the height of the lower. Each box therefore
     searches only the grid cells along its own height, and every pair is met once.
     """
-    boxes = materialize(_callout_boxes(LabTables(spark, data_dir), spec))
+    boxes = materialize(_callout_boxes(open_tables(spark, source), spec))
     box = "struct(south, sys_loc_code, west, north)"
     column, band = f"floor(west / {BOX_WIDTH})", f"floor(south / {_BAND_HEIGHT})"
     corners = boxes.selectExpr(
@@ -76,9 +77,9 @@ def label_overlaps(spark: SparkSession, data_dir: str, spec: ReportSpec = VOLATI
     )
 
 
-def label_placement(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def label_placement(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Place each location's label at a free corner of its point, worst locations first, or hide it."""
-    points = mapped_locations(LabTables(spark, data_dir), spec)
+    points = mapped_locations(open_tables(spark, source), spec)
     ranked = number_rows(points, ["facility_id"], [F.desc_nulls_last("peak_ratio"), "sys_loc_code"])
     labels = materialize(ranked.selectExpr(*LOCATION, "row_no AS priority", "x", "y"))
     boxes = place_labels(labels, BOX_WIDTH * TICKS_PER_FOOT, LABEL_HEIGHT * TICKS_PER_FOOT)

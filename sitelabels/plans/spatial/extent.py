@@ -12,7 +12,7 @@ from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.proximity import nearest_candidates
 from sitelabels.plans.core import stages
 from sitelabels.plans.spatial.points import mapped_locations
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import SOILS, WATER, ReportSpec
 
@@ -23,9 +23,9 @@ _TILE_BITS = 8
 _NEIGHBOUR_CELLS = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
 
 
-def nearest_clean_location(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def nearest_clean_location(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """For each exceeding location, the nearest of its site that is below all levels, however far away."""
-    points = materialize(mapped_locations(LabTables(spark, data_dir), spec).drop("peak_ratio"))
+    points = materialize(mapped_locations(open_tables(spark, source), spec).drop("peak_ratio"))
     exceeding = points.where("status = 'exceeding'").selectExpr(*LOCATION, "x AS from_x", "y AS from_y")
     clean = (
         points.where("status != 'exceeding'")
@@ -44,7 +44,7 @@ def nearest_clean_location(spark: SparkSession, data_dir: str, spec: ReportSpec
     )
 
 
-def plume_clusters(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER, link_ft: int = 150) -> DataFrame:
+def plume_clusters(spark: SparkSession, source: Source, spec: ReportSpec = WATER, link_ft: int = 150) -> DataFrame:
     """Group exceeding locations into plumes: those connected by chains of links no longer than `link_ft`.
 
     The grid is so fine that all locations of a cell are linked. Only cells need connecting, so a crowd of
@@ -52,7 +52,7 @@ def plume_clusters(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER,
     """
     link = link_ft * TICKS_PER_FOOT
     cell_size = link * 7 // 10
-    exceeding = mapped_locations(LabTables(spark, data_dir), spec).where("status = 'exceeding'")
+    exceeding = mapped_locations(open_tables(spark, source), spec).where("status = 'exceeding'")
     celled = exceeding.withColumns({"cell_x": grid_index("x", cell_size), "cell_y": grid_index("y", cell_size)})
     points = materialize(celled.withColumn("node", _cell_number("cell_x", "cell_y")))
 
@@ -90,11 +90,11 @@ def _linked_cells(points: DataFrame, link: int) -> DataFrame:
     return linked.select("facility_id", "tile", "node", "other").distinct()
 
 
-def exceeding_depth_zones(spark: SparkSession, data_dir: str, spec: ReportSpec = SOILS) -> DataFrame:
+def exceeding_depth_zones(spark: SparkSession, source: Source, spec: ReportSpec = SOILS) -> DataFrame:
     """Merge each boring's exceeding depth intervals into zones, and find the clean sample that bounds each below."""
     boring = [*LOCATION, "depth_unit"]
     samples = (
-        stages.screened(LabTables(spark, data_dir), spec)
+        stages.screened(open_tables(spark, source), spec)
         .where("sys_loc_code IS NOT NULL AND coalesce(start_depth, end_depth) IS NOT NULL")
         .groupBy("sample_id", *boring, "start_depth", "end_depth")
         .agg(F.bool_or("exceeds").alias("exceeds"))

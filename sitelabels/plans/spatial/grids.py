@@ -9,19 +9,19 @@ from sitelabels.functions.codes import canonical_code
 from sitelabels.keys import LOCATION
 from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.results import positions
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 
 MIN_CONTROL_POINTS = 3
 
 
 def legacy_coordinate_fit(
-    spark: SparkSession, data_dir: str, from_type: str = "LEGACY-FT", to_type: str = "PLANE-FT"
+    spark: SparkSession, source: Source, from_type: str = "LEGACY-FT", to_type: str = "PLANE-FT"
 ) -> DataFrame:
     """Transform old coordinates by the shift, rotation and scale that best fit each site's control points.
 
     A control point is a location known in both grids. A site with too few, or all on one spot, gets nulls.
     """
-    coordinates = LabTables(spark, data_dir).read("coordinates")
+    coordinates = open_tables(spark, source).read("coordinates")
 
     def grid(coord_type: str, x: str, y: str) -> DataFrame:
         usable = positions(coordinates, canonical_code(coord_type)).dropna()

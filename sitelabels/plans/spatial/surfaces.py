@@ -9,7 +9,7 @@ from sitelabels.functions.geometry import TICKS_PER_FOOT, grid_index, is_within,
 from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.kriging import decluster, fit_variograms, krige, trace_contour
 from sitelabels.plans.spatial.points import mapped_locations
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.versioned import store_table
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import WATER, ReportSpec
@@ -19,11 +19,11 @@ LOWEST_RATIO = 0.01
 
 
 def concentration_grid(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = WATER, spacing_ft: int = 100, radius_ft: int = 250
+    spark: SparkSession, source: Source, spec: ReportSpec = WATER, spacing_ft: int = 100, radius_ft: int = 250
 ) -> DataFrame:
     """Interpolate the locations' peak ratios onto a regular grid, weighting by inverse squared distance."""
     spacing, radius = spacing_ft * TICKS_PER_FOOT, radius_ft * TICKS_PER_FOOT
-    points = mapped_locations(LabTables(spark, data_dir), spec)
+    points = mapped_locations(open_tables(spark, source), spec)
     reach = points.selectExpr("facility_id", "x", "y", "coalesce(double(peak_ratio), 0D) AS value")
     for axis in "xy":
         lines = F.sequence(grid_index(f"{axis} - {radius}", spacing), grid_index(f"{axis} + {radius}", spacing))
@@ -56,9 +56,9 @@ def _log_ratio_supports(tables: LabTables, spec: ReportSpec) -> DataFrame:
     return materialize(decluster(points))
 
 
-def kriged_surface(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def kriged_surface(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The kriged peak ratio at each grid node, with the standard error of its decimal logarithm."""
-    supports = _log_ratio_supports(LabTables(spark, data_dir), spec)
+    supports = _log_ratio_supports(open_tables(spark, source), spec)
     return krige(supports, fit_variograms(supports)).selectExpr(
         "facility_id",
         "node_x",
@@ -70,7 +70,7 @@ def kriged_surface(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER)
 
 
 def kriged_contours(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = WATER, output_dir: str | None = None
+    spark: SparkSession, source: Source, spec: ReportSpec = WATER, output_dir: str | None = None
 ) -> DataFrame:
     """The line on which the kriged concentration equals the screening level, as segments for the map.
 
@@ -79,7 +79,7 @@ def kriged_contours(
     decimal logarithms of the ratio are stored in `output_dir`.
     """
     output_dir = output_dir or fresh_folder(spark, "kriging")
-    supports = _log_ratio_supports(LabTables(spark, data_dir), spec)
+    supports = _log_ratio_supports(open_tables(spark, source), spec)
     variograms = store_table(fit_variograms(supports), f"{output_dir}/variograms")
     surface = store_table(krige(supports, variograms), f"{output_dir}/log_ratio_surface")
     segments = trace_contour(surface, level=0.0).withColumnRenamed("estimate_sd", "log10_sd")

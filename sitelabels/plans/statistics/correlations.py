@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from sitelabels.keys import LOCATION
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 MIN_COMMON_VISITS = 5
 
 
-def analyte_correlations(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def analyte_correlations(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Per site and pair of analytes: how often both are detected on a visit, and how their logarithms correlate.
 
     A visit is one row with at most one value per catalogued analyte. Its contributions to the site's analyte
     matrix are added up in the task that holds it, so no join pairs rows and only the matrix is shuffled.
     """
-    totals = stages.daily_detects(LabTables(spark, data_dir), spec).where("match_fraction = 'T'")
+    totals = stages.daily_detects(open_tables(spark, source), spec).where("match_fraction = 'T'")
     visits = totals.groupBy("sample_day", *LOCATION).agg(
         F.expr("sort_array(collect_list(struct(cas_rn, ln(result_value) AS log_value))) AS found")
     )

@@ -8,7 +8,7 @@ from sitelabels.keys import SITE_ANALYTE
 from sitelabels.operators.censored import fit_lognormal, kaplan_meier_means
 from sitelabels.operators.trimming import trim_high_values
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 MIN_DISTINCT_DETECTS = 5
@@ -18,17 +18,17 @@ MIN_BACKGROUND_VALUES = 8
 UPPER_95_Z = 1.645
 
 
-def censored_means(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def censored_means(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Site-wide means by the Kaplan-Meier method, which uses non-detects without inventing values for them.
 
     The customary mean with non-detects at half their limit is given for comparison.
     """
-    return kaplan_meier_means(stages.daily_series(LabTables(spark, data_dir), spec), SITE_ANALYTE)
+    return kaplan_meier_means(stages.daily_series(open_tables(spark, source), spec), SITE_ANALYTE)
 
 
-def censored_lognormal_fit(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def censored_lognormal_fit(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The most likely lognormal distribution, treating each non-detect as lying below its limit."""
-    days = stages.daily_series(LabTables(spark, data_dir), spec).where("result_value > 0")
+    days = stages.daily_series(open_tables(spark, source), spec).where("result_value > 0")
     return fit_lognormal(days, SITE_ANALYTE, MIN_DISTINCT_DETECTS).selectExpr(
         *SITE_ANALYTE,
         "value_count",
@@ -39,9 +39,9 @@ def censored_lognormal_fit(spark: SparkSession, data_dir: str, spec: ReportSpec
     )
 
 
-def background_thresholds(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def background_thresholds(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """A site's own threshold, as an alternative to a listed level: what is left once high detects are trimmed."""
-    detects = stages.daily_detects(LabTables(spark, data_dir), spec)
+    detects = stages.daily_detects(open_tables(spark, source), spec)
     return trim_high_values(detects, SITE_ANALYTE, MIN_BACKGROUND_VALUES).selectExpr(
         *SITE_ANALYTE,
         "value_count",

@@ -10,17 +10,17 @@ from sitelabels.keys import LOCATION, SITE_ANALYTE
 from sitelabels.operators.governing import governing_values
 from sitelabels.operators.hot_groups import join_back, middle_values
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import SOILS, WATER, ReportSpec
 
 
-def analyte_summary(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def analyte_summary(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Detection frequency, concentration range and exceedances per site, analyte, fraction and unit."""
     keys = [*SITE_ANALYTE, "result_unit"]
     # One pass reduces the results to what both the statistics and the exact median need.
     reduced = materialize(
-        stages.screened(LabTables(spark, data_dir), spec)
+        stages.screened(open_tables(spark, source), spec)
         .groupBy(*keys, "sys_loc_code", F.expr("IF(detected, result_value, NULL) AS detect_value"))
         .agg(
             F.expr("count(*) AS results"),
@@ -65,12 +65,12 @@ def analyte_summary(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER
     )
 
 
-def toxic_equivalents(spark: SparkSession, data_dir: str, spec: ReportSpec = SOILS) -> DataFrame:
+def toxic_equivalents(spark: SparkSession, source: Source, spec: ReportSpec = SOILS) -> DataFrame:
     """Each sample's toxicity-weighted total, with non-detects at none, half and all of their limit.
 
     One result governs each analyte, so reruns and repeats are never added up.
     """
-    rows = stages.comparable(LabTables(spark, data_dir), spec).where("equivalence_factor IS NOT NULL")
+    rows = stages.comparable(open_tables(spark, source), spec).where("equivalence_factor IS NOT NULL")
     analytes = governing_values(rows, ["sample_id", *LOCATION, "cas_rn", "equivalence_factor"])
     weighted = analytes.selectExpr("*", "double(equivalence_factor) * double(result_value) AS equivalent")
     return weighted.groupBy("sample_id", *LOCATION).agg(

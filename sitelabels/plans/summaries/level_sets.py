@@ -12,14 +12,14 @@ from sitelabels.keys import LOCATION
 from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.screening import exceeds_level, flag_exceedances, join_screening_levels, screening_levels
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import WATER, ReportSpec
 
 
-def all_level_sets_screening(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def all_level_sets_screening(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Exceedances per site and analyte under every level set there is. The spec's own set plays no part."""
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     levels = screening_levels(tables.read("action_levels"), tables.lookup("unit_factors"), F.lit(spec.units))
     rows = join_screening_levels(stages.measured(tables, spec), tables.broadcast_if_small(levels, "action_levels"))
     compared = flag_exceedances(rows.where("result_value IS NOT NULL AND action_level IS NOT NULL"))
@@ -40,13 +40,13 @@ def all_level_sets_screening(spark: SparkSession, data_dir: str, spec: ReportSpe
 
 
 def level_set_change_impact(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = WATER, old_level_set: str = "WATER-2016"
+    spark: SparkSession, source: Source, spec: ReportSpec = WATER, old_level_set: str = "WATER-2016"
 ) -> DataFrame:
     """The results that gain or lose their flag when the old level set is replaced by the spec's.
 
     `location_changes` tells whether the analyte exceeds at that location under only one of the two.
     """
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     rows = stages.measured(tables, spec).where("detected")
     for age, level_set in (("old", old_level_set), ("new", spec.level_set)):
         levels = stages.levels_of(tables, replace(spec, level_set=level_set))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sitelabels.functions.numbers import as_double
 from sitelabels.keys import LOCATION
 from sitelabels.operators.governing import governing_results
-from sitelabels.operators.results import join_locations
+from sitelabels.operators.results import join_coordinates, join_locations
 from sitelabels.operators.screening import exceedances
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 
@@ -26,12 +26,12 @@ def rate_locations(tables: LabTables, spec: ReportSpec) -> DataFrame:
         F.expr("count(DISTINCT sample_id) AS sample_count"),
         F.expr("CAST(max(sample_date) AS DATE) AS last_day"),
     )
-    return locations.join(stages.positions_of(tables, spec), LOCATION, "left")
+    return join_coordinates(locations, stages.positions_of(tables, spec))
 
 
-def location_status(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def location_status(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The map symbol of every sampled location, and the chemical that lies furthest above its level there."""
-    return rate_locations(LabTables(spark, data_dir), spec).select(
+    return rate_locations(open_tables(spark, source), spec).select(
         *LOCATION,
         "status",
         as_double("peak_ratio"),
@@ -44,10 +44,10 @@ def location_status(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER
 
 
 def top_exceedance_locations(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = WATER, places: int = 5
+    spark: SparkSession, source: Source, spec: ReportSpec = WATER, places: int = 5
 ) -> DataFrame:
     """The worst locations of each site and analyte, by their highest exceeding result."""
-    rows = stages.in_report_unit(exceedances(stages.screened(LabTables(spark, data_dir), spec)), spec)
+    rows = stages.in_report_unit(exceedances(stages.screened(open_tables(spark, source), spec)), spec)
     located = stages.with_sample_day(rows.where("sys_loc_code IS NOT NULL"))
     peaks = governing_results(located, [*LOCATION, "cas_rn"], ["action_level", "sample_day"])
     # Spark applies the limit before the shuffle too, so a large site sends only a few rows from each task.
@@ -66,12 +66,12 @@ def top_exceedance_locations(
     )
 
 
-def area_rollup(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def area_rollup(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Samples, locations and exceedances per sampling event and area, with subtotals up to the whole portfolio.
 
     Reducing to samples and then to locations turns every distinct count into a plain sum.
     """
-    tables = LabTables(spark, data_dir).for_facility(spec.facility_id)
+    tables = open_tables(spark, source).for_facility(spec.facility_id)
     samples = (
         stages.screened(tables, spec)
         .groupBy("sample_id", *LOCATION, "task_code")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitelabels.keys import LOCATION
 from sitelabels.operators.screening import exceedances
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import WATER, ReportSpec
 
@@ -21,9 +21,9 @@ QUANTILE_ACCURACY = 2000
 SKETCH_BITS = 15
 
 
-def approx_class_breaks(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def approx_class_breaks(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Approximate percentiles of each analyte's detects, as class breaks for map legends."""
-    detects = stages.comparable(LabTables(spark, data_dir), spec).where("detected")
+    detects = stages.comparable(open_tables(spark, source), spec).where("detected")
     value = F.col("result_value").cast("double")
     shares = [percent / 100 for percent in CLASS_BREAKS]
     groups = (
@@ -40,12 +40,12 @@ def approx_class_breaks(spark: SparkSession, data_dir: str, spec: ReportSpec = W
     return groups.selectExpr("cas_rn", "match_fraction", "detect_count", "min_value", *breaks, "max_value")
 
 
-def approx_detected_locations(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER) -> DataFrame:
+def approx_detected_locations(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Estimates of how many locations and samples each chemical was found in, per year and over all years.
 
     The overall figures come from merging the yearly sketches, not from reading the results again.
     """
-    detects = stages.located_days(stages.selected(LabTables(spark, data_dir), spec).where("detected"))
+    detects = stages.located_days(stages.selected(open_tables(spark, source), spec).where("detected"))
     years = detects.groupBy("cas_rn", F.year("sample_day").alias("year")).agg(
         F.count("*").alias("detects"),
         F.hll_sketch_agg(F.xxhash64(*LOCATION), SKETCH_BITS).alias("locations"),
@@ -59,12 +59,12 @@ def approx_detected_locations(spark: SparkSession, data_dir: str, spec: ReportSp
     )
 
 
-def frequent_exceedances(spark: SparkSession, data_dir: str, spec: ReportSpec = WATER, one_in: int = 1000) -> DataFrame:
+def frequent_exceedances(spark: SparkSession, source: Source, spec: ReportSpec = WATER, one_in: int = 1000) -> DataFrame:
     """The locations and chemicals that each account for at least a thousandth of all exceedances.
 
     `approx_count` is in fact exact: counts combined before the shuffle cost less than the join that feeds them.
     """
-    rows = exceedances(stages.screened(LabTables(spark, data_dir), spec)).where("sys_loc_code IS NOT NULL")
+    rows = exceedances(stages.screened(open_tables(spark, source), spec)).where("sys_loc_code IS NOT NULL")
     counts = materialize(rows.groupBy(*LOCATION, "cas_rn").agg(F.count("*").alias("approx_count")))
     with_total = counts.withColumn("total_count", counts.agg(F.sum("approx_count")).scalar())
     return with_total.where(F.col("approx_count") * one_in >= F.col("total_count"))

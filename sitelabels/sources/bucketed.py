@@ -13,9 +13,10 @@ from sitelabels.sources.tables import LabTables
 from sitelabels.sources.versioned import VersionedTable, by_folder
 from sitelabels.sources.workspace import materialize
 
-MIN_BUCKETS = 4
+MIN_BUCKETS = 8
 MAX_BUCKETS = 4096
 SOURCE_BYTES_PER_BUCKET = 512 * 1024**2
+IDS_PER_BLOCK = 1024
 
 
 def bucket_count_for(tables: LabTables, source: str) -> int:
@@ -24,13 +25,20 @@ def bucket_count_for(tables: LabTables, source: str) -> int:
     return max(MIN_BUCKETS, min(MAX_BUCKETS, wanted))
 
 
+def id_block(name: str) -> Column:
+    """A bucket key that neighbouring ids share, so that a delivery of consecutive ids touches few buckets."""
+    return F.expr(f"{name} div {IDS_PER_BLOCK}")
+
+
 class BucketedTable:
     """A `VersionedTable` whose rows are spread over folders by the hash of `keys`.
 
     `bucket_count` applies to a new table; an existing one keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_count: int = MIN_BUCKETS) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[Column | str], bucket_count: int = MIN_BUCKETS
+    ) -> None:
         self.storage = VersionedTable(spark, path, partition_by="bucket")
         self.keys = list(keys)
         self.bucket_count = self.notes().get("bucket_count", bucket_count)
@@ -54,14 +62,17 @@ class BucketedTable:
         bucketed = by_folder(rows.withColumn("bucket", self._bucket()), "bucket")
         self.storage.replace(bucketed, buckets, bucket_count=self.bucket_count, **notes)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
-        """Replace the touched buckets by `combine(their rows, changes)`. The first changes start the table."""
+    def merge(self, changes: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
+        """Fold changes into the buckets they touch. The first changes start the table.
+
+        `reduce_rows` leaves one row per key, and must accept its own output.
+        """
         if not self.exists():
-            self.replace(changes, **notes)
+            self.replace(reduce_rows(changes), **notes)
             return
-        changes = materialize(changes)
+        changes = materialize(reduce_rows(changes))
         buckets = self.buckets_of(changes)
-        self.replace(combine(self.read(buckets), changes), buckets, **notes)
+        self.replace(reduce_rows(self.read(buckets).unionByName(changes)), buckets, **notes)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.bucket_count))

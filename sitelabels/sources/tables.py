@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
@@ -60,7 +61,7 @@ class LabTables:
         return replace(self, sample_filter=sample_filter)
 
     def path(self, table: str) -> str:
-        return f"{str(self.data_dir).rstrip('/')}/{table}.parquet"
+        return f"{self.data_dir.rstrip('/')}/{table}.parquet"
 
     def raw(self, table: str) -> DataFrame:
         """A table under its declared schema, with all text as it was delivered."""
@@ -103,6 +104,14 @@ class LabTables:
         return F.broadcast(rows) if size <= limit else rows
 
 
+# What a job reads: the folder of the tables, or tables that were opened some other way.
+Source = str | os.PathLike | LabTables
+
+
+def open_tables(spark: SparkSession, source: Source) -> LabTables:
+    return source if isinstance(source, LabTables) else LabTables(spark, os.fspath(source))
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

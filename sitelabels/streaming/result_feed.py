@@ -14,8 +14,8 @@ from sitelabels.plans.core import stages
 from sitelabels.plans.reports.detects import detects_labels, list_detects
 from sitelabels.plans.reports.report import SAMPLE_HEADER
 from sitelabels.plans.reports.stored import STORED_COLUMNS, label_table, read_labels, replace_locations
-from sitelabels.sources.bucketed import BucketedTable, bucket_count_for
-from sitelabels.sources.tables import LabTables
+from sitelabels.sources.bucketed import BucketedTable, bucket_count_for, id_block
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import VOLATILES, WATER, ReportSpec
 from sitelabels.streaming.sinks import append_stream, fold_stream, merge_stream
@@ -29,13 +29,13 @@ def _screened_stream(tables: LabTables, spec: ReportSpec, files_per_batch: int |
 
 def stream_exceedance_alerts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     spec: ReportSpec = WATER,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append exactly one alert for each exceeding result, however late it arrives."""
-    exceeding = exceedances(_screened_stream(LabTables(spark, data_dir), spec, files_per_batch))
+    exceeding = exceedances(_screened_stream(open_tables(spark, source), spec, files_per_batch))
     alerts = format_result_labels(exceeding).select(
         "result_id",
         "facility_id",
@@ -64,7 +64,7 @@ def _sample_status(counts: DataFrame) -> DataFrame:
 
 def stream_sample_status(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     spec: ReportSpec = WATER,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
@@ -74,7 +74,7 @@ def stream_sample_status(
     The stored table holds the running counts, so no executor has to keep every sample in its state.
     """
     output_dir = output_dir or fresh_folder(spark, "sample-status")
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     counts = _screened_stream(tables, spec, files_per_batch).selectExpr(
         "sample_id",
         "facility_id",
@@ -85,13 +85,14 @@ def stream_sample_status(
         "int(detect_flag <=> 'N') AS nondetect_count",
         "loaded_at AS last_loaded_at",
     )
-    table = BucketedTable(spark, f"{output_dir}/sample_status", ["sample_id"], bucket_count_for(tables, "samples"))
+    bucket_count = bucket_count_for(tables, "samples")
+    table = BucketedTable(spark, f"{output_dir}/sample_status", [id_block("sample_id")], bucket_count)
     return merge_stream(counts, output_dir, table, _sample_status).drop("nondetect_count")
 
 
 def stream_label_table(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     spec: ReportSpec = VOLATILES,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
@@ -102,7 +103,7 @@ def stream_label_table(
     Stored rows keep the entries behind their cells, so earlier results are never read again.
     """
     output_dir = output_dir or fresh_folder(spark, "labels")
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     table = label_table(tables, output_dir)
     entries = list_detects(stages.with_sample_day(_screened_stream(tables, spec, files_per_batch)))
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.operators.revisions import latest_versions, revised_versions
-from sitelabels.operators.selection import is_validated
-from sitelabels.sources.bucketed import BucketedTable, bucket_count_for
-from sitelabels.sources.tables import LabTables, normalize_codes
+from sitelabels.operators.selection import filter_validated, is_validated
+from sitelabels.sources.bucketed import BucketedTable, bucket_count_for, id_block
+from sitelabels.sources.tables import Source, normalize_codes, open_tables
 from sitelabels.sources.workspace import fresh_folder
 from sitelabels.streaming.sinks import append_stream, merge_stream
 
@@ -26,17 +26,17 @@ def _first_deliveries(revisions: DataFrame) -> DataFrame:
 
 
 def stream_latest_revisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Compact the feed into the current state of each revised result. Withdrawn results stay, flagged."""
     output_dir = output_dir or fresh_folder(spark, "latest-revisions")
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     identity = ["result_id", "revision_id", "facility_id", "is_deleted"]
     fields = ["result_text", "result_unit", "detect_flag", "validated_yn"]
     versions = revised_versions(tables.stream("result_revisions", files_per_batch))
     versions = _first_deliveries(versions.selectExpr(*identity, *fields, "changed_at", "1 AS revision_count"))
     bucket_count = bucket_count_for(tables, "result_revisions")
-    table = BucketedTable(spark, f"{output_dir}/latest_revisions", ["result_id"], bucket_count)
+    table = BucketedTable(spark, f"{output_dir}/latest_revisions", [id_block("result_id")], bucket_count)
     latest = merge_stream(versions, output_dir, table, partial(latest_versions, summed=["revision_count"]))
     return latest.selectExpr(*identity, *fields, "changed_at AS revised_at", "revision_count")
 
@@ -46,11 +46,11 @@ def _weekly_totals(counts: DataFrame) -> DataFrame:
 
 
 def stream_revision_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Count per site and week how many results were revised, withdrawn, validated or delivered late."""
     output_dir = output_dir or fresh_folder(spark, "revision-activity")
-    feed = LabTables(spark, data_dir).stream("result_revisions", files_per_batch)
+    feed = open_tables(spark, source).stream("result_revisions", files_per_batch)
     counts = normalize_codes(feed, "result_revisions").selectExpr(
         "revision_id",
         "facility_id",
@@ -65,20 +65,20 @@ def stream_revision_activity(
 
 
 def stream_validation_lag(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Match unvalidated results with their validations, whichever arrives first, to measure turnaround.
 
     Only pending results and validating revisions enter the join, which keeps its state to a small share of
     either feed.
     """
-    tables = LabTables(spark, data_dir)
+    tables = open_tables(spark, source)
     results = normalize_codes(tables.stream("results", files_per_batch), "results")
     pending = results.where(~is_validated()).selectExpr(
         "result_id", "facility_id", "loaded_at", "detect_flag AS first_flag", "result_text AS first_text"
     )
     revisions = normalize_codes(tables.stream("result_revisions", files_per_batch), "result_revisions")
-    validations = revisions.where("change_type = 'PUT' AND validated_yn = 'Y'").select(
+    validations = filter_validated(revisions.where("change_type = 'PUT'")).select(
         "revision_id", "result_id", "facility_id", "revised_at", "detect_flag", "result_text"
     )
     matches = (

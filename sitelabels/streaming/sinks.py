@@ -42,22 +42,12 @@ def fold_stream(
 
 
 def merge_stream(
-    stream: DataFrame,
-    output_dir: str,
-    table: BucketedTable,
-    reduce_batch: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    stream: DataFrame, output_dir: str, table: BucketedTable, reduce_rows: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Reduce each batch to one row per key, merge it into the table, and return the table.
-
-    By default the stored and the new rows are merged by reducing them together.
-    """
-
-    def reduce_together(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return reduce_batch(stored.unionByName(changes))
+    """Merge each available batch into the table as `BucketedTable.merge` does, and return the table."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(reduce_batch(batch), combine or reduce_together, batch_id=batch_id)
+        table.merge(batch, reduce_rows, batch_id=batch_id)
 
     fold_stream(stream, output_dir, table, merge_batch)
     return table.read()
