@@ -35,13 +35,14 @@ def _store_checked(rows: DataFrame, passes: Column, path: str) -> VersionedTable
     return table
 
 
-def load_revision_files(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_revision_files(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV exports of revisions without changing a character, dropping repeats and quarantining the incomplete.
 
-    A revision is accepted if it is a delete, or a put that names its test and analyte.
+    `source` is the folder of the files. A revision is accepted if it is a delete, or a put that names its
+    test and analyte.
     """
     complete_put = (code("change_type") == "PUT") & F.expr("test_id IS NOT NULL AND cas_rn IS NOT NULL")
-    revisions = read_revision_files(spark, export_dir).dropDuplicates(["revision_id"])
+    revisions = read_revision_files(spark, source).dropDuplicates(["revision_id"])
     judged = revisions.withColumn("accepted", F.coalesce(is_delete() | complete_put, F.lit(False)))
     path = f"{output_dir or fresh_folder(spark, 'revisions')}/checked_revisions"
     return _store_checked(judged, F.col("accepted"), path).read().drop("outcome")

@@ -34,11 +34,10 @@ def analyte_crosstab(
     keys = ["sample_id", "match_fraction", "facility_id", "sys_sample_code", "sys_loc_code", "sample_day"]
     rows = format_result_labels(stages.with_sample_day(stages.screened(open_tables(spark, source), spec)))
     rows = rows.withColumn("cell", F.struct(severity_order(), label_cell().alias("label"), "exceeds"))
-    chosen = rows.groupBy(*keys).agg(
-        *(F.min(F.when(rows.cas_rn == canonical_code(cas_rn), rows.cell)).alias(name) for name, cas_rn in columns.items())
-    )
-    cells = {name: chosen[len(keys) + position] for position, name in enumerate(columns)}
-    exceeding = sum(F.when(cell["exceeds"], 1).otherwise(0) for cell in cells.values())
+    most_severe = [F.min(F.when(rows.cas_rn == canonical_code(cas_rn), rows.cell)) for cas_rn in columns.values()]
+    chosen = rows.groupBy(*keys).agg(F.array(*most_severe).alias("cells"))
     return chosen.select(
-        *keys, *(cell["label"].alias(name) for name, cell in cells.items()), exceeding.alias("exceeding_analytes")
+        *keys,
+        *(chosen.cells[position]["label"].alias(name) for position, name in enumerate(columns)),
+        F.expr("size(filter(cells, cell -> cell.exceeds)) AS exceeding_analytes"),
     )

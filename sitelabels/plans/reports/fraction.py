@@ -158,7 +158,7 @@ def fraction_report_with_nondetects(
     spark: SparkSession, source: Source, spec: ReportSpec = FUELS, output_dir: str | None = None
 ) -> DataFrame:
     """The fraction report showing non-detects as `< limit` beside the detects."""
-    return fraction_report(spark, data_dir, replace(spec, detects_only=False), output_dir)
+    return fraction_report(spark, source, replace(spec, detects_only=False), output_dir)
 
 
 def fraction_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = FUELS_WITH_NONDETECTS) -> DataFrame:

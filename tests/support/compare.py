@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,6 +41,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def json_lines(folder: str) -> list[dict]:
+    return [json.loads(line) for path in Path(folder).glob("*.json") for line in path.read_bytes().splitlines()]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text: the final one if the rows have been collected, else the initial one."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Orders by the exact columns first, so that rounding in a double cannot reorder rows."""
     exact = tuple((0, 0) if value is None or isinstance(value, float) else (1, value) for value in row)
