@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("source", help="the folder to read")
-    command.add_argument("--save", metavar="PATH", help="write the returned rows to a new folder instead of showing some")
+    command.add_argument("--save", metavar="PATH", help="write the rows to a new folder instead of showing some")
     command.add_argument("--format", default="parquet", help="the format for --save (default: parquet)")
     command.add_argument("--master", help="where to run, unless spark-submit says")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
@@ -63,7 +63,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save, file_format, master = (options.pop(name) for name in ("job", "save", "format", "master"))
     spec = inspect.signature(job).parameters.get("spec")
     if spec is not None:
-        options["spec"] = replace(spec.default, **{name: options.pop(name) for name in _SPEC_OPTIONS if name in options})
+        given = {name: options.pop(name) for name in _SPEC_OPTIONS if name in options}
+        options["spec"] = replace(spec.default, **given)
 
     rows = job(build_session(f"sitelabels {job.__name__}", master), **options)
     if save is None:

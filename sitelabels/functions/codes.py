@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 LIST_SEPARATOR = "|"
 
 
-def code(column: Column | str) -> Column:
+def code(name: str) -> Column:
     """A code, right-trimmed and in upper case."""
-    return F.upper(F.rtrim(column))
+    return F.expr(f"upper(rtrim({name}))")
 
 
-def unit_code(column: Column | str) -> Column:
+def unit_code(name: str) -> Column:
     """A unit, right-trimmed and in lower case."""
-    return F.lower(F.rtrim(column))
+    return F.expr(f"lower(rtrim({name}))")
 
 
 def code_list(column: Column | str) -> Column:

@@ -60,7 +60,8 @@ def unmix(rows: DataFrame, profiles: np.ndarray) -> DataFrame:
             solved = batch.append_column("mixture", pa.ListArray.from_arrays(offsets, mixtures.ravel()))
             yield solved.append_column("misfit", pa.array(misfit)).drop_columns(["shares"])
 
-    return rows.mapInArrow(solve, rows.drop("shares").schema.add("mixture", ArrayType(DoubleType())).add("misfit", "double"))
+    schema = rows.drop("shares").schema.add("mixture", ArrayType(DoubleType())).add("misfit", DoubleType())
+    return rows.mapInArrow(solve, schema)
 
 
 def _sums_over_rows(rows: DataFrame, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:

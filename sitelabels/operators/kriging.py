@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelabels.operators.hot_groups import join_back, spread_groups
@@ -64,27 +64,26 @@ def fit_variograms(supports: DataFrame) -> DataFrame:
     borrowed = sites.withColumn("lag", F.expr(f"explode(sequence(0, {LAG_COUNT - 1}))")).join(pooled, "lag", "left")
     borrowed = borrowed.selectExpr("facility_id", "lag", f"IF(gamma IS NULL, NULL, {POOLED_PAIRS}) AS pairs", "gamma")
 
-    def mean(term: str) -> Column:
-        return F.expr(f"sum(pairs * {term}) / sum(pairs)")
-
-    moments = (
+    # For a given range, gamma is a straight line in `rise`, which goes from 0 at no distance toward 1.
+    terms = {"rise": "rise", "gamma": "gamma", "rise_rise": "rise * rise", "rise_gamma": "rise * gamma"}
+    means = (
         own.unionByName(borrowed)
         .withColumn("range_ft", F.explode(F.lit(list(CANDIDATE_RANGES))))
         .withColumn("rise", F.expr(f"1 - exp(-3 * (lag + 0.5D) * {LAG_WIDTH} / range_ft)"))
         .groupBy("facility_id", "range_ft")
-        .agg(mean("rise").alias("r"), mean("gamma").alias("g"), mean("rise * rise").alias("rr"), mean("rise * gamma").alias("rg"))
-    )
-    # The unconstrained slope is held between zero and the slope of the fit without a nugget.
-    fits = (
-        moments.withColumn("partial_sill", F.expr("greatest(least(try_divide(rg - r * g, rr - r * r), rg / rr), 0)"))
-        .withColumn("nugget", F.expr(f"greatest(g - partial_sill * r, {MIN_VARIANCE})"))
-        .withColumn(
-            "misfit",
-            F.expr("nugget * (nugget - 2 * g) + partial_sill * (partial_sill * rr + 2 * nugget * r - 2 * rg)"),
-        )
+        .agg(*(F.expr(f"sum(pairs * {term}) / sum(pairs) AS {name}") for name, term in terms.items()))
     )
-    best = fits.groupBy("facility_id").agg(F.expr("min(struct(round(misfit, 9), range_ft, nugget, partial_sill)) AS fit"))
-    return best.selectExpr("facility_id", "fit.nugget", "fit.partial_sill", "double(fit.range_ft) AS range_ft")
+    free_slope = "try_divide(rise_gamma - rise * gamma, rise_rise - rise * rise)"
+    slope_without_nugget = "rise_gamma / rise_rise"
+    fits = means.selectExpr("*", f"greatest(least({free_slope}, {slope_without_nugget}), 0) AS partial_sill")
+    fits = fits.selectExpr("*", f"greatest(gamma - partial_sill * rise, {MIN_VARIANCE}) AS nugget")
+
+    # The mean squared error, less a term that is the same for all ranges.
+    misfit = """nugget * (nugget - 2 * gamma)
+                + partial_sill * (partial_sill * rise_rise + 2 * nugget * rise - 2 * rise_gamma)"""
+    best = F.expr(f"min(struct(round({misfit}, 9), range_ft, nugget, partial_sill)) AS fit")
+    chosen = fits.groupBy("facility_id").agg(best)
+    return chosen.selectExpr("facility_id", "fit.nugget", "fit.partial_sill", "double(fit.range_ft) AS range_ft")
 
 
 def krige(supports: DataFrame, variograms: DataFrame) -> DataFrame:
@@ -144,10 +143,11 @@ def trace_contour(surface: DataFrame, level: float) -> DataFrame:
     corners = surface.selectExpr(
         "facility_id",
         f"struct(node_x AS x, node_y AS y, estimate - {level}D AS height, estimate_sd AS sd) AS node",
-        f"inline(array((0, 0), (0, {NODE_SPACING}), ({NODE_SPACING}, 0), ({NODE_SPACING}, {NODE_SPACING}))) AS (dx, dy)",
+        f"explode(array(node_x - {NODE_SPACING}, node_x)) AS square_x",
+        f"explode(array(node_y - {NODE_SPACING}, node_y)) AS square_y",
     )
     squares = (
-        corners.groupBy("facility_id", F.expr("node.x - dx AS square_x"), F.expr("node.y - dy AS square_y"))
+        corners.groupBy("facility_id", "square_x", "square_y")
         .agg(F.expr("sort_array(collect_list(node)) AS n"))
         .where("size(n) = 4 AND array_min(n.height) < 0 AND array_max(n.height) >= 0")
     )

@@ -112,8 +112,9 @@ def assign_depth_slots(rows: DataFrame, row_keys: Sequence[str], slot_keys: Sequ
     )
     ranked = best.withColumn("slot", F.dense_rank().over(Window.partitionBy(*slot_keys).orderBy("sort_name")))
     gathered = ranked.groupBy(*row_keys).agg(F.expr("sort_array(collect_list(struct(slot, best))) AS held"), *_widest())
-    slots = F.expr("transform(sequence(1, array_max(held.slot)), i -> get(held, int(array_position(held.slot, i)) - 1))")
-    return gathered.withColumn("slots", slots["best"]["entry"]).drop("held")
+    first_in_slot = "get(held, int(array_position(held.slot, slot)) - 1).best.entry"
+    slots = F.expr(f"transform(sequence(1, array_max(held.slot)), slot -> {first_in_slot})")
+    return gathered.withColumn("slots", slots).drop("held")
 
 
 def split_fractions(label_rows: DataFrame) -> DataFrame:
@@ -128,6 +129,13 @@ def report_units(label_rows: DataFrame) -> DataFrame:
     return split.withColumn("slots", F.expr("transform(slots, entry -> IF(entry.result_unit <=> units, entry, NULL))"))
 
 
+def list_slots(label_rows: DataFrame) -> DataFrame:
+    """The long form of label rows: one row per `entry` with its `slot`, and one with neither per placeholder."""
+    listed = label_rows.selectExpr("*", "posexplode_outer(slots) AS (position, entry)").drop("slots")
+    without_gaps = listed.where("entry IS NOT NULL OR position IS NULL")
+    return without_gaps.selectExpr("*", "position + 1 AS slot", "position IS NULL AS is_placeholder").drop("position")
+
+
 def max_text_width(label_rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The longest name and label at each location, over all its samples and dates."""
     return label_rows.where("sys_loc_code IS NOT NULL").groupBy(*scope, *LOCATION).agg(*_widest())

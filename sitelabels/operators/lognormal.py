@@ -1,4 +1,4 @@
-"""Estimating a concentration distribution when non-detects tell only that a value lies below a limit."""
+"""Fitting lognormal distributions by maximum likelihood when non-detects tell only that a value lies below a limit."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelabels.operators.hot_groups import join_back, running_totals
+from sitelabels.operators.hot_groups import join_back
 from sitelabels.sources.workspace import materialize
 
 # A group with more distinct values than this is fitted by passes over many tasks, not inside one.
@@ -20,50 +20,17 @@ VALUES_PER_TASK = 50_000
 _MAX_NEWTON_STEPS = 200
 _STEP_TOLERANCE = 1e-11
 _TERM_COUNT = 6
-
-
-def kaplan_meier_means(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group with a detect: `value_count`, `detect_count`, `km_mean` and `half_limit_mean`.
-
-    Going up through the values, each detected one pulls the mean so far toward itself by its share of the
-    rows at or below it. Such steps compose, so they are combined within slices and then across them.
-    """
-    histogram = rows.groupBy(*keys, "result_value").agg(F.expr("count(*) AS rows"), F.expr("count_if(detected) AS detects"))
-    ranked = running_totals(histogram, keys, ["result_value"], ["rows", "detects"]).where("total_detects > 0")
-    steps = ranked.selectExpr(
-        *keys,
-        "slice",
-        "result_value",
-        "rows AS value_count",
-        "detects AS detect_count",
-        "double(result_value) * (rows + detects) / 2 AS half_limit_sum",
-        # The lowest detect takes all the mass that lies below it.
-        "IF(detects > 0 AND detects = running_detects, 1D, detects / running_rows) AS pull",
-    ).withColumns({"gain": F.expr("pull * double(result_value)"), "keep": F.expr("1 - pull")})
-    groups = _compose(_compose(steps, [*keys, "slice"], "result_value"), keys, "slice")
-    return groups.selectExpr(
-        *keys, "value_count", "detect_count", "gain AS km_mean", "half_limit_sum / value_count AS half_limit_mean"
-    )
-
-
-def _compose(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Chain the steps `mean -> keep * mean + gain` of each key into one, and add up their counts."""
-    later = Window.partitionBy(*keys).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        steps.withColumn("kept_later", F.product("keep").over(later))
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(gain * coalesce(kept_later, 1)) AS gain"),
-            F.product("keep").alias("keep"),
-            *(F.sum(name).alias(name) for name in ("value_count", "detect_count", "half_limit_sum")),
-        )
-    )
+_FAR_TAIL = -35.0
 
 
 def fit_lognormal(
     rows: DataFrame, keys: Sequence[str], min_distinct_detects: int, values_per_task: int = VALUES_PER_TASK
 ) -> DataFrame:
-    """Per group of positive values: `value_count`, `detect_count` and the most likely `log_mean` and `log_sd`."""
+    """Per group of positive values: `value_count`, `detect_count` and the most likely `log_mean` and `log_sd`.
+
+    Equal values are counted rather than repeated, which leaves nearly every group small enough for one task.
+    Of the others only a summary row is collected; their values stay spread over the cluster.
+    """
     histogram = rows.groupBy(*keys, "detected", "result_value").agg(F.count("*").alias("weight"))
     histogram = materialize(histogram.selectExpr(*keys, "detected", "weight", "ln(result_value) AS log_value"))
     summary = [
@@ -75,7 +42,8 @@ def fit_lognormal(
         F.expr("stddev_pop(log_value) AS spread"),
     ]
     fittable = f"distinct_detects >= {min_distinct_detects} AND spread > 0"
-    large = histogram.groupBy(*keys).agg(*summary).where(f"{fittable} AND distinct_values > {values_per_task}").toArrow()
+    oversized = f"{fittable} AND distinct_values > {values_per_task}"
+    large = histogram.groupBy(*keys).agg(*summary).where(oversized).toArrow()
     large_groups = rows.sparkSession.createDataFrame(large.append_column("group_no", pa.array(np.arange(len(large)))))
 
     ordinary = join_back(histogram, large_groups, keys, "left_anti").groupBy(*keys).agg(*summary, _observations())
@@ -89,7 +57,7 @@ def fit_lognormal(
     )
 
 
-def _observations():
+def _observations() -> Column:
     return F.expr("collect_list(struct(log_value, weight, detected)) AS observations")
 
 
@@ -140,7 +108,8 @@ class _Likelihood:
         log_value, weight, detected = (
             field.to_numpy(zero_copy_only=False) for field in batch["observations"].flatten().flatten()
         )
-        return cls(row, (log_value - batch["centre"].to_numpy()[row]) / batch["spread"].to_numpy()[row], weight, detected)
+        centre, spread = batch["centre"].to_numpy(), batch["spread"].to_numpy()
+        return cls(row, (log_value - centre[row]) / spread[row], weight, detected)
 
     def terms(self, estimates: np.ndarray) -> np.ndarray:
         """Per row: the log-likelihood, its two first derivatives and its three second derivatives, negated."""
@@ -168,10 +137,10 @@ class _Likelihood:
 
 def _log_normal_cdf(u: np.ndarray) -> np.ndarray:
     """The logarithm of the normal distribution function, by its asymptotic series where it would underflow."""
-    tail = np.minimum(u, -35.0)
-    series = np.log1p(-(tail**-2) + 3 * tail**-4 - 15 * tail**-6) - tail * tail / 2 - np.log(-tail * math.sqrt(2 * math.pi))
-    direct = np.log(np.vectorize(math.erfc, otypes=[float])(-np.maximum(u, -35.0) / math.sqrt(2)) / 2)
-    return np.where(u < -35.0, series, direct)
+    near, far = np.maximum(u, _FAR_TAIL), np.minimum(u, _FAR_TAIL)
+    direct = np.log(np.vectorize(math.erfc, otypes=[float])(-near / math.sqrt(2)) / 2)
+    leading_term = -far * far / 2 - np.log(-far * math.sqrt(2 * math.pi))
+    return np.where(u < _FAR_TAIL, leading_term + np.log1p(-(far**-2) + 3 * far**-4 - 15 * far**-6), direct)
 
 
 def _maximise(terms_at: Callable[[np.ndarray], np.ndarray], group_count: int) -> np.ndarray:

@@ -44,7 +44,7 @@ def all_nd_samples(tallied: DataFrame, show_unvalidated: bool, types: Iterable[s
 
 
 def placeholder_rows(
-    samples: DataFrame, eligible: Column, name_width: Column | int | None = None, label_width: Column | int | None = None
+    samples: DataFrame, eligible: Column, name_width: int | None = None, label_width: Column | int | None = None
 ) -> DataFrame:
     """Of the samples without slots, keep the eligible ones as placeholders and drop the rest.
 

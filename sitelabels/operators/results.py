@@ -25,8 +25,12 @@ def join_sample_results(sample_tests: DataFrame, results: DataFrame, analytes: D
 
     Samples and tests are joined to each other first, so that the far larger results table moves only once.
     """
-    named = analytes.withColumn("chemical_name", F.rtrim("chemical_name"))
-    return results.join(sample_tests, ["test_id", "facility_id"]).join(named, "cas_rn")
+    return join_analytes(results.join(sample_tests, ["test_id", "facility_id"]), analytes)
+
+
+def join_analytes(rows: DataFrame, analytes: DataFrame) -> DataFrame:
+    """Add each row's `chemical_name`, dropping rows of unknown analytes."""
+    return rows.join(analytes.withColumn("chemical_name", F.rtrim("chemical_name")), "cas_rn")
 
 
 def convert_units(rows: DataFrame, factors: DataFrame, value: str, unit: str, target: Column) -> DataFrame:

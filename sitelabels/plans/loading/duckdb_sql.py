@@ -5,7 +5,8 @@ from sitelabels.plans.reports.duckdb_sql import DETECTS_REPORT_SQL, detects_tabl
 
 
 def _stored(table: str, codes: str, units: str = "") -> str:
-    changes = [f"{name} != {code(name)}" for name in codes.split()] + [f"{name} != {unit(name)}" for name in units.split()]
+    changes = [f"{name} != {code(name)}" for name in codes.split()]
+    changes += [f"{name} != {unit(name)}" for name in units.split()]
     return f"""
 SELECT '{table}' AS table_name, facility_id, count(*) AS stored_rows,
        count(*) FILTER ({" OR ".join(changes)}) AS respelled_rows
@@ -16,7 +17,9 @@ FROM {table} GROUP BY facility_id
 LOAD_FACILITY_STORE_SQL = "UNION ALL".join(
     [
         _stored(
-            "samples", "sys_sample_code sys_loc_code task_code sample_type_code parent_sample_code matrix_code", "depth_unit"
+            "samples",
+            "sys_sample_code sys_loc_code task_code sample_type_code parent_sample_code matrix_code",
+            "depth_unit",
         ),
         _stored("tests", "analytic_method fraction"),
         _stored("results", "cas_rn detect_flag reportable_result result_type_code validated_yn", "result_unit"),
@@ -27,7 +30,8 @@ LOAD_FACILITY_STORE_SQL = "UNION ALL".join(
 
 _RESULT_PROBLEMS = f"""
 SELECT result_id, facility_id, result_text, concat_ws('|',
-    CASE WHEN NOT EXISTS (FROM tests t WHERE t.test_id = r.test_id AND t.facility_id = r.facility_id) THEN 'no_test' END,
+    CASE WHEN NOT EXISTS (FROM tests t WHERE t.test_id = r.test_id AND t.facility_id = r.facility_id)
+        THEN 'no_test' END,
     CASE WHEN NOT EXISTS (FROM analytes a WHERE {code("a.cas_rn")} = {code("r.cas_rn")}) THEN 'unknown_analyte' END,
     CASE WHEN {number("result_text")} IS NULL THEN 'bad_number' END,
     CASE WHEN {number("result_text")} < 0 THEN 'negative_value' END,

@@ -45,7 +45,9 @@ def load_facility_store(
     )
 
 
-def open_facility_store(spark: SparkSession, store_dir: str, source: Source, facility_id: int | None = None) -> LabTables:
+def open_facility_store(
+    spark: SparkSession, store_dir: str, source: Source, facility_id: int | None = None
+) -> LabTables:
     """Tables that read from the store, listing only the facility's folders, and take catalogues from `source`."""
     tables = open_tables(spark, source).for_facility(facility_id)
     return tables.substitute(

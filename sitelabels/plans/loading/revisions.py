@@ -77,9 +77,9 @@ def refresh_label_table(
 
     def revised_labels() -> tuple[DataFrame, DataFrame]:
         originals = original_versions(tables.raw("results"))
-        changes = latest_versions(revised_versions(tables.raw("result_revisions")))
-        touched = materialize(_touched_locations(tables, originals, changes))
-        revised = tables.substitute(results=revise_results(originals, changes))
+        latest = latest_versions(revised_versions(tables.raw("result_revisions")))
+        revised = tables.substitute(results=revise_results(originals, latest))
+        touched = materialize(_touched_locations(tables))
         return touched, labels_of(revised.where_samples(lambda rows: join_back(rows, touched, LOCATION, "left_semi")))
 
     old, (touched, relaid) = run_together(spark, [stored_labels, revised_labels])
@@ -87,11 +87,13 @@ def refresh_label_table(
     return _label_changes(*(join_back(labels, touched, LOCATION, "left_semi") for labels in (old, table.read())))
 
 
-def _touched_locations(tables: LabTables, originals: DataFrame, changes: DataFrame) -> DataFrame:
-    """The locations that a revised result belonged to before, or belongs to now."""
+def _touched_locations(tables: LabTables) -> DataFrame:
+    """Every location that a revised result has belonged to, since an earlier refresh may have shown it there."""
     test = ["test_id", "facility_id"]
-    before = originals.join(changes, "result_id", "left_semi")
-    tests = tables.raw("tests").join(before.select(*test).union(changes.select(*test)).distinct(), test, "left_semi")
+    revisions = tables.raw("result_revisions")
+    originals = tables.raw("results").join(revisions.select("result_id").distinct(), "result_id", "left_semi")
+    named_tests = originals.select(*test).union(revisions.select(*test)).distinct()
+    tests = tables.raw("tests").join(named_tests, test, "left_semi")
     samples = tables.read("samples").join(tests, ["sample_id", "facility_id"])
     return samples.select(*LOCATION).distinct()
 

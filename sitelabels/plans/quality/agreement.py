@@ -99,9 +99,9 @@ def blank_contamination(spark: SparkSession, source: Source, spec: ReportSpec =
     def dated_detects(rows: DataFrame) -> DataFrame:
         return stages.with_sample_day(stages.in_report_unit(rows, spec).where("detected AND sample_date IS NOT NULL"))
 
-    blank_tests = join_sample_tests(filter_sample_types(tables.read("samples"), BLANK_SAMPLE_TYPES), tables.read("tests"))
+    blank_samples = filter_sample_types(tables.read("samples"), BLANK_SAMPLE_TYPES)
     reported = filter_target_results(filter_reportable(tables.read("results"), spec.reportable))
-    blanks = stages.results_of(tables, blank_tests, reported)
+    blanks = stages.results_of(tables, join_sample_tests(blank_samples, tables.read("tests")), reported)
     hits = dated_detects(convert_results(blanks, tables.lookup("unit_factors"), F.lit(spec.units)))
     worst_hits = governing_results(hits.where("result_value > 0"), same_day).selectExpr(
         *same_day, "result_id AS blank_result_id", "result_value AS blank_value"
@@ -164,7 +164,9 @@ def suspect_results(spark: SparkSession, source: Source, spec: ReportSpec = WATE
     detects = rows.where("detected AND result_value > 0 AND sys_loc_code IS NOT NULL")
     detects = materialize(detects.select("result_id", *SERIES, "result_value"))
     spans = detects.groupBy(*SERIES).agg(
-        F.count("*").alias("detect_count"), F.min("result_value").alias("lowest"), F.max("result_value").alias("highest")
+        F.count("*").alias("detect_count"),
+        F.min("result_value").alias("lowest"),
+        F.max("result_value").alias("highest"),
     )
     wide = spans.where((F.col("detect_count") >= MIN_HISTORY) & ~is_above("lowest", SUSPECT_MULTIPLE, "highest", 1))
     candidates = materialize(join_back(detects, wide.drop("lowest", "highest"), SERIES))

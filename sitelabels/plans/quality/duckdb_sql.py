@@ -102,7 +102,8 @@ VALIDATION_BACKLOG_SQL = f"""
 SELECT facility_id, task_code, count(*) AS result_count, count(*) FILTER (pending) AS pending_count,
        count(*) FILTER (pending AND exceeds) AS pending_exceedances,
        count(DISTINCT sample_id) FILTER (pending) AS pending_samples,
-       ((SELECT max(loaded_at) FROM results)::DATE - (min(loaded_at) FILTER (pending))::DATE)::INT AS oldest_pending_days,
+       ((SELECT max(loaded_at) FROM results)::DATE - (min(loaded_at) FILTER (pending))::DATE)::INT
+           AS oldest_pending_days,
        NOT bool_or(pending) AS releasable
 FROM (SELECT *, validated_yn IS DISTINCT FROM 'Y' AS pending FROM ({SCREENED}))
 GROUP BY facility_id, task_code

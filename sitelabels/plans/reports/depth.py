@@ -13,7 +13,7 @@ from sitelabels.operators.hot_groups import number_rows
 from sitelabels.operators.layout import LabelStyle, assign_depth_slots, slot_entry
 from sitelabels.operators.selection import filter_sample_types
 from sitelabels.plans.core import stages
-from sitelabels.plans.reports.report import LabelReport
+from sitelabels.plans.reports.report import LabelReport, long_table
 from sitelabels.sources.label_tables import write_label_table
 from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import materialize
@@ -74,6 +74,13 @@ def depth_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = VAP
     return build_depth_report(open_tables(spark, source), spec).flat()
 
 
+def depth_long_table(spark: SparkSession, source: Source, spec: ReportSpec = VAPORS) -> DataFrame:
+    """The depth report before pivoting: which result won each slot of each row."""
+    tables = open_tables(spark, source)
+    rows = depth_label_rows(stages.screened(tables, spec))
+    return long_table(rows, stages.positions_of(tables, spec), DEPTH_STYLE, spec.method_group)
+
+
 def depth_interval_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's sampled depth intervals from the top down, labelled for boring logs and cross sections."""
     samples = filter_sample_types(open_tables(spark, source).read("samples"))

@@ -13,7 +13,7 @@ from sitelabels.operators.layout import LabelStyle, align_locations, assign_slot
 from sitelabels.operators.nondetects import all_nd_samples, detect_tallies, is_clean, placeholder_rows
 from sitelabels.operators.selection import is_validated
 from sitelabels.plans.core import stages
-from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport, format_headers
+from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport, format_headers, long_table
 from sitelabels.sources.label_tables import write_label_table
 from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import materialize
@@ -86,6 +86,13 @@ def detects_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = V
     return build_detects_report(open_tables(spark, source), spec).flat()
 
 
+def detects_long_table(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
+    """The detects report before pivoting: which result fills which slot, and which samples get a placeholder."""
+    tables = open_tables(spark, source)
+    rows = detects_label_rows(list_detects(stages.screened(tables, spec)))
+    return long_table(rows, stages.positions_of(tables, spec), DETECTS_STYLE, spec.method_group)
+
+
 def validated_detects_report(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
     """The detects report for release: validated detects only, with a count of those still withheld."""
     return build_detects_report(open_tables(spark, source), spec, validated_only=True).cells("withheld_detects")

@@ -17,13 +17,31 @@ _SLOT_ORDER = "upper(chemical_name), cas_rn, result_id"
 _SEVERE_FIRST = "exceeds DESC, detected DESC, result_value DESC NULLS LAST, result_id"
 _LOCATION = "PARTITION BY facility_id, sys_loc_code"
 _DEPTH_TEXT = f"nullif(concat_ws('-', {plain('start_depth')}, {plain('end_depth')}), '')"
+_PADDED_NAME = "coalesce(rpad(shown_name, name_width, ' '), shown_name)"
+_PRINTED_COLUMNS = f"""
+* REPLACE (strftime(sample_date, '%m/%d/%Y') AS sample_date, {doubles("x_coord", "y_coord")}),
+grp_name AS mth_grp_name, CASE sample_type_code WHEN 'FD' THEN '(dup)' ELSE 'primary' END AS sample_type
+"""
+
+
+def _long(long_rows: str, header: str) -> str:
+    """One of the long rows for each header and slot, with no result columns for a placeholder."""
+    columns = "result_id cas_rn chemical_name result_label value_cell level_cell detected exceeds".split()
+    return f"""
+SELECT {header}, slot::INT AS slot, {", ".join(f"CASE WHEN slot > 0 THEN {name} END AS {name}" for name in columns)},
+       slot IS NULL AS is_placeholder
+FROM (
+    SELECT * REPLACE (shown_name AS chemical_name) FROM (SELECT {_PRINTED_COLUMNS} FROM ({long_rows}))
+    QUALIFY row_number() OVER (PARTITION BY {header}, slot ORDER BY {_SEVERE_FIRST}) = 1
+)
+"""
 
 
 def _wide(long_rows: str, header: str, pad_labels: bool, placeholder_name: str = "'No Detections'") -> str:
     """Pivot long rows that have a `slot` (null for a placeholder), a `shown_name` and `units`."""
     label = "coalesce(rpad(result_label, label_width, ' '), result_label)" if pad_labels else "result_label"
     cells = {
-        "chem_cells": ("coalesce(rpad(shown_name, name_width, ' '), shown_name)", placeholder_name),
+        "chem_cells": (_PADDED_NAME, placeholder_name),
         "label_cells": (f"CASE WHEN exceeds THEN '<bol>' || {label} || '</bol>' ELSE {label} END", "'--'"),
         "value_cells": ("value_cell", "''"),
         "level_cells": ("level_cell", "''"),
@@ -38,10 +56,11 @@ def _wide(long_rows: str, header: str, pad_labels: bool, placeholder_name: str =
     return f"""
 WITH long_rows AS ({long_rows}),
 measured AS (
-    SELECT * REPLACE (strftime(sample_date, '%m/%d/%Y') AS sample_date, {doubles("x_coord", "y_coord")}),
-           grp_name AS mth_grp_name, CASE sample_type_code WHEN 'FD' THEN '(dup)' ELSE 'primary' END AS sample_type,
-           CASE WHEN sys_loc_code IS NOT NULL THEN max(length(shown_name)) OVER ({_LOCATION}) + 3 END::INT AS name_width,
-           CASE WHEN sys_loc_code IS NOT NULL THEN max(length(result_label)) OVER ({_LOCATION}) END::INT AS label_width
+    SELECT {_PRINTED_COLUMNS},
+           CASE WHEN sys_loc_code IS NOT NULL THEN max(length(shown_name)) OVER ({_LOCATION}) + 3 END::INT
+               AS name_width,
+           CASE WHEN sys_loc_code IS NOT NULL THEN max(length(result_label)) OVER ({_LOCATION}) END::INT
+               AS label_width
     FROM long_rows
 ),
 positions AS (SELECT unnest(range(1, coalesce(max(slot), 1) + 1)) AS position FROM long_rows)
@@ -64,15 +83,23 @@ WHERE sample_type_code = 'N' AND detect_flag = 'N' AND sample_id NOT IN (SELECT
 """
 
 
-def detects_table(results: str = "results", keep: str = "true") -> str:
+def _detects_rows(results: str = "results", keep: str = "true") -> str:
     rows = f"FROM ({labelled(screened('VOLATILES', results=results))}) WHERE {keep}"
-    header = """facility_id, sample_id, task_code, mth_grp_name, sys_sample_code, sys_loc_code, sample_type,
-                sample_date, x_coord, y_coord, units"""
-    return _wide(_detects_and_clean_primaries(rows, "chemical_name", "NULL", "NULL"), header, pad_labels=False)
+    return _detects_and_clean_primaries(rows, "chemical_name", "NULL", "NULL")
+
+
+_DETECTS_HEADER = """facility_id, sample_id, task_code, mth_grp_name, sys_sample_code, sys_loc_code, sample_type,
+                     sample_date, x_coord, y_coord, units"""
+
+
+def detects_table(results: str = "results", keep: str = "true") -> str:
+    return _wide(_detects_rows(results, keep), _DETECTS_HEADER, pad_labels=False)
 
 
 DETECTS_REPORT_SQL = detects_table()
 
+DETECTS_LONG_TABLE_SQL = _long(_detects_rows(), _DETECTS_HEADER)
+
 VALIDATED_DETECTS_REPORT_SQL = f"""
 SELECT report.*, withheld_detects
 FROM ({detects_table(keep="NOT detected OR validated_yn = 'Y'")}) report
@@ -103,16 +130,17 @@ LEFT JOIN subfacilities a ON a.facility_id = r.facility_id AND {code("a.subfacil
 WHERE match_fraction = 'D'
 """
 
-SUBFACILITY_REPORT_SQL = _wide(
-    _detects_and_clean_primaries(
-        _DISSOLVED_AROMATICS, "display_name", "'All ND'", "CASE validated_yn WHEN 'Y' THEN 'No Detections' END"
-    ),
-    """facility_id, sample_id, subfacility_name, task_code, mth_grp_name, sys_sample_code, sys_loc_code,
-       location_name, sample_type, sample_date, x_coord, y_coord, units""",
-    pad_labels=True,
-    placeholder_name="coalesce(rpad(shown_name, name_width, ' '), shown_name)",
+_SUBFACILITY_ROWS = _detects_and_clean_primaries(
+    _DISSOLVED_AROMATICS, "display_name", "'All ND'", "CASE validated_yn WHEN 'Y' THEN 'No Detections' END"
 )
 
+_SUBFACILITY_HEADER = """facility_id, sample_id, subfacility_name, task_code, mth_grp_name, sys_sample_code,
+                         sys_loc_code, location_name, sample_type, sample_date, x_coord, y_coord, units"""
+
+SUBFACILITY_REPORT_SQL = _wide(_SUBFACILITY_ROWS, _SUBFACILITY_HEADER, pad_labels=True, placeholder_name=_PADDED_NAME)
+
+SUBFACILITY_LONG_TABLE_SQL = _long(_SUBFACILITY_ROWS, _SUBFACILITY_HEADER)
+
 _FUELS = screened("FUELS", reportable="Y%")
 
 
@@ -157,15 +185,18 @@ SELECT DISTINCT sample_id, facility_id, sys_sample_code, sys_loc_code, matrix_co
 FROM ({_FUELS}) WHERE has_coordinates
 """
 
-DEPTH_REPORT_SQL = _wide(
-    f"""
-    SELECT *, chemical_name AS shown_name, result_unit AS units, {_DEPTH_TEXT} AS sample_depth,
-           dense_rank() OVER ({_LOCATION}, sample_type_code, start_depth ORDER BY upper(chemical_name)) AS slot
-    FROM ({labelled(screened("VAPORS", "VAPOR-2020", "ug/m3", "Y%"))})
-    """,
-    "facility_id, task_code, mth_grp_name, sys_loc_code, sample_type, sample_date, x_coord, y_coord, units, sample_depth",
-    pad_labels=True,
-)
+_DEPTH_ROWS = f"""
+SELECT *, chemical_name AS shown_name, result_unit AS units, {_DEPTH_TEXT} AS sample_depth,
+       dense_rank() OVER ({_LOCATION}, sample_type_code, start_depth ORDER BY upper(chemical_name)) AS slot
+FROM ({labelled(screened("VAPORS", "VAPOR-2020", "ug/m3", "Y%"))})
+"""
+
+_DEPTH_HEADER = """facility_id, task_code, mth_grp_name, sys_loc_code, sample_type, sample_date, x_coord, y_coord,
+                   units, sample_depth"""
+
+DEPTH_REPORT_SQL = _wide(_DEPTH_ROWS, _DEPTH_HEADER, pad_labels=True)
+
+DEPTH_LONG_TABLE_SQL = _long(_DEPTH_ROWS, _DEPTH_HEADER)
 
 DEPTH_INTERVAL_LABELS_SQL = f"""
 SELECT facility_id, sys_loc_code,

@@ -12,7 +12,7 @@ from sitelabels.concurrency import run_together
 from sitelabels.functions.labels import NO_VALUE, format_sample_dates
 from sitelabels.functions.numbers import as_double
 from sitelabels.keys import LOCATION
-from sitelabels.operators.layout import LabelStyle, assign_slots, report_units, slot_entry, split_fractions
+from sitelabels.operators.layout import LabelStyle, assign_slots, list_slots, report_units, slot_entry, split_fractions
 from sitelabels.operators.nondetects import placeholder_rows
 from sitelabels.operators.results import join_coordinates
 from sitelabels.operators.selection import join_tasks, number_tasks, select_tasks
@@ -89,8 +89,7 @@ class FractionReport:
     def long_table(self) -> DataFrame:
         """One row per listed result with its slot and unpadded label, and one per placeholder."""
         tasks = number_tasks(select_tasks(self.tables.read("samples"), self.spec.tasks))
-        fractions = split_fractions(join_tasks(self.samples, tasks))
-        return fractions.selectExpr("*", "posexplode_outer(slots) AS (position, entry)").select(
+        return list_slots(split_fractions(join_tasks(self.samples, tasks))).select(
             "sample_id",
             "entry.result_id",
             "facility_id",
@@ -104,7 +103,7 @@ class FractionReport:
             format_sample_dates("sample_date").alias("sample_date"),
             as_double("x_coord"),
             as_double("y_coord"),
-            F.expr("position + 1 AS slot"),
+            "slot",
             "entry.fraction",
             F.coalesce("entry.name", F.lit(PLACEHOLDER_ANALYTE)).alias("chemical_name"),
             F.coalesce("entry.cas_rn", F.lit(PLACEHOLDER_ANALYTE)).alias("cas_rn"),
@@ -116,7 +115,7 @@ class FractionReport:
             F.expr("coalesce(entry.exceeds, false) AS exceeds"),
             "entry.reporting_qualifier",
             "entry.interpreted_qualifiers",
-            F.expr("entry IS NULL AS is_placeholder"),
+            "is_placeholder",
         )
 
     def labels(self) -> LabelReport:
@@ -126,8 +125,8 @@ class FractionReport:
 
 def _plan_fraction_report(tables: LabTables, spec: ReportSpec) -> FractionReport:
     tables = tables.for_facility(spec.facility_id)
-    places = stages.positions_of(tables, spec)
-    return FractionReport(tables, spec, fraction_samples(stages.screened(tables, spec), places, F.lit(spec.detects_only)))
+    screened, places = stages.screened(tables, spec), stages.positions_of(tables, spec)
+    return FractionReport(tables, spec, fraction_samples(screened, places, F.lit(spec.detects_only)))
 
 
 def build_fraction_report(tables: LabTables, spec: ReportSpec = FUELS) -> FractionReport:

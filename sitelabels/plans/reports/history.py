@@ -9,7 +9,7 @@ from sitelabels.functions.numbers import as_double
 from sitelabels.keys import LOCATION, SERIES
 from sitelabels.operators.governing import governing_order
 from sitelabels.operators.labels import LABEL_PARTS, format_result_labels, label_cell
-from sitelabels.operators.results import join_coordinates
+from sitelabels.operators.results import join_analytes, join_coordinates
 from sitelabels.plans.core import stages
 from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
@@ -19,10 +19,6 @@ def _labelled(governing: DataFrame, tables: LabTables, spec: ReportSpec) -> Data
     return format_result_labels(stages.with_levels(governing, tables, spec)).withColumn("label_cell", label_cell())
 
 
-def _named(series: DataFrame, tables: LabTables) -> DataFrame:
-    return series.join(tables.lookup("analytes").selectExpr("cas_rn", "rtrim(chemical_name) AS chemical_name"), "cas_rn")
-
-
 def latest_and_peak_labels(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The most recent result beside the historical maximum, for everything ever detected at a location."""
     tables = open_tables(spark, source)
@@ -32,8 +28,8 @@ def latest_and_peak_labels(spark: SparkSession, source: Source, spec: ReportSpec
         F.expr("max(struct(sample_day, label_cell, exceeds)) AS latest"),
         F.expr("max(IF(detected, struct(result_value, sample_day, label_cell), NULL)) AS peak"),
     )
-    placed = join_coordinates(_named(series.where("peak IS NOT NULL"), tables), stages.positions_of(tables, spec))
-    return placed.select(
+    named = join_analytes(series.where("peak IS NOT NULL"), tables.lookup("analytes"))
+    return join_coordinates(named, stages.positions_of(tables, spec)).select(
         *SERIES,
         "chemical_name",
         as_double("x_coord"),
@@ -66,6 +62,6 @@ def task_history_labels(spark: SparkSession, source: Source, spec: ReportSpec =
         F.expr("collect_list(IF(ever_detected, struct(cas_rn, match_fraction, tasks, labels), NULL)) AS lines"),
     )
     label_of_task = "coalesce(get(labels, int(array_position(tasks, task)) - 1), '')"
-    return _named(boxes.select(*LOCATION, "task_codes", F.inline("lines")), tables).select(
+    return join_analytes(boxes.select(*LOCATION, "task_codes", F.inline("lines")), tables.lookup("analytes")).select(
         *SERIES, "chemical_name", "task_codes", F.expr(f"transform(task_codes, task -> {label_of_task}) AS label_cells")
     )

@@ -15,9 +15,11 @@ from sitelabels.operators.layout import (
     fill_slots,
     flatten_slots,
     highest_slot,
+    list_slots,
     order_report,
     pivot_slots,
 )
+from sitelabels.operators.results import join_coordinates
 
 # What a label says about its sample. The id comes first, which keeps sorting by these columns cheap.
 SAMPLE_HEADER = [
@@ -31,9 +33,9 @@ SAMPLE_HEADER = [
 ]
 
 
-def format_headers(aligned_rows: DataFrame, method_group: str) -> DataFrame:
+def format_headers(rows: DataFrame, method_group: str) -> DataFrame:
     """Put the header columns in their printed form. `sample_day` keeps the date for sorting."""
-    return aligned_rows.withColumns(
+    return rows.withColumns(
         {
             "mth_grp_name": F.lit(method_group),
             "sample_type": label_sample_type("sample_type_code"),
@@ -45,6 +47,23 @@ def format_headers(aligned_rows: DataFrame, method_group: str) -> DataFrame:
     )
 
 
+def long_table(label_rows: DataFrame, places: DataFrame, style: LabelStyle, method_group: str) -> DataFrame:
+    """A report with one unpadded row per filled slot or placeholder, which traces each cell back to its result."""
+    return list_slots(format_headers(join_coordinates(label_rows, places), method_group)).selectExpr(
+        *style.header,
+        "slot",
+        "entry.result_id",
+        "entry.cas_rn",
+        "entry.name AS chemical_name",
+        "entry.label AS result_label",
+        "entry.value AS value_cell",
+        "entry.level AS level_cell",
+        "entry.detected",
+        "entry.exceeds",
+        "is_placeholder",
+    )
+
+
 @dataclass(frozen=True)
 class LabelReport:
     """A finished report, available with one array per kind of cell or with numbered columns."""

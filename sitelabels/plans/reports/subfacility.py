@@ -14,7 +14,7 @@ from sitelabels.operators.results import join_locations, join_subfacility
 from sitelabels.operators.selection import analyte_display_name, filter_fraction, name_members
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.detects import rows_by_unit
-from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport
+from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport, long_table
 from sitelabels.sources.label_tables import read_label_table, write_label_table
 from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import fresh_folder, materialize
@@ -59,12 +59,16 @@ def subfacility_label_rows(
     return rows.withColumn("location_name", clip_text("loc_name", LOCATION_NAME_WIDTH)).drop("loc_name")
 
 
-def build_subfacility_report(tables: LabTables, spec: ReportSpec = AROMATICS) -> LabelReport:
+def _label_rows(tables: LabTables, spec: ReportSpec) -> DataFrame:
     tables = tables.for_facility(spec.facility_id)
     names = name_members(stages.members_of(tables, spec), tables.lookup("analytes")).distinct()
     one_fraction = filter_fraction(stages.screened(tables, spec), F.lit(spec.fraction))
     named = analyte_display_name(one_fraction, tables.broadcast_if_small(names, "method_groups"))
-    rows = materialize(subfacility_label_rows(named, tables, spec.show_unvalidated))
+    return subfacility_label_rows(named, tables, spec.show_unvalidated)
+
+
+def build_subfacility_report(tables: LabTables, spec: ReportSpec = AROMATICS) -> LabelReport:
+    rows = materialize(_label_rows(tables, spec))
     return LabelReport.lay_out(rows, stages.positions_of(tables, spec), SUBFACILITY_STYLE, spec.method_group)
 
 
@@ -82,3 +86,10 @@ def subfacility_report(
     # The files are sorted, but Spark reads them in order of size.
     dated = stored.withColumn("sample_day", F.try_to_date("sample_date", DATE_FORMAT))
     return order_report(dated, SUBFACILITY_STYLE.order).drop("sample_day")
+
+
+def subfacility_long_table(spark: SparkSession, source: Source, spec: ReportSpec = AROMATICS) -> DataFrame:
+    """The subfacility report before pivoting: which result fills which slot, under which name."""
+    tables = open_tables(spark, source)
+    places = stages.positions_of(tables, spec)
+    return long_table(_label_rows(tables, spec), places, SUBFACILITY_STYLE, spec.method_group)

@@ -74,7 +74,8 @@ def request_checks(spark: SparkSession, source: Source) -> DataFrame:
     members = name_members(tables.read("method_groups"), tables.lookup("analytes"))
 
     def unknown(problem: str, asked: DataFrame, known: DataFrame, keys: list[str], item: str = "''") -> DataFrame:
-        return asked.join(known, keys, "left_anti").selectExpr("request_id", f"'{problem}' AS problem", f"{item} AS item")
+        unmatched = asked.join(known, keys, "left_anti")
+        return unmatched.selectExpr("request_id", f"'{problem}' AS problem", f"{item} AS item")
 
     known_kind = F.coalesce(F.col("report_kind").isin(*REPORT_KINDS), F.lit(False))
     checks = [

@@ -25,7 +25,8 @@ NEAREST_CLEAN_LOCATION_SQL = f"""
 WITH points AS ({_POINTS})
 SELECT facility_id, a.sys_loc_code, b.sys_loc_code AS nearest_loc_code, b.status AS nearest_status,
        sqrt({_SQUARE}) / 1e8 AS distance_ft
-FROM (FROM points WHERE status = 'exceeding') a LEFT JOIN (FROM points WHERE status != 'exceeding') b USING (facility_id)
+FROM (FROM points WHERE status = 'exceeding') a
+LEFT JOIN (FROM points WHERE status != 'exceeding') b USING (facility_id)
 QUALIFY row_number() OVER (PARTITION BY facility_id, a.sys_loc_code ORDER BY {_SQUARE}, b.sys_loc_code) = 1
 """
 
@@ -60,7 +61,8 @@ zone_tops AS (
         FROM borings b WHERE b.boring = a.boring AND b.exceeds AND b.top < a.top AND b.bottom >= a.top)
 ),
 zones AS (
-    SELECT boring, facility_id, sys_loc_code, depth_unit, top_depth, max(bottom) AS bottom_depth, count(*) AS sample_count
+    SELECT boring, facility_id, sys_loc_code, depth_unit, top_depth, max(bottom) AS bottom_depth,
+           count(*) AS sample_count
     FROM (
         SELECT *, (SELECT max(z.top) FROM zone_tops z WHERE z.boring = a.boring AND z.top <= a.top) AS top_depth
         FROM borings a WHERE exceeds

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelabels.keys import SITE_ANALYTE
-from sitelabels.operators.censored import fit_lognormal, kaplan_meier_means
+from sitelabels.operators.kaplan_meier import kaplan_meier_means
+from sitelabels.operators.lognormal import fit_lognormal
 from sitelabels.operators.trimming import trim_high_values
 from sitelabels.plans.core import stages
 from sitelabels.sources.tables import Source, open_tables

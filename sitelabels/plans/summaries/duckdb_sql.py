@@ -22,7 +22,8 @@ LOCATION_STATUS_SQL = f"SELECT * REPLACE ({doubles('x_coord', 'y_coord')}) FROM
 
 TOP_EXCEEDANCE_LOCATIONS_SQL = f"""
 SELECT facility_id, cas_rn,
-       row_number() OVER (PARTITION BY facility_id, cas_rn ORDER BY peaks.result_value DESC, sys_loc_code)::INT AS place,
+       row_number() OVER (PARTITION BY facility_id, cas_rn ORDER BY peaks.result_value DESC, sys_loc_code)::INT
+           AS place,
        sys_loc_code, result_id, {doubles("result_value", "action_level")}, sample_day, exceed_count
 FROM (
     SELECT *, count(*) OVER (PARTITION BY facility_id, cas_rn, sys_loc_code) AS exceed_count

@@ -19,8 +19,9 @@ def rate_locations(tables: LabTables, spec: ReportSpec) -> DataFrame:
     """One row per sampled location with its `status` and `peak_ratio`. Ratio and coordinates stay exact."""
     ratio = "IF(detected AND action_level > 0, round(result_value / action_level, 6), NULL) AS ratio"
     rows = stages.screened(tables, spec).where("sys_loc_code IS NOT NULL").selectExpr("*", ratio)
+    status = F.when(F.bool_or("exceeds"), "exceeding").when(F.bool_or("detected"), "detected").otherwise("clean")
     locations = rows.groupBy(*LOCATION).agg(
-        F.expr("CASE WHEN bool_or(exceeds) THEN 'exceeding' WHEN bool_or(detected) THEN 'detected' ELSE 'clean' END AS status"),
+        status.alias("status"),
         F.expr("max(ratio) AS peak_ratio"),
         F.expr("min(IF(ratio IS NOT NULL, struct(-ratio, cas_rn), NULL)).cas_rn AS driver_cas_rn"),
         F.expr("count(DISTINCT sample_id) AS sample_count"),
@@ -75,7 +76,11 @@ def area_rollup(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -
     samples = (
         stages.screened(tables, spec)
         .groupBy("sample_id", *LOCATION, "task_code")
-        .agg(F.count("*").alias("result_count"), F.count_if("exceeds").alias("exceed_count"), F.bool_or("detected").alias("detected"))
+        .agg(
+            F.count("*").alias("result_count"),
+            F.count_if("exceeds").alias("exceed_count"),
+            F.bool_or("detected").alias("detected"),
+        )
     )
     # Selected results always have a task, so a null one marks a location's total over all its tasks.
     locations = samples.groupingSets([[*LOCATION, "task_code"], LOCATION], *LOCATION, "task_code").agg(

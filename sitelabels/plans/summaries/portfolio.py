@@ -59,7 +59,9 @@ def approx_detected_locations(spark: SparkSession, source: Source, spec: ReportS
     )
 
 
-def frequent_exceedances(spark: SparkSession, source: Source, spec: ReportSpec = WATER, one_in: int = 1000) -> DataFrame:
+def frequent_exceedances(
+    spark: SparkSession, source: Source, spec: ReportSpec = WATER, one_in: int = 1000
+) -> DataFrame:
     """The locations and chemicals that each account for at least a thousandth of all exceedances.
 
     `approx_count` is in fact exact: counts combined before the shuffle cost less than the join that feeds them.

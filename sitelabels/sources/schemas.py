@@ -116,7 +116,11 @@ def columns_of(table: str, *kinds: Kind) -> list[str]:
 
 def check_schema(table: str, found: StructType) -> None:
     """Raise a `SchemaError` that names every declared column that is missing or has another type."""
-    found_types = {field.name.lower(): field.dataType for field in found}
+    # Which kind of timestamp Spark sees in a file depends on a session setting; either reads as declared.
+    found_types = {
+        field.name.lower(): TIME.data_type if field.dataType.typeName() == "timestamp" else field.dataType
+        for field in found
+    }
     problems = []
     for name, kind in TABLES[table].items():
         if name not in found_types:

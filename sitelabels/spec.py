@@ -13,7 +13,10 @@ ReportableTest = Literal["exact", "prefix"]
 
 @dataclass(frozen=True)
 class ReportSpec:
-    """Selection and screening parameters. Codes may be given in any case, with trailing blanks.
+    """Selection and screening parameters.
+
+    Values may be given as a saved request holds them: codes in any case and with trailing blanks, and the two
+    switches as text, where only N means no.
 
     Attributes:
         facility_id: The one site to report, or None for all of them.
@@ -38,8 +41,8 @@ class ReportSpec:
     level_set: str | None = "WATER-2021"
     reportable: ReportableTest = "exact"
     fraction: str | None = "D"
-    detects_only: bool = True
-    show_unvalidated: bool = True
+    detects_only: bool | str | None = True
+    show_unvalidated: bool | str | None = True
 
     def __post_init__(self) -> None:
         if self.reportable not in ("exact", "prefix"):
@@ -48,6 +51,9 @@ class ReportSpec:
             object.__setattr__(self, name, canonical_code(getattr(self, name)))
         for name in ("tasks", "chemicals"):
             object.__setattr__(self, name, canonical_list(getattr(self, name)))
+        for name in ("detects_only", "show_unvalidated"):
+            switch = getattr(self, name)
+            object.__setattr__(self, name, switch if isinstance(switch, bool) else canonical_code(switch) != "N")
         object.__setattr__(self, "units", canonical_unit(self.units))
 
 

@@ -25,7 +25,8 @@ STREAM_LATEST_REVISIONS_SQL = f"""
 SELECT result_id, revision_id, facility_id, {code("change_type")} = 'DELETE' AS is_deleted, result_text, result_unit,
        detect_flag, validated_yn, revised_at, revision_count
 FROM ({LATEST_REVISIONS})
-JOIN (SELECT result_id, count(DISTINCT revision_id) AS revision_count FROM result_revisions GROUP BY ALL) USING (result_id)
+JOIN (SELECT result_id, count(DISTINCT revision_id) AS revision_count FROM result_revisions GROUP BY ALL)
+    USING (result_id)
 """
 
 STREAM_REVISION_ACTIVITY_SQL = f"""

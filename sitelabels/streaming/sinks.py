@@ -30,7 +30,10 @@ def fold_stream(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if table.notes().get("batch_id", -1) < batch_id:
+        last_applied = table.notes().get("batch_id", -1)
+        if last_applied > batch_id:
+            raise RuntimeError(f"The table in {output_dir} is ahead of the stream, whose progress must have been lost")
+        if last_applied < batch_id:
             apply_batch(batch, batch_id)
         else:
             # Stateful operators commit their state only when the batch is computed.

@@ -19,8 +19,9 @@ _ANALYTES = {
     "C-4": "Éthene",
     "C-5": "1,4-Z",
 }
-_NUMBERS = ["1", "1.0", "1", "1.2", "5", "0.85", "1.15", "100", "0.01", "1.005", "1005", " 12.5 ", "0", "-0.5", "001234.50"]
-_RARE_TEXTS = ["-1234567.8", "0.00000001", "n/a", "<0.5", "1,200", "1e3", "+1", ".5", "5.", "1\n", "", "  ", None]
+_NUMBERS = ["1", "1.0", "1", "1.2", "5", "0.85", "1.15", "100", "0.01", "1.005", "1005", " 12.5 ", "0", "-0.5"]
+_RARE_NUMBERS = ["001234.50", "-1234567.8", "0.00000001"]
+_NOT_NUMBERS = ["n/a", "<0.5", "1,200", "1e3", "+1", ".5", "5.", "1\n", "", "  ", None]
 _UNITS = ["ug/l"] * 12 + ["mg/l", "mg/l", "µg/l", "ug/kg", "ug/kg", "mg/kg", "ug/m3", "ppm", "g/m3", "%", "ppbv", None]
 _LOCATIONS = ["MW-1", "MW-1", "MW-1", "MW-2", "MW-10", " MW-1", "PUITS-É", "B-1", "B-2", "B-3", "B-4", "B-5"]
 _OFFSETS = ["-240", "-150", "-90", "0", "0", "30", "90", "120", "150", "150.00000001", "240", "250", "n/a"]
@@ -61,7 +62,8 @@ def _add_catalogues(lab: Lab, draw: random.Random) -> None:
         for level_set in ("WATER-2021", "water-2016 "):
             lab.level(cas_rn.lower(), *draw.choice([("1", "ug/l"), ("5", "UG/L "), ("1.005", "mg/l")]), level_set)
         for level_set, unit in (("SOIL-2019", "ug/kg"), ("VAPOR-2020", "ug/m3"), ("ODD", "ug/l")):
-            lab.level(cas_rn, draw.choice(["1", "1", "0", "n/a", None]), draw.choice([unit, unit, "ppm", None]), level_set)
+            level = draw.choice(["1", "1", "0", "n/a", None])
+            lab.level(cas_rn, level, draw.choice([unit, unit, "ppm", None]), level_set)
     for group in GROUPS:
         for cas_rn, fraction in (("C-3", "T"), ("C-3", "T"), ("C-4", "t "), ("C-5", "N"), ("UNLISTED", "T")):
             lab.add("method_groups", grp_name=group.lower(), analytic_method="m2 ", fraction=fraction, cas_rn=cas_rn)
@@ -100,7 +102,7 @@ def _add_result(lab: Lab, draw: random.Random, sample: Record) -> None:
     result = lab.result(
         sample,
         draw.choice(list(_ANALYTES)),
-        draw.choice(_NUMBERS if draw.random() < 0.9 else _RARE_TEXTS),
+        draw.choice(_NUMBERS if draw.random() < 0.9 else _RARE_NUMBERS + _NOT_NUMBERS),
         _respell(draw, *["Y"] * 7, *["N"] * 5, "TR", None),
         _respell(draw, *_UNITS),
         _respell(draw, *["T"] * 6, "N", "D", "D", "D", None),
@@ -124,7 +126,8 @@ def _add_result(lab: Lab, draw: random.Random, sample: Record) -> None:
         change = draw.choice([{}, {"detect_flag": "y"}, {"result_text": None}, {"cas_rn": "c-3"}, {"result_id": 10**9}])
         change["received_at"] = revised_at + timedelta(days=7, microseconds=draw.choice([0, 1]))
         kind = _respell(draw, "PUT", "PUT", "PUT", "DELETE", "PATCH")
-        revision = lab.revise(result, revised_at.isoformat(), kind, validated_yn=_respell(draw, "Y", "Y", None), **change)
+        change["validated_yn"] = _respell(draw, "Y", "Y", None)
+        revision = lab.revise(result, revised_at.isoformat(), kind, **change)
         if draw.random() < 0.2:
             lab.add("result_revisions", **revision)
 

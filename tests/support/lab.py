@@ -111,7 +111,7 @@ class Lab:
     def revise(self, result: Record, at: str, change_type: str = "put", **changes: object) -> Record:
         kept = RESULT_FIELDS if change_type.strip().lower() != "delete" else ("result_id", "facility_id")
         moment = datetime.fromisoformat(at)
-        header = {"revision_id": next(self._ids), "change_type": change_type, "revised_at": moment, "received_at": moment}
+        header = dict(revision_id=next(self._ids), change_type=change_type, revised_at=moment, received_at=moment)
         return self.add("result_revisions", **({name: result.get(name) for name in kept} | header | changes))
 
     def point(self, location: str, x: object, y: object, ratio: object, facility: int = 1) -> None:

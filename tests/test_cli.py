@@ -21,6 +21,7 @@ def test_help_lists_every_job(capsys):
 def test_a_report_is_narrowed_by_options_and_saved_with_its_padding(spark, lab, output_dir):
     lab.result(lab.sample("WANTED"), "A", "1500")
     lab.result(lab.sample(task="Q2"), "A", "2")
-    main(["detects_flat_table", lab.write(), "--tasks", "q1", "--facility-id", "1", "--save", output_dir, "--format", "csv"])
-    rows = [row for path in Path(output_dir).glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
-    assert [(row["sys_sample_code"], row["chem_1"], row["result_label_1"]) for row in rows] == [("WANTED", "A   ", "1,500")]
+    options = ["--tasks", "q1", "--facility-id", "1", "--save", output_dir, "--format", "csv"]
+    main(["detects_flat_table", lab.write(), *options])
+    (row,) = [row for path in Path(output_dir).glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    assert (row["sys_sample_code"], row["chem_1"], row["result_label_1"]) == ("WANTED", "A   ", "1,500")

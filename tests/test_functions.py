@@ -72,7 +72,8 @@ def test_alignment_counts_characters_not_bytes(spark):
 def test_distance_is_exact_at_the_radius(spark):
     foot = TICKS_PER_FOOT
     rows = [(90 * foot, -120 * foot), (150 * foot, 1), (150 * foot - 1, 1), (10**18, 10**18), (0, 0)]
-    assert evaluate(spark, "dx long, dy long", rows, is_within("dx", "dy", 150 * foot)) == [True, False, True, False, True]
+    within = evaluate(spark, "dx long, dy long", rows, is_within("dx", "dy", 150 * foot))
+    assert within == [True, False, True, False, True]
 
 
 def test_grid_index_rounds_down(spark):
@@ -82,5 +83,6 @@ def test_grid_index_rounds_down(spark):
 
 def test_spec_ignores_spelling_and_rejects_an_unknown_reportable_test():
     assert ReportSpec(tasks="b| a", method_group="water ", units="UG/L ") == ReportSpec(tasks=["A", "B"])
+    assert ReportSpec(detects_only="n ", show_unvalidated=None) == ReportSpec(detects_only=False, show_unvalidated=True)
     with pytest.raises(ValueError, match="reportable"):
         ReportSpec(reportable="yes")

@@ -49,7 +49,8 @@ def test_reloading_a_facility_replaces_only_its_rows(spark, lab, tmp_path, outpu
 
 def test_a_wrong_schema_fails_before_anything_is_stored(spark, lab, output_dir):
     source = lab.write()
-    pq.write_table(pa.table({"test_id": ["7"], "facility_id": [1]}), Path(source, "tests.parquet", "delivery-0.parquet"))
+    wrong = pa.table({"test_id": ["7"], "facility_id": [1]})
+    pq.write_table(wrong, Path(source, "tests.parquet", "delivery-0.parquet"))
     with pytest.raises(SchemaError, match="tests.*test_id is string, not bigint; sample_id is missing"):
         load_facility_store(spark, source, output_dir)
     assert not Path(output_dir).exists()
@@ -123,3 +124,14 @@ def test_refresh_reports_what_to_redraw_and_is_repeatable(spark, lab, output_dir
     assert_same_rows(read_labels(label_table(tables, output_dir)), expected)
     assert refresh_label_table(spark, tables, output_dir=output_dir).count() == 0
     assert_same_rows(read_labels(label_table(tables, output_dir)), expected)
+
+
+def test_refresh_clears_the_location_that_an_earlier_revision_moved_a_result_to(spark, lab, output_dir):
+    misfiled = lab.result(lab.sample(location="FIRST"), "A", "5")
+    for day, location in enumerate(["SECOND", "THIRD"], 1):
+        other = lab.result(lab.sample(location=location), "B", "1", "N")
+        lab.revise(misfiled, f"2020-01-0{day}", test_id=other["test_id"])
+        tables = LabTables(spark, lab.write())
+        refresh_label_table(spark, tables, output_dir=output_dir)
+    stored = read_labels(label_table(tables, output_dir))
+    assert rows_of(stored, "sys_loc_code", "units") == [("SECOND", "--"), ("THIRD", "ug/l")]

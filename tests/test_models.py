@@ -61,7 +61,8 @@ def test_clusters_are_tight_and_independent_of_partitioning(spark, medium_data,
     monkeypatch.setattr(clustering, "PILOT_SIZE", pilot_size)
     found = fingerprint_clusters(spark, medium_data, output_dir=output_dir).toArrow()
     samples = found.to_pandas().set_index("sample_id").sort_index()
-    shares = run_sql(SHARES, medium_data).to_pandas().pivot(index="sample_id", columns="cas_rn", values="share").fillna(0)
+    shares = run_sql(SHARES, medium_data).to_pandas()
+    shares = shares.pivot(index="sample_id", columns="cas_rn", values="share").fillna(0)
     assert list(samples.index) == list(shares.index)
     assert list(samples.top_cas_rn) == list(shares.idxmax(axis=1))
     assert list(samples.analyte_count) == list((shares > 0).sum(axis=1))

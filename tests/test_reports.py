@@ -115,7 +115,8 @@ def test_conversion_is_exact_at_the_level(spark, lab):
     lab.level("A", "1005")
     for text in ("1.005", "1.00499999"):
         lab.result(lab.sample(), "A", text, unit="mg/l")
-    assert rows_of(screened_results(spark, lab.write()), "exceeds", "result_value") == [(False, 1004.99999), (True, 1005)]
+    screened = screened_results(spark, lab.write())
+    assert rows_of(screened, "exceeds", "result_value") == [(False, 1004.99999), (True, 1005)]
 
 
 def test_parameters_narrow_and_convert_the_report(spark, lab):
@@ -127,9 +128,8 @@ def test_parameters_narrow_and_convert_the_report(spark, lab):
         lab.result(sample, "A", "1500")
         lab.result(sample, "B", "7")
     source = lab.write()
-    spec = replace(
-        VOLATILES, facility_id=1, tasks="q1|Q9", chemicals="1,4-alias", coord_type="degrees", units="MG/L", level_set="other"
-    )
+    narrowed = replace(VOLATILES, facility_id=1, tasks="q1|Q9", chemicals="1,4-alias")
+    spec = replace(narrowed, coord_type="degrees", units="MG/L", level_set="other")
     (row,) = detects_report(spark, source, spec).collect()
     assert (row.sys_sample_code, row.x_coord, row.units) == ("KEPT", 1.0, "mg/l")
     assert slots(row) == [("A   ", "<bol>1.5</bol>", "1.5", "1.5", "1", "1")]

@@ -36,7 +36,7 @@ def report_on_its_own(spark, source, request):
         level_set=request.action_level_code,
         reportable=reportable,
         fraction=request.t_or_d,
-        detects_only=request.show_detects_only != "N",
+        detects_only=request.show_detects_only,
     )
     return job(spark, source, spec).toArrow()
 
@@ -63,7 +63,8 @@ def test_each_stored_report_equals_the_report_run_on_its_own(spark, awkward_data
 
 def test_a_restart_does_only_the_unfinished_requests(spark, lab, output_dir, monkeypatch):
     lab.result(lab.sample(), "A", "1")
-    for request_id, facility, group in ((1, 1, "WATER"), (2, 1, "FUELS"), (3, None, "WATER"), (4, 1, None), (5, 7, "WATER")):
+    requests = [(1, "WATER"), (1, "FUELS"), (None, "WATER"), (1, None), (7, "WATER")]
+    for request_id, (facility, group) in enumerate(requests, 1):
         lab.add("report_requests", request_id=request_id, report_kind="detects", facility_id=facility, grp_name=group)
     source = lab.write()
 
@@ -77,7 +78,8 @@ def test_a_restart_does_only_the_unfinished_requests(spark, lab, output_dir, mon
         requested_reports(spark, source, output_dir)
     assert not VersionedTable(spark, report_path(output_dir, 2)).exists()
 
-    assert rows_of(requested_reports(spark, source, output_dir), "request_id", "status", "report_rows", "slot_count") == [
+    outcomes = requested_reports(spark, source, output_dir)
+    assert rows_of(outcomes, "request_id", "status", "report_rows", "slot_count") == [
         (1, "done", 1, 1),
         (2, "done", 1, 1),
         (3, "rejected", None, None),

@@ -77,9 +77,10 @@ def place_in_order(labels, width, height):
     """The greedy placement, one label after the other."""
     boxes = []
     for facility, priority, x, y in sorted(labels):
+        taken = [box[3:] for box in boxes if box[0] == facility]
         for corner, (dx, dy) in CORNERS.items():
             left, bottom = x + dx * width, y + dy * height
-            if not any(box[0] == facility and abs(box[3] - left) < width and abs(box[4] - bottom) < height for box in boxes):
+            if not any(abs(box_x - left) < width and abs(box_y - bottom) < height for box_x, box_y in taken):
                 boxes.append((facility, priority, corner, left, bottom))
                 break
     return boxes
@@ -149,13 +150,15 @@ def random_field():
 
 
 def as_supports(spark, points, values):
-    return spark.createDataFrame([(1, p.real, p.imag, v) for p, v in zip(points.tolist(), values.tolist(), strict=True)], SUPPORTS)
+    rows = [(1, point.real, point.imag, value) for point, value in zip(points.tolist(), values.tolist(), strict=True)]
+    return spark.createDataFrame(rows, SUPPORTS)
 
 
 def test_variogram_counts_every_close_pair_once_and_finds_the_range(spark, random_field):
     points, values = random_field
     first, second = np.triu_indices(len(points), 1)
-    lags, halves = np.abs(points[first] - points[second]) // kriging.LAG_WIDTH, (values[first] - values[second]) ** 2 / 2
+    lags = np.abs(points[first] - points[second]) // kriging.LAG_WIDTH
+    halves = (values[first] - values[second]) ** 2 / 2
     supports = as_supports(spark, points, values)
     assert rows_of(kriging.empirical_variograms(supports)) == [
         (1, lag, (lags == lag).sum(), pytest.approx(halves[lags == lag].mean())) for lag in range(kriging.LAG_COUNT)

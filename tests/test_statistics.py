@@ -15,7 +15,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sitelabels import LabTables
-from sitelabels.operators.censored import fit_lognormal, kaplan_meier_means
+from sitelabels.operators.kaplan_meier import kaplan_meier_means
+from sitelabels.operators.lognormal import fit_lognormal
 from sitelabels.operators.trimming import trim_high_values
 from sitelabels.plans.audits.units import shortest_routes
 from sitelabels.plans.core.duckdb_sql import DAILY, SCREENED, code
@@ -29,7 +30,7 @@ OBSERVATIONS = "site string, result_value double, detected boolean"
 
 
 def test_kaplan_meier_by_hand(spark, many_tasks):
-    rows = [("mixed", 2.0, True), ("mixed", 3.0, False), ("mixed", 4.0, True), ("mixed", 1.0, False), ("mixed", 9.0, False)]
+    rows = [("mixed", value, True) for value in (2.0, 4.0)] + [("mixed", limit, False) for limit in (1.0, 3.0, 9.0)]
     rows += [("plain", 1.0, True), ("plain", 1.0, True), ("plain", 4.0, True), ("unseen", 1.0, False)]
     means = kaplan_meier_means(spark.createDataFrame(rows, OBSERVATIONS), ["site"])
     assert rows_of(means) == [("mixed", 5, 2, 2.5, 2.5), ("plain", 3, 3, pytest.approx(2.0), 2.0)]
@@ -114,7 +115,8 @@ def test_class_breaks_are_within_half_a_percent_in_rank(spark, medium_data):
             WHERE detected AND result_value IS NOT NULL AND result_unit = 'ug/l' GROUP BY ALL""",
         medium_data,
     )
-    for row, (*key, values) in zip(sorted(approx_class_breaks(spark, medium_data).collect()), rows_of(groups), strict=True):
+    breaks = sorted(approx_class_breaks(spark, medium_data).collect())
+    for row, (*key, values) in zip(breaks, rows_of(groups), strict=True):
         assert (*row[:4], row.max_value) == (*key, len(values), min(values), max(values))
         for percent in (25, 50, 75, 90, 99):
             found = row[f"p{percent}"]

@@ -50,7 +50,9 @@ def test_shuffled_deliveries_with_a_restart_between_them(spark, tmp_path, output
 
 @pytest.mark.parametrize("job", [stream_sample_status, stream_revision_activity])
 @pytest.mark.parametrize("committed", [False, True])
-def test_a_stop_around_the_commit_neither_loses_nor_doubles(spark, awkward_data, output_dir, monkeypatch, job, committed):
+def test_a_stop_around_the_commit_neither_loses_nor_doubles(
+    spark, awkward_data, output_dir, monkeypatch, job, committed
+):
     replace = BucketedTable.replace
 
     def stop(table, *arguments, **notes):
