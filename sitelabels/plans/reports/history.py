@@ -46,17 +46,17 @@ def latest_and_peak_labels(spark: SparkSession, source: Source, spec: ReportSpec
 def task_history_labels(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Data boxes that span sampling events: per location, one line per detected analyte and one cell per task."""
     tables = open_tables(spark, source)
-    # A location has at most one daily row per catalogued analyte, fraction and day, however often it is sampled.
-    days = stages.daily_results(tables, spec, ["task_code", *LABEL_PARTS]).repartition(*LOCATION)
-    # Sorted, a series' cells list each task's governing day before its other days.
-    cell = F.struct("task_code", governing_order(), "label_cell")
+    days = _labelled(stages.daily_results(tables, spec, ["task_code", *LABEL_PARTS]), tables, spec)
+    # Sorted, a series' days list each task's governing day before its others.
+    first_of_each_task = "filter(days, (day, i) -> NOT day.task_code <=> get(days, i - 1).task_code) AS cells"
     lines = (
-        _labelled(days, tables, spec)
-        .withColumn("cell", cell)
+        days.withColumn("day", F.struct("task_code", governing_order(), "label_cell"))
         .groupBy(*SERIES)
-        .agg(F.bool_or("detected").alias("ever_detected"), F.sort_array(F.collect_list("cell")).alias("cells"))
+        .agg(F.bool_or("detected").alias("ever_detected"), F.sort_array(F.collect_list("day")).alias("days"))
+        .selectExpr("*", first_of_each_task)
         .selectExpr(*SERIES, "ever_detected", "cells.task_code AS tasks", "cells.label_cell AS labels")
     )
+    # A location's box holds at most one line per catalogued analyte and fraction.
     boxes = lines.groupBy(*LOCATION).agg(
         F.expr("sort_array(array_distinct(flatten(collect_set(tasks)))) AS task_codes"),
         F.expr("collect_list(IF(ever_detected, struct(cas_rn, match_fraction, tasks, labels), NULL)) AS lines"),
