@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitelabels.functions.codes import joined_codes
 from sitelabels.keys import LOCATION, MEMBER
-from sitelabels.operators.results import cast_coordinates, normalize_fraction
+from sitelabels.operators.results import normalize_fraction
 from sitelabels.operators.selection import in_tasks, is_field_sample, is_reportable, is_target
 from sitelabels.plans.core import stages
 from sitelabels.sources.schemas import TABLES
@@ -91,18 +91,10 @@ def selection_funnel(spark: SparkSession, source: Source, spec: ReportSpec = VOL
 def unmapped_locations(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The locations whose results cannot be put on the map, with the cause and what stays unseen."""
     tables = open_tables(spark, source).for_facility(spec.facility_id)
-    wanted = F.col("coord_type_code").eqNullSafe(spec.coord_type)
-    coordinates = (
-        cast_coordinates(tables.read("coordinates"))
-        .groupBy(*LOCATION)
-        .agg(
-            F.bool_or(wanted).alias("has_type"),
-            F.bool_or(wanted & F.expr("x_coord IS NOT NULL AND y_coord IS NOT NULL")).alias("is_mapped"),
-            joined_codes(F.collect_set(F.when(~wanted, F.col("coord_type_code")))).alias("other_types"),
-        )
-    )
+    mapped = stages.positions_of(tables, spec).dropna()
+    unmapped = tables.where_samples(lambda samples: samples.join(mapped, LOCATION, "left_anti"))
     counts = (
-        stages.screened(tables, spec)
+        stages.screened(unmapped, spec)
         .groupBy(*LOCATION)
         .agg(
             F.count_distinct("sample_id").alias("sample_count"),
@@ -110,8 +102,14 @@ def unmapped_locations(spark: SparkSession, source: Source, spec: ReportSpec = W
             F.count_if("exceeds").alias("exceed_count"),
         )
     )
-    unmapped = counts.join(coordinates, LOCATION, "left").where("is_mapped IS NOT TRUE")
-    return unmapped.selectExpr(
+    wanted = F.col("coord_type_code").eqNullSafe(spec.coord_type)
+    other_types = joined_codes(F.collect_set(F.when(~wanted, F.col("coord_type_code"))))
+    known_types = (
+        tables.read("coordinates")
+        .groupBy(*LOCATION)
+        .agg(F.bool_or(wanted).alias("has_type"), other_types.alias("other_types"))
+    )
+    return counts.join(known_types, LOCATION, "left").selectExpr(
         *LOCATION,
         """CASE WHEN sys_loc_code IS NULL THEN 'no_location_code'
                 WHEN has_type IS NULL THEN 'no_coordinates'

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitelabels.functions.numbers import parse_number
 from sitelabels.operators.screening import listed_levels, one_level_set
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import Source, open_tables
+from sitelabels.sources.tables import Source, collect_catalogue, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 
@@ -63,7 +63,7 @@ def chained_unit_conversion(spark: SparkSession, source: Source, spec: ReportSpe
     The routes depend on the fixed catalogue of unit factors alone, so they are worked out once and joined in.
     """
     tables = open_tables(spark, source).for_facility(spec.facility_id)
-    routes = shortest_routes(tables.read("unit_factors").collect(), spec.units)
+    routes = shortest_routes(collect_catalogue(tables.read("unit_factors")), spec.units)
     chains = [
         {"result_unit": unit, "step_count": length, "total_factor": float(product)}
         for unit, (length, product) in routes.items()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sitelabels.keys import SERIES
@@ -127,8 +127,13 @@ def daily_series(tables: LabTables, spec: ReportSpec) -> DataFrame:
 
 
 def screened_series(tables: LabTables, spec: ReportSpec) -> DataFrame:
-    """`daily_series` with `action_level` and `exceeds`."""
-    return with_levels(daily_series(tables, spec), tables, spec)
+    """`daily_series` with `action_level` and `exceeds`, ready for `series_window`."""
+    return with_levels(daily_series(tables, spec), tables, spec).withColumn("series_hash", F.xxhash64(*SERIES))
+
+
+def series_window() -> WindowSpec:
+    """The days of one series. Leading with a hash of its codes spares the sort most text comparisons."""
+    return Window.partitionBy("series_hash", *SERIES)
 
 
 def daily_detects(tables: LabTables, spec: ReportSpec) -> DataFrame:

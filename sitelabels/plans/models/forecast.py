@@ -34,7 +34,7 @@ _NEWTON_STEPS = 50
 
 def forecast_examples(days: DataFrame) -> DataFrame:
     """Each screened day that has a level and an earlier day, with `FEATURES` taken from earlier days only."""
-    by_day = Window.partitionBy(*SERIES).orderBy("sample_day")
+    by_day = stages.series_window().orderBy("sample_day")
     log_margin = "IF(detected, 2 * (log2(result_value) - log2(action_level)), NULL)"
     margin = F.expr(f"coalesce({log_margin}, IF(exceeds, {MAX_MARGIN}, -{MAX_MARGIN}))")
     margins = days.where("action_level IS NOT NULL").withColumn(

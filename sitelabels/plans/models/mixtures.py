@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitelabels.operators.clustering import fit_clusters
 from sitelabels.operators.factorization import fit_profiles, unmix
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables, Source, open_tables
+from sitelabels.sources.tables import LabTables, Source, collect_catalogue, open_tables
 from sitelabels.sources.versioned import store_table
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import VOLATILES, ReportSpec
@@ -22,7 +22,7 @@ MIN_ANALYTES = 3
 
 def fingerprints(tables: LabTables, spec: ReportSpec) -> tuple[DataFrame, list[str]]:
     """Each sample's `shares` of its summed detects, materialised, and the group's analytes that they stand for."""
-    analytes = sorted({member.cas_rn for member in stages.members_of(tables, spec).select("cas_rn").collect()})
+    analytes = sorted({member.cas_rn for member in collect_catalogue(stages.members_of(tables, spec))})
     detects = stages.comparable(tables, spec).where("detected AND result_value > 0")
     highest = detects.groupBy("sample_id", "facility_id", "cas_rn").agg(F.max("result_value").alias("result_value"))
     samples = highest.groupBy("sample_id", "facility_id").agg(

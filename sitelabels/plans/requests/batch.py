@@ -34,7 +34,7 @@ from sitelabels.plans.reports.report import LabelReport
 from sitelabels.plans.reports.subfacility import SUBFACILITY_STYLE, subfacility_label_rows
 from sitelabels.plans.requests.parameters import REPORT_KINDS, resolve_members, resolve_tasks
 from sitelabels.sources.label_tables import write_label_table
-from sitelabels.sources.tables import LabTables, Source, open_tables
+from sitelabels.sources.tables import LabTables, Source, collect_catalogue, open_tables
 from sitelabels.sources.versioned import VersionedTable, by_folder
 from sitelabels.sources.workspace import fresh_folder, materialize
 
@@ -68,7 +68,7 @@ def requested_reports(spark: SparkSession, source: Source, output_dir: str | Non
     """
     output_dir = output_dir or fresh_folder(spark, "requested-reports")
     tables = open_tables(spark, source)
-    requests = tables.read("report_requests").select("request_id", "report_kind", "facility_id", "grp_name").collect()
+    requests = collect_catalogue(tables.read("report_requests"))
 
     def stored(request: Row) -> VersionedTable:
         return VersionedTable(spark, report_path(output_dir, request.request_id))

@@ -35,7 +35,7 @@ def monitoring_gaps(spark: SparkSession, source: Source, spec: ReportSpec = WATE
 
 def changes_since_last_visit(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """What is new at each visit: first detections, new maxima, and results that crossed their level either way."""
-    by_day = Window.partitionBy(*SERIES).orderBy("sample_day")
+    by_day = stages.series_window().orderBy("sample_day")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = stages.screened_series(open_tables(spark, source), spec).withColumns(
         {
@@ -61,14 +61,14 @@ def changes_since_last_visit(spark: SparkSession, source: Source, spec: ReportSp
 
 def exceedance_episodes(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Each series' unbroken runs of exceeding days, with when they began, peaked and ended."""
-    by_day = Window.partitionBy(*SERIES).orderBy("sample_day")
+    by_day = stages.series_window().orderBy("sample_day")
     days = stages.screened_series(open_tables(spark, source), spec).where("action_level IS NOT NULL")
     begins = F.col("exceeds") & ~F.lag("exceeds", default=False).over(by_day)
     # An episode's number also covers the days below the level that follow it.
     numbered = days.withColumn("begins", begins).withColumn("episode", F.count_if("begins").over(by_day))
     return (
         numbered.where("episode > 0")
-        .groupBy(*SERIES, "episode")
+        .groupBy("series_hash", *SERIES, "episode")
         .agg(
             F.expr("min(sample_day) AS first_day"),
             F.expr("max(IF(exceeds, sample_day, NULL)) AS last_day"),
@@ -77,13 +77,13 @@ def exceedance_episodes(spark: SparkSession, source: Source, spec: ReportSpec =
             F.expr("min(IF(exceeds, NULL, sample_day)) AS ended_day"),
             F.expr("count_if(NOT exceeds) AS days_below_after"),
         )
-        .drop("episode")
+        .drop("series_hash", "episode")
     )
 
 
 def running_annual_average(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Screen each series' mean over the last 365 days, with non-detects at half their limit."""
-    by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("sample_day"))
+    by_day = stages.series_window().orderBy(F.unix_date("sample_day"))
     to_date = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before_window = by_day.rangeBetween(Window.unboundedPreceding, -DAYS_IN_WINDOW)
 

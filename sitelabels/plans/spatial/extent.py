@@ -52,7 +52,7 @@ def plume_clusters(spark: SparkSession, source: Source, spec: ReportSpec = WATER
     """
     link = link_ft * TICKS_PER_FOOT
     cell_size = link * 7 // 10
-    exceeding = mapped_locations(open_tables(spark, source), spec).where("status = 'exceeding'")
+    exceeding = mapped_locations(open_tables(spark, source), spec, exceeding_only=True)
     celled = exceeding.withColumns({"cell_x": grid_index("x", cell_size), "cell_y": grid_index("y", cell_size)})
     points = materialize(celled.withColumn("node", _cell_number("cell_x", "cell_y")))
 

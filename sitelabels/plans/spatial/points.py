@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 
 from sitelabels.functions.geometry import to_ticks
 from sitelabels.keys import LOCATION
+from sitelabels.operators.results import join_coordinates
+from sitelabels.plans.core import stages
 from sitelabels.plans.summaries.locations import rate_locations
 from sitelabels.sources.tables import LabTables
 from sitelabels.spec import ReportSpec
 
 
-def mapped_locations(tables: LabTables, spec: ReportSpec) -> DataFrame:
+def mapped_locations(tables: LabTables, spec: ReportSpec, exceeding_only: bool = False) -> DataFrame:
     """The `status` and `peak_ratio` of each location that has both coordinates, with `x` and `y` in ticks."""
-    mapped = rate_locations(tables, spec).where("x_coord IS NOT NULL AND y_coord IS NOT NULL")
+    screened = stages.screened(tables, spec)
+    if exceeding_only:
+        rated = rate_locations(screened.where("detected")).where("status = 'exceeding'")
+    else:
+        rated = rate_locations(screened)
+    mapped = join_coordinates(rated, stages.positions_of(tables, spec).dropna(), "inner")
     return mapped.select(
         *LOCATION, "status", "peak_ratio", to_ticks("x_coord").alias("x"), to_ticks("y_coord").alias("y")
     )

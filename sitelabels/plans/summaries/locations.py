@@ -11,28 +11,28 @@ from sitelabels.operators.governing import governing_results
 from sitelabels.operators.results import join_coordinates, join_locations
 from sitelabels.operators.screening import exceedances
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables, Source, open_tables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 
-def rate_locations(tables: LabTables, spec: ReportSpec) -> DataFrame:
-    """One row per sampled location with its `status` and `peak_ratio`. Ratio and coordinates stay exact."""
+def rate_locations(screened: DataFrame) -> DataFrame:
+    """One row per sampled location with its `status` and its `peak_ratio` to a level, as an exact decimal."""
     ratio = "IF(detected AND action_level > 0, round(result_value / action_level, 6), NULL) AS ratio"
-    rows = stages.screened(tables, spec).where("sys_loc_code IS NOT NULL").selectExpr("*", ratio)
+    rows = screened.where("sys_loc_code IS NOT NULL").selectExpr("*", ratio)
     status = F.when(F.bool_or("exceeds"), "exceeding").when(F.bool_or("detected"), "detected").otherwise("clean")
-    locations = rows.groupBy(*LOCATION).agg(
+    return rows.groupBy(*LOCATION).agg(
         status.alias("status"),
         F.expr("max(ratio) AS peak_ratio"),
         F.expr("min(IF(ratio IS NOT NULL, struct(-ratio, cas_rn), NULL)).cas_rn AS driver_cas_rn"),
         F.expr("count(DISTINCT sample_id) AS sample_count"),
         F.expr("CAST(max(sample_date) AS DATE) AS last_day"),
     )
-    return join_coordinates(locations, stages.positions_of(tables, spec))
 
 
 def location_status(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The map symbol of every sampled location, and the chemical that lies furthest above its level there."""
-    return rate_locations(open_tables(spark, source), spec).select(
+    tables = open_tables(spark, source)
+    return join_coordinates(rate_locations(stages.screened(tables, spec)), stages.positions_of(tables, spec)).select(
         *LOCATION,
         "status",
         as_double("peak_ratio"),

@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.functions.codes import code, unit_code
@@ -17,6 +17,7 @@ from sitelabels.sources.schemas import CODE, TABLES, UNIT, check_schema, columns
 # Catalogues do not grow with the results. They are broadcast while their files stay below this size.
 CATALOGUES = {"analytes", "method_groups", "action_levels", "unit_factors", "subfacilities", "report_requests"}
 CATALOGUE_BROADCAST_BYTES = 8 * 1024**2
+MAX_CATALOGUE_ROWS = 100_000
 
 
 def scan_facility(table: DataFrame, facility_ids: Collection[int] | None) -> DataFrame:
@@ -24,6 +25,14 @@ def scan_facility(table: DataFrame, facility_ids: Collection[int] | None) -> Dat
     return table if facility_ids is None else table.where(F.col("facility_id").isin(list(facility_ids)))
 
 
+def collect_catalogue(rows: DataFrame) -> list[Row]:
+    """Fetch rows of a catalogue to steer a job with. Fails if there are more than a catalogue should have."""
+    fetched = rows.take(MAX_CATALOGUE_ROWS + 1)
+    if len(fetched) > MAX_CATALOGUE_ROWS:
+        raise ValueError(f"A catalogue with the columns {rows.columns} has over {MAX_CATALOGUE_ROWS:,} rows")
+    return fetched
+
+
 def canonical_spellings(table: str) -> dict[str, Column]:
     """The one spelling of each code and unit column of a table."""
     codes = {name: code(name) for name in columns_of(table, CODE)}
