@@ -16,6 +16,10 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from sitelabels.operators.clustering import pilot_set, seed_centres
 
+# Profiles are added until no more than this share of the data's sum of squares is left over.
+UNEXPLAINED_SHARE = 0.05
+MAX_PROFILES = 12
+
 PILOT_STEPS = 60
 MAX_PASSES = 30
 
@@ -25,16 +29,19 @@ SETTLED_GAIN = 1e-4
 _SWEEPS = 40
 
 
-def fit_profiles(rows: DataFrame, profile_count: int) -> np.ndarray:
-    """Profiles that each sum to 1, one per row of the result, the most used first. `rows` should be materialised."""
+def fit_profiles(rows: DataFrame, profile_count: int | None = None) -> np.ndarray:
+    """Profiles that each sum to 1, one per row of the result, the most used first. `rows` should be materialised.
+
+    A bounded pilot set gives the starting point and, unless `profile_count` does, the fewest profiles that
+    explain the data well. Passes over all rows then refine them.
+    """
     vectors, weights = pilot_set(rows)
-    profiles = seed_centres(vectors, weights, profile_count)
-    if len(profiles) == 0:
-        return profiles
-    weighted = vectors * np.sqrt(weights)[:, None]
-    for _ in range(PILOT_STEPS):
-        mixtures = _mixtures(weighted, profiles)
-        profiles = _improve(profiles, mixtures.T @ mixtures, mixtures.T @ weighted)
+    if len(vectors) == 0:
+        return vectors
+    for count in [profile_count] if profile_count else range(1, MAX_PROFILES + 1):
+        profiles, unexplained = _fit_pilot(vectors, weights, count)
+        if unexplained <= UNEXPLAINED_SHARE:
+            break
 
     last_error = np.inf
     for _ in range(MAX_PASSES):
@@ -64,6 +71,19 @@ def unmix(rows: DataFrame, profiles: np.ndarray) -> DataFrame:
     return rows.mapInArrow(solve, schema)
 
 
+def _fit_pilot(vectors: np.ndarray, weights: np.ndarray, profile_count: int) -> tuple[np.ndarray, float]:
+    """Profiles for the pilot set, and the share of its sum of squares that they leave unexplained."""
+    profiles, weighted = seed_centres(vectors, weights, profile_count), vectors * np.sqrt(weights)[:, None]
+    unexplained = np.inf
+    for _ in range(PILOT_STEPS):
+        mixtures = _mixtures(weighted, profiles)
+        before, unexplained = unexplained, ((weighted - mixtures @ profiles) ** 2).sum() / (weighted**2).sum()
+        if before - unexplained <= SETTLED_GAIN / 100:
+            break
+        profiles = _improve(profiles, mixtures.T @ mixtures, mixtures.T @ weighted)
+    return profiles, unexplained
+
+
 def _sums_over_rows(rows: DataFrame, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """The mixtures' products with themselves and with the rows, and the rows' sum of squares."""
 

@@ -72,7 +72,7 @@ def source_apportionment(
     source: Source,
     spec: ReportSpec = VOLATILES,
     output_dir: str | None = None,
-    source_count: int = 4,
+    source_count: int | None = None,
 ) -> DataFrame:
     """Explain every sample as a mixture of a few sources, and store the chemical profile of each source.
 
@@ -80,6 +80,7 @@ def source_apportionment(
     any of its analytes; `attributed_value` is that share of the sample's summed detects; `marker_cas_rn` is
     the source's main analyte; and `misfit` runs from 0, for a sample that the sources explain fully, to 1.
     Fingerprints are factored rather than raw values, so that a few very high samples do not decide the sources.
+    Without `source_count`, the fewest sources that explain 95% of the fingerprints are used.
     """
     samples, analytes = fingerprints(open_tables(spark, source), spec)
     profiles = fit_profiles(samples, source_count)

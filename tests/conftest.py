@@ -14,7 +14,11 @@ from tests.support.lab import Lab
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("sitelabels tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

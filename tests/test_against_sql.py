@@ -1,17 +1,21 @@
-"""Every job that has DuckDB SQL beside it must return what that SQL returns."""
+"""Every job that has DuckDB SQL beside it must return what that SQL returns, and every job must cope with no rows."""
 
 from __future__ import annotations
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
 from sitelabels.jobs import Job, all_jobs
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.lab import Lab
 
-JOBS = all_jobs()
+# The loader of exported files reads those and not the tables.
+JOBS = {name: job for name, job in all_jobs().items() if name != "load_revision_files"}
 
 
 def sql_for(job: Job) -> str | None:
@@ -19,43 +23,38 @@ def sql_for(job: Job) -> str | None:
     return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None) if find_spec(module) else None
 
 
-STATED = [name for name, job in JOBS.items() if sql_for(job)]
-
-# These collect something or loop before they return, so that having no rows is a case of its own.
-EAGER = [
-    "background_thresholds",
-    "censored_lognormal_fit",
-    "exceedance_forecast",
-    "export_map_callouts",
-    "fingerprint_clusters",
-    "kriged_contours",
-    "label_placement",
-    "load_facility_store",
-    "merge_result_revisions",
-    "nearest_clean_location",
-    "plume_clusters",
-    "refresh_label_table",
-    "requested_reports",
-    "source_apportionment",
-    "stream_exceedance_alerts",
-    "stream_label_table",
-    "subfacility_report",
-    "validate_results",
-]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_sql_on_monitoring_data(spark, small_data, name):
-    assert_same_rows(JOBS[name](spark, small_data), run_sql(sql_for(JOBS[name]), small_data))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_sql_on_awkward_data(spark, many_tasks, awkward_data, name):
-    expected = run_sql(sql_for(JOBS[name]), awkward_data)
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, awkward_data), expected)
-
-
-@pytest.mark.parametrize("name", EAGER)
-def test_empty_tables_give_no_rows(spark, lab: Lab, name):
-    assert JOBS[name](spark, lab.write()).collect() == []
+@pytest.fixture(scope="module")
+def folders(small_data, awkward_data, tmp_path_factory) -> dict[str, str]:
+    return {"monitoring": small_data, "awkward": awkward_data, "empty": Lab(tmp_path_factory.mktemp("empty")).write()}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the jobs of the selected tests side by side, since one alone leaves most cores idle."""
+    session = spark.newSession()
+    # Even tiny shuffles stay spread over several tasks, as they would be on large data.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+
+    def run(name: str, data: str) -> pa.Table:
+        return JOBS[name](session, folders[data]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["monitoring", "awkward"])
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_for(job)])
+def test_job_matches_its_sql(runs, folders, name, data):
+    expected = run_sql(sql_for(JOBS[name]), folders[data])
+    assert_same_rows(runs[name, data].result(), expected)
+    if data == "awkward":
+        assert len(expected) > 0, "the awkward tables must give every job something to return"
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_tables_give_no_rows(runs, name, data):
+    assert len(runs[name, data].result()) == 0

@@ -95,7 +95,7 @@ def test_proportional_samples_share_a_cluster(spark, lab):
     assert rows_of(clusters, "cluster_no", "top_cas_rn") == [(1, "C"), (1, "C"), (1, "C"), (2, "A")]
 
 
-def test_apportionment_recovers_planted_sources(spark, lab, output_dir, monkeypatch):
+def test_apportionment_recovers_planted_sources_and_their_number(spark, lab, output_dir, monkeypatch):
     monkeypatch.setattr(clustering, "PILOT_SIZE", 30)
     profiles = np.array([[0.6, 0.3, 0.1, 0, 0], [0, 0, 0.2, 0.3, 0.5]])
     draw = np.random.default_rng(1)
@@ -105,7 +105,7 @@ def test_apportionment_recovers_planted_sources(spark, lab, output_dir, monkeypa
         for cas_rn, amount in zip("ABCDE", [share, 1 - share] @ profiles * draw.uniform(10, 1000), strict=True):
             lab.result(sample, cas_rn, f"{amount:.6f}")
 
-    sources = source_apportionment(spark, lab.write(), output_dir=output_dir, source_count=2).toPandas()
+    sources = source_apportionment(spark, lab.write(), output_dir=output_dir).toPandas()
     shares = sources.pivot(index="sample_id", columns="source_no", values="source_share")
     assert list(shares[1]) == pytest.approx(first_shares, abs=0.02)
     assert list(shares.sum(axis=1)) == pytest.approx([1] * len(shares))

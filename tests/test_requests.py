@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from sitelabels import LabTables, ReportSpec
+from sitelabels.concurrency import run_together
 from sitelabels.operators.layout import nest_slots
 from sitelabels.plans.reports.depth import depth_report
 from sitelabels.plans.reports.detects import detects_report
@@ -43,22 +46,21 @@ def report_on_its_own(spark, source, request):
 
 def test_each_stored_report_equals_the_report_run_on_its_own(spark, awkward_data, output_dir):
     outcomes = {row.request_id: row for row in requested_reports(spark, awkward_data, output_dir).collect()}
-    assert {row.status for row in outcomes.values()} == {"done", "rejected"}
-    for request in LabTables(spark, awkward_data).read("report_requests").collect():
-        outcome = outcomes[request.request_id]
-        if request.report_kind not in SINGLE_REPORTS:
-            assert outcome[1:] == ("rejected", None, None, None, None, None)
-            continue
-        expected = report_on_its_own(spark, awkward_data, request)
+    requests = LabTables(spark, awkward_data).read("report_requests").collect()
+    runnable = [request for request in requests if request.report_kind in SINGLE_REPORTS]
+    singles = run_together(spark, [partial(report_on_its_own, spark, awkward_data, request) for request in runnable])
+    for request, expected in zip(runnable, singles, strict=True):
         assert_same_rows(nest_slots(read_label_table(spark, report_path(output_dir, request.request_id))), expected)
         rows = expected.to_pylist()
-        assert outcome[2:] == (
+        assert outcomes.pop(request.request_id)[1:] == (
+            "done",
             len(rows),
             sum(row["label_cells"][0] == "--" for row in rows),
             sum(cell != "" for row in rows for cell in row["detect_cells"]),
             sum(row["exceed_cells"].count("1") for row in rows),
             len(rows[0]["chem_cells"]) if rows else 1,
         )
+    assert [outcome[1:] for outcome in outcomes.values()] == [("rejected", None, None, None, None, None)] * 2
 
 
 def test_a_restart_does_only_the_unfinished_requests(spark, lab, output_dir, monkeypatch):
