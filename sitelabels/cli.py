@@ -30,6 +30,7 @@ _OPTION_TYPES = {"int": int, "float": float, "str": str, "date": date.fromisofor
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="sitelabels", description="Run a job over a folder of laboratory tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
@@ -59,6 +60,7 @@ def _flag(name: str) -> str:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or save its rows."""
     options = vars(build_parser().parse_args(argv))
     job, save, file_format, master = (options.pop(name) for name in ("job", "save", "format", "master"))
     spec = inspect.signature(job).parameters.get("spec")

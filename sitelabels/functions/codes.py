@@ -43,6 +43,7 @@ def canonical_unit(value: str | None) -> str | None:
 
 
 def canonical_list(items: Iterable[str] | str | None) -> tuple[str, ...] | None:
+    """The distinct, non-empty items of a list, which may be given as pipe-delimited text. None stays None."""
     if items is None:
         return None
     if isinstance(items, str):

@@ -54,6 +54,7 @@ def format_sample_dates(date: Column | str) -> Column:
 
 
 def label_sample_type(sample_type_code: Column | str) -> Column:
+    """Marks a field duplicate; any other type, null too, reads as primary."""
     return F.when(as_column(sample_type_code) == "FD", DUPLICATE).otherwise(PRIMARY)
 
 

@@ -79,11 +79,14 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return counted.withColumnsRenamed({"running_rows": "row_no", "total_rows": "row_count"}).drop("rows", "slice")
 
 
-def middle_values(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+def middle_values(histogram: DataFrame, keys: Sequence[str], value: str, weight: str, *measures: Column) -> DataFrame:
     """Each group's `lower_middle` and `upper_middle` value, whose mean is its exact median.
 
-    `histogram` has one row per group and distinct value, with the number of times it occurs.
+    `histogram` has one row per group and distinct value, with the number of times it occurs. Any `measures`
+    are aggregated over it along the way.
     """
     ranked = running_totals(histogram, keys, [value], [weight])
-    middle = ranked.where(f"total_{weight} BETWEEN 2 * (running_{weight} - {weight}) AND 2 * running_{weight}")
-    return middle.groupBy(*keys).agg(F.min(value).alias("lower_middle"), F.max(value).alias("upper_middle"))
+    in_middle = F.expr(f"total_{weight} BETWEEN 2 * (running_{weight} - {weight}) AND 2 * running_{weight}")
+    middle = F.when(in_middle, F.col(value))
+    bounds = [F.min(middle).alias("lower_middle"), F.max(middle).alias("upper_middle")]
+    return ranked.groupBy(*keys).agg(*bounds, *measures)

@@ -37,6 +37,7 @@ def label_cell() -> Column:
 
 
 def format_result_labels(rows: DataFrame) -> DataFrame:
+    """Add `result_label` to measured results."""
     return rows.withColumn("result_label", result_label())
 
 

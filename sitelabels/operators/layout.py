@@ -214,4 +214,5 @@ def nest_slots(flat: DataFrame) -> DataFrame:
 
 
 def order_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort ascending with nulls first, or not at all if there are no keys."""
     return rows.orderBy(*keys) if keys else rows

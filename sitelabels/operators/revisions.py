@@ -21,12 +21,14 @@ def is_delete() -> Column:
 
 
 def original_versions(results: DataFrame) -> DataFrame:
+    """The results as first delivered, as versions."""
     return results.selectExpr(
         *RESULT_FIELDS, "CAST(NULL AS BIGINT) AS revision_id", "loaded_at AS changed_at", "false AS is_deleted"
     )
 
 
 def revised_versions(revisions: DataFrame) -> DataFrame:
+    """The version that each revision row stands for."""
     flagged = revisions.withColumn("is_deleted", is_delete())
     return flagged.selectExpr(*RESULT_FIELDS, "revision_id", "revised_at AS changed_at", "is_deleted")
 

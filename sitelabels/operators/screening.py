@@ -24,6 +24,7 @@ def screening_levels(action_levels: DataFrame, factors: DataFrame, target: Colum
 
 
 def one_level_set(levels: DataFrame, level_set: str | None) -> DataFrame:
+    """The levels of one set. An unknown set or None has no levels."""
     return levels.where(F.col("action_level_code") == level_set).drop("action_level_code")
 
 
@@ -43,6 +44,7 @@ def exceeds_level(level: str = "action_level") -> Column:
 
 
 def flag_exceedances(rows: DataFrame) -> DataFrame:
+    """Add `exceeds`, which is never null."""
     return rows.withColumn("exceeds", exceeds_level())
 
 

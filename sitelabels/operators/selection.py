@@ -29,9 +29,9 @@ def is_field_sample() -> Column:
     return F.col("sample_type_code").isin(*FIELD_SAMPLE_TYPES)
 
 
-def is_reportable(match: ReportableTest) -> Column:
+def is_reportable(match: ReportableTest | None) -> Column:
     """Whether a result is marked as reportable. A bare Y passes the prefix test only."""
-    return F.expr("reportable_result = 'YES'" if match == "exact" else "reportable_result LIKE 'Y%'")
+    return F.expr("reportable_result LIKE 'Y%'" if match == "prefix" else "reportable_result = 'YES'")
 
 
 def is_target() -> Column:
@@ -53,7 +53,7 @@ def filter_sample_types(rows: DataFrame, types: Iterable[str] = FIELD_SAMPLE_TYP
     return semi_join_list(rows, "sample_type_code", types)
 
 
-def filter_reportable(rows: DataFrame, match: ReportableTest = "exact") -> DataFrame:
+def filter_reportable(rows: DataFrame, match: ReportableTest | None = "exact") -> DataFrame:
     return rows.where(is_reportable(match))
 
 

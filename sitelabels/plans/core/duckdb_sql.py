@@ -40,6 +40,7 @@ FROM method_groups g LEFT JOIN analytes a ON {code("a.cas_rn")} = {code("g.cas_r
 
 
 def flat_results(report_unit: str = "ug/l", results: str = "results") -> str:
+    """Every result with its test, sample, analyte and place, its value converted exactly."""
     return f"""
 SELECT r.result_id, r.facility_id, s.sample_id, r.test_id, {code("s.sys_sample_code")} AS sys_sample_code,
        {code("s.sys_loc_code")} AS sys_loc_code, rtrim(l.loc_name, ' ') AS loc_name,
@@ -85,6 +86,7 @@ def screened(
     reportable: str = "YES",
     results: str = "results",
 ) -> str:
+    """A group's reportable target results with their levels and flags. `reportable` is a LIKE pattern."""
     return f"""
 SELECT v.*, m.grp_name, m.match_fraction, m.display_name, l.action_level,
        coalesce(v.detect_flag = 'Y', false) AS detected,
@@ -101,6 +103,7 @@ WHERE v.task_code IS NOT NULL AND v.sample_type_code IN ('N', 'FD') AND v.result
 
 
 def labelled(screened_rows: str) -> str:
+    """Screened rows with their label and cells."""
     return f"""
 SELECT *,
        coalesce(CASE WHEN exceeds THEN '<bol>' || result_label || '</bol>' ELSE result_label END, '') AS label_cell,
@@ -124,6 +127,7 @@ FROM (
 
 
 def daily(screened_rows: str) -> str:
+    """The screened rows that govern a series on a day."""
     return f"""
 SELECT *, count(*) OVER (PARTITION BY {SERIES}, sample_day) AS candidate_count
 FROM ({screened_rows})

@@ -35,6 +35,7 @@ from sitelabels.spec import ReportableTest, ReportSpec
 
 
 def members_of(tables: LabTables, spec: ReportSpec) -> DataFrame:
+    """The members of the spec's method group, as the small side of a join."""
     members = method_group_members(
         tables.read("method_groups"), tables.read("analytes"), spec.method_group, spec.chemicals
     )
@@ -42,24 +43,32 @@ def members_of(tables: LabTables, spec: ReportSpec) -> DataFrame:
 
 
 def levels_of(tables: LabTables, spec: ReportSpec) -> DataFrame:
+    """The spec's screening levels in its report unit, as the small side of a join."""
     chosen = one_level_set(tables.read("action_levels"), spec.level_set)
     levels = screening_levels(chosen, tables.lookup("unit_factors"), F.lit(spec.units))
     return tables.broadcast_if_small(levels, "action_levels")
 
 
 def positions_of(tables: LabTables, spec: ReportSpec) -> DataFrame:
+    """The `x_coord` and `y_coord` of each location in the spec's coordinate system."""
     return positions(tables.for_facility(spec.facility_id).read("coordinates"), spec.coord_type)
 
 
-def results_of(tables: LabTables, sample_tests: DataFrame, results: DataFrame) -> DataFrame:
+def results_of(tables: LabTables, sample_tests: DataFrame, results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The results of the given tests, with their test, sample and analyte columns and `detected`."""
     # Spark overestimates a join's size, and would sooner broadcast the results than these far fewer rows.
-    sample_tests = tables.broadcast_if_small(sample_tests, "samples", "tests")
+    # With a scope a test may occur many times, so the size of the files proves nothing.
+    if not scope:
+        sample_tests = tables.broadcast_if_small(sample_tests, "samples", "tests")
     return flag_detects(join_sample_results(sample_tests, results, tables.lookup("analytes")))
 
 
 def member_results(
-    tables: LabTables, samples: DataFrame, members: DataFrame, reportable: ReportableTest, scope: Sequence[str] = ()
+    tables: LabTables,
+    samples: DataFrame,
+    members: DataFrame,
+    reportable: ReportableTest | None,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """The reportable target results of some samples that belong to a method group.
 
@@ -69,7 +78,7 @@ def member_results(
     sample_tests = sample_tests.join(members, [*scope, "analytic_method", "match_fraction"], "left_semi")
     results = filter_target_results(filter_reportable(tables.read("results"), reportable))
     results = results.join(members, "cas_rn", "left_semi")
-    return join_method_group(results_of(tables, sample_tests, results), members, scope)
+    return join_method_group(results_of(tables, sample_tests, results, scope), members, scope)
 
 
 def selected(tables: LabTables, spec: ReportSpec) -> DataFrame:
@@ -90,6 +99,7 @@ def screened(tables: LabTables, spec: ReportSpec) -> DataFrame:
 
 
 def in_report_unit(rows: DataFrame, spec: ReportSpec) -> DataFrame:
+    """The measured rows that have a value in the report unit."""
     return rows.where(F.col("result_unit") == spec.units).where("result_value IS NOT NULL")
 
 

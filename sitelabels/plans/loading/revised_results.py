@@ -24,6 +24,7 @@ class RevisedResults:
         return self.originals.exists()
 
     def create(self, results: DataFrame) -> None:
+        """Store the results as first delivered."""
         self.originals.replace(results)
 
     def merge(self, revisions: DataFrame, batch_id: int | None = None) -> None:

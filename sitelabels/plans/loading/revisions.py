@@ -1,23 +1,16 @@
-"""Carrying revisions into the stored results, their history and the stored labels."""
+"""Carrying revisions into the stored results and their history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelabels.concurrency import run_together
-from sitelabels.keys import LOCATION
-from sitelabels.operators.hot_groups import join_back, number_rows
-from sitelabels.operators.layout import CELL_COLUMNS
-from sitelabels.operators.revisions import latest_versions, original_versions, revise_results, revised_versions
-from sitelabels.plans.core import stages
+from sitelabels.operators.hot_groups import number_rows
+from sitelabels.operators.revisions import original_versions, revised_versions
 from sitelabels.plans.loading.revised_results import RevisedResults
-from sitelabels.plans.reports.detects import detects_labels, list_detects
-from sitelabels.plans.reports.stored import STORED_COLUMNS, label_table, replace_locations
 from sitelabels.sources.bucketed import bucket_count_for
-from sitelabels.sources.tables import LabTables, Source, open_tables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.versioned import store_table
-from sitelabels.sources.workspace import fresh_folder, materialize
-from sitelabels.spec import VOLATILES, ReportSpec
+from sitelabels.sources.workspace import fresh_folder
 from sitelabels.streaming.sinks import fold_stream
 
 
@@ -54,63 +47,3 @@ def result_history(spark: SparkSession, source: Source, output_dir: str | None =
         "result_id", "int(row_no) AS version_no", "revision_id", "valid_from", "valid_to", *fields
     )
     return store_table(history, f"{output_dir or fresh_folder(spark, 'history')}/result_history")
-
-
-def refresh_label_table(
-    spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES, output_dir: str | None = None
-) -> DataFrame:
-    """Bring the stored detects report up to date with the revisions, and return the labels to redraw.
-
-    Only locations that a revision touches are laid out again. Without a stored table, the report over the
-    unrevised results is stored first. Repeating the refresh changes nothing and returns no rows.
-    """
-    tables = open_tables(spark, source)
-    table = label_table(tables, output_dir or fresh_folder(spark, "labels"))
-
-    def labels_of(source: LabTables) -> DataFrame:
-        return detects_labels(list_detects(stages.screened(source, spec)), tables, spec).select(*STORED_COLUMNS)
-
-    def stored_labels() -> DataFrame:
-        if not table.exists():
-            table.replace(labels_of(tables))
-        return table.read()
-
-    def revised_labels() -> tuple[DataFrame, DataFrame]:
-        originals = original_versions(tables.raw("results"))
-        latest = latest_versions(revised_versions(tables.raw("result_revisions")))
-        revised = tables.substitute(results=revise_results(originals, latest))
-        touched = materialize(_touched_locations(tables))
-        return touched, labels_of(revised.where_samples(lambda rows: join_back(rows, touched, LOCATION, "left_semi")))
-
-    old, (touched, relaid) = run_together(spark, [stored_labels, revised_labels])
-    replace_locations(table, touched, relaid)
-    return _label_changes(*(join_back(labels, touched, LOCATION, "left_semi") for labels in (old, table.read())))
-
-
-def _touched_locations(tables: LabTables) -> DataFrame:
-    """Every location that a revised result has belonged to, since an earlier refresh may have shown it there."""
-    test = ["test_id", "facility_id"]
-    revisions = tables.raw("result_revisions")
-    originals = tables.raw("results").join(revisions.select("result_id").distinct(), "result_id", "left_semi")
-    named_tests = originals.select(*test).union(revisions.select(*test)).distinct()
-    tests = tables.raw("tests").join(named_tests, test, "left_semi")
-    samples = tables.read("samples").join(tests, ["sample_id", "facility_id"])
-    return samples.select(*LOCATION).distinct()
-
-
-def _label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per label that differs. Cells beyond the end of a row count as empty."""
-    # Within a struct, null units and locations match each other.
-    identity = "struct(sample_id, units, facility_id, sys_loc_code) AS identity"
-    label = f"struct({', '.join(CELL_COLUMNS)})"
-    old = old.selectExpr("sample_id", identity, f"{label} AS old")
-    paired = old.join(new.selectExpr("sample_id", identity, f"{label} AS new"), ["sample_id", "identity"], "full")
-    differs = "array_contains(zip_with(old.{0}, new.{0}, (a, b) -> coalesce(a, '') != coalesce(b, '')), true)"
-    changed = " OR ".join(differs.format(cells) for cells in CELL_COLUMNS)
-    listed = "array_size(array_remove({}.detect_cells, ''))"
-    return paired.where(f"old IS NULL OR new IS NULL OR (old != new AND ({changed}))").selectExpr(
-        "identity.*",
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
-        f"{listed.format('old')} AS old_results",
-        f"{listed.format('new')} AS new_results",
-    )

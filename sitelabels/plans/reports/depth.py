@@ -52,7 +52,8 @@ def depth_label_rows(screened: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 
 def build_depth_report(tables: LabTables, spec: ReportSpec = VAPORS) -> LabelReport:
-    rows = materialize(depth_label_rows(stages.screened(tables, spec)))
+    """Compute the depth report once, for a caller who wants it in several forms."""
+    rows = materialize(depth_label_rows(stages.screened(tables, spec.prefix_by_default())))
     return LabelReport.lay_out(rows, stages.positions_of(tables, spec), DEPTH_STYLE, spec.method_group)
 
 
@@ -77,7 +78,7 @@ def depth_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = VAP
 def depth_long_table(spark: SparkSession, source: Source, spec: ReportSpec = VAPORS) -> DataFrame:
     """The depth report before pivoting: which result won each slot of each row."""
     tables = open_tables(spark, source)
-    rows = depth_label_rows(stages.screened(tables, spec))
+    rows = depth_label_rows(stages.screened(tables, spec.prefix_by_default()))
     return long_table(rows, stages.positions_of(tables, spec), DEPTH_STYLE, spec.method_group)
 
 

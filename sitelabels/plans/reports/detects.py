@@ -64,6 +64,7 @@ def detects_labels(entries: DataFrame, tables: LabTables, spec: ReportSpec) -> D
 
 
 def build_detects_report(tables: LabTables, spec: ReportSpec = VOLATILES, validated_only: bool = False) -> LabelReport:
+    """Compute the detects report once, for a caller who wants it in several forms."""
     rows = materialize(detects_label_rows(list_detects(stages.screened(tables, spec), validated_only)))
     return LabelReport.lay_out(rows, stages.positions_of(tables, spec), DETECTS_STYLE, spec.method_group)
 

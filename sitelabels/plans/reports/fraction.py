@@ -71,6 +71,7 @@ def fraction_samples(
 
 
 def fraction_label_rows(samples: DataFrame) -> DataFrame:
+    """One label row per fraction and unit of each row from `fraction_samples`."""
     return report_units(split_fractions(samples.drop("x_coord", "y_coord")))
 
 
@@ -119,17 +120,19 @@ class FractionReport:
         )
 
     def labels(self) -> LabelReport:
+        """The wide report."""
         places = stages.positions_of(self.tables, self.spec)
         return LabelReport.lay_out(fraction_label_rows(self.samples), places, FRACTION_STYLE, self.spec.method_group)
 
 
 def _plan_fraction_report(tables: LabTables, spec: ReportSpec) -> FractionReport:
     tables = tables.for_facility(spec.facility_id)
-    screened, places = stages.screened(tables, spec), stages.positions_of(tables, spec)
+    screened, places = stages.screened(tables, spec.prefix_by_default()), stages.positions_of(tables, spec)
     return FractionReport(tables, spec, fraction_samples(screened, places, F.lit(spec.detects_only)))
 
 
 def build_fraction_report(tables: LabTables, spec: ReportSpec = FUELS) -> FractionReport:
+    """Read the results once, for a caller who wants several of the report's outputs."""
     report = _plan_fraction_report(tables, spec)
     return replace(report, samples=materialize(report.samples))
 
@@ -173,6 +176,6 @@ def fraction_long_table(spark: SparkSession, source: Source, spec: ReportSpec =
 def sample_roster(spark: SparkSession, source: Source, spec: ReportSpec = FUELS) -> DataFrame:
     """Every sample with coordinates that was analysed for the group, whatever was found in it."""
     tables = open_tables(spark, source)
-    samples = stages.selected(tables, spec).select(*_ROSTER_COLUMNS).distinct()
+    samples = stages.selected(tables, spec.prefix_by_default()).select(*_ROSTER_COLUMNS).distinct()
     placed = join_coordinates(samples, stages.positions_of(tables, spec), "inner")
     return placed.select(*_ROSTER_COLUMNS, as_double("x_coord"), as_double("y_coord"))

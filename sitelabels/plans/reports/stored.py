@@ -21,9 +21,15 @@ STORED_COLUMNS = [*DETECTS_STYLE.header, *CELL_COLUMNS, "is_placeholder"]
 
 
 def label_table(tables: LabTables, output_dir: str) -> BucketedTable:
+    """The stored report in `output_dir`, which need not exist yet."""
     return BucketedTable(tables.spark, f"{output_dir}/labels", LOCATION, bucket_count_for(tables, "results"))
 
 
+def at_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of the given locations, among which a facility's null location counts as one."""
+    return join_back(rows, locations, LOCATION, "left_semi")
+
+
 def replace_locations(table: BucketedTable, locations: DataFrame, labels: DataFrame, **notes: Any) -> None:
     """Make `labels` the only rows of the given locations, in one commit."""
     buckets = table.buckets_of(locations)

@@ -68,6 +68,7 @@ def _label_rows(tables: LabTables, spec: ReportSpec) -> DataFrame:
 
 
 def build_subfacility_report(tables: LabTables, spec: ReportSpec = AROMATICS) -> LabelReport:
+    """Compute the subfacility report without storing it."""
     rows = materialize(_label_rows(tables, spec))
     return LabelReport.lay_out(rows, stages.positions_of(tables, spec), SUBFACILITY_STYLE, spec.method_group)
 

@@ -1,7 +1,7 @@
 """Running all saved report requests together.
 
-The requests are joined to the data rather than looped over, so the results table is read once however many
-there are. Only the final write is done per request, because each report has its own number of columns.
+The requests are joined to the data rather than looped over, so one pass over the results serves hundreds of
+them. Only the final write is done per request, because each report has its own number of columns.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -38,6 +39,9 @@ from sitelabels.sources.tables import LabTables, Source, collect_catalogue, open
 from sitelabels.sources.versioned import VersionedTable, by_folder
 from sitelabels.sources.workspace import fresh_folder, materialize
 
+# Each request brings its own copy of a group and a level set, so this bounds the size of those lookups.
+REQUESTS_PER_PASS = 200
+
 _SCOPE = ["request_id"]
 _STYLES = dict(zip(REPORT_KINDS, (DETECTS_STYLE, SUBFACILITY_STYLE, FRACTION_STYLE, DEPTH_STYLE), strict=True))
 _EMPTY_REPORT = {"report_rows": 0, "placeholder_rows": 0, "result_cells": 0, "exceeding_cells": 0, "slot_count": 1}
@@ -79,8 +83,8 @@ def requested_reports(spark: SparkSession, source: Source, output_dir: str | Non
         return {"request_id": request.request_id, "status": "done", **stored(request).last_commit().notes}
 
     pending = [request for request in requests if _is_runnable(request) and not stored(request).exists()]
-    if pending:
-        _produce(replace(tables, facility_ids={request.facility_id for request in pending}), pending, output_dir)
+    for together in batched(sorted(pending, key=lambda request: request.facility_id), REQUESTS_PER_PASS):
+        _produce(replace(tables, facility_ids={request.facility_id for request in together}), together, output_dir)
     return spark.createDataFrame(pa.Table.from_pylist([outcome(request) for request in requests], _OUTCOME_SCHEMA))
 
 
@@ -89,6 +93,7 @@ def _is_runnable(request: Row) -> bool:
 
 
 def _produce(tables: LabTables, pending: Sequence[Row], output_dir: str) -> None:
+    """Screen the results once for all the requests, lay out each kind of report once, and store each report."""
     requests = tables.lookup("report_requests").where(F.col("request_id").isin([row.request_id for row in pending]))
     screened = _stage(_screen(tables, requests), "report_kind")
     coordinates = tables.read("coordinates").join(requests, ["facility_id", "coord_type_code"])

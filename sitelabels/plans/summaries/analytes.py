@@ -39,16 +39,19 @@ def analyte_summary(spark: SparkSession, source: Source, spec: ReportSpec = WATE
         F.expr("min(min_limit) AS min_limit"),
         F.expr("max(max_limit) AS max_limit"),
     )
-    valued = reduced.where("detect_value IS NOT NULL")
-    ranges = valued.groupBy(*keys).agg(
+    histogram = (
+        reduced.where("detect_value IS NOT NULL")
+        .groupBy("detect_value", *keys)
+        .agg(F.expr("sum(detects) AS detects"), F.expr("min_by(sys_loc_code, first_id) AS first_location"))
+    )
+    measures = [
         F.expr("min(detect_value) AS min_detect"),
         F.expr("sum(double(detect_value) * detects) / sum(detects) AS mean_detect"),
         F.expr("max(detect_value) AS max_detect"),
-        F.expr("min(struct(-detect_value, first_id, sys_loc_code)).sys_loc_code AS max_location"),
-    )
-    histogram = valued.groupBy(*keys, "detect_value").agg(F.sum("detects").alias("detects"))
-    medians = middle_values(histogram, keys, "detect_value", "detects")
-    return join_back(join_back(counts, ranges, keys, "left"), medians, keys, "left").select(
+        F.expr("max_by(first_location, detect_value) AS max_location"),
+    ]
+    values = middle_values(histogram, keys, "detect_value", "detects", *measures)
+    return join_back(counts, values, keys, "left").select(
         *keys,
         "result_count",
         "detect_count",

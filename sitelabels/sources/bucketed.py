@@ -47,6 +47,7 @@ class BucketedTable:
         return self.storage.exists()
 
     def notes(self) -> dict[str, Any]:
+        """What writers have committed along with the rows."""
         commit = self.storage.last_commit()
         return commit.notes if commit else {}
 

@@ -20,6 +20,7 @@ def write_label_table(flat: DataFrame, path: str, replace: bool = True, **notes:
 
 
 def read_label_table(spark: SparkSession, path: str) -> DataFrame:
+    """The flat label table that was last stored at the path."""
     return VersionedTable(spark, path).read()
 
 

@@ -61,12 +61,15 @@ class LabTables:
     sample_filter: Callable[[DataFrame], DataFrame] | None = None
 
     def for_facility(self, facility_id: int | None) -> LabTables:
+        """These tables restricted to one facility, or as they are for None."""
         return self if facility_id is None else replace(self, facility_ids=(facility_id,))
 
     def substitute(self, **tables: DataFrame) -> LabTables:
+        """These tables with the named ones replaced by the given rows."""
         return replace(self, substitutes={**self.substitutes, **tables})
 
     def where_samples(self, sample_filter: Callable[[DataFrame], DataFrame]) -> LabTables:
+        """These tables with only the samples that the filter keeps."""
         return replace(self, sample_filter=sample_filter)
 
     def path(self, table: str) -> str:
@@ -89,12 +92,13 @@ class LabTables:
         return self.broadcast_if_small(self.read(table), table)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that are delivered to it, with all text as delivered."""
+        """The results or revisions as a stream of the files that are delivered, with all text as delivered."""
         reader = self.spark.readStream.schema(schema_of(table))
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file only through a glob pattern; this one matches the path alone.
-        return reader.parquet(self.path(table).removesuffix(".parquet") + "[.]parquet")
+        rows = reader.parquet(self.path(table).removesuffix(".parquet") + "[.]parquet")
+        return scan_facility(rows, self.facility_ids)
 
     def check(self, table: str) -> None:
         """Fail on a missing or mistyped column, which a declared schema would hide or meet only mid-job."""

@@ -39,6 +39,7 @@ class VersionedTable:
     partition_by: str | None = None
 
     def last_commit(self) -> Commit | None:
+        """The current state, or None if nothing has been stored. Commits are numbered from 1 without gaps."""
         number = files.count_matches(self.spark, f"{self.path}/_commits/*.json")
         return Commit(**json.loads(files.read_text(self.spark, self._commit_path(number)))) if number else None
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from sitelabels.functions.codes import canonical_code, canonical_list, canonical_unit
@@ -26,7 +26,8 @@ class ReportSpec:
         coord_type: The coordinate system that places locations on the map.
         units: The unit that results and levels are converted to, where a factor is listed.
         level_set: The set of screening levels. An unknown set flags nothing.
-        reportable: "exact" takes results marked YES, "prefix" any mark that starts with Y.
+        reportable: "exact" takes results marked YES, "prefix" any mark that starts with Y. None leaves it to
+            the job: the fraction and depth reports test the prefix, and all other jobs the exact mark.
         fraction: For the subfacility report, T selects total results and anything else dissolved ones.
         detects_only: For the fraction report, whether non-detects are left off the labels.
         show_unvalidated: When false, an unvalidated clean sample is said to be not yet available.
@@ -39,13 +40,13 @@ class ReportSpec:
     coord_type: str | None = "PLANE-FT"
     units: str | None = "ug/l"
     level_set: str | None = "WATER-2021"
-    reportable: ReportableTest = "exact"
+    reportable: ReportableTest | None = None
     fraction: str | None = "D"
     detects_only: bool | str | None = True
     show_unvalidated: bool | str | None = True
 
     def __post_init__(self) -> None:
-        if self.reportable not in ("exact", "prefix"):
+        if self.reportable not in ("exact", "prefix", None):
             raise ValueError(f"reportable must be 'exact' or 'prefix', not {self.reportable!r}")
         for name in ("method_group", "coord_type", "level_set", "fraction"):
             object.__setattr__(self, name, canonical_code(getattr(self, name)))
@@ -56,12 +57,16 @@ class ReportSpec:
             object.__setattr__(self, name, switch if isinstance(switch, bool) else canonical_code(switch) != "N")
         object.__setattr__(self, "units", canonical_unit(self.units))
 
+    def prefix_by_default(self) -> ReportSpec:
+        """This spec with the prefix test for reportable results, unless it names a test itself."""
+        return replace(self, reportable=self.reportable or "prefix")
+
 
 # The selections that jobs use unless they are given another.
 WATER = ReportSpec()
 VOLATILES = ReportSpec(method_group="VOLATILES")
 AROMATICS = ReportSpec(method_group="AROMATICS")
 METALS = ReportSpec(method_group="METALS")
-FUELS = ReportSpec(method_group="FUELS", reportable="prefix")
-VAPORS = ReportSpec(method_group="VAPORS", units="ug/m3", level_set="VAPOR-2020", reportable="prefix")
+FUELS = ReportSpec(method_group="FUELS")
+VAPORS = ReportSpec(method_group="VAPORS", units="ug/m3", level_set="VAPOR-2020")
 SOILS = ReportSpec(method_group="SOILS", units="ug/kg", level_set="SOIL-2019")

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from sitelabels.functions.numbers import as_double
 from sitelabels.keys import LOCATION
-from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.labels import format_result_labels
 from sitelabels.operators.screening import exceedances
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.detects import detects_labels, list_detects
 from sitelabels.plans.reports.report import SAMPLE_HEADER
-from sitelabels.plans.reports.stored import STORED_COLUMNS, label_table, read_labels, replace_locations
+from sitelabels.plans.reports.stored import STORED_COLUMNS, at_locations, label_table, read_labels, replace_locations
 from sitelabels.sources.bucketed import BucketedTable, bucket_count_for, id_block
 from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import fresh_folder, materialize
@@ -116,7 +115,7 @@ def stream_label_table(
             return
         batch = materialize(batch)
         touched = materialize(batch.select(*LOCATION).distinct())
-        stored = join_back(table.read(table.buckets_of(touched)), touched, LOCATION, "left_semi")
+        stored = at_locations(table.read(table.buckets_of(touched)), touched)
         replace_locations(table, touched, lay_out(_stored_entries(stored).unionByName(batch)), batch_id=batch_id)
 
     fold_stream(_entry_columns(entries), output_dir, table, apply_batch)

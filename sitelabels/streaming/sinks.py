@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from sitelabels.sources.bucketed import BucketedTable
@@ -14,6 +15,18 @@ def _drain(writer: DataStreamWriter, output_dir: str) -> None:
     writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
+    """A stateful stream's own session has it off, but the work on a batch needs it to split skew and size files."""
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def append_stream(stream: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Append the available rows to the Parquet table `name`, and return the whole table."""
     path = f"{output_dir}/{name}"
@@ -34,7 +47,8 @@ def fold_stream(
         if last_applied > batch_id:
             raise RuntimeError(f"The table in {output_dir} is ahead of the stream, whose progress must have been lost")
         if last_applied < batch_id:
-            apply_batch(batch, batch_id)
+            with _adaptive_execution(batch.sparkSession):
+                apply_batch(batch, batch_id)
         else:
             # Stateful operators commit their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -14,8 +14,9 @@ from sitelabels import LabTables
 from sitelabels.plans.loading.duckdb_sql import MERGE_RESULT_REVISIONS_SQL
 from sitelabels.plans.loading.facility_store import load_facility_store, open_facility_store
 from sitelabels.plans.loading.intake import PASSED, QUARANTINED, checked_table, load_revision_files, validate_results
+from sitelabels.plans.loading.refresh import refresh_label_table
 from sitelabels.plans.loading.revised_results import RevisedResults
-from sitelabels.plans.loading.revisions import merge_result_revisions, refresh_label_table
+from sitelabels.plans.loading.revisions import merge_result_revisions
 from sitelabels.plans.reports.detects import detects_report
 from sitelabels.plans.reports.duckdb_sql import detects_table
 from sitelabels.plans.reports.stored import label_table, read_labels
@@ -121,9 +122,12 @@ def test_refresh_reports_what_to_redraw_and_is_repeatable(spark, lab, output_dir
         (found["sample_id"], "--", "removed", 0, None),
         (found["sample_id"], "ug/l", "added", None, 2),
     ]
-    assert_same_rows(read_labels(label_table(tables, output_dir)), expected)
-    assert refresh_label_table(spark, tables, output_dir=output_dir).count() == 0
-    assert_same_rows(read_labels(label_table(tables, output_dir)), expected)
+    stored = label_table(tables, output_dir)
+    assert_same_rows(read_labels(stored), expected)
+
+    commit = stored.storage.last_commit()
+    assert_same_rows(refresh_label_table(spark, tables, output_dir=output_dir), changes)
+    assert stored.storage.last_commit() == commit
 
 
 def test_refresh_clears_the_location_that_an_earlier_revision_moved_a_result_to(spark, lab, output_dir):

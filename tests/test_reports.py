@@ -136,6 +136,13 @@ def test_parameters_narrow_and_convert_the_report(spark, lab):
     assert set(rows_of(results_view(spark, source, spec), "result_unit", "y_coord")) == {("mg/l", 2.0)}
 
 
+def test_a_bare_y_is_reportable_in_the_fraction_report_only(spark, lab):
+    lab.result(lab.sample(), "A", "1", reportable_result="y")
+    source = lab.write()
+    assert (screened_results(spark, source, WATER).count(), fraction_long_table(spark, source, WATER).count()) == (0, 1)
+    assert screened_results(spark, source, replace(WATER, reportable="prefix")).count() == 1
+
+
 def test_an_empty_selection_gives_an_empty_table_with_one_slot(spark, two_wells):
     flat = detects_flat_table(spark, two_wells, replace(VOLATILES, tasks=""))
     assert (flat.count(), flat.columns[-1]) == (0, "exceed_flag_1")
