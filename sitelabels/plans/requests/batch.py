@@ -20,20 +20,14 @@ from sitelabels.keys import LOCATION
 from sitelabels.operators.layout import align_locations, highest_slot
 from sitelabels.operators.results import cast_coordinates, convert_results
 from sitelabels.operators.screening import flag_exceedances, join_screening_levels, screening_levels
-from sitelabels.operators.selection import (
-    analyte_display_name,
-    filter_fraction,
-    filter_reportable,
-    filter_sample_types,
-    join_tasks,
-)
+from sitelabels.operators.selection import analyte_display_name, filter_fraction, filter_reportable, filter_sample_types
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.depth import DEPTH_STYLE, depth_label_rows
 from sitelabels.plans.reports.detects import DETECTS_STYLE, detects_label_rows, list_detects
 from sitelabels.plans.reports.fraction import FRACTION_STYLE, fraction_label_rows, fraction_samples
 from sitelabels.plans.reports.report import LabelReport
 from sitelabels.plans.reports.subfacility import SUBFACILITY_STYLE, subfacility_label_rows
-from sitelabels.plans.requests.parameters import REPORT_KINDS, resolve_members, resolve_tasks
+from sitelabels.plans.requests.parameters import REPORT_KINDS, match_requests, resolve_members
 from sitelabels.sources.label_tables import write_label_table
 from sitelabels.sources.tables import LabTables, Source, collect_catalogue, open_tables
 from sitelabels.sources.versioned import VersionedTable, by_folder
@@ -42,6 +36,9 @@ from sitelabels.sources.workspace import fresh_folder, materialize
 # Each request brings its own copy of a group and a level set, so this bounds the size of those lookups.
 REQUESTS_PER_PASS = 200
 
+# A report up to this size is sorted and written by one task, which spares it a shuffle.
+SINGLE_FILE_ROWS = 20_000
+
 _SCOPE = ["request_id"]
 _STYLES = dict(zip(REPORT_KINDS, (DETECTS_STYLE, SUBFACILITY_STYLE, FRACTION_STYLE, DEPTH_STYLE), strict=True))
 _EMPTY_REPORT = {"report_rows": 0, "placeholder_rows": 0, "result_cells": 0, "exceeding_cells": 0, "slot_count": 1}
@@ -118,7 +115,7 @@ def _screen(tables: LabTables, requests: DataFrame) -> DataFrame:
     """One row per request and result that it selects, screened under that request's parameters."""
     factors = tables.lookup("unit_factors")
     members = tables.broadcast_if_small(resolve_members(tables, requests), "report_requests", "method_groups")
-    samples = join_tasks(filter_sample_types(tables.read("samples")), resolve_tasks(tables, requests))
+    samples = match_requests(filter_sample_types(tables.read("samples")), requests)
     rows = analyte_display_name(stages.member_results(tables, samples, members, "prefix", _SCOPE), members, _SCOPE)
     rows = rows.join(requests.select("request_id", "report_kind", "t_or_d", "units"), "request_id")
     rows = convert_results(rows, factors, F.col("units")).drop("units")
@@ -163,5 +160,7 @@ def _count_cells(aligned: DataFrame) -> dict[int, dict[str, int]]:
 
 def _store_report(request: Row, aligned: DataFrame, counts: dict[str, int], output_dir: str) -> None:
     own_rows = aligned.where(F.col("request_id") == request.request_id)
+    if counts["report_rows"] <= SINGLE_FILE_ROWS:
+        own_rows = own_rows.coalesce(1)
     report = LabelReport(own_rows, _STYLES[request.report_kind], request.grp_name, counts["slot_count"])
     write_label_table(report.flat(), report_path(output_dir, request.request_id), **counts)

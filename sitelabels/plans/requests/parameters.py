@@ -20,12 +20,11 @@ def _at_requested_sites(tables: LabTables, table: str, requests: DataFrame) -> D
     return tables.read(table).join(requests, "facility_id", "left_semi")
 
 
-def resolve_tasks(tables: LabTables, requests: DataFrame) -> DataFrame:
-    """One row per request and listed task that its facility has. A null list selects all of them."""
-    existing = select_tasks(_at_requested_sites(tables, "samples", requests))
+def match_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Repeat each row for every request that selects its facility and task. A null list selects all tasks."""
     lists = requests.select("request_id", "facility_id", code_list("task_codes").alias("listed"))
-    matched = existing.join(lists, "facility_id").where("listed IS NULL OR array_contains(listed, task_code)")
-    return matched.drop("listed")
+    matched = rows.where("task_code IS NOT NULL").join(lists, "facility_id")
+    return matched.where("listed IS NULL OR array_contains(listed, task_code)").drop("listed")
 
 
 def resolve_members(tables: LabTables, requests: DataFrame) -> DataFrame:
@@ -39,7 +38,9 @@ def resolve_members(tables: LabTables, requests: DataFrame) -> DataFrame:
 def request_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """The sampling events that each saved request resolves to, numbered in code order."""
     tables = open_tables(spark, source)
-    tasks = number_tasks(resolve_tasks(tables, tables.lookup("report_requests")), within="request_id")
+    requests = tables.lookup("report_requests")
+    existing = select_tasks(_at_requested_sites(tables, "samples", requests))
+    tasks = number_tasks(match_requests(existing, requests), within="request_id")
     return tasks.select("request_id", "task_code", "task_id", "sample_count")
 
 
