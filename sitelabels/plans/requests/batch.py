@@ -77,7 +77,7 @@ def requested_reports(spark: SparkSession, source: Source, output_dir: str | Non
     def outcome(request: Row) -> dict[str, object]:
         if not _is_runnable(request):
             return {"request_id": request.request_id, "status": "rejected"}
-        return {"request_id": request.request_id, "status": "done", **stored(request).last_commit().notes}
+        return {"request_id": request.request_id, "status": "done", **stored(request).notes()}
 
     pending = [request for request in requests if _is_runnable(request) and not stored(request).exists()]
     for together in batched(sorted(pending, key=lambda request: request.facility_id), REQUESTS_PER_PASS):

@@ -16,7 +16,7 @@ from sitelabels.sources.workspace import materialize
 MIN_BUCKETS = 8
 MAX_BUCKETS = 4096
 SOURCE_BYTES_PER_BUCKET = 512 * 1024**2
-IDS_PER_BLOCK = 1024
+IDS_PER_BLOCK = 65_536
 
 
 def bucket_count_for(tables: LabTables, source: str) -> int:
@@ -47,9 +47,7 @@ class BucketedTable:
         return self.storage.exists()
 
     def notes(self) -> dict[str, Any]:
-        """What writers have committed along with the rows."""
-        commit = self.storage.last_commit()
-        return commit.notes if commit else {}
+        return self.storage.notes()
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         return self.storage.read(buckets).drop("bucket")
@@ -63,17 +61,18 @@ class BucketedTable:
         bucketed = by_folder(rows.withColumn("bucket", self._bucket()), "bucket")
         self.storage.replace(bucketed, buckets, bucket_count=self.bucket_count, **notes)
 
-    def merge(self, changes: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Fold changes into the buckets they touch. The first changes start the table.
+    def merge(self, changes: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame], **notes: Any) -> list[int]:
+        """Fold changes into the buckets they touch, and return those. The first changes start the table.
 
         `reduce_rows` leaves one row per key, and must accept its own output.
         """
         if not self.exists():
             self.replace(reduce_rows(changes), **notes)
-            return
+            return list(range(self.bucket_count))
         changes = materialize(reduce_rows(changes))
         buckets = self.buckets_of(changes)
         self.replace(reduce_rows(self.read(buckets).unionByName(changes)), buckets, **notes)
+        return buckets
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.bucket_count))

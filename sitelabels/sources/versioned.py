@@ -30,6 +30,9 @@ class Commit:
     notes: dict[str, Any]
 
 
+_NO_COMMIT = Commit(number=0, schema={}, folders=[], notes={})
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """The table at `path`, optionally with one folder per value of a column of integers or plain words."""
@@ -46,6 +49,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.last_commit() is not None
 
+    def notes(self) -> dict[str, Any]:
+        """What writers have committed along with the rows."""
+        return dict((self.last_commit() or _NO_COMMIT).notes)
+
     def read(self, partitions: Collection[int | str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the returned frame."""
         commit = self.last_commit()
@@ -62,23 +69,32 @@ class VersionedTable:
 
         A given partition without rows becomes empty. `notes` are committed together with the rows.
         """
-        previous = self.last_commit() or Commit(0, {}, [], {})
-        folders = self._write(rows, f"table_version=v{previous.number + 1}-{uuid.uuid4().hex[:12]}")
+        previous = self.last_commit() or _NO_COMMIT
+        folders = self._write(rows, previous)
         if partitions is not None:
             if len(_folders_of(folders, partitions)) < len(folders):
                 raise ValueError(f"Some rows lie outside the partitions of {self.path} that they replace")
             folders += set(previous.folders) - set(_folders_of(previous.folders, partitions))
-        commit = Commit(previous.number + 1, rows.schema.jsonValue(), sorted(folders), {**previous.notes, **notes})
-        files.publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+        self._commit(previous, rows.schema, folders, notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows to the table, and commit `notes` together with them."""
+        previous = self.last_commit() or _NO_COMMIT
+        self._commit(previous, rows.schema, previous.folders + self._write(rows, previous), notes)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses. Ask while no job is writing to it."""
-        commit = self.last_commit()
+        commit = self.last_commit() or _NO_COMMIT
         versions = files.matching_names(self.spark, f"{self.path}/table_version=*")
         written = {folder for version in versions for folder in self._folders_in(version)}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(commit.folders if commit else []))]
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(commit.folders))]
+
+    def _commit(self, previous: Commit, schema: StructType, folders: list[str], notes: dict[str, Any]) -> None:
+        commit = Commit(previous.number + 1, schema.jsonValue(), sorted(folders), previous.notes | notes)
+        files.publish_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame, version: str) -> list[str]:
+    def _write(self, rows: DataFrame, previous: Commit) -> list[str]:
+        version = f"table_version=v{previous.number + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
         return self._folders_in(version)
 

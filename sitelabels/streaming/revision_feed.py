@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from sitelabels.operators.revisions import latest_versions, revised_versions
 from sitelabels.operators.selection import filter_validated, is_validated
 from sitelabels.sources.bucketed import BucketedTable, bucket_count_for, id_block
-from sitelabels.sources.tables import Source, normalize_codes, open_tables
+from sitelabels.sources.tables import LabTables, Source, normalize_codes, open_tables
+from sitelabels.sources.versioned import VersionedTable
 from sitelabels.sources.workspace import fresh_folder
-from sitelabels.streaming.sinks import append_stream, merge_stream
+from sitelabels.streaming.ledger import Ledger
+from sitelabels.streaming.sinks import fold_stream, merge_stream
 
 LATE_AFTER_DAYS = 7
 VALIDATION_WINDOW_DAYS = 90
@@ -20,9 +22,8 @@ VALIDATION_WINDOW_DAYS = 90
 _WEEKLY_COUNTS = ("revision_count", "delete_count", "validated_count", "late_count")
 
 
-def _first_deliveries(revisions: DataFrame) -> DataFrame:
-    """Drop repeats, however far apart. The state holds one id per revision and nothing else."""
-    return revisions.dropDuplicates(["revision_id"])
+def _revision_ledger(tables: LabTables, output_dir: str) -> Ledger:
+    return Ledger(tables.spark, f"{output_dir}/ledger", "revision_id", bucket_count_for(tables, "result_revisions"))
 
 
 def stream_latest_revisions(
@@ -34,10 +35,11 @@ def stream_latest_revisions(
     identity = ["result_id", "revision_id", "facility_id", "is_deleted"]
     fields = ["result_text", "result_unit", "detect_flag", "validated_yn"]
     versions = revised_versions(tables.stream("result_revisions", files_per_batch))
-    versions = _first_deliveries(versions.selectExpr(*identity, *fields, "changed_at", "1 AS revision_count"))
+    versions = versions.selectExpr(*identity, *fields, "changed_at", "1 AS revision_count")
     bucket_count = bucket_count_for(tables, "result_revisions")
     table = BucketedTable(spark, f"{output_dir}/latest_revisions", [id_block("result_id")], bucket_count)
-    latest = merge_stream(versions, output_dir, table, partial(latest_versions, summed=["revision_count"]))
+    keep_latest = partial(latest_versions, summed=["revision_count"])
+    latest = merge_stream(versions, output_dir, table, keep_latest, _revision_ledger(tables, output_dir))
     return latest.selectExpr(*identity, *fields, "changed_at AS revised_at", "revision_count")
 
 
@@ -50,8 +52,8 @@ def stream_revision_activity(
 ) -> DataFrame:
     """Count per site and week how many results were revised, withdrawn, validated or delivered late."""
     output_dir = output_dir or fresh_folder(spark, "revision-activity")
-    feed = open_tables(spark, source).stream("result_revisions", files_per_batch)
-    counts = normalize_codes(feed, "result_revisions").selectExpr(
+    tables = open_tables(spark, source)
+    counts = normalize_codes(tables.stream("result_revisions", files_per_batch), "result_revisions").selectExpr(
         "revision_id",
         "facility_id",
         "trunc(CAST(revised_at AS DATE), 'WEEK') AS week_start",
@@ -61,37 +63,51 @@ def stream_revision_activity(
         f"int(received_at > revised_at + INTERVAL {LATE_AFTER_DAYS} DAYS) AS late_count",
     )
     table = BucketedTable(spark, f"{output_dir}/weekly_counts", ["week_start"])
-    return merge_stream(_first_deliveries(counts), output_dir, table, _weekly_totals)
+    return merge_stream(counts, output_dir, table, _weekly_totals, _revision_ledger(tables, output_dir))
 
 
-def stream_validation_lag(
-    spark: SparkSession, source: Source, output_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Match unvalidated results with their validations, whichever arrives first, to measure turnaround.
-
-    Only pending results and validating revisions enter the join, which keeps its state to a small share of
-    either feed.
-    """
-    tables = open_tables(spark, source)
-    results = normalize_codes(tables.stream("results", files_per_batch), "results")
-    pending = results.where(~is_validated()).selectExpr(
-        "result_id", "facility_id", "loaded_at", "detect_flag AS first_flag", "result_text AS first_text"
-    )
-    revisions = normalize_codes(tables.stream("result_revisions", files_per_batch), "result_revisions")
-    validations = filter_validated(revisions.where("change_type = 'PUT'")).select(
-        "revision_id", "result_id", "facility_id", "revised_at", "detect_flag", "result_text"
+def _new_matches(known: DataFrame) -> DataFrame:
+    """The pending results and validations that match, and of which at least one has only just arrived."""
+    pending = known.where("revision_id IS NULL").selectExpr(
+        "result_id", "facility_id", "loaded_at", "struct(detect_flag, result_text, is_new) AS original"
     )
-    matches = (
-        _first_deliveries(validations)
+    return (
+        known.where("revision_id IS NOT NULL")
+        .drop("loaded_at")
         .join(pending, ["result_id", "facility_id"])
+        .where("is_new OR original.is_new")
         .where(f"revised_at BETWEEN loaded_at AND loaded_at + INTERVAL {VALIDATION_WINDOW_DAYS} DAYS")
         .selectExpr(
             "revision_id",
             "result_id",
             "facility_id",
             "datediff(revised_at, loaded_at) AS lag_days",
-            "NOT detect_flag <=> first_flag AS flag_changed",
-            "NOT result_text <=> first_text AS text_changed",
+            "NOT detect_flag <=> original.detect_flag AS flag_changed",
+            "NOT result_text <=> original.result_text AS text_changed",
         )
     )
-    return append_stream(matches, output_dir or fresh_folder(spark, "validation-lag"), "validation_lag")
+
+
+def stream_validation_lag(
+    spark: SparkSession, source: Source, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Match unvalidated results with their validations, whichever arrives first, to measure turnaround.
+
+    Both feeds go into one ledger, in which a result and its validations share a bucket.
+    """
+    output_dir = output_dir or fresh_folder(spark, "validation-lag")
+    tables = open_tables(spark, source)
+    shared = ["result_id", "facility_id", "detect_flag", "result_text"]
+    results = normalize_codes(tables.stream("results", files_per_batch), "results")
+    revisions = normalize_codes(tables.stream("result_revisions", files_per_batch), "result_revisions")
+    pending = results.where(~is_validated()).select(*shared, "loaded_at")
+    validations = filter_validated(revisions.where("change_type = 'PUT'")).select(*shared, "revision_id", "revised_at")
+
+    ledger = Ledger(spark, f"{output_dir}/ledger", "result_id", bucket_count_for(tables, "results"))
+    matches = VersionedTable(spark, f"{output_dir}/validation_lag")
+
+    def append_matches(batch: DataFrame, batch_id: int) -> None:
+        matches.append(_new_matches(ledger.admit(batch, batch_id)), batch_id=batch_id)
+
+    fold_stream(pending.unionByName(validations, allowMissingColumns=True), output_dir, matches, append_matches)
+    return matches.read()

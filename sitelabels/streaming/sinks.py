@@ -2,31 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from sitelabels.sources.bucketed import BucketedTable
+from sitelabels.sources.versioned import VersionedTable
+from sitelabels.streaming.ledger import Ledger
 
 
 def _drain(writer: DataStreamWriter, output_dir: str) -> None:
     writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True).start().awaitTermination()
 
 
-@contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """A stateful stream's own session has it off, but the work on a batch needs it to split skew and size files."""
-    setting = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def append_stream(stream: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Append the available rows to the Parquet table `name`, and return the whole table."""
     path = f"{output_dir}/{name}"
@@ -35,11 +24,15 @@ def append_stream(stream: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def fold_stream(
-    stream: DataFrame, output_dir: str, table: BucketedTable, apply_batch: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    output_dir: str,
+    table: BucketedTable | VersionedTable,
+    apply_batch: Callable[[DataFrame, int], None],
 ) -> None:
     """Hand each available batch and its id to `apply_batch`, which commits the id as the table's `batch_id` note.
 
-    After a stop Spark replays the last batch; the note tells whether the table already includes it.
+    After a stop Spark replays the last batch; the note tells whether the table already includes it. If nothing
+    has ever arrived, an empty batch creates the table.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -47,11 +40,7 @@ def fold_stream(
         if last_applied > batch_id:
             raise RuntimeError(f"The table in {output_dir} is ahead of the stream, whose progress must have been lost")
         if last_applied < batch_id:
-            with _adaptive_execution(batch.sparkSession):
-                apply_batch(batch, batch_id)
-        else:
-            # Stateful operators commit their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            apply_batch(batch, batch_id)
 
     _drain(stream.writeStream.foreachBatch(apply_once), output_dir)
     if not table.exists():
@@ -59,12 +48,17 @@ def fold_stream(
 
 
 def merge_stream(
-    stream: DataFrame, output_dir: str, table: BucketedTable, reduce_rows: Callable[[DataFrame], DataFrame]
+    stream: DataFrame,
+    output_dir: str,
+    table: BucketedTable,
+    reduce_rows: Callable[[DataFrame], DataFrame],
+    ledger: Ledger | None = None,
 ) -> DataFrame:
-    """Merge each available batch into the table as `BucketedTable.merge` does, and return the table."""
+    """Merge each available batch into the table, and return the table. With a ledger, repeated rows count once."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, reduce_rows, batch_id=batch_id)
+        rows = batch if ledger is None else ledger.first_deliveries(batch, batch_id)
+        table.merge(rows, reduce_rows, batch_id=batch_id)
 
     fold_stream(stream, output_dir, table, merge_batch)
     return table.read()

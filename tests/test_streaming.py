@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sitelabels.sources.bucketed import BucketedTable
+from sitelabels import LabTables
+from sitelabels.plans.reports.stored import label_table
+from sitelabels.sources import bucketed, files
 from sitelabels.streaming import duckdb_sql
 from sitelabels.streaming.result_feed import stream_exceedance_alerts, stream_label_table, stream_sample_status
 from sitelabels.streaming.revision_feed import stream_latest_revisions, stream_revision_activity, stream_validation_lag
 from tests.support.awkward import awkward_lab
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 DELIVERIES = 3
 
@@ -32,7 +35,8 @@ def final_rows(job, source):
         stream_validation_lag,
     ],
 )
-def test_shuffled_deliveries_with_a_restart_between_them(spark, tmp_path, output_dir, job):
+def test_shuffled_deliveries_with_a_restart_between_them(spark, tmp_path, output_dir, monkeypatch, job):
+    monkeypatch.setattr(bucketed, "IDS_PER_BLOCK", 256)
     lab = awkward_lab(tmp_path / "tables", seed=2)
     feeds = {table: lab.rows[table] for table in ("results", "result_revisions")}
     for rows in feeds.values():
@@ -48,19 +52,37 @@ def test_shuffled_deliveries_with_a_restart_between_them(spark, tmp_path, output
     assert_same_rows(job(spark, source, output_dir=output_dir, files_per_batch=1), final_rows(job, source))
 
 
-@pytest.mark.parametrize("job", [stream_sample_status, stream_revision_activity])
+@pytest.mark.parametrize("job", [stream_sample_status, stream_revision_activity, stream_validation_lag])
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_stop_around_the_commit_neither_loses_nor_doubles(
     spark, awkward_data, output_dir, monkeypatch, job, committed
 ):
-    replace = BucketedTable.replace
+    publish = files.publish_text
 
-    def stop(table, *arguments, **notes):
-        if committed:
-            replace(table, *arguments, **notes)
-        raise OSError("stopped")
+    def stop_at_the_last_commit(session, path, text):
+        is_last = "batch_id" in json.loads(text)["notes"]
+        if committed or not is_last:
+            publish(session, path, text)
+        if is_last:
+            raise OSError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
-        patched.setattr(BucketedTable, "replace", stop)
+        patched.setattr(files, "publish_text", stop_at_the_last_commit)
         job(spark, awkward_data, output_dir=output_dir)
     assert_same_rows(job(spark, awkward_data, output_dir=output_dir), final_rows(job, awkward_data))
+
+
+def test_a_late_detect_relabels_its_location_and_leaves_other_buckets_alone(spark, lab, output_dir):
+    clean = lab.sample("CLEAN")
+    lab.result(clean, "A", "1", "N")
+    for number in range(1, 30):
+        lab.result(lab.sample(f"AT-{number}", f"MW-{number}"), "A", "2")
+    stream_label_table(spark, lab.write(), output_dir=output_dir)
+    lab.result(clean, "Longer", "3")
+    lab.result(clean, "B", "4")
+    source = lab.write()
+
+    names = dict(rows_of(stream_label_table(spark, source, output_dir=output_dir), "sys_sample_code", "chem_cells"))
+    assert names["CLEAN"] == ["B        ", "Longer   "]
+    assert (names["AT-1"], names["AT-2"]) == (["A        ", ""], ["A   ", ""])
+    assert len(label_table(LabTables(spark, source), output_dir).storage.superseded()) == 1
