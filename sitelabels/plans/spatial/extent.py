@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitelabels.functions.geometry import TICKS_PER_FOOT, grid_index, is_within, squared_length, to_feet
+from sitelabels.functions.geometry import TICKS_PER_FOOT, squared_length, to_feet
 from sitelabels.keys import LOCATION
-from sitelabels.operators.components import connected_components
 from sitelabels.operators.hot_groups import join_back
+from sitelabels.operators.linkage import link_points
 from sitelabels.operators.proximity import nearest_candidates
 from sitelabels.plans.core import stages
 from sitelabels.plans.spatial.points import mapped_locations
@@ -16,12 +16,6 @@ from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import SOILS, WATER, ReportSpec
 
-# The links of a square of 2^8 by 2^8 cells are contracted in one task.
-_TILE_BITS = 8
-
-# The cells that a link can reach, on one side only so that each pair of cells is tested once.
-_NEIGHBOUR_CELLS = [(dx, dy) for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
-
 
 def nearest_clean_location(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """For each exceeding location, the nearest of its site that is below all levels, however far away."""
@@ -45,49 +39,15 @@ def nearest_clean_location(spark: SparkSession, source: Source, spec: ReportSpec
 
 
 def plume_clusters(spark: SparkSession, source: Source, spec: ReportSpec = WATER, link_ft: int = 150) -> DataFrame:
-    """Group exceeding locations into plumes: those connected by chains of links no longer than `link_ft`.
-
-    The grid is so fine that all locations of a cell are linked. Only cells need connecting, so a crowd of
-    locations never turns into all its pairs.
-    """
-    link = link_ft * TICKS_PER_FOOT
-    cell_size = link * 7 // 10
+    """Group exceeding locations into plumes: those connected by chains of links no longer than `link_ft`."""
     exceeding = mapped_locations(open_tables(spark, source), spec, exceeding_only=True)
-    celled = exceeding.withColumns({"cell_x": grid_index("x", cell_size), "cell_y": grid_index("y", cell_size)})
-    points = materialize(celled.withColumn("node", _cell_number("cell_x", "cell_y")))
-
-    components = connected_components(_linked_cells(points, link))
-    members = join_back(points, components, ["facility_id", "node"], "left")
-    members = materialize(members.selectExpr(*LOCATION, "peak_ratio", "coalesce(component, node) AS plume"))
-    plumes = members.groupBy("facility_id", "plume").agg(
+    members = materialize(link_points(exceeding, link_ft * TICKS_PER_FOOT).select(*LOCATION, "peak_ratio", "cluster"))
+    plumes = members.groupBy("facility_id", "cluster").agg(
         F.expr("min(sys_loc_code) AS plume_code"),
         F.expr("count(*) AS plume_size"),
         F.expr("double(max(peak_ratio)) AS plume_peak_ratio"),
     )
-    return join_back(members, plumes, ["facility_id", "plume"]).drop("peak_ratio", "plume")
-
-
-def _cell_number(column: str, row: str) -> Column:
-    return F.expr(f"{column} * {2**32} + {row}")
-
-
-def _linked_cells(points: DataFrame, link: int) -> DataFrame:
-    """The pairs of cells in which some point of one has its nearest point of the other within `link`."""
-    cell = ["facility_id", "cell_x", "cell_y"]
-    spots = points.select(*cell, "node", "x", "y").distinct()
-    steps = ", ".join(f"({dx}, {dy})" for dx, dy in _NEIGHBOUR_CELLS)
-    queries = spots.selectExpr("*", f"inline(array({steps})) AS (dx, dy)").select(
-        "facility_id",
-        "node",
-        _cell_number(f"shiftright(cell_x, {_TILE_BITS})", f"shiftright(cell_y, {_TILE_BITS})").alias("tile"),
-        F.expr("cell_x + dx AS cell_x"),
-        F.expr("cell_y + dy AS cell_y"),
-        F.expr("x AS from_x"),
-        F.expr("y AS from_y"),
-    )
-    candidates = nearest_candidates(queries, spots.withColumnRenamed("node", "other"), cell)
-    linked = candidates.where(is_within("x - from_x", "y - from_y", link))
-    return linked.select("facility_id", "tile", "node", "other").distinct()
+    return join_back(members, plumes, ["facility_id", "cluster"]).drop("peak_ratio", "cluster")
 
 
 def exceeding_depth_zones(spark: SparkSession, source: Source, spec: ReportSpec = SOILS) -> DataFrame:

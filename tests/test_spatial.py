@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 
 import numpy as np
 import pytest
 
-from sitelabels.operators import kriging
+from sitelabels.operators import kriging, linkage
 from sitelabels.operators.components import connected_components
 from sitelabels.operators.placement import CORNERS, place_labels
 from sitelabels.operators.proximity import nearest_candidates
@@ -58,6 +59,25 @@ def test_crowded_sites_match_brute_force(spark, lab):
     assert_same_rows(nearest_clean_location(spark, source), run_sql(NEAREST_CLEAN_LOCATION_SQL, source))
 
 
+def test_links_between_inner_points_and_across_tiles_are_found(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "TILE_CELLS", 4)
+    draw = random.Random(6)
+    points = {(draw.randrange(-1200, 1200), draw.randrange(-1200, 1200)) for _ in range(700)}
+    # Two walls of points, exactly in reach of each other at their middles only.
+    points |= {(7000, y) for y in range(0, 70, 2)} | {(7100, y) for y in [*range(1, 70, 2), 34]}
+    expected = {point: frozenset([point]) for point in points}
+    for first, second in itertools.combinations(points, 2):
+        if math.dist(first, second) <= 100:
+            merged = expected[first] | expected[second]
+            expected.update(dict.fromkeys(merged, merged))
+
+    frame = spark.createDataFrame([(1, *point) for point in points], "facility_id long, x long, y long")
+    clusters = {}
+    for x, y, cluster in rows_of(linkage.link_points(frame, 100), "x", "y", "cluster"):
+        clusters.setdefault(cluster, set()).add((x, y))
+    assert set(map(frozenset, clusters.values())) == set(expected.values())
+
+
 def test_components_follow_long_chains_through_many_tiles(spark):
     nodes = random.Random(3).sample(range(-50, 50), 60)
     chains = {1: [nodes[:45], nodes[45:]], 2: [nodes[40:50]]}
