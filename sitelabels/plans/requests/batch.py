@@ -1,15 +1,16 @@
 """Running all saved report requests together.
 
 The requests are joined to the data rather than looped over, so one pass over the results serves hundreds of
-them. Only the final write is done per request, because each report has its own number of columns.
+one kind. Only the final write is done per request, because each report has its own number of columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,7 +21,7 @@ from sitelabels.keys import LOCATION
 from sitelabels.operators.layout import align_locations, highest_slot
 from sitelabels.operators.results import cast_coordinates, convert_results
 from sitelabels.operators.screening import flag_exceedances, join_screening_levels, screening_levels
-from sitelabels.operators.selection import analyte_display_name, filter_fraction, filter_reportable, filter_sample_types
+from sitelabels.operators.selection import analyte_display_name, filter_fraction, filter_sample_types
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.depth import DEPTH_STYLE, depth_label_rows
 from sitelabels.plans.reports.detects import DETECTS_STYLE, detects_label_rows, list_detects
@@ -32,6 +33,7 @@ from sitelabels.sources.label_tables import write_label_table
 from sitelabels.sources.tables import LabTables, Source, collect_catalogue, open_tables
 from sitelabels.sources.versioned import VersionedTable, by_folder
 from sitelabels.sources.workspace import fresh_folder, materialize
+from sitelabels.spec import ReportableTest
 
 # Each request brings its own copy of a group and a level set, so this bounds the size of those lookups.
 REQUESTS_PER_PASS = 200
@@ -39,6 +41,9 @@ REQUESTS_PER_PASS = 200
 # A report up to this size is sorted and written by one task, which spares it a shuffle.
 SINGLE_FILE_ROWS = 20_000
 
+# Staged rows grow many times over when they are spread into cells; small row groups let many tasks share that work.
+_STAGED_ROW_GROUP_BYTES = 2 * 1024**2
+
 _SCOPE = ["request_id"]
 _STYLES = dict(zip(REPORT_KINDS, (DETECTS_STYLE, SUBFACILITY_STYLE, FRACTION_STYLE, DEPTH_STYLE), strict=True))
 _EMPTY_REPORT = {"report_rows": 0, "placeholder_rows": 0, "result_cells": 0, "exceeding_cells": 0, "slot_count": 1}
@@ -80,8 +85,7 @@ def requested_reports(spark: SparkSession, source: Source, output_dir: str | Non
         return {"request_id": request.request_id, "status": "done", **stored(request).notes()}
 
     pending = [request for request in requests if _is_runnable(request) and not stored(request).exists()]
-    for together in batched(sorted(pending, key=lambda request: request.facility_id), REQUESTS_PER_PASS):
-        _produce(replace(tables, facility_ids={request.facility_id for request in together}), together, output_dir)
+    run_together(spark, [partial(_produce, tables, together, output_dir) for together in _passes(pending)])
     return spark.createDataFrame(pa.Table.from_pylist([outcome(request) for request in requests], _OUTCOME_SCHEMA))
 
 
@@ -89,66 +93,68 @@ def _is_runnable(request: Row) -> bool:
     return request.report_kind in REPORT_KINDS and request.facility_id is not None and request.grp_name is not None
 
 
-def _produce(tables: LabTables, pending: Sequence[Row], output_dir: str) -> None:
-    """Screen the results once for all the requests, lay out each kind of report once, and store each report."""
-    requests = tables.lookup("report_requests").where(F.col("request_id").isin([row.request_id for row in pending]))
-    screened = _stage(_screen(tables, requests), "report_kind")
+def _passes(pending: Sequence[Row]) -> Iterator[Sequence[Row]]:
+    """Groups of requests of one kind, with those of a facility together so that a pass reads few facilities."""
+    ordered = sorted(pending, key=attrgetter("report_kind", "facility_id"))
+    for _, of_kind in groupby(ordered, attrgetter("report_kind")):
+        yield from batched(of_kind, REQUESTS_PER_PASS)
+
+
+def _produce(tables: LabTables, together: Sequence[Row], output_dir: str) -> None:
+    """Lay out the reports of one pass in a single plan, and store each."""
+    tables = replace(tables, facility_ids={request.facility_id for request in together})
+    requests = tables.lookup("report_requests").where(F.col("request_id").isin([row.request_id for row in together]))
     coordinates = tables.read("coordinates").join(requests, ["facility_id", "coord_type_code"])
     places = cast_coordinates(coordinates.select(*_SCOPE, *LOCATION, "x_coord", "y_coord"))
 
-    def lay_out(kind: str) -> list[Callable[[], None]]:
-        rows = _label_rows(kind, screened.where(F.col("report_kind") == kind), tables, places)
-        aligned = _stage(by_folder(align_locations(materialize(rows), places, _SCOPE), "request_id"), "request_id")
-        counts = _count_cells(aligned)
-        return [
-            partial(_store_report, request, aligned, counts.get(request.request_id, _EMPTY_REPORT), output_dir)
-            for request in pending
-            if request.report_kind == kind
-        ]
+    label_rows = materialize(_label_rows(together[0].report_kind, tables, requests, places))
+    aligned = _stage_by_request(align_locations(label_rows, places, _SCOPE))
+    counts = _count_cells(label_rows)
+    writes = [
+        partial(_store_report, request, aligned, counts.get(request.request_id, _EMPTY_REPORT), output_dir)
+        for request in together
+    ]
+    run_together(tables.spark, writes)
+
 
-    kinds = sorted({request.report_kind for request in pending})
-    writes = run_together(tables.spark, [partial(lay_out, kind) for kind in kinds])
-    run_together(tables.spark, [write for of_kind in writes for write in of_kind])
+def _label_rows(kind: str, tables: LabTables, requests: DataFrame, places: DataFrame) -> DataFrame:
+    members = tables.broadcast_if_small(resolve_members(tables, requests), "report_requests", "method_groups")
+    screened = partial(_screen, tables, requests, members)
+    if kind == "DETECTS":
+        return detects_label_rows(list_detects(screened("exact")), _SCOPE)
+    if kind == "SUBFACILITY":
+        one_fraction = filter_fraction(screened("exact"), F.col("t_or_d"))
+        return subfacility_label_rows(analyte_display_name(one_fraction, members, _SCOPE), tables, scope=_SCOPE)
+    if kind == "FRACTION":
+        detects_only = F.expr("NOT show_detects_only <=> 'N'")
+        return fraction_label_rows(fraction_samples(screened("prefix"), places, detects_only, _SCOPE))
+    return depth_label_rows(screened("prefix"), _SCOPE)
 
 
-def _screen(tables: LabTables, requests: DataFrame) -> DataFrame:
+def _screen(tables: LabTables, requests: DataFrame, members: DataFrame, reportable: ReportableTest) -> DataFrame:
     """One row per request and result that it selects, screened under that request's parameters."""
     factors = tables.lookup("unit_factors")
-    members = tables.broadcast_if_small(resolve_members(tables, requests), "report_requests", "method_groups")
     samples = match_requests(filter_sample_types(tables.read("samples")), requests)
-    rows = analyte_display_name(stages.member_results(tables, samples, members, "prefix", _SCOPE), members, _SCOPE)
-    rows = rows.join(requests.select("request_id", "report_kind", "t_or_d", "units"), "request_id")
-    rows = convert_results(rows, factors, F.col("units")).drop("units")
+    rows = stages.member_results(tables, samples, members, reportable, _SCOPE)
+    rows = rows.join(requests.select("request_id", "units", "t_or_d", "show_detects_only"), "request_id")
 
     level_sets = tables.read("action_levels").join(requests, "action_level_code")
     levels = screening_levels(level_sets, factors, F.col("units"))
     levels = levels.select(*_SCOPE, "cas_rn", "result_unit", "action_level")
     levels = tables.broadcast_if_small(levels, "report_requests", "action_levels")
-    return flag_exceedances(join_screening_levels(rows, levels, _SCOPE))
-
-
-def _label_rows(kind: str, screened: DataFrame, tables: LabTables, places: DataFrame) -> DataFrame:
-    if kind == "DETECTS":
-        return detects_label_rows(list_detects(filter_reportable(screened, "exact")), _SCOPE)
-    if kind == "SUBFACILITY":
-        one_fraction = filter_fraction(filter_reportable(screened, "exact"), F.col("t_or_d"))
-        return subfacility_label_rows(one_fraction, tables, scope=_SCOPE)
-    if kind == "FRACTION":
-        modes = tables.lookup("report_requests").select("request_id", "show_detects_only")
-        detects_only = F.expr("NOT show_detects_only <=> 'N'")
-        return fraction_label_rows(fraction_samples(screened.join(modes, "request_id"), places, detects_only, _SCOPE))
-    return depth_label_rows(screened, _SCOPE)
+    return flag_exceedances(join_screening_levels(convert_results(rows, factors, F.col("units")), levels, _SCOPE))
 
 
-def _stage(rows: DataFrame, column: str) -> DataFrame:
-    """Write rows to the shared folder by one column, so that a filter on it reads only its own files."""
+def _stage_by_request(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder, so that storing one request's report reads only that request's files."""
     spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "staged")
-    rows.write.partitionBy(column).parquet(folder)
+    writer = by_folder(rows, "request_id").write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES)
+    writer.partitionBy("request_id").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _count_cells(aligned: DataFrame) -> dict[int, dict[str, int]]:
-    counts = aligned.groupBy("request_id").agg(
+def _count_cells(label_rows: DataFrame) -> dict[int, dict[str, int]]:
+    counts = label_rows.groupBy("request_id").agg(
         F.count("*").alias("report_rows"),
         F.expr("count_if(size(slots) = 0) AS placeholder_rows"),
         F.expr("sum(size(array_compact(slots.exceeds))) AS result_cells"),
