@@ -28,7 +28,7 @@ def refresh_label_table(
     """
     output_dir = output_dir or fresh_folder(spark, "labels")
     tables = open_tables(spark, source)
-    table, redraw = label_table(tables, output_dir), VersionedTable(spark, f"{output_dir}/labels_to_redraw")
+    table, redraw = label_table(tables, output_dir, spec), VersionedTable(spark, f"{output_dir}/labels_to_redraw")
 
     def stored_labels() -> DataFrame:
         if not table.exists():

@@ -16,13 +16,15 @@ from sitelabels.operators.layout import CELL_COLUMNS, fill_slots, highest_slot
 from sitelabels.plans.reports.detects import DETECTS_STYLE
 from sitelabels.sources.bucketed import BucketedTable, bucket_count_for
 from sitelabels.sources.tables import LabTables
+from sitelabels.spec import VOLATILES, ReportSpec
 
 STORED_COLUMNS = [*DETECTS_STYLE.header, *CELL_COLUMNS, "is_placeholder"]
 
 
-def label_table(tables: LabTables, output_dir: str) -> BucketedTable:
-    """The stored report in `output_dir`, which need not exist yet."""
-    return BucketedTable(tables.spark, f"{output_dir}/labels", LOCATION, bucket_count_for(tables, "results"))
+def label_table(tables: LabTables, output_dir: str, spec: ReportSpec = VOLATILES) -> BucketedTable:
+    """The spec's stored report in `output_dir`, which need not exist yet."""
+    bucket_count = bucket_count_for(tables, "results")
+    return BucketedTable(tables.spark, f"{output_dir}/labels", LOCATION, bucket_count, made_with=repr(spec))
 
 
 def at_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:

@@ -33,15 +33,25 @@ def id_block(name: str) -> Column:
 class BucketedTable:
     """A `VersionedTable` whose rows are spread over folders by the hash of `keys`.
 
-    `bucket_count` applies to a new table; an existing one keeps its own.
+    `bucket_count` applies to a new table; an existing one keeps its own. `made_with` describes the parameters
+    behind the rows. A table made with others is refused, since updating part of it would mix the two.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[Column | str], bucket_count: int = MIN_BUCKETS
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[Column | str],
+        bucket_count: int = MIN_BUCKETS,
+        made_with: str | None = None,
     ) -> None:
         self.storage = VersionedTable(spark, path, partition_by="bucket")
         self.keys = list(keys)
-        self.bucket_count = self.notes().get("bucket_count", bucket_count)
+        notes = self.notes()
+        self.bucket_count = notes.get("bucket_count", bucket_count)
+        self.made_with = notes.get("made_with", made_with)
+        if made_with not in (None, self.made_with):
+            raise ValueError(f"The table at {path} was made with {self.made_with}, not with {made_with}")
 
     def exists(self) -> bool:
         return self.storage.exists()
@@ -59,7 +69,7 @@ class BucketedTable:
     def replace(self, rows: DataFrame, buckets: Collection[int] | None = None, **notes: Any) -> None:
         """Make `rows` the whole table, or the whole content of some buckets."""
         bucketed = by_folder(rows.withColumn("bucket", self._bucket()), "bucket")
-        self.storage.replace(bucketed, buckets, bucket_count=self.bucket_count, **notes)
+        self.storage.replace(bucketed, buckets, bucket_count=self.bucket_count, made_with=self.made_with, **notes)
 
     def merge(self, changes: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame], **notes: Any) -> list[int]:
         """Fold changes into the buckets they touch, and return those. The first changes start the table.

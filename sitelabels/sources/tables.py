@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +52,21 @@ class LabTables:
     Attributes:
         facility_ids: The facilities that every table is restricted to, or None for all.
         substitutes: Rows to use instead of a table's files, such as a stream or a revised copy.
-        sample_filter: Narrows the normalised samples, and with them everything that is joined to them.
+        sample_filters: Narrow the normalised samples, and with them everything that is joined to them.
     """
 
     spark: SparkSession
     data_dir: str
     facility_ids: Collection[int] | None = None
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
-    sample_filter: Callable[[DataFrame], DataFrame] | None = None
+    sample_filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     def for_facility(self, facility_id: int | None) -> LabTables:
-        """These tables restricted to one facility, or as they are for None."""
-        return self if facility_id is None else replace(self, facility_ids=(facility_id,))
+        """These tables further restricted to one facility, or as they are for None."""
+        if facility_id is None:
+            return self
+        is_included = self.facility_ids is None or facility_id in self.facility_ids
+        return replace(self, facility_ids=(facility_id,) if is_included else ())
 
     def substitute(self, **tables: DataFrame) -> LabTables:
         """These tables with the named ones replaced by the given rows."""
@@ -70,7 +74,7 @@ class LabTables:
 
     def where_samples(self, sample_filter: Callable[[DataFrame], DataFrame]) -> LabTables:
         """These tables with only the samples that the filter keeps."""
-        return replace(self, sample_filter=sample_filter)
+        return replace(self, sample_filters=(*self.sample_filters, sample_filter))
 
     def path(self, table: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{table}.parquet"
@@ -85,7 +89,7 @@ class LabTables:
     def read(self, table: str) -> DataFrame:
         """A table with its codes normalised."""
         rows = normalize_codes(self.raw(table), table)
-        return self.sample_filter(rows) if table == "samples" and self.sample_filter else rows
+        return reduce(lambda kept, narrow: narrow(kept), self.sample_filters, rows) if table == "samples" else rows
 
     def lookup(self, table: str) -> DataFrame:
         """A normalised table as the small side of a join."""

@@ -84,10 +84,12 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses. Ask while no job is writing to it."""
-        commit = self.last_commit() or _NO_COMMIT
-        versions = files.matching_names(self.spark, f"{self.path}/table_version=*")
-        written = {folder for version in versions for folder in self._folders_in(version)}
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(commit.folders))]
+        in_use = set((self.last_commit() or _NO_COMMIT).folders)
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        written = set()
+        for version in files.matching_names(self.spark, f"{self.path}/table_version=*"):
+            written.update(self._partition_folders(version) if version in partly_in_use else [version])
+        return [f"{self.path}/{folder}" for folder in sorted(written - in_use)]
 
     def _commit(self, previous: Commit, schema: StructType, folders: list[str], notes: dict[str, Any]) -> None:
         commit = Commit(previous.number + 1, schema.jsonValue(), sorted(folders), previous.notes | notes)
@@ -96,12 +98,10 @@ class VersionedTable:
     def _write(self, rows: DataFrame, previous: Commit) -> list[str]:
         version = f"table_version=v{previous.number + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
-        return self._folders_in(version)
+        return [version] if self.partition_by is None else self._partition_folders(version)
 
-    def _folders_in(self, version: str) -> list[str]:
-        if self.partition_by is None:
-            return [version]
-        names = files.matching_names(self.spark, f"{self.path}/{version}/{self.partition_by}=*")
+    def _partition_folders(self, version: str) -> list[str]:
+        names = files.matching_names(self.spark, f"{self.path}/{version}/*=*")
         return [f"{version}/{name}" for name in names]
 
     def _commit_path(self, number: int) -> str:

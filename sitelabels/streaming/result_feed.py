@@ -85,7 +85,7 @@ def stream_sample_status(
         "loaded_at AS last_loaded_at",
     )
     bucket_count = bucket_count_for(tables, "samples")
-    table = BucketedTable(spark, f"{output_dir}/sample_status", [id_block("sample_id")], bucket_count)
+    table = BucketedTable(spark, f"{output_dir}/sample_status", [id_block("sample_id")], bucket_count, repr(spec))
     return merge_stream(counts, output_dir, table, _sample_status).drop("nondetect_count")
 
 
@@ -103,7 +103,7 @@ def stream_label_table(
     """
     output_dir = output_dir or fresh_folder(spark, "labels")
     tables = open_tables(spark, source)
-    table = label_table(tables, output_dir)
+    table = label_table(tables, output_dir, spec)
     entries = list_detects(stages.with_sample_day(_screened_stream(tables, spec, files_per_batch)))
 
     def lay_out(rows: DataFrame) -> DataFrame:
@@ -123,6 +123,7 @@ def stream_label_table(
 
 
 def _entry_columns(rows: DataFrame) -> DataFrame:
+    """What the layout needs of a row. Stored labels lack the time of day, so new rows go without it too."""
     by_day = rows.withColumn("sample_date", F.col("sample_day"))
     return by_day.selectExpr(*SAMPLE_HEADER, "entry", "detect_flag", "validated_yn")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -22,6 +23,7 @@ from sitelabels.plans.reports.duckdb_sql import detects_table
 from sitelabels.plans.reports.stored import label_table, read_labels
 from sitelabels.sources.revision_files import write_revision_files
 from sitelabels.sources.schemas import SchemaError
+from sitelabels.spec import VOLATILES
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.lab import Lab
 
@@ -127,6 +129,8 @@ def test_refresh_reports_what_to_redraw_and_is_repeatable(spark, lab, output_dir
 
     commit = stored.storage.last_commit()
     assert_same_rows(refresh_label_table(spark, tables, output_dir=output_dir), changes)
+    with pytest.raises(ValueError, match="was made with"):
+        refresh_label_table(spark, tables, replace(VOLATILES, facility_id=2), output_dir)
     assert stored.storage.last_commit() == commit
 
 

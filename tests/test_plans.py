@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from dataclasses import replace
 
 import pytest
+from pyspark import cloudpickle
 
 from sitelabels import LabTables
+from sitelabels.operators.factorization import unmix
 from sitelabels.plans.core import stages
 from sitelabels.plans.core.results import result_labels, screened_results
 from sitelabels.plans.reports.detects import detects_label_rows, list_detects
@@ -48,3 +52,9 @@ def test_unused_result_columns_are_not_read(spark, small_data):
     (scan,) = scans_of(executed_plan(sample_roster(spark, small_data)), "results")
     columns = re.findall(r"(\w+):(?:bigint|string)", scan.partition("ReadSchema")[2])
     assert columns == ["facility_id", "test_id", "cas_rn", "reportable_result", "result_type_code"]
+
+
+def test_code_that_runs_in_tasks_loads_without_the_package(tmp_path):
+    without_package = "import pickle, sys; sys.modules['sitelabels'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(unmix)
+    subprocess.run([sys.executable, "-c", without_package], input=shipped, cwd=tmp_path, check=True)

@@ -13,6 +13,7 @@ from sitelabels import LabTables
 from sitelabels.sources import files
 from sitelabels.sources.bucketed import BucketedTable
 from sitelabels.sources.label_tables import write_label_table
+from sitelabels.sources.tables import MAX_CATALOGUE_ROWS, collect_catalogue
 from sitelabels.sources.versioned import VersionedTable
 from sitelabels.sources.workspace import shared_folder
 from tests.support.compare import rows_of
@@ -32,6 +33,16 @@ def test_replacing_partitions_keeps_the_others_and_earlier_readers(spark, output
     assert rows_of(table.read([2])) == []
     assert rows_of(earlier) == [(-3, "c"), (1, "a"), (2, "b")]
     assert [Path(folder).name for folder in table.superseded()] == ["part=1", "part=2"]
+    assert VersionedTable(spark, output_dir).superseded() == table.superseded()
+
+
+def test_appended_folders_stay_in_use_until_the_table_is_replaced(spark, output_dir):
+    table = VersionedTable(spark, output_dir)
+    table.append(numbered(spark, (1, "a")), batch_id=0)
+    table.append(numbered(spark, (2, "b")))
+    assert (rows_of(table.read()), table.notes(), table.superseded()) == ([(1, "a"), (2, "b")], {"batch_id": 0}, [])
+    table.replace(numbered(spark, (3, "c")))
+    assert (rows_of(table.read()), len(table.superseded())) == ([(3, "c")], 2)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir):
@@ -71,6 +82,20 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_restrictions_on_the_tables_add_up(spark, lab):
+    for code, facility, task in (("KEPT", 1, "Q1"), ("KEPT", 2, "Q1"), ("KEPT-NOT", 1, "Q2"), ("OTHER", 1, "Q1")):
+        lab.sample(code, facility=facility, task=task)
+    tables = LabTables(spark, lab.write()).for_facility(1).where_samples(lambda rows: rows.where("task_code = 'Q1'"))
+    tables = tables.where_samples(lambda rows: rows.where("sys_sample_code LIKE 'KEPT%'"))
+    assert rows_of(tables.read("samples"), "facility_id", "sys_sample_code") == [(1, "KEPT")]
+    assert tables.for_facility(2).read("samples").count() == 0
+
+
+def test_an_oversized_catalogue_is_refused_rather_than_cut_short(spark):
+    with pytest.raises(ValueError, match="catalogue"):
+        collect_catalogue(spark.range(MAX_CATALOGUE_ROWS + 1))
+
+
 def test_growing_tables_are_broadcast_only_below_the_threshold(spark, configure, small_data):
     def is_marked(table):
         return "broadcast" in LabTables(spark, small_data).lookup(table)._jdf.queryExecution().analyzed().toString()
