@@ -42,6 +42,11 @@ def latest_versions(versions: DataFrame, summed: Sequence[str] = ()) -> DataFram
     return reduced.selectExpr("result_id", "latest.*", *summed)
 
 
+def apply_revisions(results: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The results table as it stands after all the given revisions."""
+    return revise_results(original_versions(results), latest_versions(revised_versions(revisions)))
+
+
 def revise_results(originals: DataFrame, latest: DataFrame) -> DataFrame:
     """The results that survive their latest revisions. Any revision beats an original, whenever that was loaded."""
     current = originals.join(latest, "result_id", "left_anti").unionByName(latest)

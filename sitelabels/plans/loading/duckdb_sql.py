@@ -71,6 +71,20 @@ FROM (
 WINDOW versions AS (PARTITION BY result_id ORDER BY revised_at NULLS FIRST, revision_id)
 """
 
+_RESULTS_AT_YEAR_END = f"""(
+FROM (
+    FROM (
+        SELECT *, 'PUT' AS change_type FROM results WHERE loaded_at < '2024-01-01'
+        UNION ALL BY NAME
+        FROM result_revisions WHERE received_at < '2024-01-01'
+    )
+    QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY revised_at DESC NULLS LAST, revision_id DESC) = 1
+)
+WHERE {code("change_type")} != 'DELETE'
+)"""
+
+DETECTS_REPORT_AS_OF_SQL = detects_table(results=_RESULTS_AT_YEAR_END)
+
 _REVISED_RESULTS = f"(SELECT *, changed_at AS loaded_at FROM ({MERGE_RESULT_REVISIONS_SQL}))"
 
 _HELD_SLOTS = """[

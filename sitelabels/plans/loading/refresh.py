@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitelabels.concurrency import run_together
 from sitelabels.keys import LOCATION
 from sitelabels.operators.layout import CELL_COLUMNS
-from sitelabels.operators.revisions import latest_versions, original_versions, revise_results, revised_versions
+from sitelabels.operators.revisions import apply_revisions
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.detects import detects_labels, list_detects
 from sitelabels.plans.reports.stored import STORED_COLUMNS, at_locations, label_table, replace_locations
@@ -37,8 +37,7 @@ def refresh_label_table(
 
     def revised_labels() -> tuple[DataFrame, DataFrame]:
         locations = materialize(_touched_locations(tables))
-        latest = latest_versions(revised_versions(tables.raw("result_revisions")))
-        revised = tables.substitute(results=revise_results(original_versions(tables.raw("results")), latest))
+        revised = tables.substitute(results=apply_revisions(tables.raw("results"), tables.raw("result_revisions")))
         return locations, _labels_of(revised.where_samples(lambda samples: at_locations(samples, locations)), spec)
 
     old, (touched, new) = run_together(spark, [stored_labels, revised_labels])

@@ -1,16 +1,21 @@
-"""Carrying revisions into the stored results and their history."""
+"""Carrying revisions into the stored results, and looking back at earlier states."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitelabels.operators.hot_groups import number_rows
-from sitelabels.operators.revisions import original_versions, revised_versions
+from sitelabels.operators.revisions import apply_revisions, original_versions, revised_versions
 from sitelabels.plans.loading.revised_results import RevisedResults
+from sitelabels.plans.reports.detects import build_detects_report
 from sitelabels.sources.bucketed import bucket_count_for
 from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.versioned import store_table
 from sitelabels.sources.workspace import fresh_folder
+from sitelabels.spec import VOLATILES, ReportSpec
 from sitelabels.streaming.sinks import fold_stream
 
 
@@ -47,3 +52,13 @@ def result_history(spark: SparkSession, source: Source, output_dir: str | None =
         "result_id", "int(row_no) AS version_no", "revision_id", "valid_from", "valid_to", *fields
     )
     return store_table(history, f"{output_dir or fresh_folder(spark, 'history')}/result_history")
+
+
+def detects_report_as_of(
+    spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES, day: date = date(2023, 12, 31)
+) -> DataFrame:
+    """The detects report as it stood at the end of an earlier day, from what had been received by then."""
+    tables = open_tables(spark, source)
+    results = tables.raw("results").where(F.col("loaded_at").cast("date") <= day)
+    revisions = tables.raw("result_revisions").where(F.col("received_at").cast("date") <= day)
+    return build_detects_report(tables.substitute(results=apply_revisions(results, revisions)), spec).cells()

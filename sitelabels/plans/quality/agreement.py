@@ -68,7 +68,8 @@ def dissolved_above_total(spark: SparkSession, source: Source, spec: ReportSpec
     """Pair each dissolved detect with its total result, and flag those implausibly larger than the whole."""
     tables = open_tables(spark, source)
     ever_dissolved = stages.members_of(tables, spec).where("match_fraction = 'D'")
-    rows = stages.comparable(tables, spec).join(ever_dissolved, "cas_rn", "left_semi")
+    candidates = tables.read("results").join(ever_dissolved, "cas_rn", "left_semi")
+    rows = stages.comparable(tables.substitute(results=candidates), spec)
     pairs = (
         rows.where("result_value > 0 AND (detected OR match_fraction = 'T')")
         .groupBy("sample_id", "cas_rn", "facility_id")

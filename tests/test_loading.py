@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from sitelabels.plans.loading.facility_store import load_facility_store, open_fa
 from sitelabels.plans.loading.intake import PASSED, QUARANTINED, checked_table, load_revision_files, validate_results
 from sitelabels.plans.loading.refresh import refresh_label_table
 from sitelabels.plans.loading.revised_results import RevisedResults
-from sitelabels.plans.loading.revisions import merge_result_revisions
+from sitelabels.plans.loading.revisions import detects_report_as_of, merge_result_revisions
 from sitelabels.plans.reports.detects import detects_report
 from sitelabels.plans.reports.duckdb_sql import detects_table
 from sitelabels.plans.reports.stored import label_table, read_labels
@@ -143,3 +143,12 @@ def test_refresh_clears_the_location_that_an_earlier_revision_moved_a_result_to(
         refresh_label_table(spark, tables, output_dir=output_dir)
     stored = read_labels(label_table(tables, output_dir))
     assert rows_of(stored, "sys_loc_code", "units") == [("SECOND", "--"), ("THIRD", "ug/l")]
+
+
+def test_an_earlier_report_knows_only_what_had_been_received(spark, lab):
+    sample = lab.sample()
+    first = lab.result(sample, "A", "1", loaded_at=datetime(2020, 1, 1))
+    lab.revise(first, "2020-01-31T23:59:59", result_text="2")
+    lab.revise(first, "2020-01-31T23:59:59", result_text="3", received_at=datetime(2020, 2, 1))
+    lab.result(sample, "B", "9", loaded_at=datetime(2020, 2, 1))
+    assert rows_of(detects_report_as_of(spark, lab.write(), day=date(2020, 1, 31)), "label_cells") == [(["2"],)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -111,6 +112,25 @@ def test_flat_tables_hold_the_same_cells(spark, awkward_data, flat_job, wide_job
     assert_same_rows(nest_slots(flat), wide_job(spark, awkward_data))
 
 
+def test_every_long_row_fills_exactly_one_cell_of_the_sorted_wide_table(spark, many_tasks, awkward_data):
+    wide = fraction_report(spark, awkward_data).collect()
+    filled = Counter(
+        (row.sample_id, row.total_or_dissolved, row.units, slot, name.rstrip(), exceed_cell == "1")
+        for row in wide
+        for slot, (name, *_, exceed_cell) in enumerate(slots(row), 1)
+        if exceed_cell
+    )
+    listed = fraction_long_table(spark, awkward_data).where("NOT is_placeholder")
+    columns = ["sample_id", "fraction", "result_unit", "slot", "chemical_name", "exceeds"]
+    assert filled == Counter(rows_of(listed, *columns))
+
+    def sort_key(row):
+        month, day, year = (row.sample_date or "//").split("/")
+        return row.facility_id, row.sys_loc_code or "", year, month, day, row.total_or_dissolved or "", row.sample_type
+
+    assert wide == sorted(wide, key=sort_key)
+
+
 def test_conversion_is_exact_at_the_level(spark, lab):
     lab.level("A", "1005")
     for text in ("1.005", "1.00499999"):
