@@ -10,25 +10,40 @@ from sitelabels.keys import LOCATION, SERIES
 from sitelabels.operators.governing import governing_order
 from sitelabels.operators.labels import LABEL_PARTS, format_result_labels, label_cell
 from sitelabels.operators.results import join_analytes, join_coordinates
+from sitelabels.operators.screening import flag_exceedances
 from sitelabels.plans.core import stages
-from sitelabels.sources.tables import LabTables, Source, open_tables
+from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
 
 
-def _labelled(governing: DataFrame, tables: LabTables, spec: ReportSpec) -> DataFrame:
-    return format_result_labels(stages.with_levels(governing, tables, spec)).withColumn("label_cell", label_cell())
+def _with_label_cell(screened: DataFrame) -> DataFrame:
+    return format_result_labels(screened).withColumn("label_cell", label_cell())
+
+
+def _label_result_in(series: DataFrame, column: str) -> DataFrame:
+    """Reduce a column that holds a whole result to that result's day, label and `exceeds`."""
+    labelled = _with_label_cell(flag_exceedances(series.select("*", f"{column}.*")))
+    return labelled.withColumn(column, F.struct("sample_day", "label_cell", "exceeds")).select(*series.columns)
 
 
 def latest_and_peak_labels(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """The most recent result beside the historical maximum, for everything ever detected at a location."""
     tables = open_tables(spark, source)
-    days = _labelled(stages.daily_results(tables, spec, LABEL_PARTS), tables, spec)
-    series = days.groupBy(*SERIES).agg(
-        F.count("*").alias("day_count"),
-        F.expr("max(struct(sample_day, label_cell, exceeds)) AS latest"),
-        F.expr("max(IF(detected, struct(result_value, sample_day, label_cell), NULL)) AS peak"),
+    result = F.struct("sample_day", "result_value", "detected", *LABEL_PARTS).alias("result")
+    latest_first = -F.unix_date("sample_day")
+    candidates = stages.located_days(stages.comparable(tables, spec)).withColumns(
+        {
+            "latest": F.struct(latest_first, governing_order(), result),
+            "peak": F.when(F.col("detected"), F.struct(-F.col("result_value"), latest_first, "result_id", result)),
+        }
+    )
+    series = candidates.groupBy(*SERIES).agg(
+        F.expr("bigint(size(collect_set(sample_day))) AS day_count"),
+        F.expr("min(latest).result AS latest"),
+        F.expr("min(peak).result AS peak"),
     )
-    named = join_analytes(series.where("peak IS NOT NULL"), tables.lookup("analytes"))
+    detected = stages.with_action_level(series.where("peak IS NOT NULL"), tables, spec)
+    named = join_analytes(_label_result_in(_label_result_in(detected, "latest"), "peak"), tables.lookup("analytes"))
     return join_coordinates(named, stages.positions_of(tables, spec)).select(
         *SERIES,
         "chemical_name",
@@ -46,7 +61,8 @@ def latest_and_peak_labels(spark: SparkSession, source: Source, spec: ReportSpec
 def task_history_labels(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
     """Data boxes that span sampling events: per location, one line per detected analyte and one cell per task."""
     tables = open_tables(spark, source)
-    days = _labelled(stages.daily_results(tables, spec, ["task_code", *LABEL_PARTS]), tables, spec)
+    days = stages.daily_results(tables, spec, ["task_code", *LABEL_PARTS])
+    days = _with_label_cell(stages.with_levels(days, tables, spec))
     # Sorted, a series' days list each task's governing day before its others.
     first_of_each_task = "filter(days, (day, i) -> NOT day.task_code <=> get(days, i - 1).task_code) AS cells"
     lines = (
