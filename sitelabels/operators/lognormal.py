@@ -20,7 +20,9 @@ VALUES_PER_TASK = 50_000
 _MAX_NEWTON_STEPS = 200
 _STEP_TOLERANCE = 1e-11
 _TERM_COUNT = 6
-_FAR_TAIL = -35.0
+_FAR_TAIL = -6.0
+_FRACTION_TERMS = 30
+_ROOT_TWO_PI = math.sqrt(2 * math.pi)
 
 
 def fit_lognormal(
@@ -105,8 +107,9 @@ class _Likelihood:
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> _Likelihood:
         row = batch["observations"].value_parent_indices().to_numpy()
+        flat = batch["observations"].flatten()
         log_value, weight, detected = (
-            field.to_numpy(zero_copy_only=False) for field in batch["observations"].flatten().flatten()
+            flat.field(name).to_numpy(zero_copy_only=False) for name in ("log_value", "weight", "detected")
         )
         centre, spread = batch["centre"].to_numpy(), batch["spread"].to_numpy()
         return cls(row, (log_value - centre[row]) / spread[row], weight, detected)
@@ -116,13 +119,8 @@ class _Likelihood:
         shift, scale = estimates[self.row].T
         u = scale * self.z - shift
         log_likelihood, slope, curvature = np.log(scale) - u * u / 2, -u, np.ones_like(u)
-
-        below = u[~self.detected]
-        log_below = _log_normal_cdf(below)
-        hazard = np.exp(-below * below / 2 - log_below) / math.sqrt(2 * math.pi)
-        log_likelihood[~self.detected] = log_below
-        slope[~self.detected] = hazard
-        curvature[~self.detected] = hazard * (hazard + below)
+        limits = ~self.detected
+        log_likelihood[limits], slope[limits], curvature[limits] = _log_normal_cdf(u[limits])
 
         terms = [
             log_likelihood,
@@ -135,12 +133,24 @@ class _Likelihood:
         return np.column_stack([np.bincount(self.row, self.weight * term, len(estimates)) for term in terms])
 
 
-def _log_normal_cdf(u: np.ndarray) -> np.ndarray:
-    """The logarithm of the normal distribution function, by its asymptotic series where it would underflow."""
-    near, far = np.maximum(u, _FAR_TAIL), np.minimum(u, _FAR_TAIL)
-    direct = np.log(np.vectorize(math.erfc, otypes=[float])(-near / math.sqrt(2)) / 2)
-    leading_term = -far * far / 2 - np.log(-far * math.sqrt(2 * math.pi))
-    return np.where(u < _FAR_TAIL, leading_term + np.log1p(-(far**-2) + 3 * far**-4 - 15 * far**-6), direct)
+def _log_normal_cdf(u: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The logarithm of the normal distribution function, its slope, and its curvature negated.
+
+    Far below the mean the direct formulas underflow and cancel, so Laplace's continued fraction takes over.
+    """
+    near, depth = np.maximum(u, _FAR_TAIL), -np.minimum(u, _FAR_TAIL)
+    smaller_side = np.vectorize(math.erfc, otypes=[float])(np.abs(near) / math.sqrt(2)) / 2
+    near_value = np.log(smaller_side, out=np.log1p(-smaller_side), where=near < 0)
+    near_slope = np.exp(-near * near / 2 - near_value) / _ROOT_TWO_PI
+
+    excess = np.zeros_like(u)
+    for term in range(_FRACTION_TERMS, 0, -1):
+        excess = term / (depth + excess)
+
+    is_far = u < _FAR_TAIL
+    slope = np.where(is_far, depth + excess, near_slope)
+    value = np.where(is_far, -depth * depth / 2 - np.log(_ROOT_TWO_PI * (depth + excess)), near_value)
+    return value, slope, slope * np.where(is_far, excess, near_slope + near)
 
 
 def _maximise(terms_at: Callable[[np.ndarray], np.ndarray], group_count: int) -> np.ndarray:

@@ -103,6 +103,15 @@ def test_lognormal_fit_is_the_same_across_tasks_and_in_hard_cases(spark):
     assert_same_rows(fit_lognormal(rows, ["site"], 5, values_per_task=30), in_one_task)
 
 
+def test_lognormal_fit_copes_with_a_limit_far_out_in_the_tail(spark):
+    count = 20_000_000
+    detects = spark.range(count).selectExpr("'site' AS site", "100 + id % 5 / 1e6 AS result_value", "true AS detected")
+    rows = detects.unionByName(spark.createDataFrame([("site", 1e-6, False)], OBSERVATIONS))
+    (fit,) = fit_lognormal(rows, ["site"], 5).collect()
+    # So far out, lying below a limit is nearly the same as lying on it.
+    assert fit.log_sd == pytest.approx(math.log(1e8) / math.sqrt(count), rel=1e-4)
+
+
 def test_trend_tells_apart_values_that_share_a_double(spark, lab):
     for year in range(1, 6):
         lab.result(lab.sample(date=f"202{year}-01-01"), "A", f"9999999999.0000000{year}")
