@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelabels.keys import SERIES
+from sitelabels.operators.logistic import fit_logistic
 from sitelabels.plans.core import stages
 from sitelabels.sources.tables import Source, open_tables
 from sitelabels.sources.versioned import store_table
@@ -27,10 +27,6 @@ FEATURES = ("intercept", "last_exceeded", "last_margin", "recent_margin", "excee
 MAX_MARGIN = 8
 RECENT_DAYS = 4
 
-# Keeps the coefficients finite where the training examples happen to separate perfectly.
-RIDGE = 1.0
-_NEWTON_STEPS = 50
-
 
 def forecast_examples(days: DataFrame) -> DataFrame:
     """Each screened day that has a level and an earlier day, with `FEATURES` taken from earlier days only."""
@@ -54,16 +50,7 @@ def forecast_examples(days: DataFrame) -> DataFrame:
 
 def train_forecast(examples: DataFrame) -> DataFrame:
     """The model as a table with one `coefficient` per `feature`."""
-    counts = examples.groupBy(*FEATURES).agg(F.count("*"), F.count_if("exceeds")).collect()
-    counts = np.array(sorted(counts), dtype=float).reshape(-1, len(FEATURES) + 2)
-    features, totals, exceeding = counts[:, :-2], counts[:, -2], counts[:, -1]
-
-    coefficients = np.zeros(len(FEATURES))
-    for _ in range(_NEWTON_STEPS):
-        chance = (1 + np.tanh(features @ coefficients / 2)) / 2
-        gradient = features.T @ (exceeding - totals * chance) - RIDGE * coefficients
-        information = features.T * (totals * chance * (1 - chance)) @ features + RIDGE * np.eye(len(FEATURES))
-        coefficients += np.linalg.solve(information, gradient)
+    coefficients = fit_logistic(examples, FEATURES, "exceeds")
     return examples.sparkSession.createDataFrame(pa.table({"feature": FEATURES, "coefficient": coefficients}))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitelabels import LabTables
 from sitelabels.operators import clustering
+from sitelabels.operators.logistic import fit_counts
 from sitelabels.plans.core.duckdb_sql import DAILY, SERIES, screened
 from sitelabels.plans.models.forecast import exceedance_forecast
 from sitelabels.plans.models.mixtures import fingerprint_clusters, source_apportionment
@@ -56,6 +57,16 @@ def test_forecast_does_not_look_at_its_own_or_later_days(spark, lab):
     assert rows_of(exceedance_forecast(spark, with_spike), "sample_day", "probability") == forecasts
 
 
+def test_logistic_fit_recovers_steep_chances_from_huge_counts():
+    draw = np.random.default_rng(0)
+    for _ in range(200):
+        values = np.column_stack([np.ones(100), draw.integers(-8, 9, (100, 3))])
+        totals = np.ceil(10 ** draw.uniform(0, 11, 100))
+        chance = (1 + np.tanh(values @ draw.normal(size=4) * draw.choice([0.1, 20]))) / 2
+        fitted = (1 + np.tanh(values @ fit_counts(values, totals, totals * chance) / 2)) / 2
+        assert np.average(np.abs(fitted - chance), weights=totals) < 1e-4
+
+
 @pytest.mark.parametrize("pilot_size", [4000, 40])
 def test_clusters_are_tight_and_independent_of_partitioning(spark, medium_data, output_dir, monkeypatch, pilot_size):
     monkeypatch.setattr(clustering, "PILOT_SIZE", pilot_size)
