@@ -1,7 +1,9 @@
-"""Connected components of a graph whose edges join things that lie close together."""
+"""Connected components of large graphs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,46 +29,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # A node meets only the few tiles around it.
     nodes = local.groupBy(*_NODE).agg(F.min("root").alias("root"), F.collect_set("root").alias("roots"))
     crossings = nodes.selectExpr("facility_id", "explode(roots) AS node", "root AS other").where("node != other")
-    merged = _contract_stars(crossings).selectExpr("facility_id", "node AS root", "other AS merged_root")
+    merged = contract_stars(crossings, ["facility_id"]).withColumnsRenamed({"node": "root", "other": "merged_root"})
     labelled = join_back(nodes, merged, ["facility_id", "root"], "left")
     return labelled.selectExpr(*_NODE, "coalesce(merged_root, root) AS component")
 
 
 def _contract_tile(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([edges["node"].to_numpy(), edges["other"].to_numpy()], return_inverse=True)
+    nodes, roots = lowest_connected(edges["node"].to_numpy(), edges["other"].to_numpy())
+    facility = np.full(len(nodes), edges["facility_id"][0].as_py())
+    return pa.table({"facility_id": facility, "node": nodes, "root": roots})
+
+
+def lowest_connected(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of one batch of edges, and for each the lowest node that these edges connect it to."""
+    nodes, ends = np.unique([one_end, other_end], return_inverse=True)
     ends = ends.reshape(2, -1)
     roots = np.arange(len(nodes))
     while not np.array_equal(roots[ends[0]], roots[ends[1]]):
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while not np.array_equal(roots, roots[roots]):
             roots = roots[roots]
-    facility = np.full(len(nodes), edges["facility_id"][0].as_py())
-    return pa.table({"facility_id": facility, "node": nodes, "root": nodes[roots]})
+    return nodes, nodes[roots]
 
 
-def _contract_stars(edges: DataFrame) -> DataFrame:
+def contract_stars(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Rewire edges from a higher `node` to a lower `other` until each points at its component's lowest node.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    edges = materialize(edges.distinct())
-    while not _forms_stars(edges):
-        both_ways = edges.union(edges.select("facility_id", "other", "node"))
-        higher = _with_lowest_neighbour(both_ways).where("other > node")
-        edges = materialize(higher.selectExpr("facility_id", "other AS node", "lowest AS other").distinct())
-
-        lower = _with_lowest_neighbour(edges)
-        lower = lower.selectExpr("facility_id", "explode(array(node, other)) AS node", "lowest AS other")
+    edges = materialize(edges.select(*scope, "node", "other").distinct())
+    while not _forms_stars(edges, scope):
+        both_ways = edges.union(edges.select(*scope, "other", "node"))
+        higher = _with_lowest_neighbour(both_ways, scope).where("other > node")
+        edges = materialize(higher.selectExpr(*scope, "other AS node", "lowest AS other").distinct())
+
+        lower = _with_lowest_neighbour(edges, scope)
+        lower = lower.selectExpr(*scope, "explode(array(node, other)) AS node", "lowest AS other")
         edges = materialize(lower.where("node != other").distinct())
     return edges
 
 
-def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
-    return join_back(edges, edges.groupBy(*_NODE).agg(F.expr("min(least(node, other)) AS lowest")), _NODE)
+def _with_lowest_neighbour(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    keys = [*scope, "node"]
+    return join_back(edges, edges.groupBy(*keys).agg(F.expr("min(least(node, other)) AS lowest")), keys)
 
 
-def _forms_stars(edges: DataFrame) -> bool:
+def _forms_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether no node points at two others, or both points and is pointed at."""
-    ends = edges.selectExpr("facility_id", "posexplode(array(node, other)) AS (side, node)")
-    degrees = ends.groupBy(*_NODE).agg(F.expr("count(*) AS edges"), F.expr("bool_or(side = 0) AS points"))
+    ends = edges.selectExpr(*scope, "posexplode(array(node, other)) AS (side, node)")
+    degrees = ends.groupBy(*scope, "node").agg(F.expr("count(*) AS edges"), F.expr("bool_or(side = 0) AS points"))
     return degrees.where("points AND edges > 1").isEmpty()

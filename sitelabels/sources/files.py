@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that other libraries look for it in the same file system as Spark."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything beneath a folder."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STAGED_ROW_GROUP_BYTES = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +37,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, for plans that read them several times or in a loop."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as compressed Parquet: for rows that are large, or of which readers need few columns."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, purpose)
+    with releasing_shuffles(spark):
+        rows.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write inside when it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
