@@ -99,6 +99,20 @@ def number_equal_rows(matrix: np.ndarray) -> np.ndarray:
     return rows.dictionary_encode().indices.to_numpy()
 
 
+def is_first(numbers: np.ndarray) -> np.ndarray:
+    """Where each number appears first, given that they count from 0 in order of first appearance."""
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit integers: the last steps of SplitMix64."""
+    mixed = values.astype(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    return mixed ^ (mixed >> 31)
+
+
 def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).to_numpy()
 

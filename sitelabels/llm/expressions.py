@@ -13,14 +13,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def count_below(ordered: Column, value: Column) -> Column:
-    """How many elements of a sorted array are less than the value, by binary search."""
+def largest_passing(limit: Column, passes: Callable[[Column], Column]) -> Column:
+    """By binary search, the largest count from 1 to `limit` that passes a test which all below it pass, or 0."""
 
     def advance(found: Column, bit: Column) -> Column:
         further = found + _power_of_two(bit)
-        return F.when(F.get(ordered, further - 1) < value, further).otherwise(found)
+        return F.when((further <= limit) & passes(further), further).otherwise(found)
+
+    return F.aggregate(F.sequence(_bits(limit), F.lit(0), F.lit(-1)), F.lit(0), advance)
 
-    return F.aggregate(F.sequence(_index_bits(ordered), F.lit(0), F.lit(-1)), F.lit(0), advance)
+
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than the value."""
+    return largest_passing(F.size(ordered), lambda count: F.get(ordered, count - 1) < value)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -30,11 +35,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = _power_of_two(bit)
         return F.transform(partial, lambda x, at: F.when(at >= reach, combine(partial[at - reach], x)).otherwise(x))
 
-    return let(values, lambda first: F.aggregate(F.sequence(F.lit(0), _index_bits(first)), first, widen))
+    return let(values, lambda first: F.aggregate(F.sequence(F.lit(0), _bits(F.size(first))), first, widen))
 
 
-def _index_bits(array: Column) -> Column:
-    return F.ceil(F.log2(F.size(array) + 1)).cast("int")
+def _bits(count: Column) -> Column:
+    return F.ceil(F.log2(count + 1)).cast("int")
 
 
 def _power_of_two(bit: Column) -> Column:

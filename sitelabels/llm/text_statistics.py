@@ -61,7 +61,7 @@ def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     return {
         "n_words": np.diff(bounds),
         "n_repeat_words": arrays.sums(arrays.covered(len(ids), repeated, repeated + REPEAT_WINDOW), bounds),
-        "n_distinct_words": arrays.sums(_is_first(ids), bounds),
+        "n_distinct_words": arrays.sums(arrays.is_first(ids), bounds),
         "n_doubled_words": arrays.sums(np.diff(ids, prepend=-1) == 0, bounds),
     }
 
@@ -73,7 +73,7 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     ids = _number_within_texts(split.flatten().filter(has_word), text_no)
     return {
         "n_lines": np.bincount(text_no, minlength=len(texts)),
-        "n_dup_lines": np.bincount(text_no[~_is_first(ids)], minlength=len(texts)),
+        "n_dup_lines": np.bincount(text_no[~arrays.is_first(ids)], minlength=len(texts)),
     }
 
 
@@ -81,7 +81,3 @@ def _number_within_texts(values: pa.Array, text_no: np.ndarray) -> np.ndarray:
     """Numbers in order of first appearance, equal only for equal values of the same text."""
     pairs = (text_no << 32) | values.dictionary_encode().indices.to_numpy()
     return pa.array(pairs).dictionary_encode().indices.to_numpy()
-
-
-def _is_first(ids: np.ndarray) -> np.ndarray:
-    return np.diff(np.maximum.accumulate(ids), prepend=-1) > 0
