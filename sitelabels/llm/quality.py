@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitelabels.llm.arrays import map_slices
 from sitelabels.llm.boosting import BoostingSettings, Forest, fit_forest
-from sitelabels.llm.documents import boxed, unboxed, whole_text
+from sitelabels.llm.documents import whole_text
 from sitelabels.llm.text_statistics import STATISTICS, measure
 
 MIN_WORDS = 20
@@ -76,11 +76,10 @@ def score_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     are repeats. It is kept if it passes them and reaches `min_score`. Each row is judged by its whole text
     alone, so null or repeated ids and repeated rows need no rule. Columns with these names are replaced.
     """
-    scored = boxed(docs, _assessment(model).alias("assessment"))
-    assessment = F.col("assessment")
+    assessment = _assessment(model)
     added = {name: assessment[name] for name in (*STATISTICS, "quality_score")}
     added |= {"base_failed": _fails_base_rules(assessment), "kept": _is_kept(assessment, min_score)}
-    return unboxed(scored, added)
+    return docs.withColumns(added)
 
 
 def keep_good_documents(docs: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
