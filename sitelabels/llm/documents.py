@@ -49,5 +49,11 @@ def unboxed(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(given | {name: column.alias(name) for name, column in added.items()}).values())
 
 
+def recount_characters(docs: DataFrame) -> DataFrame:
+    """Bring `n_chars` in line with a text that was rewritten, if the table has such an integer column."""
+    length_type = dict(docs.dtypes).get("n_chars")
+    return docs.withColumn("n_chars", F.length("text").cast(length_type)) if length_type in ("int", "bigint") else docs
+
+
 def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelabels.llm.documents import whole_text
+from sitelabels.llm.documents import recount_characters, whole_text
 from sitelabels.llm.expressions import let, running
 
 MIN_SCORE = 50
@@ -178,13 +178,13 @@ def mask_personal_data(
 ) -> DataFrame:
     """Replace each span that `find_personal_data` finds in `text` by its kind, such as `[EMAIL]`.
 
-    Overlapping spans become one mark, named after the first. All rows and other columns stay as they are, and
-    so does a null text.
+    Overlapping spans become one mark, named after the first. All rows stay and a null text stays null. Other
+    columns are unchanged, except that `n_chars` is counted again.
     """
     text = F.col("text").cast("string")
     spans = _all_spans(text, recognizers, min_score)
     masked = let(spans, lambda found: F.when(F.size(found) > 0, _mask(text, found)).otherwise(text))
-    return docs.withColumn("text", masked)
+    return recount_characters(docs.withColumn("text", masked))
 
 
 def _all_spans(text: Column, recognizers: Sequence[Recognizer], min_score: int) -> Column:

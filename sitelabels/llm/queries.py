@@ -8,14 +8,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelabels.llm.documents import read_documents, read_labels
+from sitelabels.llm.bpe import round_trip_documents
+from sitelabels.llm.bpe_codec import Vocabulary
+from sitelabels.llm.documents import read_documents, read_labels, words
+from sitelabels.llm.line_dedup import report_duplicate_lines
 from sitelabels.llm.packing import cut_pieces, pack_pieces
 from sitelabels.llm.pii import find_personal_data
 from sitelabels.llm.pretokenize import tokenizer_file
 from sitelabels.llm.quality import score_quality, train_quality_model
+from sitelabels.llm.shards import ShardLayout, write_training_shards
 from sitelabels.llm.simhash import group_near_duplicates
+from sitelabels.llm.substring_dedup import remove_repeated_passages
+from sitelabels.llm.suffix_dedup import remove_repeated_bytes
+from sitelabels.sources.workspace import fresh_folder
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
+END_OF_TEXT_ID = 50256
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 PLACEMENT_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
@@ -28,6 +37,37 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", *statistics, "base_failed", "kept", "quality_score")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of the words that stay."""
+    kept = F.sha2(F.array_join(words(F.col("text")), " "), 256)
+    cleaned = remove_repeated_passages(read_documents(spark, sf_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes each document loses to earlier documents, and a digest of the bytes that stay."""
+    return remove_repeated_bytes(read_documents(spark, sf_dir)).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    )
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which lines each document loses to earlier equal or nearly equal lines, and the text that stays."""
+    cleaned = report_duplicate_lines(read_documents(spark, sf_dir))
+    return cleaned.selectExpr("doc_id", "n_lines", "size(removed_lines) AS n_removed", "removed_lines", "text")
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
+    vocabulary = Vocabulary.from_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
+    return round_trip_documents(read_documents(spark, sf_dir), vocabulary).selectExpr(
+        "doc_id",
+        "octet_length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the lowest id in its group of near duplicates."""
     groups = group_near_duplicates(read_documents(spark, sf_dir))
@@ -40,6 +80,15 @@ def packed_layout(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     return pack_pieces(pieces.drop("token_ids")).select(*PLACEMENT_COLUMNS)
 
 
+def training_shards(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as shuffled binary shards, by default into the shared folder, and return their index."""
+    tokenizer = tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir)
+    output_dir = output_dir or fresh_folder(spark, "shards")
+    return write_training_shards(read_documents(spark, sf_dir), tokenizer, output_dir, ShardLayout(END_OF_TEXT_ID))
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's personal data as `kind:start:end`, with counts and a digest of the four commonest kinds."""
 
