@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sitelabels.llm import arrays
 from sitelabels.llm.documents import IDENTITY, identity, total_bytes, whole_text
-from sitelabels.llm.units import Units, anchor_runs, window_hashes
+from sitelabels.llm.units import Units, anchor_runs
 
 _READ_BYTES = 1 << 20
 _SEARCH_BYTES = 40_000
@@ -36,7 +36,7 @@ _ANCHORS = pa.schema(
     {
         "bucket": pa.int32(),
         "block": pa.int32(),
-        "anchor": pa.list_(pa.int64()),
+        "anchor": pa.list_(pa.int32()),
         "page": pa.list_(pa.int16()),
         "uses": pa.list_(pa.int32()),
         "repeats": pa.list_(pa.bool_()),
@@ -44,20 +44,22 @@ _ANCHORS = pa.schema(
 )
 _HOMES = pa.schema(
     {
+        "bucket": pa.int32(),
         "block": pa.int32(),
-        "anchor": pa.list_(pa.int64()),
+        "anchor": pa.list_(pa.int32()),
         "origin": pa.list_(pa.int64()),
         "salt_bits": pa.list_(pa.int8()),
     }
 )
-# A row with content is a passage to search. One without is a finding: its units from `start` to `end` are a copy.
+# A row with content is a passage to search. One without is a finding: its `length` units from `start` are a copy.
+# A single window has no `home` but its own hash, and lists in `also_at` where else its document has it.
 _PASSAGES = pa.schema(
     {
-        "block": pa.int32(),
         "doc_order": pa.int64(),
         "doc_key": pa.int64(),
         "start": pa.int64(),
-        "end": pa.int64(),
+        "length": pa.int64(),
+        "also_at": pa.list_(pa.int64()),
         "content": pa.binary(),
         "home": pa.int32(),
         "salted": pa.bool_(),
@@ -118,18 +120,21 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, sizes: WorkSizes = Wor
         return rows.repartitionById(count, "block").groupBy("block")
 
     def searched(rows: DataFrame) -> DataFrame:
-        at_home = rows.repartition(count, "home").sortWithinPartitions("home", *IDENTITY, "start")
+        home = F.coalesce("home", F.when(F.isnull("content"), F.hash("doc_key")).otherwise(F.hash("content")))
+        at_home = rows.repartition(count, home).withColumn("home", home).sortWithinPartitions("home", *IDENTITY, "start")
         return at_home.mapInArrow(steps.search_homes, from_arrow_schema(_PASSAGES))
 
     texts = docs.select(F.col("doc_id").cast("long"), *identity(), whole_text().cast("binary").alias("text"))
-    blocks = by_block(texts.withColumn("block", F.pmod("doc_key", count).cast("int")))
+    own_block = F.pmod("doc_key", count).cast("int").alias("block")
+    blocks = by_block(texts.select("*", own_block))
     anchors = blocks.applyInArrow(lambda block: steps.list_anchors(block), from_arrow_schema(_ANCHORS))
     buckets = anchors.repartitionById(count, "bucket").groupBy("bucket")
     homes = buckets.applyInArrow(lambda bucket: steps.assign_homes(bucket), from_arrow_schema(_HOMES))
     passages = blocks.cogroup(by_block(homes)).applyInArrow(
         lambda block, its_homes: steps.cut_passages(block, its_homes), from_arrow_schema(_PASSAGES)
     )
-    findings = searched(searched(passages)).select("block", *IDENTITY, "start", "end")
+    every_start = F.expr("explode(array_append(coalesce(also_at, array()), start)) AS start")
+    findings = searched(searched(passages)).select(own_block, *IDENTITY, every_start, "length")
     return blocks.cogroup(by_block(findings)).applyInArrow(
         lambda block, its_findings: steps.remove(block, its_findings), from_arrow_schema(_RESULT)
     )
@@ -150,29 +155,28 @@ class _Steps:
             return _ANCHORS.empty_table()
         anchor, page, doc = map(np.concatenate, zip(*runs))
         del runs
-        order = np.argsort(anchor.view(np.uint64))
+        order = np.argsort(anchor)
         bounds = arrays.run_bounds(anchor[order])
         first, last = np.minimum.reduceat(order, bounds[:-1]), np.maximum.reduceat(order, bounds[:-1])
         lists = {
-            "anchor": anchor[first],
+            "anchor": anchor[first].astype(np.int32),
             "page": page[first],
             "uses": np.diff(bounds).astype(np.int32),
             "repeats": first != last if self.search.within_document else doc[first] != doc[last],
         }
-        bucket = (lists["anchor"].view(np.uint64) >> 32) * self.buckets >> 32
-        rows = _gather_lists("bucket", bucket, lists)
-        return pa.table(rows | {"block": np.full(len(rows["bucket"]), block["block"][0].as_py())}, schema=_ANCHORS)
+        rows = _gather_lists("bucket", anchor[first] >> 32, lists)
+        return pa.table(rows | {"block": pa.repeat(block["block"][0], len(rows["bucket"]))}, schema=_ANCHORS)
 
     def assign_homes(self, bucket: pa.Table) -> pa.Table:
         """The bucket's repeated anchors with their first page in the corpus, as one row of lists per block."""
         anchor, page, uses, repeats = (pc.list_flatten(bucket[name]).to_numpy() for name in _ANCHORS.names[2:])
-        block = np.repeat(bucket["block"].to_numpy(), pc.list_value_length(bucket["anchor"]).to_numpy())
+        block = _per_anchor(bucket, "block")
         order = np.argsort(anchor)
         listings = np.diff(arrays.run_bounds(anchor[order]))
         order = order[np.repeat(listings > 1, listings) | repeats[order]]
 
         bounds = arrays.run_bounds(anchor[order])
-        places = (block[order].astype(np.int64) << 16) | page[order].view(np.uint16)
+        places = (block[order] << 16) | page[order].view(np.uint16)
         origin = np.minimum.reduceat(places, bounds[:-1])
         crowding = np.maximum(arrays.sums(uses[order], bounds) / self.sizes.home_copies, 1)
         salt_bits = np.ceil(np.log2(crowding)).astype(np.int8)
@@ -180,18 +184,20 @@ class _Steps:
         by_block = np.argsort(block[order], kind="stable")
         group, order = arrays.owners(bounds)[by_block], order[by_block]
         lists = {"anchor": anchor[order], "origin": origin[group], "salt_bits": salt_bits[group]}
-        return pa.table(_gather_lists("block", block[order], lists), schema=_HOMES)
+        rows = _gather_lists("block", block[order], lists)
+        return pa.table(rows | {"bucket": pa.repeat(bucket["bucket"][0], len(rows["block"]))}, schema=_HOMES)
 
     def cut_passages(self, block: pa.Table, homes: pa.Table) -> pa.Table:
         """The longest stretches of windows that share a home."""
         passages = [_PASSAGES.empty_table()]
         if not len(homes):
             return passages[0]
-        repeated, origins, salt_bits = (pc.list_flatten(homes[name]).to_numpy() for name in _HOMES.names[1:])
+        within_bucket, origins, salt_bits = (pc.list_flatten(homes[name]).to_numpy() for name in _HOMES.names[2:])
+        repeated = (_per_anchor(homes, "bucket") << 32) | within_bucket.view(np.uint32)
         order = np.argsort(repeated)
         repeated, origins, salt_bits = repeated[order], origins[order], salt_bits[order].astype(np.uint64)
         docs = _distinct_documents(block)
-        places = docs.select(["block", *IDENTITY]).combine_chunks()
+        places = docs.select(IDENTITY).combine_chunks()
         for units, first, end, offset, anchor, page, doc in self._anchor_runs(docs):
             entry = np.minimum(np.searchsorted(repeated, anchor), len(repeated) - 1)
             hit = repeated[entry] == anchor
@@ -203,9 +209,8 @@ class _Steps:
             gaps_so_far = first - arrays.offsets_of(end - first)[:-1]
             bounds = arrays.run_bounds(home, salted, gaps_so_far, doc)
             heads, stops = bounds[:-1], end[bounds[1:] - 1] + self.overhang
-            content = units.excerpts(first[heads], stops)
-            span = offset[heads], offset[heads] + stops - first[heads]
-            passages.append(_passage_rows(places.take(doc[heads]), *span, content, home[heads], salted[heads]))
+            found = {"start": offset[heads], "content": units.excerpts(first[heads], stops)}
+            passages.append(_passage_rows(places.take(doc[heads]), **found, home=home[heads], salted=salted[heads]))
         return pa.concat_tables(passages).combine_chunks()
 
     def search_homes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,12 +236,12 @@ class _Steps:
         """Every row of the block without what was found in its document."""
         numbered = block.select(IDENTITY).append_column("row", pa.array(np.arange(len(block))))
         findings = findings.join(numbered, IDENTITY, use_threads=False).sort_by("row")
-        row, start, end = (findings[name].to_numpy() for name in ("row", "start", "end"))
+        row, start, length = (findings[name].to_numpy() for name in ("row", "start", "length"))
         results = []
         for part, units in self._read(block):
             own = slice(*np.searchsorted(row, [part.start, part.stop]))
-            base = units.bounds[row[own] - part.start]
-            removed = arrays.covered(units.bounds[-1], base + start[own], base + end[own])
+            found_at = units.bounds[row[own] - part.start] + start[own]
+            removed = arrays.covered(units.bounds[-1], found_at, found_at + length[own])
             firsts, ends = arrays.marked_runs(removed, units.bounds)
             span_bounds = np.searchsorted(firsts, units.bounds)
             base = units.bounds[arrays.owners(span_bounds)]
@@ -253,24 +258,17 @@ class _Steps:
         units = self.search.units(rows["content"].combine_chunks())
         passage = arrays.owners(units.bounds)
         shift = rows["start"].to_numpy() - units.bounds[:-1]
-        places = rows.select(["block", *IDENTITY])
         marked = self.search.later_copies(units, rows["doc_order"].to_numpy())
 
-        def located(firsts: np.ndarray, ends: np.ndarray, content: pa.Array, hashes: np.ndarray) -> pa.Table:
-            own = passage[firsts]
-            span = firsts + shift[own], ends + shift[own]
-            return _passage_rows(places.take(own), *span, content, hashes.astype(np.int32), np.zeros(len(own), bool))
-
         firsts, ends = arrays.marked_runs(marked & is_new[passage], units.bounds)
-        spread = rows["doc_key"].to_numpy()[passage[firsts]]
-        yield located(firsts, ends + self.overhang, pa.nulls(len(firsts), pa.binary()), spread)
+        places = rows.select([*IDENTITY, "also_at"]).take(passage[firsts])
+        yield _passage_rows(places, start=firsts + shift[passage[firsts]], length=ends - firsts + self.overhang)
 
-        undecided = is_new & rows["salted"].to_numpy()
+        undecided = is_new & rows["salted"].fill_null(False).to_numpy()
         if undecided.any():
-            window = self.search.window
-            firsts = np.flatnonzero(undecided[passage] & ~marked & arrays.whole_windows(units.bounds, window))
-            hashes = window_hashes(units.symbols(), window)[firsts]
-            yield located(firsts, firsts + window, units.excerpts(firsts, firsts + window), hashes)
+            firsts = np.flatnonzero(undecided[passage] & ~marked & arrays.whole_windows(units.bounds, self.search.window))
+            content = units.excerpts(firsts, firsts + self.search.window)
+            yield _single_windows(rows.select(IDENTITY).take(passage[firsts]), firsts + shift[passage[firsts]], content)
 
     def _read(self, docs: pa.Table) -> Iterator[tuple[slice, Units]]:
         for part in arrays.slices(arrays.byte_lengths(docs["text"]), _READ_BYTES):
@@ -280,7 +278,9 @@ class _Steps:
         """Some units, and of their runs: first window, end, offset in the document, anchor, page and document."""
         units_before = 0
         for part, units in self._read(docs):
-            for first, end, anchor in anchor_runs(units, self.search.window, (self.search.window + 1) // 2):
+            for first, end, hashed in anchor_runs(units, self.search.window, (self.search.window + 1) // 2):
+                # An anchor is its bucket above 32 bits. Buckets keep their size as a corpus grows, so that is enough.
+                anchor = hashed % (self.buckets << 32)
                 doc = np.searchsorted(units.bounds, first, "right") - 1
                 page = ((units_before + first) // self.page_units).astype(np.int16)
                 yield units, first, end, first - units.bounds[doc], anchor, page, (part.start + doc).astype(np.int32)
@@ -294,11 +294,27 @@ def _distinct_documents(block: pa.Table) -> pa.Table:
     return block.take(order[arrays.run_bounds(*(key[order] for key in keys))[:-1]])
 
 
+def _per_anchor(rows: pa.Table, name: str) -> np.ndarray:
+    return np.repeat(rows[name].to_numpy().astype(np.int64), pc.list_value_length(rows["anchor"]).to_numpy())
+
+
 def _gather_lists(key_name: str, sorted_keys: np.ndarray, columns: dict[str, np.ndarray]) -> dict:
     bounds = arrays.run_bounds(sorted_keys)
     lists = {name: arrays.to_lists(values, bounds) for name, values in columns.items()}
     return {key_name: sorted_keys[bounds[:-1]].astype(np.int32), **lists}
 
 
-def _passage_rows(places: pa.Table, *columns: np.ndarray | pa.Array) -> pa.Table:
-    return pa.table([*places.columns, *columns], schema=_PASSAGES)
+def _single_windows(places: pa.Table, starts: np.ndarray, content: pa.Array) -> pa.Table:
+    """One row for each distinct window of a document."""
+    keys = [content.dictionary_encode().indices.to_numpy(), *(places[name].to_numpy() for name in IDENTITY)]
+    order = np.lexsort(keys)
+    bounds = arrays.run_bounds(*(key[order] for key in keys))
+    first = order[bounds[:-1]]
+    also_at = arrays.to_lists(np.delete(starts[order], bounds[:-1]), bounds - np.arange(len(bounds)))
+    return _passage_rows(places.take(first), start=starts[first], also_at=also_at, content=content.take(first))
+
+
+def _passage_rows(places: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """The given columns, and nulls for the others."""
+    nulls = {field.name: pa.nulls(len(places), field.type) for field in _PASSAGES}
+    return pa.table(nulls | dict(zip(places.column_names, places.columns)) | columns, schema=_PASSAGES)

@@ -71,7 +71,7 @@ def anchor_runs(units: Units, window: int, anchor: int) -> Iterator[tuple[np.nda
     symbols, whole = units.symbols(), arrays.whole_windows(units.bounds, window)
     place_bits = (_STRIDE + window).bit_length()
     for begin in range(0, len(symbols) - window + 1, _STRIDE):
-        hashes = window_hashes(symbols[begin : begin + _STRIDE + window - 1], anchor)
+        hashes = arrays.scramble(_polynomials(symbols[begin : begin + _STRIDE + window - 1], anchor))
         tagged = (hashes << place_bits) | np.arange(len(hashes), dtype=np.uint64)
         places = (_sliding_minima(tagged, window - anchor + 1) & ((1 << place_bits) - 1)).view(np.int64)
         places[~whole[begin : begin + len(places)]] = -1
@@ -81,11 +81,6 @@ def anchor_runs(units: Units, window: int, anchor: int) -> Iterator[tuple[np.nda
         yield begin + firsts, begin + ends, arrays.scramble(hashes[places[firsts]]).view(np.int64)
 
 
-def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every stretch of `width` symbols."""
-    return arrays.scramble(_polynomials(symbols, width))
-
-
 def _polynomials(symbols: np.ndarray, width: int) -> np.ndarray:
     """Each stretch read as the digits of a number, from the stretches of half the width."""
     if width == 1:
