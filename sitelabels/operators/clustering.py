@@ -1,24 +1,28 @@
 """K-means over a `shares` column that gives the same clusters however the rows are ordered or partitioned.
 
-MLlib's k-means seeds itself partition by partition, so a reloaded table would recolour the map. Here the
-seeds come from a pilot set chosen by hash, and the passes over all rows add up exact decimals.
+MLlib's k-means seeds itself partition by partition, so a reloaded table would recolour the map. Here every seed
+is drawn from all rows by their hash, and the passes add up exact integers. Several restarts share each pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PILOT_SIZE = 4000
-PILOT_RESTARTS = 8
-MAX_PASSES = 100
+from sitelabels.sources.workspace import materialize
 
-# The clusters are final once a further pass would move no more than this share of the rows.
+RESTARTS = 6
+
+# A restart is final once a further pass would move no more than this share of the rows.
 SETTLED_SHARE = 0.005
 
+_UNITS_PER_SHARE = 10**12
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -32,6 +36,10 @@ class Clusters:
         """Each cluster's number, from 1 for the largest."""
         return np.argsort(np.argsort(-self.sizes, kind="stable")) + 1
 
+    def explained(self) -> float:
+        """The part of the rows' sum of squares that the means account for. The tighter the clusters, the larger."""
+        return float(self.sizes @ (self.means**2).sum(axis=1))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `cluster_no` and `centre_distance`, the distance to the mean of that cluster."""
         placed = rows.withColumn("cluster", _nearest(self.centres))
@@ -44,75 +52,85 @@ class Clusters:
         ).drop("cluster")
 
 
-def pilot_set(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most `PILOT_SIZE` distinct share vectors, picked by hash, and how often each occurs."""
-    distinct = rows.groupBy("shares").count()
-    picked = distinct.orderBy(F.xxhash64("shares"), "shares").limit(PILOT_SIZE).collect()
-    return np.array([shares for shares, _ in picked]), np.array([count for _, count in picked], dtype=float)
-
-
-def seed_centres(vectors: np.ndarray, weights: np.ndarray, cluster_count: int) -> np.ndarray:
-    """The best of several k-means++ runs on the pilot set, with fewer centres only if it has fewer vectors."""
-    if len(vectors) <= cluster_count:
-        return vectors
-    random, lengths = np.random.default_rng(0), (vectors**2).sum(axis=1)
-    runs = []
-    for _ in range(PILOT_RESTARTS):
-        centres, gaps = [], np.ones(len(vectors))
-        for _ in range(cluster_count):
-            centres.append(vectors[random.choice(len(vectors), p=weights * gaps / (weights @ gaps))])
-            gaps = np.min([((vectors - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
-        centres, nearest = np.array(centres), None
-        for _ in range(MAX_PASSES):
-            distances = lengths[:, None] - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
-            previous, nearest = nearest, distances.argmin(axis=1)
-            members = np.eye(cluster_count)[nearest] * weights[:, None]
-            if np.array_equal(previous, nearest) or not members.any(axis=0).all():
-                break
-            centres = members.T @ vectors / members.sum(axis=0)[:, None]
-        runs.append((weights @ distances.min(axis=1), centres))
-    return min(runs, key=lambda run: run[0])[1]
+def share_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["shares"].flatten().to_numpy().reshape(len(batch), -1)
 
 
 def fit_clusters(rows: DataFrame, cluster_count: int) -> Clusters:
-    """Split materialised rows into non-empty clusters, fewer than asked only if fewer rows are distinct."""
-    centres = seed_centres(*pilot_set(rows), cluster_count)
-    if len(centres) == 0:
-        return Clusters(centres, centres, np.zeros(0))
-    clusters = _measure(rows, centres, centres)[0]
-    for _ in range(MAX_PASSES):
-        improved, moved = _measure(rows, clusters.means, clusters.centres)
-        if moved <= SETTLED_SHARE * clusters.sizes.sum():
+    """Split materialised rows into non-empty clusters, fewer than asked only if fewer rows are distinct.
+
+    Every pass lowers a restart's squared distances, so each settles; the tightest one is returned.
+    """
+    seeds = _draw_seeds(materialize(rows.groupBy("shares").count()), cluster_count)
+    if seeds.size == 0:
+        return Clusters(np.zeros(0), np.zeros(0), np.zeros(0))
+    settled, moving = [], [clusters for clusters, _ in _measure(rows, seeds, seeds)]
+    while moving:
+        measured = _measure(rows, np.array([run.means for run in moving]), np.array([run.centres for run in moving]))
+        limit = SETTLED_SHARE * moving[0].sizes.sum()
+        settled += [run for run, (_, moved) in zip(moving, measured, strict=True) if moved <= limit]
+        moving = [improved for improved, moved in measured if moved > limit]
+    return max(settled, key=Clusters.explained)
+
+
+def _draw_seeds(distinct: DataFrame, cluster_count: int) -> np.ndarray:
+    """The k-means++ seeds of every restart, by one pass over the counted distinct rows for each cluster.
+
+    The row with the highest weight per exponential draw wins, which picks it with a chance in proportion to that
+    weight (Efraimidis and Spirakis, 2006). Its hash stands in for the random number.
+    """
+    seeds = [[] for _ in range(RESTARTS)]
+    for step in range(cluster_count):
+        winners = []
+        for restart, earlier in enumerate(seeds):
+            gap = F.array_min(_squared_distances(np.array(earlier))) if earlier else F.lit(1.0)
+            draw = F.expr(f"-ln((shiftrightunsigned(xxhash64(shares, {restart}, {step}), 12) + 0.5D) / pow(2, 52))")
+            winners.append(F.max(F.struct((F.col("count") * gap / draw).alias("priority"), "shares")))
+        drawn = distinct.agg(*winners).first()
+        if not (drawn[0] and drawn[0].priority):
             break
-        clusters = improved
-    return clusters
-
-
-def _measure(rows: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[Clusters, int]:
-    """One pass: the clusters around `centres`, and how many rows had another one under `previous`."""
-    sums = ", ".join(f"double(sum(CAST(shares[{i}] AS DECIMAL(13,12))))" for i in range(centres.shape[1]))
-    placed = rows.withColumns({"cluster": _nearest(centres), "before": _nearest(previous)})
-    totals = placed.groupBy("cluster").agg(
-        F.expr("count(*) AS size"), F.expr("count_if(cluster != before) AS moved"), F.expr(f"array({sums}) AS sums")
-    )
-    totals = sorted(totals.collect())
-    if len(totals) < len(centres):
+        for earlier, winner in zip(seeds, drawn, strict=True):
+            earlier.append(winner.shares)
+    return np.array(seeds)
+
+
+def _measure(rows: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[tuple[Clusters, int]]:
+    """One pass: for each restart the clusters around `centres`, and how many rows had another under `previous`."""
+
+    def nearest(vectors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        # Adding up in order of analyte rounds exactly as `Clusters.assign` does.
+        distances = sum((shares[:, None] - centre) ** 2 for shares, centre in zip(vectors.T, candidates.T))
+        return distances.argmin(axis=1)
+
+    def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = share_matrix(batch)
+            units = np.rint(vectors * _UNITS_PER_SHARE).astype(np.int64)
+            totals = np.zeros((*centres.shape[:2], 2 + vectors.shape[1]), np.int64)
+            for own_totals, now, before in zip(totals, centres, previous, strict=True):
+                cluster = nearest(vectors, now)
+                moved = cluster != nearest(vectors, before)
+                np.add.at(own_totals, cluster, np.column_stack([np.ones_like(cluster), moved, units]))
+            yield pa.record_batch({"position": np.arange(totals.size), "amount": totals.ravel()})
+
+    partials = rows.select("shares").mapInArrow(partial_totals, "position long, amount long")
+    summed = partials.groupBy("position").agg(F.expr("double(sum(CAST(amount AS DECIMAL(28))))")).collect()
+    totals = np.array([amount for _, amount in sorted(summed)]).reshape(*centres.shape[:2], -1)
+    sizes, moved, sums = totals[:, :, 0].astype(np.int64), totals[:, :, 1].sum(axis=1), totals[:, :, 2:]
+    if not sizes.all():
         # A centre that attracts nothing moves to the row that is worst served.
-        gap = F.array_min(_squared_distances(centres))
-        reseeded = centres.copy()
-        empty = min(set(range(len(centres))) - {total.cluster for total in totals})
-        reseeded[empty] = rows.agg(F.max(F.struct(gap, "shares"))["shares"]).first()[0]
+        restart, empty = np.argwhere(sizes == 0)[0]
+        gap, reseeded = F.array_min(_squared_distances(centres[restart])), centres.copy()
+        reseeded[restart, empty] = rows.agg(F.max(F.struct(gap, "shares"))["shares"]).first()[0]
         return _measure(rows, reseeded, previous)
-    sizes = np.array([total.size for total in totals])
-    means = np.array([total.sums for total in totals]) / sizes[:, None]
-    return Clusters(centres, means, sizes), sum(total.moved for total in totals)
+    means = sums / sizes[:, :, None] / _UNITS_PER_SHARE
+    return list(zip(map(Clusters, centres, means, sizes), moved, strict=True))
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
-    listed = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres.tolist())
     squares = "zip_with(shares, centre, (a, b) -> (a - b) * (a - b))"
     distance = f"aggregate({squares}, 0D, (total, square) -> total + square)"
-    return F.expr(f"transform(CAST(array({listed}) AS ARRAY<ARRAY<DOUBLE>>), centre -> {distance})")
+    return F.expr(f"transform(from_json('{centres.tolist()}', 'ARRAY<ARRAY<DOUBLE>>'), centre -> {distance})")
 
 
 def _nearest(centres: np.ndarray) -> Column:

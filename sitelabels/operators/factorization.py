@@ -6,7 +6,8 @@ solved where the row lies; a pass sends back only two small sums, from which the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from sitelabels.operators.clustering import pilot_set, seed_centres
+from sitelabels.operators.clustering import share_matrix
 
 # Profiles are added until no more than this share of the data's sum of squares is left over.
 UNEXPLAINED_SHARE = 0.05
-MAX_PROFILES = 12
-
-PILOT_STEPS = 60
-MAX_PASSES = 30
 
 # The profiles are final once a pass lowers the squared error by less than this share of the data's own.
 SETTLED_GAIN = 1e-4
@@ -32,27 +29,23 @@ _SWEEPS = 40
 def fit_profiles(rows: DataFrame, profile_count: int | None = None) -> np.ndarray:
     """Profiles that each sum to 1, one per row of the result, the most used first. `rows` should be materialised.
 
-    A bounded pilot set gives the starting point and, unless `profile_count` does, the fewest profiles that
-    explain the data well. Passes over all rows then refine them.
+    Without `profile_count`, they are the fewest that leave at most `UNEXPLAINED_SHARE` over all rows. The search
+    starts at the number that profiles of any sign would need, and ends at the latest with one per analyte.
     """
-    vectors, weights = pilot_set(rows)
-    if len(vectors) == 0:
-        return vectors
-    for count in [profile_count] if profile_count else range(1, MAX_PROFILES + 1):
-        profiles, unexplained = _fit_pilot(vectors, weights, count)
-        if unexplained <= UNEXPLAINED_SHARE:
-            break
-
-    last_error = np.inf
-    for _ in range(MAX_PASSES):
-        gram, cross, total_square = _sums_over_rows(rows, profiles)
-        error = total_square - 2 * (cross * profiles).sum() + (gram * (profiles @ profiles.T)).sum()
-        # Rounding keeps the order in which tasks were added up from showing in the result.
-        profiles = _improve(profiles, gram, cross).round(9)
-        if last_error - error <= SETTLED_GAIN * total_square:
-            break
-        last_error = error
-    return profiles[np.argsort(-cross.sum(axis=1), kind="stable")]
+    moments = _sum_over_rows(rows, lambda vectors: vectors.T @ vectors)
+    if moments.size == 0:
+        return moments
+    moments = moments.reshape(math.isqrt(moments.size), -1)
+    if profile_count:
+        return _refine(rows, _anchored_profiles(moments, profile_count), moments.trace())[0]
+
+    allowed = UNEXPLAINED_SHARE * moments.trace()
+    fewest = np.count_nonzero(np.linalg.eigvalsh(moments).cumsum() > allowed)
+    for count in range(fewest, len(moments) + 1):
+        profiles, error = _refine(rows, _anchored_profiles(moments, count), moments.trace())
+        if error <= allowed:
+            return profiles
+    raise ArithmeticError(f"No number of profiles left at most {UNEXPLAINED_SHARE:.0%} unexplained")
 
 
 def unmix(rows: DataFrame, profiles: np.ndarray) -> DataFrame:
@@ -60,7 +53,7 @@ def unmix(rows: DataFrame, profiles: np.ndarray) -> DataFrame:
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _as_matrix(batch)
+            vectors = share_matrix(batch)
             mixtures = _mixtures(vectors, profiles)
             misfit = np.linalg.norm(vectors - mixtures @ profiles, axis=1) / np.linalg.norm(vectors, axis=1)
             offsets = np.arange(len(batch) + 1) * len(profiles)
@@ -71,37 +64,52 @@ def unmix(rows: DataFrame, profiles: np.ndarray) -> DataFrame:
     return rows.mapInArrow(solve, schema)
 
 
-def _fit_pilot(vectors: np.ndarray, weights: np.ndarray, profile_count: int) -> tuple[np.ndarray, float]:
-    """Profiles for the pilot set, and the share of its sum of squares that they leave unexplained."""
-    profiles, weighted = seed_centres(vectors, weights, profile_count), vectors * np.sqrt(weights)[:, None]
-    unexplained = np.inf
-    for _ in range(PILOT_STEPS):
-        mixtures = _mixtures(weighted, profiles)
-        before, unexplained = unexplained, ((weighted - mixtures @ profiles) ** 2).sum() / (weighted**2).sum()
-        if before - unexplained <= SETTLED_GAIN / 100:
-            break
-        profiles = _improve(profiles, mixtures.T @ mixtures, mixtures.T @ weighted)
-    return profiles, unexplained
+def _anchored_profiles(moments: np.ndarray, count: int) -> np.ndarray:
+    """Starting profiles from the rows' summed products alone (after Arora et al., 2013).
+
+    One by one, the large analyte that those chosen so far explain least becomes the marker of a source. All
+    analytes are then regressed on the markers.
+    """
+    # Rounding keeps the order in which tasks were added up from deciding a tie.
+    moments = (moments / moments.trace()).round(12)
+    left, anchors = moments, []
+    for _ in range(min(count, len(moments))):
+        spread = np.maximum(left.diagonal(), 1e-12)
+        gain = left.diagonal() ** 2 / np.maximum(moments.diagonal(), 1e-12)
+        gain[anchors] = -1
+        anchor = int(gain.argmax())
+        anchors.append(anchor)
+        left = left - np.outer(left[anchor], left[anchor]) / spread[anchor]
+    return _improve(np.eye(len(moments))[anchors], moments[np.ix_(anchors, anchors)], moments[anchors])
+
+
+def _refine(rows: DataFrame, profiles: np.ndarray, total_square: float) -> tuple[np.ndarray, float]:
+    """Improve the profiles by passes over all rows until they settle. Also returns a bound on their squared error."""
+
+    def products(vectors: np.ndarray) -> np.ndarray:
+        mixtures = _mixtures(vectors, profiles)
+        return mixtures.T @ np.hstack([mixtures, vectors])
+
+    error, gain = np.inf, np.inf
+    while gain > SETTLED_GAIN * total_square:
+        gram, cross = np.hsplit(_sum_over_rows(rows, products).reshape(len(profiles), -1), [len(profiles)])
+        lowered = total_square - 2 * (cross * profiles).sum() + (gram * (profiles @ profiles.T)).sum()
+        error, gain = lowered, error - lowered
+        # Rounding keeps the order in which tasks were added up from showing in the result.
+        profiles = _improve(profiles, gram, cross).round(9)
+    return profiles[np.argsort(-cross.sum(axis=1), kind="stable")], error
 
 
-def _sums_over_rows(rows: DataFrame, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """The mixtures' products with themselves and with the rows, and the rows' sum of squares."""
+def _sum_over_rows(rows: DataFrame, of_batch: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """One pass: the sum of a small array over all batches of rows, flattened."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _as_matrix(batch)
-            mixtures = _mixtures(vectors, profiles)
-            sums = np.append(mixtures.T @ np.hstack([mixtures, vectors]), (vectors**2).sum())
+            sums = of_batch(share_matrix(batch)).ravel()
             yield pa.record_batch({"position": np.arange(len(sums)), "amount": sums})
 
     partials = rows.select("shares").mapInArrow(partial_sums, "position long, amount double")
-    sums = np.array([amount for _, amount in sorted(partials.groupBy("position").agg(F.sum("amount")).collect())])
-    gram, cross = np.hsplit(sums[:-1].reshape(len(profiles), -1), [len(profiles)])
-    return gram, cross, sums[-1]
-
-
-def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["shares"].flatten().to_numpy().reshape(len(batch), -1)
+    return np.array([amount for _, amount in sorted(partials.groupBy("position").agg(F.sum("amount")).collect())])
 
 
 def _mixtures(vectors: np.ndarray, profiles: np.ndarray) -> np.ndarray:
