@@ -5,95 +5,121 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 from sitelabels.operators.hot_groups import join_back
 from sitelabels.sources.workspace import materialize
 
-# A group with more distinct values than this is fitted by passes over many tasks, not inside one.
-VALUES_PER_TASK = 50_000
+# Values are summarised in bins of this width on a scale that grows with the logarithm of their distance from the
+# detects. That leaves a group some thousands of bins at most, whatever its values.
+_BIN_WIDTH = 1 / 64
 
 _MAX_NEWTON_STEPS = 200
 _STEP_TOLERANCE = 1e-11
-_TERM_COUNT = 6
-_FAR_TAIL = -6.0
-_FRACTION_TERMS = 30
+# Newton's method squares the error, so what is left after a step this small is lost in rounding.
+_LAST_STEP = 1e-7
+_TERMS = ("log_likelihood", "by_shift", "by_scale", "shift_shift", "shift_scale", "scale_scale")
+_TAIL = 3.0
+_TAIL_TERMS = 60
 _ROOT_TWO_PI = math.sqrt(2 * math.pi)
 
 
-def fit_lognormal(
-    rows: DataFrame, keys: Sequence[str], min_distinct_detects: int, values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+def fit_lognormal(rows: DataFrame, keys: Sequence[str], min_distinct_detects: int) -> DataFrame:
     """Per group of positive values: `value_count`, `detect_count` and the most likely `log_mean` and `log_sd`.
 
-    Equal values are counted rather than repeated, which leaves nearly every group small enough for one task.
-    Of the others only a summary row is collected; their values stay spread over the cluster.
+    Every group takes the same path. It is first fitted on a summary of bounded size, and then finished by Newton
+    steps on all its values, which stay spread over the cluster.
     """
-    histogram = rows.groupBy(*keys, "detected", "result_value").agg(F.count("*").alias("weight"))
-    histogram = materialize(histogram.selectExpr(*keys, "detected", "weight", "ln(result_value) AS log_value"))
-    summary = [
-        F.expr("sum(weight) AS value_count"),
-        F.expr("sum(IF(detected, weight, 0)) AS detect_count"),
-        F.expr("count(*) AS distinct_values"),
-        F.expr("count_if(detected) AS distinct_detects"),
-        F.expr("avg(IF(detected, log_value, NULL)) AS centre"),
-        F.expr("stddev_pop(log_value) AS spread"),
-    ]
-    fittable = f"distinct_detects >= {min_distinct_detects} AND spread > 0"
-    oversized = f"{fittable} AND distinct_values > {values_per_task}"
-    large = histogram.groupBy(*keys).agg(*summary).where(oversized).toArrow()
-    large_groups = rows.sparkSession.createDataFrame(large.append_column("group_no", pa.array(np.arange(len(large)))))
-
-    ordinary = join_back(histogram, large_groups, keys, "left_anti").groupBy(*keys).agg(*summary, _observations())
-    schema = large_groups.drop("group_no").schema.add("shift", "double").add("scale", "double")
-    fitted = ordinary.where(fittable).mapInArrow(_fit_batches, schema)
-    if len(large):
-        estimates = _fit_across_tasks(join_back(histogram, large_groups, keys), len(large), values_per_task)
-        fitted = fitted.unionByName(rows.sparkSession.createDataFrame(_with_estimates(large, estimates)))
-    return fitted.selectExpr(
-        *keys, "value_count", "detect_count", "centre + spread * shift / scale AS log_mean", "spread / scale AS log_sd"
-    )
+    values = materialize(_standardise(rows, keys, min_distinct_detects))
+    group = [*keys, "value_count", "detect_count", "centre", "spread"]
+    pending, finished = _fit_summaries(values, group), []
+    for _ in range(_MAX_NEWTON_STEPS):
+        stepped = materialize(_newton_step(join_back(values, pending.select(*keys, "shift", "scale"), keys), group))
+        finished.append(stepped.where("is_last"))
+        pending = stepped.where("NOT is_last")
+        if pending.isEmpty():
+            estimates = "centre + spread * shift / scale AS log_mean", "spread / scale AS log_sd"
+            return reduce(DataFrame.union, finished).selectExpr(*keys, "value_count", "detect_count", *estimates)
+    raise ArithmeticError(f"The lognormal fit did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
-def _observations() -> Column:
-    return F.expr("collect_list(struct(log_value, weight, detected)) AS observations")
+def _standardise(rows: DataFrame, keys: Sequence[str], min_distinct_detects: int) -> DataFrame:
+    """Each distinct value of the fittable groups with its `weight` and its logarithm, `centre + spread * z`."""
+    histogram = materialize(rows.groupBy(*keys, "detected", "result_value").agg(F.count("*").alias("weight")))
+    detects = histogram.where("detected").groupBy(*keys)
+    counted = detects.agg(F.min("result_value").alias("lowest"), F.count("*").alias("n"))
+    fittable = counted.where(F.col("n") >= max(min_distinct_detects, 2)).drop("n")
 
+    # Logarithms are taken relative to the lowest detect, from the exact difference, to keep close values apart.
+    exact = "CAST({} AS DECIMAL(37, 17))" if isinstance(rows.schema["result_value"].dataType, DecimalType) else "{}"
+    excess = f"double({exact.format('result_value')} - {exact.format('lowest')}) / double(lowest)"
+    log_ratio = f"IF({excess} > -0.5, log1p({excess}), ln(double(result_value) / double(lowest)))"
+    logged = join_back(histogram, fittable, keys).withColumn("log_ratio", F.expr(log_ratio))
+    groups = logged.groupBy(*keys).agg(
+        F.expr("sum(weight) AS value_count"),
+        F.expr("sum(IF(detected, weight, 0)) AS detect_count"),
+        F.expr("avg(IF(detected, log_ratio, NULL)) AS mean_ratio"),
+        F.expr("stddev_pop(IF(detected, log_ratio, NULL)) AS detect_spread"),
+        F.expr("stddev_pop(IF(detected OR log_ratio < 0, log_ratio, NULL)) AS spread"),
+    )
+    return join_back(logged, groups, keys).selectExpr(
+        *keys,
+        *("value_count", "detect_count", "ln(lowest) + mean_ratio AS centre", "spread"),
+        *("detected", "double(weight) AS weight", "(log_ratio - mean_ratio) / spread AS z"),
+        f"floor(sign(z) * asinh(abs(z) * spread / detect_spread) / {_BIN_WIDTH}) AS bin",
+    )
 
-def _with_estimates(groups: pa.Table | pa.RecordBatch, estimates: np.ndarray) -> pa.Table | pa.RecordBatch:
-    return groups.append_column("shift", pa.array(estimates[:, 0])).append_column("scale", pa.array(estimates[:, 1]))
 
+def _fit_summaries(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's `shift` and `scale` if every bin is replaced by two values with its mean and variance."""
+    raw = values.groupBy(*group, "detected", "bin").agg(
+        F.expr("sum(weight) AS weight"),
+        F.expr("sum(weight * z) / sum(weight) AS mean"),
+        F.expr("sum(weight * z * z) / sum(weight) AS mean_square"),
+        F.expr("max(z) - min(z) AS width"),
+    )
+    bins = raw.withColumn("sd", F.expr("least(sqrt(abs(mean_square - mean * mean)), width / 2)"))
+    pairs = bins.selectExpr(*group, "detected", "weight / 2 AS weight", "explode(array(mean - sd, mean + sd)) AS z")
+    summaries = pairs.groupBy(*group).agg(F.expr("collect_list(struct(z, weight, detected)) AS observations"))
 
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        estimates = _maximise(_Likelihood.of(batch).terms, len(batch))
-        yield _with_estimates(batch.drop_columns(["observations"]), estimates)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            observations = pa.RecordBatch.from_struct_array(batch["observations"].flatten())
+            likelihood = _Likelihood.of(observations, batch["observations"].value_parent_indices().to_numpy())
+            shift, scale = map(pa.array, _maximise(likelihood.terms, len(batch)).T)
+            yield batch.drop_columns(["observations"]).append_column("shift", shift).append_column("scale", scale)
 
+    return summaries.mapInArrow(fit, summaries.select(*group).schema.add("shift", "double").add("scale", "double"))
 
-def _fit_across_tasks(values: DataFrame, group_count: int, values_per_task: int) -> np.ndarray:
-    """Fit groups that are too large for one task. Each Newton step sums the likelihood over their chunks."""
-    chunk = F.expr(f"pmod(xxhash64(log_value), distinct_values div {values_per_task} + 1) AS chunk")
-    chunks = materialize(values.groupBy("group_no", "centre", "spread", chunk).agg(_observations()))
 
-    def summed_terms(estimates: np.ndarray) -> np.ndarray:
-        def chunk_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                terms = _Likelihood.of(batch).terms(estimates[batch["group_no"].to_numpy()])
-                yield pa.record_batch({"group_no": batch["group_no"], "terms": terms.tolist()})
+def _newton_step(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's next `shift` and `scale` from all its values, and whether this step `is_last`."""
 
-        sums = F.array(*(F.sum(F.col("terms")[position]) for position in range(_TERM_COUNT)))
-        totals = chunks.mapInArrow(chunk_terms, "group_no long, terms array<double>").groupBy("group_no").agg(sums)
-        return np.array([terms for _, terms in sorted(totals.collect())])
+    def with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            estimates = np.column_stack([batch["shift"], batch["scale"]])
+            terms = _Likelihood.of(batch, np.arange(len(batch))).terms(estimates)
+            yield pa.record_batch([*batch.columns, *terms.T], names=[*batch.schema.names, *_TERMS])
 
-    return _maximise(summed_terms, group_count)
+    schema = StructType([*values.schema, *(StructField(name, DoubleType()) for name in _TERMS)])
+    terms = values.mapInArrow(with_terms, schema)
+    totals = terms.groupBy(*group, "shift", "scale").agg(*(F.sum(name).alias(name) for name in _TERMS))
+    determinant = "(shift_shift * scale_scale - shift_scale * shift_scale)"
+    shift_step = f"(scale_scale * by_shift - shift_scale * by_scale) / {determinant}"
+    scale_step = f"(shift_shift * by_scale - shift_scale * by_shift) / {determinant}"
+    is_last = f"greatest(abs({shift_step}) / (1 + abs(shift)), abs({scale_step}) / scale) <= {_LAST_STEP} AS is_last"
+    return totals.selectExpr(*group, f"shift + {shift_step} AS shift", f"scale + {scale_step} AS scale", is_last)
 
 
 @dataclass(frozen=True)
 class _Likelihood:
-    """The standardised observations of a batch of rows, flattened.
+    """Standardised observations, each of which belongs to one `row` of estimates.
 
     A log value z is modelled by `scale * z - shift` being standard normal. In these parameters the
     log-likelihood is concave (Olsen, 1978), so Newton's method finds its only maximum.
@@ -105,14 +131,8 @@ class _Likelihood:
     detected: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> _Likelihood:
-        row = batch["observations"].value_parent_indices().to_numpy()
-        flat = batch["observations"].flatten()
-        log_value, weight, detected = (
-            flat.field(name).to_numpy(zero_copy_only=False) for name in ("log_value", "weight", "detected")
-        )
-        centre, spread = batch["centre"].to_numpy(), batch["spread"].to_numpy()
-        return cls(row, (log_value - centre[row]) / spread[row], weight, detected)
+    def of(cls, observations: pa.RecordBatch, row: np.ndarray) -> _Likelihood:
+        return cls(row, *(observations[name].to_numpy(zero_copy_only=False) for name in ("z", "weight", "detected")))
 
     def terms(self, estimates: np.ndarray) -> np.ndarray:
         """Per row: the log-likelihood, its two first derivatives and its three second derivatives, negated."""
@@ -136,21 +156,20 @@ class _Likelihood:
 def _log_normal_cdf(u: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The logarithm of the normal distribution function, its slope, and its curvature negated.
 
-    Far below the mean the direct formulas underflow and cancel, so Laplace's continued fraction takes over.
+    Near the mean the function is a power series. In the tails that would cancel, so Laplace's continued fraction
+    takes over.
     """
-    near, depth = np.maximum(u, _FAR_TAIL), -np.minimum(u, _FAR_TAIL)
-    smaller_side = np.vectorize(math.erfc, otypes=[float])(np.abs(near) / math.sqrt(2)) / 2
-    near_value = np.log(smaller_side, out=np.log1p(-smaller_side), where=near < 0)
-    near_slope = np.exp(-near * near / 2 - near_value) / _ROOT_TWO_PI
-
-    excess = np.zeros_like(u)
-    for term in range(_FRACTION_TERMS, 0, -1):
-        excess = term / (depth + excess)
-
-    is_far = u < _FAR_TAIL
-    slope = np.where(is_far, depth + excess, near_slope)
-    value = np.where(is_far, -depth * depth / 2 - np.log(_ROOT_TWO_PI * (depth + excess)), near_value)
-    return value, slope, slope * np.where(is_far, excess, near_slope + near)
+    near, depth = np.clip(u, -_TAIL, _TAIL), np.maximum(np.abs(u), _TAIL)
+    series, excess = np.ones_like(u), np.zeros_like(u)
+    for term in range(_TAIL_TERMS, 0, -1):
+        series, excess = 1 + series * near * near / (2 * term + 1), term / (depth + excess)
+
+    log_tail = -depth * depth / 2 - np.log(_ROOT_TWO_PI * (depth + excess))
+    log_near = np.log(0.5 + near * series * np.exp(-near * near / 2) / _ROOT_TWO_PI)
+    is_low = u < -_TAIL
+    elsewhere = np.where(u > _TAIL, np.log1p(-np.exp(log_tail)), log_near)
+    slope = np.where(is_low, depth + excess, np.exp(-u * u / 2 - elsewhere) / _ROOT_TWO_PI)
+    return np.where(is_low, log_tail, elsewhere), slope, slope * np.where(is_low, excess, slope + u)
 
 
 def _maximise(terms_at: Callable[[np.ndarray], np.ndarray], group_count: int) -> np.ndarray:

@@ -87,7 +87,7 @@ def test_lognormal_fit_maximises_the_likelihood(spark, medium_data):
         assert fit.upper_95 == pytest.approx(fit.geometric_mean * math.exp(1.645 * fit.log_sd))
 
 
-def test_lognormal_fit_is_the_same_across_tasks_and_in_hard_cases(spark):
+def test_lognormal_fit_is_the_same_across_tasks_and_in_hard_cases(spark, configure, monkeypatch):
     draw, close = random.Random(1), [100 + step / 1000 for step in range(5)]
     groups = {
         "far limit": [(value, True) for value in close] * 100 + [(0.001, False)],
@@ -100,7 +100,18 @@ def test_lognormal_fit_is_the_same_across_tasks_and_in_hard_cases(spark):
     assert len(in_one_task) == len(groups)
     for site, mean, sd in rows_of(in_one_task, "site", "log_mean", "log_sd"):
         assert_is_most_likely(groups[site], mean, sd)
-    assert_same_rows(fit_lognormal(rows, ["site"], 5, values_per_task=30), in_one_task)
+
+    # A far coarser summary changes only where the exact steps start.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("sitelabels.operators.lognormal._BIN_WIDTH", 1)
+    assert_same_rows(fit_lognormal(rows, ["site"], 5), in_one_task)
+
+
+def test_lognormal_fit_tells_apart_values_that_share_a_double(spark, lab):
+    for year in range(1, 6):
+        lab.result(lab.sample(date=f"202{year}-01-01"), "A", f"9999999999.0000000{year}")
+    (fit,) = censored_lognormal_fit(spark, lab.write()).collect()
+    assert (fit.geometric_mean, fit.log_sd * 1e18) == pytest.approx((9999999999, math.sqrt(2)))
 
 
 def test_lognormal_fit_copes_with_a_limit_far_out_in_the_tail(spark):
