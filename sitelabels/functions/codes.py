@@ -23,6 +23,11 @@ def unit_code(name: str) -> Column:
     return F.expr(f"lower(rtrim({name}))")
 
 
+def unit_key(unit: Column | str) -> Column:
+    """What two units are matched by. The micro sign and the Greek mu differ in lower case but not in upper."""
+    return F.upper(unit)
+
+
 def code_list(column: Column | str) -> Column:
     """The distinct, non-empty items of a pipe-delimited list. Commas are data; a null list stays null."""
     items = F.transform(F.split(column, f"[{LIST_SEPARATOR}]"), lambda item: F.upper(F.trim(item)))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelabels.functions.labels import (
@@ -29,8 +29,10 @@ from sitelabels.functions.labels import (
 )
 from sitelabels.keys import LOCATION
 from sitelabels.operators.governing import severity_order
-from sitelabels.operators.hot_groups import join_back
+from sitelabels.operators.hot_groups import join_back, number_rows
 from sitelabels.operators.labels import result_label
+from sitelabels.operators.nondetects import detect_tallies
+from sitelabels.sources.workspace import materialize
 
 # Blanks between the longest name at a location and the results beside it.
 NAME_GAP = 3
@@ -100,17 +102,34 @@ def assign_slots(rows: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
     return rows.groupBy(*keys).agg(slots, *_entry_widths(), *measures)
 
 
+def number_slots(rows: DataFrame, keys: Sequence[str], by_fraction: bool = False) -> DataFrame:
+    """The long form of `assign_slots`, which never gathers a sample: one row per `entry` with its `slot`.
+
+    A sample without entries has one row, with `is_placeholder` and its `detect_tallies`. With `by_fraction`,
+    each fraction's slots start again from 1.
+    """
+    reduced = materialize(rows.groupBy(*keys, "entry").agg(*detect_tallies("entry IS NOT NULL")))
+    tallies = (F.sum(name).alias(name) for name in reduced.columns[len(keys) + 1 :])
+    unlisted = reduced.groupBy(*keys).agg(*tallies).where("detect_count = 0")
+    restart = "entry.fraction" if by_fraction else "''"
+    listed = reduced.where("entry IS NOT NULL").selectExpr(*keys, "entry", f"{restart} AS restart")
+    numbered = number_rows(listed, ["sample_id", "restart"], ["entry.sort_name", "entry.cas_rn", "entry.result_id"])
+    slots = numbered.selectExpr(*keys, "entry", "int(row_no) AS slot").unionByName(unlisted, allowMissingColumns=True)
+    return slots.withColumn("is_placeholder", F.isnull("slot"))
+
+
 def assign_depth_slots(rows: DataFrame, row_keys: Sequence[str], slot_keys: Sequence[str]) -> DataFrame:
     """One label row per `row_keys`, in which a chemical has the same slot in all rows that share `slot_keys`.
 
-    Where results compete for a slot, the most severe supplies all its cells. They are reduced to one per row
-    and chemical first, so the ranking sees sampled days rather than however many samples those had.
+    Where results compete for a slot, the most severe supplies all its cells. Only the distinct names are
+    ranked, so the catalogue bounds each ranking however busy a location is.
     """
     keys = list(dict.fromkeys([*row_keys, *slot_keys]))
-    best = rows.groupBy(*keys, F.expr("entry.sort_name AS sort_name")).agg(
-        F.min(F.struct(severity_order().alias("severity"), "entry")).alias("best"), *_entry_widths()
-    )
-    ranked = best.withColumn("slot", F.dense_rank().over(Window.partitionBy(*slot_keys).orderBy("sort_name")))
+    severest = F.min(F.struct(severity_order().alias("severity"), "entry")).alias("best")
+    best = materialize(rows.groupBy(*keys, F.expr("entry.sort_name AS sort_name")).agg(severest, *_entry_widths()))
+    names = best.groupBy(*slot_keys).agg(F.expr("sort_array(collect_set(sort_name)) AS names"))
+    slots = names.selectExpr(*slot_keys, "posexplode(names) AS (position, sort_name)")
+    ranked = join_back(best, slots, [*slot_keys, "sort_name"]).withColumn("slot", F.col("position") + 1)
     gathered = ranked.groupBy(*row_keys).agg(F.expr("sort_array(collect_list(struct(slot, best))) AS held"), *_widest())
     first_in_slot = "get(held, int(array_position(held.slot, slot)) - 1).best.entry"
     slots = F.expr(f"transform(sequence(1, array_max(held.slot)), slot -> {first_in_slot})")
@@ -141,13 +160,14 @@ def max_text_width(label_rows: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return label_rows.where("sys_loc_code IS NOT NULL").groupBy(*scope, *LOCATION).agg(*_widest())
 
 
-def align_locations(label_rows: DataFrame, places: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give each row the text widths of its whole location, and that location's columns from `places`.
+def align_locations(label_rows: DataFrame, places: DataFrame | None, scope: Sequence[str] = ()) -> DataFrame:
+    """Give each row the text widths of its whole location, and its columns from any `places`.
 
     Rows without a location get null widths and stay unpadded.
     """
     keys = [*scope, *LOCATION]
-    locations = max_text_width(label_rows, scope).join(places, keys, "left")
+    widths = max_text_width(label_rows, scope)
+    locations = widths if places is None else widths.join(places, keys, "left")
     return join_back(label_rows.drop("name_width", "label_width"), locations, keys, "left")
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelabels.functions.codes import unit_key
 from sitelabels.functions.numbers import parse_number
 from sitelabels.keys import LOCATION
 from sitelabels.operators.hot_groups import join_back
@@ -38,8 +41,9 @@ def convert_units(rows: DataFrame, factors: DataFrame, value: str, unit: str, ta
 
     A value whose unit has no listed factor to the target keeps both its number and its unit.
     """
-    steps = factors.where("from_unit != to_unit")
-    joined = rows.join(steps, (F.col("from_unit") == F.col(unit)) & (F.col("to_unit") == target), "left")
+    from_unit, to_unit = unit_key("from_unit"), unit_key("to_unit")
+    steps = factors.where(from_unit != to_unit)
+    joined = rows.join(steps, (from_unit == unit_key(unit)) & (to_unit == unit_key(target)), "left")
     return joined.withColumns(
         {
             value: F.expr(f"coalesce(factor * {value}, {value})"),
@@ -76,6 +80,11 @@ def join_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return join_back(rows, locations.withColumn("loc_name", F.rtrim("loc_name")), LOCATION, "left")
 
 
+def name_places(places: DataFrame, locations: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Positions beside names and areas, with either missing, so that the many rows of a location join only once."""
+    return places.join(locations.withColumn("loc_name", F.rtrim("loc_name")), [*scope, *LOCATION], "full")
+
+
 def join_subfacility(rows: DataFrame, subfacilities: DataFrame) -> DataFrame:
     """Add the name of each row's area, null where it is unknown."""
     named = subfacilities.withColumn("subfacility_name", F.rtrim("subfacility_name"))

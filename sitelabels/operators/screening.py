@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelabels.functions.codes import unit_key
 from sitelabels.functions.numbers import parse_number
 from sitelabels.operators.results import convert_units
 
@@ -30,7 +31,8 @@ def one_level_set(levels: DataFrame, level_set: str | None) -> DataFrame:
 
 def join_screening_levels(rows: DataFrame, levels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add `action_level`, null where the analyte has no level in the result's unit."""
-    return rows.join(levels, [*scope, "cas_rn", "result_unit"], "left")
+    rows, levels = (side.withColumn("unit_key", unit_key("result_unit")) for side in (rows, levels))
+    return rows.join(levels.drop("result_unit"), [*scope, "cas_rn", "unit_key"], "left").drop("unit_key")
 
 
 def flag_detects(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelabels.functions.codes import unit_key
 from sitelabels.functions.numbers import parse_number
 from sitelabels.operators.screening import listed_levels, one_level_set
 from sitelabels.plans.core import stages
@@ -25,7 +26,7 @@ def unit_mismatch_audit(spark: SparkSession, source: Source, spec: ReportSpec =
     detects = stages.screened(tables, spec).where("detected AND result_value IS NOT NULL")
     return (
         detects.join(as_listed.withColumnRenamed("action_level", "listed_level"), "cas_rn")
-        .where("(level_unit = result_unit) IS NOT TRUE")
+        .where(F.coalesce(unit_key("level_unit") != unit_key("result_unit"), F.lit(True)))
         .groupBy("facility_id", "cas_rn", "result_unit", "level_unit")
         .agg(
             F.expr("bool_or(action_level IS NOT NULL) AS comparable"),
@@ -63,18 +64,19 @@ def chained_unit_conversion(spark: SparkSession, source: Source, spec: ReportSpe
     The routes depend on the fixed catalogue of unit factors alone, so they are worked out once and joined in.
     """
     tables = open_tables(spark, source).for_facility(spec.facility_id)
-    routes = shortest_routes(collect_catalogue(tables.read("unit_factors")), spec.units)
+    steps = tables.read("unit_factors").select(unit_key("from_unit"), unit_key("to_unit"), "factor")
+    routes = shortest_routes(collect_catalogue(steps), spec.units and spec.units.upper())
     chains = [
-        {"result_unit": unit, "step_count": length, "total_factor": float(product)}
+        {"unit_key": unit, "step_count": length, "total_factor": float(product)}
         for unit, (length, product) in routes.items()
         if length >= 2
     ]
-    schema = pa.schema({"result_unit": pa.string(), "step_count": pa.int32(), "total_factor": pa.float64()})
+    schema = pa.schema({"unit_key": pa.string(), "step_count": pa.int32(), "total_factor": pa.float64()})
     lookup = tables.broadcast_if_small(spark.createDataFrame(pa.Table.from_pylist(chains, schema)), "unit_factors")
     converted = parse_number("result_text").cast("double") * F.col("total_factor")
     return (
         tables.read("results")
-        .join(lookup, "result_unit")
+        .join(lookup, unit_key("result_unit") == F.col("unit_key"))
         .withColumn("converted_value", converted)
         .select("result_id", "facility_id", "result_unit", "step_count", "total_factor", "converted_value")
     )

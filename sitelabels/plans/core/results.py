@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.functions.numbers import as_double
-from sitelabels.keys import SERIES
+from sitelabels.keys import LOCATION, SERIES
+from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.labels import format_result_cells
-from sitelabels.operators.results import convert_results, join_coordinates, join_locations, join_sample_tests
+from sitelabels.operators.results import convert_results, join_sample_tests, name_places
 from sitelabels.plans.core import stages
 from sitelabels.sources.tables import Source, open_tables
 from sitelabels.spec import WATER, ReportSpec
@@ -21,10 +22,13 @@ def results_view(spark: SparkSession, source: Source, spec: ReportSpec = WATER)
     an unknown location or missing coordinates leave nulls.
     """
     tables = open_tables(spark, source).for_facility(spec.facility_id)
-    samples = join_locations(tables.read("samples"), tables.read("locations"))
-    samples = join_coordinates(samples, stages.positions_of(tables, spec))
-    samples = samples.withColumns({name: F.col(name).cast("double") for name in ("x_coord", "y_coord")})
-    rows = stages.results_of(tables, join_sample_tests(samples, tables.read("tests")), tables.read("results"))
+    places = name_places(stages.positions_of(tables, spec), tables.read("locations"))
+    places = places.withColumns({name: F.col(name).cast("double") for name in ("x_coord", "y_coord")})
+    places = tables.broadcast_if_small(places, "locations", "coordinates")
+    sample_tests = join_sample_tests(join_back(tables.read("samples"), places, LOCATION, "left"), tables.read("tests"))
+    # Every test now carries its location's name, which weighs about as much again as the rest.
+    sample_tests = tables.broadcast_if_small(sample_tests, "samples", "tests", "locations", "coordinates", copies=2)
+    rows = stages.results_of(tables, sample_tests, tables.read("results"))
     return convert_results(rows, tables.lookup("unit_factors"), F.lit(spec.units)).select(
         "result_id",
         "facility_id",

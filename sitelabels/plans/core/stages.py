@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sitelabels.functions.codes import unit_key
 from sitelabels.keys import SERIES
 from sitelabels.operators.governing import governing_results, governing_values
 from sitelabels.operators.results import convert_results, join_sample_results, join_sample_tests, positions
@@ -54,12 +55,8 @@ def positions_of(tables: LabTables, spec: ReportSpec) -> DataFrame:
     return positions(tables.for_facility(spec.facility_id).read("coordinates"), spec.coord_type)
 
 
-def results_of(tables: LabTables, sample_tests: DataFrame, results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def results_of(tables: LabTables, sample_tests: DataFrame, results: DataFrame) -> DataFrame:
     """The results of the given tests, with their test, sample and analyte columns and `detected`."""
-    # Spark overestimates a join's size, and would sooner broadcast the results than these far fewer rows.
-    # With a scope a test may occur many times, so the size of the files proves nothing.
-    if not scope:
-        sample_tests = tables.broadcast_if_small(sample_tests, "samples", "tests")
     return flag_detects(join_sample_results(sample_tests, results, tables.lookup("analytes")))
 
 
@@ -76,9 +73,13 @@ def member_results(
     """
     sample_tests = join_sample_tests(samples, tables.read("tests"))
     sample_tests = sample_tests.join(members, [*scope, "analytic_method", "match_fraction"], "left_semi")
+    # Spark overestimates a join's size, and would sooner broadcast the results than these far fewer rows.
+    # With a scope a test may occur many times, so the size of the files proves nothing.
+    if not scope:
+        sample_tests = tables.broadcast_if_small(sample_tests, "samples", "tests")
     results = filter_target_results(filter_reportable(tables.read("results"), reportable))
     results = results.join(members, "cas_rn", "left_semi")
-    return join_method_group(results_of(tables, sample_tests, results, scope), members, scope)
+    return join_method_group(results_of(tables, sample_tests, results), members, scope)
 
 
 def selected(tables: LabTables, spec: ReportSpec) -> DataFrame:
@@ -100,7 +101,7 @@ def screened(tables: LabTables, spec: ReportSpec) -> DataFrame:
 
 def in_report_unit(rows: DataFrame, spec: ReportSpec) -> DataFrame:
     """The measured rows that have a value in the report unit."""
-    return rows.where(F.col("result_unit") == spec.units).where("result_value IS NOT NULL")
+    return rows.where(unit_key("result_unit") == unit_key(F.lit(spec.units))).where("result_value IS NOT NULL")
 
 
 def comparable(tables: LabTables, spec: ReportSpec) -> DataFrame:

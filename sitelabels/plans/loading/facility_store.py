@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 from operator import or_
 
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 
 from sitelabels.concurrency import run_together
 from sitelabels.sources.tables import LabTables, Source, canonical_spellings, open_tables
-from sitelabels.sources.versioned import VersionedTable, by_folder
+from sitelabels.sources.stored import PartitionedTable, by_folder
 from sitelabels.sources.workspace import fresh_folder
 
 STORED_TABLES = ("results", "tests", "samples", "locations", "coordinates")
+# Sorted files let a report on a few tasks skip the rest of a site's history.
+_SORTED_BY = {"samples": ["task_code"]}
 
 
-def _stored(spark: SparkSession, store_dir: str, table: str) -> VersionedTable:
-    return VersionedTable(spark, f"{store_dir}/{table}", partition_by="facility_id")
+def _stored(spark: SparkSession, store_dir: str, table: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{store_dir}/{table}", "facility_id")
 
 
 def load_facility_store(
@@ -32,13 +35,14 @@ def load_facility_store(
 
     def load(table: str) -> DataFrame:
         store = _stored(spark, output_dir, table)
-        store.replace(by_folder(tables.read(table), "facility_id"), tables.facility_ids)
+        arranged = by_folder(tables.read(table), "facility_id")
+        store.replace(arranged.sortWithinPartitions("facility_id", *_SORTED_BY.get(table, [])), tables.facility_ids)
         respelled = reduce(or_, (F.col(name) != spelling for name, spelling in canonical_spellings(table).items()))
         stored_rows = store.read(tables.facility_ids).selectExpr("facility_id", "true AS stored")
         respelled_rows = tables.raw(table).where(respelled).selectExpr("facility_id", "false AS stored")
         return stored_rows.unionByName(respelled_rows).withColumn("table_name", F.lit(table))
 
-    run_together(spark, [partial(tables.check, table) for table in STORED_TABLES])
+    run_together(spark, [partial(tables.raw, table) for table in STORED_TABLES])
     rows = reduce(DataFrame.unionByName, run_together(spark, [partial(load, table) for table in STORED_TABLES]))
     return rows.groupBy("table_name", "facility_id").agg(
         F.expr("count_if(stored) AS stored_rows"), F.expr("count_if(NOT stored) AS respelled_rows")
@@ -50,6 +54,5 @@ def open_facility_store(
 ) -> LabTables:
     """Tables that read from the store, listing only the facility's folders, and take catalogues from `source`."""
     tables = open_tables(spark, source).for_facility(facility_id)
-    return tables.substitute(
-        **{table: _stored(spark, store_dir, table).read(tables.facility_ids) for table in STORED_TABLES}
-    )
+    stored = {table: _stored(spark, store_dir, table).read(tables.facility_ids) for table in STORED_TABLES}
+    return replace(tables.substitute(**stored), normalized=frozenset(STORED_TABLES))

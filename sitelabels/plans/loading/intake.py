@@ -1,7 +1,7 @@
 """Taking in deliveries and setting aside the rows that cannot be used.
 
 The good rows and the quarantine are written in one pass, as the `outcome=passed` and `outcome=quarantined`
-folders of one table, and are committed together.
+folders of one table, and are put in place together.
 """
 
 from __future__ import annotations
@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelabels.functions.codes import LIST_SEPARATOR, code, unit_code
+from sitelabels.functions.codes import LIST_SEPARATOR, code, unit_code, unit_key
 from sitelabels.functions.numbers import parse_number
 from sitelabels.operators.revisions import is_delete
 from sitelabels.sources.revision_files import read_revision_files
 from sitelabels.sources.tables import LabTables, Source, open_tables
-from sitelabels.sources.versioned import VersionedTable
+from sitelabels.sources.stored import store_table
 from sitelabels.sources.workspace import fresh_folder
 
 PASSED = "passed"
@@ -24,15 +24,8 @@ QUARANTINED = "quarantined"
 PERCENT = "%"
 
 
-def checked_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A table of checked rows. Read its partition `PASSED` or `QUARANTINED`."""
-    return VersionedTable(spark, path, partition_by="outcome")
-
-
-def _store_checked(rows: DataFrame, passes: Column, path: str) -> VersionedTable:
-    table = checked_table(rows.sparkSession, path)
-    table.replace(rows.withColumn("outcome", F.when(passes, PASSED).otherwise(QUARANTINED)))
-    return table
+def _store_checked(rows: DataFrame, passes: Column, path: str) -> DataFrame:
+    return store_table(rows.withColumn("outcome", F.when(passes, PASSED).otherwise(QUARANTINED)), path, "outcome")
 
 
 def load_revision_files(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +38,7 @@ def load_revision_files(spark: SparkSession, source: str, output_dir: str | None
     revisions = read_revision_files(spark, source).dropDuplicates(["revision_id"])
     judged = revisions.withColumn("accepted", F.coalesce(is_delete() | complete_put, F.lit(False)))
     path = f"{output_dir or fresh_folder(spark, 'revisions')}/checked_revisions"
-    return _store_checked(judged, F.col("accepted"), path).read().drop("outcome")
+    return _store_checked(judged, F.col("accepted"), path).drop("outcome")
 
 
 def find_problems(tables: LabTables) -> DataFrame:
@@ -53,11 +46,13 @@ def find_problems(tables: LabTables) -> DataFrame:
     results = tables.raw("results")
     tests = tables.raw("tests").selectExpr("test_id", "facility_id", "true AS has_test")
     analytes = tables.lookup("analytes").selectExpr("cas_rn AS known_analyte")
-    units = tables.read("unit_factors").selectExpr("explode(array(from_unit, to_unit)) AS known_unit").distinct()
+    both_ends = F.array(unit_key("from_unit"), unit_key("to_unit"))
+    units = tables.read("unit_factors").select(F.explode(both_ends).alias("known_unit")).distinct()
+    is_known_unit = unit_key(unit_code("result_unit")) == F.col("known_unit")
     joined = (
         results.join(tests, ["test_id", "facility_id"], "left")
         .join(analytes, code("cas_rn") == F.col("known_analyte"), "left")
-        .join(tables.broadcast_if_small(units, "unit_factors"), unit_code("result_unit") == F.col("known_unit"), "left")
+        .join(tables.broadcast_if_small(units, "unit_factors"), is_known_unit, "left")
         .withColumns({"number": parse_number("result_text"), "reportable": code("reportable_result")})
     )
     rules = {
@@ -77,4 +72,4 @@ def validate_results(spark: SparkSession, source: Source, output_dir: str | None
     """Quarantine the results that would break a report or silently fall out of it, and list them."""
     path = f"{output_dir or fresh_folder(spark, 'validation')}/checked_results"
     table = _store_checked(find_problems(open_tables(spark, source)), F.isnull("problems"), path)
-    return table.read([QUARANTINED]).select("result_id", "facility_id", "result_text", "problems")
+    return table.where(F.col("outcome") == QUARANTINED).select("result_id", "facility_id", "result_text", "problems")

@@ -1,67 +1,49 @@
-"""Carrying revisions into the stored map labels."""
+"""Carrying new results and revisions into the stored map labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelabels.concurrency import run_together
-from sitelabels.keys import LOCATION
 from sitelabels.operators.layout import CELL_COLUMNS
-from sitelabels.operators.revisions import apply_revisions
-from sitelabels.plans.core import stages
-from sitelabels.plans.reports.detects import detects_labels, list_detects
-from sitelabels.plans.reports.stored import STORED_COLUMNS, at_locations, label_table, replace_locations
-from sitelabels.sources.tables import LabTables, Source, open_tables
-from sitelabels.sources.versioned import VersionedTable
-from sitelabels.sources.workspace import fresh_folder, materialize
+from sitelabels.plans.loading.revisions import delivered_versions
+from sitelabels.plans.reports.stored import StoredLabels
+from sitelabels.sources.stored import PartitionedTable
+from sitelabels.sources.tables import Source, open_tables
+from sitelabels.sources.workspace import fresh_folder
 from sitelabels.spec import VOLATILES, ReportSpec
+from sitelabels.streaming.sinks import fold_stream
 
 
 def refresh_label_table(
     spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored detects report up to date with the revisions, and return the labels to redraw.
+    """Bring the stored detects report up to date with new results and revisions, and return the labels to redraw.
 
-    Only locations that a revision touches are laid out again. Without a stored table, the report over the
-    unrevised results is stored first. The redraw list is stored before the labels change, so a stop cannot
-    lose it; a refresh that finds nothing new leaves both as they are and returns that list again.
+    Only the files delivered since the last refresh are read, and only the locations that they touch are laid out
+    again. Without a stored table, the report over the unrevised results is stored first. The redraw list is stored
+    before the labels change, so a stop cannot lose it; a refresh that finds no new file returns that list again.
     """
     output_dir = output_dir or fresh_folder(spark, "labels")
     tables = open_tables(spark, source)
-    table, redraw = label_table(tables, output_dir, spec), VersionedTable(spark, f"{output_dir}/labels_to_redraw")
+    stored = StoredLabels(tables, output_dir, spec)
+    redraw = PartitionedTable(spark, f"{output_dir}/labels_to_redraw", "refresh_no")
 
-    def stored_labels() -> DataFrame:
-        if not table.exists():
-            table.replace(_labels_of(tables, spec))
-        return table.read()
+    def refresh(batch: DataFrame, refresh_no: int) -> None:
+        def list_changes(old: DataFrame, new: DataFrame) -> None:
+            # When a stopped refresh is repeated, the labels may have changed already; its first list stands.
+            if redraw.notes().get("refresh_no") != refresh_no:
+                changes = _label_changes(old, new).selectExpr("*", f"bigint({refresh_no}) AS refresh_no")
+                redraw.replace(changes, [refresh_no], refresh_no=refresh_no)
 
-    def revised_labels() -> tuple[DataFrame, DataFrame]:
-        locations = materialize(_touched_locations(tables))
-        revised = tables.substitute(results=apply_revisions(tables.raw("results"), tables.raw("result_revisions")))
-        return locations, _labels_of(revised.where_samples(lambda samples: at_locations(samples, locations)), spec)
+        if not stored.labels.exists():
+            stored.absorb(batch.where("revision_id IS NULL"))
+            batch = batch.where("revision_id IS NOT NULL")
+        stored.absorb(batch, list_changes)
+        refreshes.append(refresh_no)
 
-    old, (touched, new) = run_together(spark, [stored_labels, revised_labels])
-    changes = materialize(_label_changes(at_locations(old, touched), new))
-    if not (redraw.exists() and changes.isEmpty()):
-        redraw.replace(changes)
-        changed = changes.select(*LOCATION).distinct()
-        replace_locations(table, changed, at_locations(new, changed))
-    return redraw.read()
-
-
-def _labels_of(tables: LabTables, spec: ReportSpec) -> DataFrame:
-    return detects_labels(list_detects(stages.screened(tables, spec)), tables, spec).select(*STORED_COLUMNS)
-
-
-def _touched_locations(tables: LabTables) -> DataFrame:
-    """Every location that a revised result has belonged to, since an earlier refresh may have shown it there."""
-    test = ["test_id", "facility_id"]
-    revisions = tables.raw("result_revisions")
-    originals = tables.raw("results").join(revisions.select("result_id").distinct(), "result_id", "left_semi")
-    named_tests = originals.select(*test).union(revisions.select(*test)).distinct()
-    tests = tables.raw("tests").join(named_tests, test, "left_semi")
-    samples = tables.read("samples").join(tests, ["sample_id", "facility_id"])
-    return samples.select(*LOCATION).distinct()
+    refreshes: list[int] = []
+    fold_stream(delivered_versions(tables), output_dir, redraw, refresh, progress="refresh_progress")
+    return redraw.read(refreshes or [redraw.notes()["refresh_no"]]).drop("refresh_no")
 
 
 def _label_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,38 +1,37 @@
-"""The stored results table that revisions are merged into."""
+"""The stored results table that new results and revisions are merged into."""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelabels.operators.revisions import latest_versions, original_versions, revise_results, revised_versions
-from sitelabels.sources.bucketed import MIN_BUCKETS, BucketedTable, id_block
-from sitelabels.sources.versioned import VersionedTable
+from sitelabels.operators.revisions import latest_versions, revise_results
+from sitelabels.sources.ranged import RangedTable
+from sitelabels.sources.workspace import materialize
 
 
 class RevisedResults:
-    """Results in two parts: the originals, written once, and the latest version of each revised one.
+    """Two tables in `output_dir`, both by ranges of `result_id`.
 
-    Revisions touch a few results in almost every file. Keeping them apart, and letting them override the
-    originals on reading, makes a merge cost as much as the revisions and not as much as the whole table.
+    Attributes:
+        current: One row per surviving result, with the `revision_id` that decided it and when, `changed_at`.
+        withdrawals: The last deletion of each result, which keeps an older version that arrives late out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_count: int = MIN_BUCKETS) -> None:
-        self.originals = VersionedTable(spark, f"{path}/originals")
-        self.revised = BucketedTable(spark, f"{path}/revised", [id_block("result_id")], bucket_count)
-
-    def exists(self) -> bool:
-        return self.originals.exists()
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self.current = RangedTable(spark, f"{output_dir}/results", "result_id")
+        self.withdrawals = RangedTable(spark, f"{output_dir}/withdrawals", "result_id")
 
-    def create(self, results: DataFrame) -> None:
-        """Store the results as first delivered."""
-        self.originals.replace(results)
+    def merge(self, batch: DataFrame, **notes: Any) -> None:
+        """Merge a batch of versions. They may come in any order, and revisions may repeat."""
+        revisions = materialize(latest_versions(batch.where("revision_id IS NOT NULL")))
+        self.withdrawals.merge(revisions.where("is_deleted"), latest_versions)
+        withdrawn = self.withdrawals.read(self.withdrawals.ranges_of(batch)).join(batch, "result_id", "left_semi")
 
-    def merge(self, revisions: DataFrame, batch_id: int | None = None) -> None:
-        """Merge a batch of revisions in one commit. Batches may repeat and come in any order."""
-        notes = {} if batch_id is None else {"batch_id": batch_id}
-        self.revised.merge(revised_versions(revisions), latest_versions, **notes)
+        def with_batch(stored: DataFrame) -> DataFrame:
+            stored = stored.selectExpr("*", "false AS is_deleted")
+            revised = stored.where("revision_id IS NOT NULL").unionByName(revisions).unionByName(withdrawn)
+            return revise_results(stored.unionByName(batch).where("revision_id IS NULL"), latest_versions(revised))
 
-    def read(self) -> DataFrame:
-        """One row per surviving result, with the `revision_id` that decided it and when, `changed_at`."""
-        originals = original_versions(self.originals.read())
-        return revise_results(originals, self.revised.read() if self.revised.exists() else originals.limit(0))
+        self.current.update(batch, batch.drop("is_deleted"), with_batch, **notes)

@@ -11,29 +11,33 @@ from sitelabels.operators.hot_groups import number_rows
 from sitelabels.operators.revisions import apply_revisions, original_versions, revised_versions
 from sitelabels.plans.loading.revised_results import RevisedResults
 from sitelabels.plans.reports.detects import build_detects_report
-from sitelabels.sources.bucketed import bucket_count_for
-from sitelabels.sources.tables import Source, open_tables
-from sitelabels.sources.versioned import store_table
+from sitelabels.sources.tables import LabTables, Source, open_tables
+from sitelabels.sources.stored import store_table
 from sitelabels.sources.workspace import fresh_folder
 from sitelabels.spec import VOLATILES, ReportSpec
 from sitelabels.streaming.sinks import fold_stream
 
 
+def delivered_versions(tables: LabTables, files_per_batch: int | None = None) -> DataFrame:
+    """One stream of the versions in all result and revision files, as they are delivered."""
+    originals = original_versions(tables.stream("results", files_per_batch))
+    return originals.unionByName(revised_versions(tables.stream("result_revisions", files_per_batch)))
+
+
 def merge_result_revisions(
     spark: SparkSession, source: Source, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Merge the delivered revision files into a stored results table, batch by batch, and return that table.
+    """Merge newly delivered results and revisions into a stored results table, and return that table.
 
-    The first run stores the results. Each batch is committed on its own, so a stopped run leaves the earlier
-    table readable, and the next one with the same `output_dir` takes up the remaining files.
+    Each batch of files rewrites only the ranges of ids that it touches. A stopped run leaves the earlier table
+    readable, and the next one with the same `output_dir` takes up the remaining files.
     """
     output_dir = output_dir or fresh_folder(spark, "merged-results")
     tables = open_tables(spark, source)
-    stored = RevisedResults(spark, f"{output_dir}/results", bucket_count_for(tables, "result_revisions"))
-    if not stored.exists():
-        stored.create(tables.raw("results"))
-    fold_stream(tables.stream("result_revisions", files_per_batch), output_dir, stored.revised, stored.merge)
-    return stored.read()
+    stored = RevisedResults(spark, output_dir)
+    versions = delivered_versions(tables, files_per_batch)
+    fold_stream(versions, output_dir, stored.current, lambda batch, batch_id: stored.merge(batch, batch_id=batch_id))
+    return stored.current.read()
 
 
 def result_history(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

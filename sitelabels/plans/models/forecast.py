@@ -17,7 +17,7 @@ from sitelabels.keys import SERIES
 from sitelabels.operators.logistic import fit_logistic
 from sitelabels.plans.core import stages
 from sitelabels.sources.tables import Source, open_tables
-from sitelabels.sources.versioned import store_table
+from sitelabels.sources.stored import store_table
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import WATER, ReportSpec
 

@@ -13,7 +13,7 @@ from sitelabels.operators.clustering import fit_clusters
 from sitelabels.operators.factorization import fit_profiles, unmix
 from sitelabels.plans.core import stages
 from sitelabels.sources.tables import LabTables, Source, collect_catalogue, open_tables
-from sitelabels.sources.versioned import store_table
+from sitelabels.sources.stored import store_table
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import VOLATILES, ReportSpec
 

@@ -9,9 +9,9 @@ from sitelabels.concurrency import run_together
 from sitelabels.functions.labels import NO_DETECTIONS
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.detects import detects_labels, list_detects
-from sitelabels.sources.label_tables import read_point_features, write_point_features
+from sitelabels.sources.label_tables import read_point_features, write_json_lines, write_point_features
 from sitelabels.sources.tables import Source, open_tables
-from sitelabels.sources.workspace import fresh_folder
+from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import VOLATILES, ReportSpec
 
 
@@ -39,15 +39,16 @@ def export_map_callouts(
 ) -> DataFrame:
     """Export the labels as GeoJSON points with multi-line callouts, and return the features as read back.
 
-    Features go to `features` in a new `output_dir`; labels that lack a coordinate are listed in `unplaced`.
+    Features go to `features` in `output_dir`, and labels that lack a coordinate are listed in `unplaced`. A second
+    run replaces both.
     """
     output_dir = output_dir or fresh_folder(spark, "callouts")
     tables = open_tables(spark, source)
-    callouts = compose_callouts(detects_labels(list_detects(stages.screened(tables, spec)), tables, spec))
+    callouts = materialize(compose_callouts(detects_labels(list_detects(stages.screened(tables, spec)), tables, spec)))
     placed = F.expr("x_coord IS NOT NULL AND y_coord IS NOT NULL")
     writes = [
         lambda: write_point_features(callouts.where(placed), f"{output_dir}/features"),
-        lambda: callouts.where(~placed).write.json(f"{output_dir}/unplaced", ignoreNullFields=False),
+        lambda: write_json_lines(callouts.where(~placed), f"{output_dir}/unplaced"),
     ]
     run_together(spark, writes)
     properties = callouts.drop("x_coord", "y_coord").schema

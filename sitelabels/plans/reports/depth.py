@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.functions.labels import format_sample_dates, label_depth_intervals
 from sitelabels.keys import LOCATION
 from sitelabels.operators.hot_groups import number_rows
-from sitelabels.operators.layout import LabelStyle, assign_depth_slots, slot_entry
+from sitelabels.operators.layout import LabelStyle, assign_depth_slots, list_slots, slot_entry
 from sitelabels.operators.selection import filter_sample_types
 from sitelabels.plans.core import stages
-from sitelabels.plans.reports.report import LabelReport, long_table
+from sitelabels.plans.reports.report import LabelReport, long_table, traced_details
 from sitelabels.sources.label_tables import write_label_table
 from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import materialize
@@ -36,11 +36,11 @@ DEPTH_STYLE = LabelStyle(
 )
 
 
-def depth_label_rows(screened: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def depth_label_rows(screened: DataFrame, scope: Sequence[str] = (), carry: Sequence[Column | str] = ()) -> DataFrame:
     """One label row per location, task, sample type, day, unit and depth interval."""
     entries = screened.withColumns(
         {
-            "entry": slot_entry(),
+            "entry": slot_entry(carry=carry),
             "units": F.col("result_unit"),
             "sample_date": F.expr("CAST(sample_date AS DATE)"),
             "sample_depth": label_depth_intervals("start_depth", "end_depth"),
@@ -78,8 +78,8 @@ def depth_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = VAP
 def depth_long_table(spark: SparkSession, source: Source, spec: ReportSpec = VAPORS) -> DataFrame:
     """The depth report before pivoting: which result won each slot of each row."""
     tables = open_tables(spark, source)
-    rows = depth_label_rows(stages.screened(tables, spec.prefix_by_default()))
-    return long_table(rows, stages.positions_of(tables, spec), DEPTH_STYLE, spec.method_group)
+    rows = depth_label_rows(stages.screened(tables, spec.prefix_by_default()), carry=traced_details())
+    return long_table(list_slots(rows), stages.positions_of(tables, spec), DEPTH_STYLE, tables, spec)
 
 
 def depth_interval_labels(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.functions.labels import NO_VALUE
-from sitelabels.operators.layout import LabelStyle, align_locations, assign_slots, pivot_slots, report_units, slot_entry
+from sitelabels.operators.layout import (
+    LabelStyle,
+    align_locations,
+    assign_slots,
+    number_slots,
+    pivot_slots,
+    report_units,
+    slot_entry,
+)
 from sitelabels.operators.nondetects import all_nd_samples, detect_tallies, is_clean, placeholder_rows
 from sitelabels.operators.selection import is_validated
 from sitelabels.plans.core import stages
-from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport, format_headers, long_table
+from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport, format_headers, long_table, traced_details
 from sitelabels.sources.label_tables import write_label_table
 from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import materialize
@@ -57,6 +65,13 @@ def detects_label_rows(entries: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return rows_by_unit(placeholder_rows(samples, is_clean()))
 
 
+def detects_slots(screened: DataFrame, name: str = "chemical_name") -> DataFrame:
+    """One row per detect with its slot, and a placeholder for each clean primary sample, ready for `long_table`."""
+    entries = screened.withColumn("entry", F.when(F.col("detected"), slot_entry(name, traced_details())))
+    slots = number_slots(entries, SAMPLE_HEADER).where(~F.col("is_placeholder") | is_clean())
+    return slots.withColumn("units", F.expr(f"IF(is_placeholder, '{NO_VALUE}', entry.result_unit)"))
+
+
 def detects_labels(entries: DataFrame, tables: LabTables, spec: ReportSpec) -> DataFrame:
     """The report's rows, each with only as many cells as it needs, so that none depends on another location."""
     aligned = align_locations(materialize(detects_label_rows(entries)), stages.positions_of(tables, spec))
@@ -90,8 +105,8 @@ def detects_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = V
 def detects_long_table(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
     """The detects report before pivoting: which result fills which slot, and which samples get a placeholder."""
     tables = open_tables(spark, source)
-    rows = detects_label_rows(list_detects(stages.screened(tables, spec)))
-    return long_table(rows, stages.positions_of(tables, spec), DETECTS_STYLE, spec.method_group)
+    slots = detects_slots(stages.screened(tables, spec))
+    return long_table(slots, stages.positions_of(tables, spec), DETECTS_STYLE, tables, spec)
 
 
 def validated_detects_report(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
@@ -99,20 +114,20 @@ def validated_detects_report(spark: SparkSession, source: Source, spec: ReportSp
     return build_detects_report(open_tables(spark, source), spec, validated_only=True).cells("withheld_detects")
 
 
-def _tallied_samples(tables: LabTables, spec: ReportSpec) -> DataFrame:
+def _tallied_samples(selected: DataFrame) -> DataFrame:
     keys = [name for name in SAMPLE_HEADER if name != "sample_date"]
-    return stages.selected(tables, spec).groupBy(*keys).agg(*detect_tallies())
+    return selected.groupBy(*keys).agg(*detect_tallies())
 
 
 def detected_samples(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
     """The samples in which at least one member of the group was detected."""
-    found = _tallied_samples(open_tables(spark, source), spec).where("detect_count > 0")
+    found = _tallied_samples(stages.selected(open_tables(spark, source), spec).where("detected"))
     return found.select("sample_id", "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "detect_count")
 
 
 def clean_sample_status(spark: SparkSession, source: Source, spec: ReportSpec = RELEASED_VOLATILES) -> DataFrame:
     """The primary samples in which nothing was found, with the status text that their validation allows."""
-    clean = all_nd_samples(_tallied_samples(open_tables(spark, source), spec), spec.show_unvalidated)
+    clean = all_nd_samples(_tallied_samples(stages.selected(open_tables(spark, source), spec)), spec.show_unvalidated)
     return clean.select(
         "sample_id", "status", "facility_id", "task_code", "sys_sample_code", "sys_loc_code", "nondetect_count"
     )

@@ -23,15 +23,23 @@ _PRINTED_COLUMNS = f"""
 grp_name AS mth_grp_name, CASE sample_type_code WHEN 'FD' THEN '(dup)' ELSE 'primary' END AS sample_type
 """
 
+_TASKS = f"""
+SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY task_code)::INT AS task_id
+FROM (SELECT DISTINCT facility_id, {code("task_code")} AS task_code FROM samples WHERE task_code IS NOT NULL)
+"""
+
 
 def _long(long_rows: str, header: str) -> str:
     """One of the long rows for each header and slot, with no result columns for a placeholder."""
     columns = "result_id cas_rn chemical_name result_label value_cell level_cell detected exceeds".split()
+    columns += ["reporting_qualifier", "interpreted_qualifiers", "action_level_unit"]
     return f"""
-SELECT {header}, slot::INT AS slot, {", ".join(f"CASE WHEN slot > 0 THEN {name} END AS {name}" for name in columns)},
+SELECT {header}, task_id, slot::INT AS slot,
+       {", ".join(f"CASE WHEN slot > 0 THEN {name} END AS {name}" for name in columns)},
        slot IS NULL AS is_placeholder
 FROM (
-    SELECT * REPLACE (shown_name AS chemical_name) FROM (SELECT {_PRINTED_COLUMNS} FROM ({long_rows}))
+    SELECT * REPLACE (shown_name AS chemical_name), IF(level_cell = 'NL', NULL, result_unit) AS action_level_unit
+    FROM (SELECT {_PRINTED_COLUMNS} FROM ({long_rows})) JOIN ({_TASKS}) USING (facility_id, task_code)
     QUALIFY row_number() OVER (PARTITION BY {header}, slot ORDER BY {_SEVERE_FIRST}) = 1
 )
 """
@@ -167,10 +175,7 @@ FRACTION_REPORT_SQL = _wide(_fraction_long_rows("'Y'"), _FRACTION_HEADER, pad_la
 FRACTION_REPORT_WITH_NONDETECTS_SQL = _wide(_fraction_long_rows("'Y', 'N'"), _FRACTION_HEADER, pad_labels=True)
 
 FRACTION_LONG_TABLE_SQL = f"""
-WITH tasks AS (
-    SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY task_code)::INT AS task_id
-    FROM (SELECT DISTINCT facility_id, {code("task_code")} AS task_code FROM samples WHERE task_code IS NOT NULL)
-)
+WITH tasks AS ({_TASKS})
 SELECT sample_id, result_id, facility_id, grp_name AS mth_grp_name, task_code, task_id, sys_sample_code, sys_loc_code,
        sample_type_code, start_depth, strftime(sample_date, '%m/%d/%Y') AS sample_date,
        {doubles("x_coord", "y_coord")}, slot::INT AS slot, fraction, chemical_name, cas_rn, result_label,

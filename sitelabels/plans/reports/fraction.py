@@ -12,15 +12,22 @@ from sitelabels.concurrency import run_together
 from sitelabels.functions.labels import NO_VALUE, format_sample_dates
 from sitelabels.functions.numbers import as_double
 from sitelabels.keys import LOCATION
-from sitelabels.operators.layout import LabelStyle, assign_slots, list_slots, report_units, slot_entry, split_fractions
+from sitelabels.operators.layout import (
+    LabelStyle,
+    assign_slots,
+    list_slots,
+    number_slots,
+    report_units,
+    slot_entry,
+    split_fractions,
+)
 from sitelabels.operators.nondetects import placeholder_rows
 from sitelabels.operators.results import join_coordinates
-from sitelabels.operators.selection import join_tasks, number_tasks, select_tasks
 from sitelabels.plans.core import stages
-from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport
+from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport, with_task_ids
 from sitelabels.sources.label_tables import write_label_table
 from sitelabels.sources.tables import LabTables, Source, open_tables
-from sitelabels.sources.versioned import store_table
+from sitelabels.sources.stored import store_table
 from sitelabels.sources.workspace import materialize
 from sitelabels.spec import FUELS, ReportSpec
 
@@ -58,21 +65,59 @@ _ROSTER_COLUMNS = [
 ]
 
 
+def _list_results(screened: DataFrame, detects_only: Column) -> DataFrame:
+    listed = F.col("detected") | (~detects_only & F.expr("detect_flag = 'N'"))
+    details = [as_double("result_value"), as_double("action_level"), "reporting_qualifier", "interpreted_qualifiers"]
+    return screened.withColumn("entry", F.when(listed, slot_entry(carry=["fraction", *details])))
+
+
+def _place(rows: DataFrame, places: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return rows.join(places.withColumn("on_roster", F.lit(True)), [*scope, *LOCATION], "left")
+
+
 def fraction_samples(
     screened: DataFrame, places: DataFrame, detects_only: Column, scope: Sequence[str] = ()
 ) -> DataFrame:
     """One row per sample with its listed results. One without any stays only if it can be put on the map."""
-    listed = F.col("detected") | (~detects_only & F.expr("detect_flag = 'N'"))
-    details = [as_double("result_value"), as_double("action_level"), "reporting_qualifier", "interpreted_qualifiers"]
-    entries = screened.withColumn("entry", F.when(listed, slot_entry(carry=["fraction", *details])))
-    samples = assign_slots(entries, [*SAMPLE_HEADER, "matrix_code", "start_depth", *scope])
-    placed = samples.join(places.withColumn("on_roster", F.lit(True)), [*scope, *LOCATION], "left")
+    keys = [*SAMPLE_HEADER, "matrix_code", "start_depth", *scope]
+    placed = _place(assign_slots(_list_results(screened, detects_only), keys), places, scope)
     return placeholder_rows(placed, F.col("on_roster"), len(PLACEHOLDER_ANALYTE), len(NO_VALUE))
 
 
 def fraction_label_rows(samples: DataFrame) -> DataFrame:
-    """One label row per fraction and unit of each row from `fraction_samples`."""
-    return report_units(split_fractions(samples.drop("x_coord", "y_coord")))
+    """One label row per fraction and unit of each row from `fraction_samples`, which has its coordinates."""
+    return report_units(split_fractions(samples))
+
+
+def _long_table(slots: DataFrame, tables: LabTables, spec: ReportSpec) -> DataFrame:
+    return with_task_ids(slots, tables, spec).select(
+        "sample_id",
+        "entry.result_id",
+        "facility_id",
+        F.lit(spec.method_group).alias("mth_grp_name"),
+        "task_code",
+        "task_id",
+        "sys_sample_code",
+        "sys_loc_code",
+        "sample_type_code",
+        "start_depth",
+        format_sample_dates("sample_date").alias("sample_date"),
+        as_double("x_coord"),
+        as_double("y_coord"),
+        "slot",
+        "entry.fraction",
+        F.coalesce("entry.name", F.lit(PLACEHOLDER_ANALYTE)).alias("chemical_name"),
+        F.coalesce("entry.cas_rn", F.lit(PLACEHOLDER_ANALYTE)).alias("cas_rn"),
+        F.when(F.isnull("entry"), NO_VALUE).otherwise(F.col("entry.label")).alias("result_label"),
+        "entry.result_value",
+        "entry.result_unit",
+        "entry.action_level",
+        "entry.detected",
+        F.expr("coalesce(entry.exceeds, false) AS exceeds"),
+        "entry.reporting_qualifier",
+        "entry.interpreted_qualifiers",
+        "is_placeholder",
+    )
 
 
 @dataclass(frozen=True)
@@ -89,52 +134,17 @@ class FractionReport:
 
     def long_table(self) -> DataFrame:
         """One row per listed result with its slot and unpadded label, and one per placeholder."""
-        tasks = number_tasks(select_tasks(self.tables.read("samples"), self.spec.tasks))
-        return list_slots(split_fractions(join_tasks(self.samples, tasks))).select(
-            "sample_id",
-            "entry.result_id",
-            "facility_id",
-            F.lit(self.spec.method_group).alias("mth_grp_name"),
-            "task_code",
-            "task_id",
-            "sys_sample_code",
-            "sys_loc_code",
-            "sample_type_code",
-            "start_depth",
-            format_sample_dates("sample_date").alias("sample_date"),
-            as_double("x_coord"),
-            as_double("y_coord"),
-            "slot",
-            "entry.fraction",
-            F.coalesce("entry.name", F.lit(PLACEHOLDER_ANALYTE)).alias("chemical_name"),
-            F.coalesce("entry.cas_rn", F.lit(PLACEHOLDER_ANALYTE)).alias("cas_rn"),
-            F.when(F.isnull("entry"), NO_VALUE).otherwise(F.col("entry.label")).alias("result_label"),
-            "entry.result_value",
-            "entry.result_unit",
-            "entry.action_level",
-            "entry.detected",
-            F.expr("coalesce(entry.exceeds, false) AS exceeds"),
-            "entry.reporting_qualifier",
-            "entry.interpreted_qualifiers",
-            "is_placeholder",
-        )
+        return _long_table(list_slots(split_fractions(self.samples)), self.tables, self.spec)
 
     def labels(self) -> LabelReport:
         """The wide report."""
-        places = stages.positions_of(self.tables, self.spec)
-        return LabelReport.lay_out(fraction_label_rows(self.samples), places, FRACTION_STYLE, self.spec.method_group)
-
-
-def _plan_fraction_report(tables: LabTables, spec: ReportSpec) -> FractionReport:
-    tables = tables.for_facility(spec.facility_id)
-    screened, places = stages.screened(tables, spec.prefix_by_default()), stages.positions_of(tables, spec)
-    return FractionReport(tables, spec, fraction_samples(screened, places, F.lit(spec.detects_only)))
+        return LabelReport.lay_out(fraction_label_rows(self.samples), None, FRACTION_STYLE, self.spec.method_group)
 
 
 def build_fraction_report(tables: LabTables, spec: ReportSpec = FUELS) -> FractionReport:
     """Read the results once, for a caller who wants several of the report's outputs."""
-    report = _plan_fraction_report(tables, spec)
-    return replace(report, samples=materialize(report.samples))
+    screened, places = stages.screened(tables, spec.prefix_by_default()), stages.positions_of(tables, spec)
+    return FractionReport(tables, spec, materialize(fraction_samples(screened, places, F.lit(spec.detects_only))))
 
 
 def fraction_report(
@@ -170,7 +180,11 @@ def fraction_flat_table(spark: SparkSession, source: Source, spec: ReportSpec =
 
 def fraction_long_table(spark: SparkSession, source: Source, spec: ReportSpec = FUELS) -> DataFrame:
     """The fraction report before pivoting: labelled, slotted results, and placeholders for samples without any."""
-    return _plan_fraction_report(open_tables(spark, source), spec).long_table()
+    tables = open_tables(spark, source)
+    entries = _list_results(stages.screened(tables, spec.prefix_by_default()), F.lit(spec.detects_only))
+    slots = number_slots(entries, [*SAMPLE_HEADER, "start_depth"], by_fraction=True)
+    placed = _place(slots, stages.positions_of(tables, spec))
+    return _long_table(placed.where("on_roster OR NOT is_placeholder"), tables, spec)
 
 
 def sample_roster(spark: SparkSession, source: Source, spec: ReportSpec = FUELS) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelabels.functions.labels import format_sample_dates, label_sample_type
+from sitelabels.keys import LOCATION
+from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.layout import (
     CELL_COLUMNS,
     LabelStyle,
@@ -15,11 +17,12 @@ from sitelabels.operators.layout import (
     fill_slots,
     flatten_slots,
     highest_slot,
-    list_slots,
     order_report,
     pivot_slots,
 )
-from sitelabels.operators.results import join_coordinates
+from sitelabels.operators.selection import join_tasks, number_tasks, select_tasks
+from sitelabels.sources.tables import LabTables
+from sitelabels.spec import ReportSpec
 
 # What a label says about its sample. The id comes first, which keeps sorting by these columns cheap.
 SAMPLE_HEADER = [
@@ -47,10 +50,24 @@ def format_headers(rows: DataFrame, method_group: str) -> DataFrame:
     )
 
 
-def long_table(label_rows: DataFrame, places: DataFrame, style: LabelStyle, method_group: str) -> DataFrame:
+def traced_details() -> list[Column | str]:
+    """What the entries of a `long_table` carry besides their cells."""
+    level_unit = F.expr("IF(action_level IS NULL, NULL, result_unit) AS action_level_unit")
+    return ["reporting_qualifier", "interpreted_qualifiers", level_unit]
+
+
+def with_task_ids(rows: DataFrame, tables: LabTables, spec: ReportSpec) -> DataFrame:
+    """Add `task_id`, the place of each row's task among the spec's tasks at its facility."""
+    samples = tables.for_facility(spec.facility_id).read("samples")
+    return join_tasks(rows, number_tasks(select_tasks(samples, spec.tasks)))
+
+
+def long_table(slots: DataFrame, places: DataFrame, style: LabelStyle, tables: LabTables, spec: ReportSpec) -> DataFrame:
     """A report with one unpadded row per filled slot or placeholder, which traces each cell back to its result."""
-    return list_slots(format_headers(join_coordinates(label_rows, places), method_group)).selectExpr(
+    placed = join_back(with_task_ids(slots, tables, spec), places, LOCATION, "left")
+    return format_headers(placed, spec.method_group).selectExpr(
         *style.header,
+        "task_id",
         "slot",
         "entry.result_id",
         "entry.cas_rn",
@@ -60,6 +77,9 @@ def long_table(label_rows: DataFrame, places: DataFrame, style: LabelStyle, meth
         "entry.level AS level_cell",
         "entry.detected",
         "entry.exceeds",
+        "entry.reporting_qualifier",
+        "entry.interpreted_qualifiers",
+        "entry.action_level_unit",
         "is_placeholder",
     )
 
@@ -74,7 +94,9 @@ class LabelReport:
     slot_count: int
 
     @classmethod
-    def lay_out(cls, label_rows: DataFrame, places: DataFrame, style: LabelStyle, method_group: str) -> LabelReport:
+    def lay_out(
+        cls, label_rows: DataFrame, places: DataFrame | None, style: LabelStyle, method_group: str
+    ) -> LabelReport:
         """Measure and align label rows. They are read three times, so they should be materialised."""
         slot_count = label_rows.agg(highest_slot()).first()[0]
         return cls(align_locations(label_rows, places), style, method_group, slot_count)

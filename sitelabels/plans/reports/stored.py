@@ -1,4 +1,4 @@
-"""The detects report as a stored table that is updated location by location.
+"""The detects report as a stored table that follows both new results and revisions, location by location.
 
 Rows are stored with only as many cells as they need and are widened on reading. A sample that raises the
 report's number of slots therefore rewrites its own location and no other.
@@ -6,41 +6,88 @@ report's number of slots therefore rewrites its own location and no other.
 
 from __future__ import annotations
 
-from typing import Any
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sitelabels.keys import LOCATION
 from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.layout import CELL_COLUMNS, fill_slots, highest_slot
-from sitelabels.plans.reports.detects import DETECTS_STYLE
-from sitelabels.sources.bucketed import BucketedTable, bucket_count_for
+from sitelabels.operators.revisions import latest_versions
+from sitelabels.plans.core import stages
+from sitelabels.plans.reports.detects import DETECTS_STYLE, detects_labels, list_detects
+from sitelabels.plans.reports.report import SAMPLE_HEADER
+from sitelabels.sources.ranged import RangedTable
 from sitelabels.sources.tables import LabTables
+from sitelabels.sources.workspace import materialize
 from sitelabels.spec import VOLATILES, ReportSpec
 
 STORED_COLUMNS = [*DETECTS_STYLE.header, *CELL_COLUMNS, "is_placeholder"]
 
+# A site's locations have neighbouring keys, so a delivery for one site touches few ranges, yet a large site splits.
+_LOCATION_KEY = "shiftleft(xxhash64(facility_id), 32) | shiftrightunsigned(xxhash64(sys_loc_code), 32)"
+_VERSION = ["result_id", "revision_id", "changed_at"]
 
-def label_table(tables: LabTables, output_dir: str, spec: ReportSpec = VOLATILES) -> BucketedTable:
-    """The spec's stored report in `output_dir`, which need not exist yet."""
-    bucket_count = bucket_count_for(tables, "results")
-    return BucketedTable(tables.spark, f"{output_dir}/labels", LOCATION, bucket_count, made_with=repr(spec))
 
+class StoredLabels:
+    """The report in `output_dir`, with what is needed to update it without reading earlier deliveries again.
 
-def at_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """The rows of the given locations, among which a facility's null location counts as one."""
-    return join_back(rows, locations, LOCATION, "left_semi")
+    Attributes:
+        labels: The report's rows.
+        entries: The current results behind them, non-detects included.
+        versions: Every revision and every reported original that has arrived, and where each would be shown.
+    """
+
+    def __init__(self, tables: LabTables, output_dir: str, spec: ReportSpec = VOLATILES) -> None:
+        self.tables, self.spec = tables, spec
+        self.labels = RangedTable(tables.spark, f"{output_dir}/labels", _LOCATION_KEY, repr(spec))
+        self.entries = RangedTable(tables.spark, f"{output_dir}/label_entries", _LOCATION_KEY, repr(spec))
+        self.versions = RangedTable(tables.spark, f"{output_dir}/label_versions", "result_id", repr(spec))
+
+    def read(self) -> DataFrame:
+        """The stored table as the detects report."""
+        rows = self.labels.read()
+        slot_count = rows.agg(highest_slot("chem_cells")).first()[0]
+        return fill_slots(rows, slot_count).select(*DETECTS_STYLE.header, *CELL_COLUMNS)
+
+    def absorb(self, batch: DataFrame, announce: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+        """Lay out anew the locations that a batch of versions touches. Batches may repeat and come in any order.
+
+        `announce` is shown the old and the new labels of those locations before the table changes.
+        """
+        screened = stages.screened(self.tables.substitute(results=batch.where("NOT is_deleted")), self.spec)
+        listed = list_detects(screened).select(*_VERSION, *SAMPLE_HEADER, "entry", "detect_flag", "validated_yn")
+        arrived = materialize(listed)
+        known = self._all_versions(batch, arrived)
+        touched = materialize(known.where("shown_at IS NOT NULL").select("shown_at.*").distinct())
+        deciding = latest_versions(known.where("revision_id IS NOT NULL").select(*_VERSION))
 
+        def with_current_versions(stored: DataFrame) -> DataFrame:
+            both = stored.unionByName(arrived)
+            judged = both.join(deciding.selectExpr("result_id", "revision_id AS deciding_id"), "result_id", "left")
+            current = judged.where("deciding_id IS NULL OR revision_id = deciding_id")
+            return current.drop("deciding_id").distinct()
 
-def replace_locations(table: BucketedTable, locations: DataFrame, labels: DataFrame, **notes: Any) -> None:
-    """Make `labels` the only rows of the given locations, in one commit."""
-    buckets = table.buckets_of(locations)
-    others = join_back(table.read(buckets), locations, LOCATION, "left_anti")
-    table.replace(others.unionByName(labels), buckets, **notes)
+        entries = self.entries.update(touched, arrived, with_current_versions)
+        new = detects_labels(_at_locations(entries, touched), self.tables, self.spec).select(*STORED_COLUMNS)
 
+        def with_new_labels(stored: DataFrame) -> DataFrame:
+            if announce is not None:
+                announce(_at_locations(stored, touched), new)
+            return join_back(stored, touched, LOCATION, "left_anti").unionByName(new)
 
-def read_labels(table: BucketedTable) -> DataFrame:
-    """The stored table as the detects report."""
-    rows = table.read()
-    slot_count = rows.agg(highest_slot("chem_cells")).first()[0]
-    return fill_slots(rows, slot_count).select(*DETECTS_STYLE.header, *CELL_COLUMNS)
+        self.labels.update(touched, new, with_new_labels)
+
+    def _all_versions(self, batch: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Record the batch, and return every known version of its results."""
+        shown = arrived.select(*_VERSION, F.struct(*LOCATION).alias("shown_at"))
+        new = shown.unionByName(batch.where("revision_id IS NOT NULL").select(*_VERSION), allowMissingColumns=True)
+        new = materialize(new.distinct())
+        stored = self.versions.update(new, new, lambda earlier: earlier.unionByName(new).distinct())
+        return stored.join(new, "result_id", "left_semi")
+
+
+def _at_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of the given locations, among which a facility's null location counts as one."""
+    return join_back(rows, locations, LOCATION, "left_semi")

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelabels.functions.labels import ALL_NONDETECT, DATE_FORMAT, clip_text
-from sitelabels.operators.layout import LabelStyle, assign_slots, nest_slots, order_report, slot_entry
+from sitelabels.functions.labels import ALL_NONDETECT, clip_text
+from sitelabels.operators.layout import LabelStyle, assign_slots, nest_slots, slot_entry
 from sitelabels.operators.nondetects import detect_tallies, is_clean, nd_statuses, placeholder_rows
-from sitelabels.operators.results import join_locations, join_subfacility
+from sitelabels.operators.results import join_subfacility, name_places
 from sitelabels.operators.selection import analyte_display_name, filter_fraction, name_members
 from sitelabels.plans.core import stages
-from sitelabels.plans.reports.detects import rows_by_unit
+from sitelabels.plans.reports.detects import detects_slots, rows_by_unit
 from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport, long_table
-from sitelabels.sources.label_tables import read_label_table, write_label_table
+from sitelabels.sources.label_tables import write_label_table
 from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import AROMATICS, ReportSpec
@@ -44,9 +44,7 @@ SUBFACILITY_STYLE = LabelStyle(
 )
 
 
-def subfacility_label_rows(
-    named: DataFrame, tables: LabTables, show_unvalidated: bool = True, scope: Sequence[str] = ()
-) -> DataFrame:
+def subfacility_label_rows(named: DataFrame, show_unvalidated: bool = True, scope: Sequence[str] = ()) -> DataFrame:
     """Label rows of one fraction's screened results, which carry a `display_name`.
 
     A placeholder's status text is never shown, yet the labels of its location leave room for it.
@@ -54,23 +52,31 @@ def subfacility_label_rows(
     entries = named.withColumn("entry", F.when(F.col("detected"), slot_entry("display_name")))
     samples = assign_slots(entries, [*SAMPLE_HEADER, *scope], *detect_tallies())
     status_width = F.array_max(F.transform(nd_statuses(show_unvalidated)["status"], lambda text: F.length(text)))
-    rows = rows_by_unit(placeholder_rows(samples, is_clean(), len(ALL_NONDETECT), status_width))
-    rows = join_subfacility(join_locations(rows, tables.read("locations")), tables.lookup("subfacilities"))
-    return rows.withColumn("location_name", clip_text("loc_name", LOCATION_NAME_WIDTH)).drop("loc_name")
+    return rows_by_unit(placeholder_rows(samples, is_clean(), len(ALL_NONDETECT), status_width))
+
+
+def subfacility_places(named_places: DataFrame, tables: LabTables) -> DataFrame:
+    """Give rows from `name_places` the `location_name` and `subfacility_name` that the report prints."""
+    places = join_subfacility(named_places, tables.lookup("subfacilities"))
+    return places.withColumn("location_name", clip_text("loc_name", LOCATION_NAME_WIDTH)).drop("loc_name")
+
+
+def _places(tables: LabTables, spec: ReportSpec) -> DataFrame:
+    tables = tables.for_facility(spec.facility_id)
+    return subfacility_places(name_places(stages.positions_of(tables, spec), tables.read("locations")), tables)
 
 
-def _label_rows(tables: LabTables, spec: ReportSpec) -> DataFrame:
+def _named_results(tables: LabTables, spec: ReportSpec) -> DataFrame:
     tables = tables.for_facility(spec.facility_id)
     names = name_members(stages.members_of(tables, spec), tables.lookup("analytes")).distinct()
     one_fraction = filter_fraction(stages.screened(tables, spec), F.lit(spec.fraction))
-    named = analyte_display_name(one_fraction, tables.broadcast_if_small(names, "method_groups"))
-    return subfacility_label_rows(named, tables, spec.show_unvalidated)
+    return analyte_display_name(one_fraction, tables.broadcast_if_small(names, "method_groups"))
 
 
 def build_subfacility_report(tables: LabTables, spec: ReportSpec = AROMATICS) -> LabelReport:
     """Compute the subfacility report without storing it."""
-    rows = materialize(_label_rows(tables, spec))
-    return LabelReport.lay_out(rows, stages.positions_of(tables, spec), SUBFACILITY_STYLE, spec.method_group)
+    rows = materialize(subfacility_label_rows(_named_results(tables, spec), spec.show_unvalidated))
+    return LabelReport.lay_out(rows, _places(tables, spec), SUBFACILITY_STYLE, spec.method_group)
 
 
 def subfacility_report(
@@ -79,18 +85,19 @@ def subfacility_report(
     """Store the labels of one fraction's detects for other readers, and return them as read back.
 
     Analytes go by their group's names, and a clean primary sample reads `All ND`. A second run with the same
-    `output_dir` replaces the table.
+    `output_dir` replaces the table. Its files, taken by name, hold the rows by area, task, location and date.
     """
     path = f"{output_dir or fresh_folder(spark, 'report')}/subfacility_labels"
-    write_label_table(build_subfacility_report(open_tables(spark, source), spec).flat(), path)
-    stored = nest_slots(read_label_table(spark, path))
-    # The files are sorted, but Spark reads them in order of size.
-    dated = stored.withColumn("sample_day", F.try_to_date("sample_date", DATE_FORMAT))
-    return order_report(dated, SUBFACILITY_STYLE.order).drop("sample_day")
+    return nest_slots(write_label_table(subfacility_flat_table(spark, source, spec), path))
+
+
+def subfacility_flat_table(spark: SparkSession, source: Source, spec: ReportSpec = AROMATICS) -> DataFrame:
+    """The subfacility report with six numbered columns per slot, sorted and ready to join to a map layer."""
+    return build_subfacility_report(open_tables(spark, source), spec).flat()
 
 
 def subfacility_long_table(spark: SparkSession, source: Source, spec: ReportSpec = AROMATICS) -> DataFrame:
     """The subfacility report before pivoting: which result fills which slot, under which name."""
     tables = open_tables(spark, source)
-    places = stages.positions_of(tables, spec)
-    return long_table(_label_rows(tables, spec), places, SUBFACILITY_STYLE, spec.method_group)
+    slots = detects_slots(_named_results(tables, spec), "display_name")
+    return long_table(slots, _places(tables, spec), SUBFACILITY_STYLE, tables, spec)

@@ -1,39 +1,41 @@
 """Running all saved report requests together.
 
 The requests are joined to the data rather than looped over, so one pass over the results serves hundreds of
-one kind. Only the final write is done per request, because each report has its own number of columns.
+them. Only the final write is done per request, because each report has its own number of columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+import time
+import uuid
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched
 from operator import attrgetter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.concurrency import run_together
-from sitelabels.keys import LOCATION
+from sitelabels.keys import LOCATION, MEMBER
 from sitelabels.operators.layout import align_locations, highest_slot
-from sitelabels.operators.results import cast_coordinates, convert_results
+from sitelabels.operators.results import cast_coordinates, convert_results, name_places
 from sitelabels.operators.screening import flag_exceedances, join_screening_levels, screening_levels
-from sitelabels.operators.selection import analyte_display_name, filter_fraction, filter_sample_types
+from sitelabels.operators.selection import analyte_display_name, filter_fraction, filter_sample_types, is_reportable
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.depth import DEPTH_STYLE, depth_label_rows
 from sitelabels.plans.reports.detects import DETECTS_STYLE, detects_label_rows, list_detects
 from sitelabels.plans.reports.fraction import FRACTION_STYLE, fraction_label_rows, fraction_samples
-from sitelabels.plans.reports.report import LabelReport
-from sitelabels.plans.reports.subfacility import SUBFACILITY_STYLE, subfacility_label_rows
+from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport
+from sitelabels.plans.reports.subfacility import SUBFACILITY_STYLE, subfacility_label_rows, subfacility_places
 from sitelabels.plans.requests.parameters import REPORT_KINDS, match_requests, resolve_members
+from sitelabels.sources import files
 from sitelabels.sources.label_tables import write_label_table
 from sitelabels.sources.tables import LabTables, Source, collect_catalogue, open_tables
-from sitelabels.sources.versioned import VersionedTable, by_folder
-from sitelabels.sources.workspace import fresh_folder, materialize
-from sitelabels.spec import ReportableTest
+from sitelabels.sources.stored import by_folder
+from sitelabels.sources.workspace import fresh_folder
 
 # Each request brings its own copy of a group and a level set, so this bounds the size of those lookups.
 REQUESTS_PER_PASS = 200
@@ -47,17 +49,17 @@ _STAGED_ROW_GROUP_BYTES = 2 * 1024**2
 _SCOPE = ["request_id"]
 _STYLES = dict(zip(REPORT_KINDS, (DETECTS_STYLE, SUBFACILITY_STYLE, FRACTION_STYLE, DEPTH_STYLE), strict=True))
 _EMPTY_REPORT = {"report_rows": 0, "placeholder_rows": 0, "result_cells": 0, "exceeding_cells": 0, "slot_count": 1}
-_OUTCOME_SCHEMA = pa.schema(
-    {
-        "request_id": pa.int64(),
-        "status": pa.string(),
-        "report_rows": pa.int64(),
-        "placeholder_rows": pa.int64(),
-        "result_cells": pa.int64(),
-        "exceeding_cells": pa.int64(),
-        "slot_count": pa.int32(),
-    }
-)
+_COUNTS_SCHEMA = ", ".join(f"{name} long" for name in ("request_id", "counted_at", *_EMPTY_REPORT))
+_SCREENED_COLUMNS = [
+    *_SCOPE,
+    *("report_kind", "t_or_d", "show_detects_only"),
+    *SAMPLE_HEADER,
+    *("matrix_code", "start_depth", "end_depth"),
+    *MEMBER,
+    *("result_id", "fraction", "chemical_name", "result_text", "result_value", "result_unit", "converted"),
+    *("reporting_qualifier", "interpreted_qualifiers", "detect_flag", "validated_yn"),
+    *("action_level", "detected", "exceeds"),
+]
 
 
 def report_path(output_dir: str, request_id: int) -> str:
@@ -68,91 +70,102 @@ def report_path(output_dir: str, request_id: int) -> str:
 def requested_reports(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Produce and store the report of every saved request, and return one row of counts per request.
 
-    A report's counts are committed together with its table, which marks the request as finished: a second
-    run with the same `output_dir` does only the rest. A request without a known kind, a facility or a group
-    is rejected and does not stop the others.
+    A report's folder appears only when it is finished, and a second run with the same `output_dir` does only
+    the rest. A request without a known kind, a facility or a group is rejected and does not stop the others.
     """
     output_dir = output_dir or fresh_folder(spark, "requested-reports")
     tables = open_tables(spark, source)
-    requests = collect_catalogue(tables.read("report_requests"))
+    finished = {f"{output_dir}/{name}" for name in files.matching_names(spark, f"{output_dir}/request_*")}
+    runnable = collect_catalogue(tables.read("report_requests").where(_is_runnable()))
+    pending = [request for request in runnable if report_path(output_dir, request.request_id) not in finished]
+    # The requests of a facility go together, so that a pass reads few facilities.
+    for together in batched(sorted(pending, key=attrgetter("facility_id")), REQUESTS_PER_PASS):
+        _produce(tables, together, output_dir)
 
-    def stored(request: Row) -> VersionedTable:
-        return VersionedTable(spark, report_path(output_dir, request.request_id))
+    recorded = spark.read.schema(_COUNTS_SCHEMA).json([_counts_path(output_dir)] if runnable else [])
+    counts = recorded.groupBy("request_id").agg(F.max(F.struct("counted_at", *_EMPTY_REPORT)).alias("counts"))
+    outcomes = tables.read("report_requests").join(counts, "request_id", "left")
+    status = F.when(_is_runnable(), "done").otherwise("rejected").alias("status")
+    figures = (F.when(_is_runnable(), F.col("counts")[name]).alias(name) for name in _EMPTY_REPORT)
+    return outcomes.select("request_id", status, *figures).withColumn("slot_count", F.col("slot_count").cast("int"))
 
-    def outcome(request: Row) -> dict[str, object]:
-        if not _is_runnable(request):
-            return {"request_id": request.request_id, "status": "rejected"}
-        return {"request_id": request.request_id, "status": "done", **stored(request).notes()}
 
-    pending = [request for request in requests if _is_runnable(request) and not stored(request).exists()]
-    run_together(spark, [partial(_produce, tables, together, output_dir) for together in _passes(pending)])
-    return spark.createDataFrame(pa.Table.from_pylist([outcome(request) for request in requests], _OUTCOME_SCHEMA))
+def _is_runnable() -> Column:
+    return F.col("report_kind").isin(*REPORT_KINDS) & F.expr("facility_id IS NOT NULL AND grp_name IS NOT NULL")
 
 
-def _is_runnable(request: Row) -> bool:
-    return request.report_kind in REPORT_KINDS and request.facility_id is not None and request.grp_name is not None
-
-
-def _passes(pending: Sequence[Row]) -> Iterator[Sequence[Row]]:
-    """Groups of requests of one kind, with those of a facility together so that a pass reads few facilities."""
-    ordered = sorted(pending, key=attrgetter("report_kind", "facility_id"))
-    for _, of_kind in groupby(ordered, attrgetter("report_kind")):
-        yield from batched(of_kind, REQUESTS_PER_PASS)
+def _counts_path(output_dir: str) -> str:
+    return f"{output_dir}/report_counts"
 
 
 def _produce(tables: LabTables, together: Sequence[Row], output_dir: str) -> None:
-    """Lay out the reports of one pass in a single plan, and store each."""
+    """Screen the results once for all the requests of a pass, and then make the reports of each kind."""
     tables = replace(tables, facility_ids={request.facility_id for request in together})
     requests = tables.lookup("report_requests").where(F.col("request_id").isin([row.request_id for row in together]))
+    members = tables.broadcast_if_small(resolve_members(tables, requests), "method_groups", copies=len(together))
+    screened = _stage_by("report_kind", _screen(tables, requests, members, len(together)).select(*_SCREENED_COLUMNS))
+
+    def produce_kind(kind: str) -> None:
+        of_kind = F.col("report_kind") == kind
+        label_rows, places = _label_rows(kind, screened.where(of_kind), tables, requests.where(of_kind), members)
+        aligned = _stage_by("request_id", by_folder(align_locations(label_rows, places, _SCOPE), "request_id"))
+        own = [request for request in together if request.report_kind == kind]
+        counts = {request.request_id: _EMPTY_REPORT for request in own} | _count_cells(aligned)
+        _record_counts(tables.spark, counts, output_dir)
+        writes = [partial(_store_report, request, aligned, counts[request.request_id], output_dir) for request in own]
+        run_together(tables.spark, writes)
+
+    run_together(tables.spark, [partial(produce_kind, kind) for kind in {request.report_kind for request in together}])
+
+
+def _label_rows(
+    kind: str, screened: DataFrame, tables: LabTables, requests: DataFrame, members: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The label rows of the requests of one kind, and the places that are still to be joined to them."""
     coordinates = tables.read("coordinates").join(requests, ["facility_id", "coord_type_code"])
     places = cast_coordinates(coordinates.select(*_SCOPE, *LOCATION, "x_coord", "y_coord"))
-
-    label_rows = materialize(_label_rows(together[0].report_kind, tables, requests, places))
-    aligned = _stage_by_request(align_locations(label_rows, places, _SCOPE))
-    counts = _count_cells(label_rows)
-    writes = [
-        partial(_store_report, request, aligned, counts.get(request.request_id, _EMPTY_REPORT), output_dir)
-        for request in together
-    ]
-    run_together(tables.spark, writes)
-
-
-def _label_rows(kind: str, tables: LabTables, requests: DataFrame, places: DataFrame) -> DataFrame:
-    members = tables.broadcast_if_small(resolve_members(tables, requests), "report_requests", "method_groups")
-    screened = partial(_screen, tables, requests, members)
     if kind == "DETECTS":
-        return detects_label_rows(list_detects(screened("exact")), _SCOPE)
+        return detects_label_rows(list_detects(screened), _SCOPE), places
     if kind == "SUBFACILITY":
-        one_fraction = filter_fraction(screened("exact"), F.col("t_or_d"))
-        return subfacility_label_rows(analyte_display_name(one_fraction, members, _SCOPE), tables, scope=_SCOPE)
+        named = analyte_display_name(filter_fraction(screened, F.col("t_or_d")), members, _SCOPE)
+        locations = tables.read("locations").join(requests.select(*_SCOPE, "facility_id"), "facility_id")
+        places = subfacility_places(name_places(places, locations, _SCOPE), tables)
+        return subfacility_label_rows(named, scope=_SCOPE), places
     if kind == "FRACTION":
         detects_only = F.expr("NOT show_detects_only <=> 'N'")
-        return fraction_label_rows(fraction_samples(screened("prefix"), places, detects_only, _SCOPE))
-    return depth_label_rows(screened("prefix"), _SCOPE)
+        return fraction_label_rows(fraction_samples(screened, places, detects_only, _SCOPE)), None
+    return depth_label_rows(screened, _SCOPE), places
 
 
-def _screen(tables: LabTables, requests: DataFrame, members: DataFrame, reportable: ReportableTest) -> DataFrame:
+def _screen(tables: LabTables, requests: DataFrame, members: DataFrame, request_count: int) -> DataFrame:
     """One row per request and result that it selects, screened under that request's parameters."""
     factors = tables.lookup("unit_factors")
     samples = match_requests(filter_sample_types(tables.read("samples")), requests)
-    rows = stages.member_results(tables, samples, members, reportable, _SCOPE)
-    rows = rows.join(requests.select("request_id", "units", "t_or_d", "show_detects_only"), "request_id")
+    rows = stages.member_results(tables, samples, members, "prefix", _SCOPE)
+    rows = rows.join(requests.select("request_id", "report_kind", "units", "t_or_d", "show_detects_only"), "request_id")
+    rows = rows.where(F.col("report_kind").isin("FRACTION", "DEPTH") | is_reportable("exact"))
 
     level_sets = tables.read("action_levels").join(requests, "action_level_code")
     levels = screening_levels(level_sets, factors, F.col("units"))
     levels = levels.select(*_SCOPE, "cas_rn", "result_unit", "action_level")
-    levels = tables.broadcast_if_small(levels, "report_requests", "action_levels")
+    levels = tables.broadcast_if_small(levels, "action_levels", copies=request_count)
     return flag_exceedances(join_screening_levels(convert_results(rows, factors, F.col("units")), levels, _SCOPE))
 
 
-def _stage_by_request(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, so that storing one request's report reads only that request's files."""
+def _stage_by(column: str, rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder, so that the work on one value of the column reads only that value's files."""
     spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "staged")
-    writer = by_folder(rows, "request_id").write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES)
-    writer.partitionBy("request_id").parquet(folder)
+    rows.write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES).partitionBy(column).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _record_counts(spark: SparkSession, counts: dict[int, dict[str, int]], output_dir: str) -> None:
+    """Counts are recorded before their reports are stored, so every finished report has them; the latest hold."""
+    counted_at = time.time_ns()
+    rows = [{"request_id": request_id, "counted_at": counted_at, **own} for request_id, own in counts.items()]
+    files.publish_text(spark, f"{_counts_path(output_dir)}/{uuid.uuid4().hex}.json", "\n".join(map(json.dumps, rows)))
+
+
 def _count_cells(label_rows: DataFrame) -> dict[int, dict[str, int]]:
     counts = label_rows.groupBy("request_id").agg(
         F.count("*").alias("report_rows"),
@@ -169,4 +182,4 @@ def _store_report(request: Row, aligned: DataFrame, counts: dict[str, int], outp
     if counts["report_rows"] <= SINGLE_FILE_ROWS:
         own_rows = own_rows.coalesce(1)
     report = LabelReport(own_rows, _STYLES[request.report_kind], request.grp_name, counts["slot_count"])
-    write_label_table(report.flat(), report_path(output_dir, request.request_id), **counts)
+    write_label_table(report.flat(), report_path(output_dir, request.request_id))

@@ -25,6 +25,9 @@ LABEL_HEIGHT = 90
 # The height of the grid cells in which callouts look for each other.
 _BAND_HEIGHT = 120
 
+# A cell with more corners than this is salted, so that the pairs of a crowded spot come from many tasks.
+CORNERS_PER_KEY = 256
+
 
 def _callout_boxes(tables: LabTables, spec: ReportSpec) -> DataFrame:
     """One box per task and mapped location, tall enough for all the detects report's rows there."""
@@ -43,6 +46,16 @@ def _callout_boxes(tables: LabTables, spec: ReportSpec) -> DataFrame:
     )
 
 
+def _join_salted(searches: DataFrame, corners: DataFrame, cell: list[str]) -> DataFrame:
+    """Join by cell, with each search repeated for every share of a crowded cell's corners."""
+    sizes = corners.groupBy(*cell).agg(F.expr(f"ceil(count(*) / {CORNERS_PER_KEY}) AS salts"))
+    corners = join_back(corners, sizes, cell).withColumn("salt", F.expr("pmod(xxhash64(upper.sys_loc_code), salts)"))
+    searches = join_back(searches, sizes, cell).withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+    # The pairs far outweigh the rows that they come from, so Spark must not merge the tasks by size.
+    tasks, keys = int(corners.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*cell, "salt"]
+    return searches.drop("salts").repartition(tasks, *keys).join(corners.drop("salts").hint("shuffle_hash"), keys)
+
+
 def label_overlaps(spark: SparkSession, source: Source, spec: ReportSpec = VOLATILES) -> DataFrame:
     """The pairs of locations whose callouts would cover each other on the map of a sampling event.
 
@@ -64,7 +77,7 @@ def label_overlaps(spark: SparkSession, source: Source, spec: ReportSpec = VOLAT
         f"explode(sequence(bigint({column}) - 1, bigint({column}) + 1)) AS column",
         f"explode(sequence(bigint({band}), least(bigint(floor(north / {_BAND_HEIGHT})), last_band))) AS band",
     )
-    pairs = searches.join(corners, ["facility_id", "task_code", "column", "band"]).where(
+    pairs = _join_salted(searches, corners, ["facility_id", "task_code", "column", "band"]).where(
         f"lower < upper AND upper.south < lower.north AND abs(upper.west - lower.west) < {BOX_WIDTH}"
     )
     shared_width = f"double({BOX_WIDTH} - abs(upper.west - lower.west))"

@@ -10,7 +10,7 @@ from sitelabels.operators.hot_groups import join_back
 from sitelabels.operators.kriging import decluster, fit_variograms, krige, trace_contour
 from sitelabels.plans.spatial.points import mapped_locations
 from sitelabels.sources.tables import LabTables, Source, open_tables
-from sitelabels.sources.versioned import store_table
+from sitelabels.sources.stored import store_table
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import WATER, ReportSpec
 

@@ -18,6 +18,24 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder. Nothing is ever replaced."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    file_system.mkdirs(file_system.makeQualified(target).getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything beneath a folder."""
     file_system, hadoop_path = _resolve(spark, path)

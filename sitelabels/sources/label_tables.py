@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from sitelabels.sources.versioned import VersionedTable, by_folder
+from sitelabels.sources import files
+from sitelabels.sources.stored import by_folder, replace_folder, store_table
+
 
+def write_label_table(flat: DataFrame, path: str, replace: bool = True) -> DataFrame:
+    """Store a flat label table as plain Parquet, and return it as read back.
 
-def write_label_table(flat: DataFrame, path: str, replace: bool = True, **notes: Any) -> None:
-    """Store a flat label table. It takes the place of an earlier one at once, or fails if `replace` is false."""
-    table = VersionedTable(flat.sparkSession, path)
-    if not replace and table.exists():
+    It takes the place of an earlier one, or fails if `replace` is false.
+    """
+    if not replace and files.exists(flat.sparkSession, path):
         raise FileExistsError(f"A label table is already stored at {path}")
-    table.replace(flat, **notes)
+    return store_table(flat, path)
 
 
-def read_label_table(spark: SparkSession, path: str) -> DataFrame:
-    """The flat label table that was last stored at the path."""
-    return VersionedTable(spark, path).read()
+def write_json_lines(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the folder at `path` with the rows as JSON objects, one per line, that name their null fields too."""
+    writer = rows.write.partitionBy(*partition_by)
+    replace_folder(rows.sparkSession, path, lambda draft: writer.json(draft, ignoreNullFields=False))
 
 
 def write_point_features(points: DataFrame, path: str) -> None:
-    """Write GeoJSON features, one per line, into a new folder with one subfolder per facility.
+    """Replace the folder at `path` with GeoJSON features, one per line, in one subfolder per facility.
 
     `x_coord` and `y_coord` become the geometry, in the site's own grid, and the other columns its properties.
     """
@@ -36,7 +38,7 @@ def write_point_features(points: DataFrame, path: str) -> None:
         F.expr("named_struct('type', 'Point', 'coordinates', array(x_coord, y_coord)) AS geometry"),
         F.struct(*properties).alias("properties"),
     )
-    by_folder(features, "facility_id").write.partitionBy("facility_id").json(path, ignoreNullFields=False)
+    write_json_lines(by_folder(features, "facility_id"), path, "facility_id")
 
 
 def read_point_features(spark: SparkSession, path: str, properties: StructType) -> DataFrame:

@@ -6,7 +6,8 @@ import os
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import lru_cache, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class LabTables:
         facility_ids: The facilities that every table is restricted to, or None for all.
         substitutes: Rows to use instead of a table's files, such as a stream or a revised copy.
         sample_filters: Narrow the normalised samples, and with them everything that is joined to them.
+        normalized: The tables whose codes need no respelling, so that filters on them reach the scan.
     """
 
     spark: SparkSession
@@ -60,6 +62,7 @@ class LabTables:
     facility_ids: Collection[int] | None = None
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
     sample_filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+    normalized: frozenset[str] = frozenset()
 
     def for_facility(self, facility_id: int | None) -> LabTables:
         """These tables further restricted to one facility, or as they are for None."""
@@ -70,7 +73,7 @@ class LabTables:
 
     def substitute(self, **tables: DataFrame) -> LabTables:
         """These tables with the named ones replaced by the given rows."""
-        return replace(self, substitutes={**self.substitutes, **tables})
+        return replace(self, substitutes={**self.substitutes, **tables}, normalized=self.normalized.difference(tables))
 
     def where_samples(self, sample_filter: Callable[[DataFrame], DataFrame]) -> LabTables:
         """These tables with only the samples that the filter keeps."""
@@ -84,11 +87,12 @@ class LabTables:
         rows = self.substitutes.get(table)
         if rows is None:
             rows = self.spark.read.schema(schema_of(table)).parquet(self.path(table))
+            self._check(table)
         return scan_facility(rows, self.facility_ids) if "facility_id" in TABLES[table] else rows
 
     def read(self, table: str) -> DataFrame:
         """A table with its codes normalised."""
-        rows = normalize_codes(self.raw(table), table)
+        rows = self.raw(table) if table in self.normalized else normalize_codes(self.raw(table), table)
         return reduce(lambda kept, narrow: narrow(kept), self.sample_filters, rows) if table == "samples" else rows
 
     def lookup(self, table: str) -> DataFrame:
@@ -102,24 +106,35 @@ class LabTables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file only through a glob pattern; this one matches the path alone.
         rows = reader.parquet(self.path(table).removesuffix(".parquet") + "[.]parquet")
+        self._check(table)
         return scan_facility(rows, self.facility_ids)
 
-    def check(self, table: str) -> None:
-        """Fail on a missing or mistyped column, which a declared schema would hide or meet only mid-job."""
-        check_schema(table, self.spark.read.parquet(self.path(table)).schema)
-
-    def broadcast_if_small(self, rows: DataFrame, *made_from: str) -> DataFrame:
+    def broadcast_if_small(self, rows: DataFrame, *made_from: str, copies: int = 1) -> DataFrame:
         """Mark rows for broadcast if the files of the tables they are made from are small.
 
         Beyond the limit they are returned as they are and join by shuffle. The limit for tables that grow
-        with the data is the session's broadcast threshold.
+        with the data is the session's broadcast threshold. `copies` is how often a row can be repeated.
         """
         if any(table in self.substitutes for table in made_from):
             return rows
         limit = CATALOGUE_BROADCAST_BYTES if CATALOGUES.issuperset(made_from) else _broadcast_threshold(self.spark)
-        size = sum(files.size_in_bytes(self.spark, self.path(table)) for table in made_from)
+        size = copies * sum(files.size_in_bytes(self.spark, self.path(table)) for table in made_from)
         return F.broadcast(rows) if size <= limit else rows
 
+    def _check(self, table: str) -> None:
+        """Fail on a missing or mistyped column, which a declared schema would hide or meet only mid-job."""
+        if files.exists(self.spark, self.path(table)):
+            _check_files(self.spark, table, self.path(table), files.modified_at(self.spark, self.path(table)))
+
+
+@lru_cache(maxsize=1024)
+def _check_files(spark: SparkSession, table: str, path: str, modified_at: int) -> None:
+    """Check the first and the last file by name, once for each state of the table."""
+    found = sorted(spark.read.schema(schema_of(table)).parquet(path).inputFiles())
+    for file in map(unquote, {*found[:1], *found[-1:]}):
+        partitions_from = {} if file.endswith(f"/{table}.parquet") else {"basePath": path}
+        check_schema(table, spark.read.options(**partitions_from).parquet(file).schema)
+
 
 # What a job reads: the folder of the tables, or tables that were opened some other way.
 Source = str | os.PathLike | LabTables

@@ -2,7 +2,7 @@
 
 A repeat or a matching row may follow after any length of time. Spark's streaming state would have to keep
 every row on the executors for good, and would send all rows of a hot key through one task. A stored table
-does neither: copies are combined before the shuffle, and a batch reads only the buckets of its own ids.
+does neither: copies are combined before the shuffle, and a batch reads only the ranges of its own ids.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelabels.sources.bucketed import BucketedTable, id_block
+from sitelabels.sources.ranged import RangedTable
 
 
 class Ledger:
-    """Every distinct row that has arrived, with the batch that first brought it, bucketed by an id column."""
+    """Every distinct row that has arrived, with the batch that first brought it, stored by ranges of an id."""
 
-    def __init__(self, spark: SparkSession, path: str, id_column: str, bucket_count: int) -> None:
-        self.table = BucketedTable(spark, path, [id_block(id_column)], bucket_count)
+    def __init__(self, spark: SparkSession, path: str, id_column: str) -> None:
+        self.table = RangedTable(spark, path, id_column)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch, and return known rows that include all those with its ids.
@@ -28,8 +28,8 @@ class Ledger:
         def earliest(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*batch.columns).agg(F.min("first_batch").alias("first_batch"))
 
-        buckets = self.table.merge(batch.withColumn("first_batch", F.lit(batch_id).cast("long")), earliest)
-        return self.table.read(buckets).withColumn("is_new", F.col("first_batch") == batch_id).drop("first_batch")
+        known = self.table.merge(batch.withColumn("first_batch", F.lit(batch_id).cast("long")), earliest)
+        return known.withColumn("is_new", F.col("first_batch") == batch_id).drop("first_batch")
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch, and return its distinct rows that no earlier batch had."""

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.functions.numbers import as_double
-from sitelabels.keys import LOCATION
 from sitelabels.operators.labels import format_result_labels
+from sitelabels.operators.revisions import original_versions
 from sitelabels.operators.screening import exceedances
 from sitelabels.plans.core import stages
-from sitelabels.plans.reports.detects import detects_labels, list_detects
-from sitelabels.plans.reports.report import SAMPLE_HEADER
-from sitelabels.plans.reports.stored import STORED_COLUMNS, at_locations, label_table, read_labels, replace_locations
-from sitelabels.sources.bucketed import BucketedTable, bucket_count_for, id_block
+from sitelabels.plans.reports.stored import StoredLabels
+from sitelabels.sources.ranged import RangedTable
 from sitelabels.sources.tables import LabTables, Source, open_tables
-from sitelabels.sources.workspace import fresh_folder, materialize
+from sitelabels.sources.workspace import fresh_folder
 from sitelabels.spec import VOLATILES, WATER, ReportSpec
 from sitelabels.streaming.sinks import append_stream, fold_stream, merge_stream
 
@@ -84,8 +82,7 @@ def stream_sample_status(
         "int(detect_flag <=> 'N') AS nondetect_count",
         "loaded_at AS last_loaded_at",
     )
-    bucket_count = bucket_count_for(tables, "samples")
-    table = BucketedTable(spark, f"{output_dir}/sample_status", [id_block("sample_id")], bucket_count, repr(spec))
+    table = RangedTable(spark, f"{output_dir}/sample_status", "sample_id", repr(spec))
     return merge_stream(counts, output_dir, table, _sample_status).drop("nondetect_count")
 
 
@@ -99,41 +96,11 @@ def stream_label_table(
     """Keep the stored detects report current, laying out anew only the locations that each batch touches.
 
     A late detect removes its sample's placeholder, renumbers its slots and may widen the whole location.
-    Stored rows keep the entries behind their cells, so earlier results are never read again.
+    Earlier deliveries are never read again. `refresh_label_table` carries revisions into the same table.
     """
     output_dir = output_dir or fresh_folder(spark, "labels")
     tables = open_tables(spark, source)
-    table = label_table(tables, output_dir, spec)
-    entries = list_detects(stages.with_sample_day(_screened_stream(tables, spec, files_per_batch)))
-
-    def lay_out(rows: DataFrame) -> DataFrame:
-        return detects_labels(rows, tables, spec).select(*STORED_COLUMNS, "sample_type_code", "sample_day", "slots")
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            table.replace(lay_out(batch), batch_id=batch_id)
-            return
-        batch = materialize(batch)
-        touched = materialize(batch.select(*LOCATION).distinct())
-        stored = at_locations(table.read(table.buckets_of(touched)), touched)
-        replace_locations(table, touched, lay_out(_stored_entries(stored).unionByName(batch)), batch_id=batch_id)
-
-    fold_stream(_entry_columns(entries), output_dir, table, apply_batch)
-    return read_labels(table)
-
-
-def _entry_columns(rows: DataFrame) -> DataFrame:
-    """What the layout needs of a row. Stored labels lack the time of day, so new rows go without it too."""
-    by_day = rows.withColumn("sample_date", F.col("sample_day"))
-    return by_day.selectExpr(*SAMPLE_HEADER, "entry", "detect_flag", "validated_yn")
-
-
-def _stored_entries(stored: DataFrame) -> DataFrame:
-    """Rows that lay out to the stored labels: one per entry, and one non-detect per placeholder."""
-    rows = stored.selectExpr(
-        "*",
-        "explode_outer(array_compact(slots)) AS entry",
-        "IF(is_placeholder, 'N', 'Y') AS detect_flag",
-        "CAST(NULL AS STRING) AS validated_yn",
-    )
-    return _entry_columns(rows)
+    stored = StoredLabels(tables, output_dir, spec)
+    results = original_versions(tables.stream("results", files_per_batch))
+    fold_stream(results, output_dir, stored.labels, lambda batch, _: stored.absorb(batch))
+    return stored.read()

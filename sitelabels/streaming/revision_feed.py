@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sitelabels.operators.revisions import latest_versions, revised_versions
 from sitelabels.operators.selection import filter_validated, is_validated
-from sitelabels.sources.bucketed import BucketedTable, bucket_count_for, id_block
+from sitelabels.sources.ranged import RangedTable
 from sitelabels.sources.tables import LabTables, Source, normalize_codes, open_tables
-from sitelabels.sources.versioned import VersionedTable
+from sitelabels.sources.stored import PartitionedTable
 from sitelabels.sources.workspace import fresh_folder
 from sitelabels.streaming.ledger import Ledger
 from sitelabels.streaming.sinks import fold_stream, merge_stream
@@ -23,7 +23,7 @@ _WEEKLY_COUNTS = ("revision_count", "delete_count", "validated_count", "late_cou
 
 
 def _revision_ledger(tables: LabTables, output_dir: str) -> Ledger:
-    return Ledger(tables.spark, f"{output_dir}/ledger", "revision_id", bucket_count_for(tables, "result_revisions"))
+    return Ledger(tables.spark, f"{output_dir}/ledger", "revision_id")
 
 
 def stream_latest_revisions(
@@ -36,8 +36,7 @@ def stream_latest_revisions(
     fields = ["result_text", "result_unit", "detect_flag", "validated_yn"]
     versions = revised_versions(tables.stream("result_revisions", files_per_batch))
     versions = versions.selectExpr(*identity, *fields, "changed_at", "1 AS revision_count")
-    bucket_count = bucket_count_for(tables, "result_revisions")
-    table = BucketedTable(spark, f"{output_dir}/latest_revisions", [id_block("result_id")], bucket_count)
+    table = RangedTable(spark, f"{output_dir}/latest_revisions", "result_id")
     keep_latest = partial(latest_versions, summed=["revision_count"])
     latest = merge_stream(versions, output_dir, table, keep_latest, _revision_ledger(tables, output_dir))
     return latest.selectExpr(*identity, *fields, "changed_at AS revised_at", "revision_count")
@@ -62,7 +61,7 @@ def stream_revision_activity(
         "int(change_type != 'DELETE' AND validated_yn <=> 'Y') AS validated_count",
         f"int(received_at > revised_at + INTERVAL {LATE_AFTER_DAYS} DAYS) AS late_count",
     )
-    table = BucketedTable(spark, f"{output_dir}/weekly_counts", ["week_start"])
+    table = RangedTable(spark, f"{output_dir}/weekly_counts", "unix_date(week_start)")
     return merge_stream(counts, output_dir, table, _weekly_totals, _revision_ledger(tables, output_dir))
 
 
@@ -93,7 +92,7 @@ def stream_validation_lag(
 ) -> DataFrame:
     """Match unvalidated results with their validations, whichever arrives first, to measure turnaround.
 
-    Both feeds go into one ledger, in which a result and its validations share a bucket.
+    Both feeds go into one ledger, in which a result and its validations share a range.
     """
     output_dir = output_dir or fresh_folder(spark, "validation-lag")
     tables = open_tables(spark, source)
@@ -103,11 +102,12 @@ def stream_validation_lag(
     pending = results.where(~is_validated()).select(*shared, "loaded_at")
     validations = filter_validated(revisions.where("change_type = 'PUT'")).select(*shared, "revision_id", "revised_at")
 
-    ledger = Ledger(spark, f"{output_dir}/ledger", "result_id", bucket_count_for(tables, "results"))
-    matches = VersionedTable(spark, f"{output_dir}/validation_lag")
+    ledger = Ledger(spark, f"{output_dir}/ledger", "result_id")
+    matches = PartitionedTable(spark, f"{output_dir}/validation_lag", "batch")
 
     def append_matches(batch: DataFrame, batch_id: int) -> None:
-        matches.append(_new_matches(ledger.admit(batch, batch_id)), batch_id=batch_id)
+        found = _new_matches(ledger.admit(batch, batch_id)).withColumn("batch", F.lit(batch_id).cast("long"))
+        matches.replace(found, [batch_id], batch_id=batch_id)
 
     fold_stream(pending.unionByName(validations, allowMissingColumns=True), output_dir, matches, append_matches)
-    return matches.read()
+    return matches.read().drop("batch")

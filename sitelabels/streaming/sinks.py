@@ -7,32 +7,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from sitelabels.sources.bucketed import BucketedTable
-from sitelabels.sources.versioned import VersionedTable
+from sitelabels.sources.ranged import RangedTable
+from sitelabels.sources.stored import PartitionedTable
 from sitelabels.streaming.ledger import Ledger
 
 
-def _drain(writer: DataStreamWriter, output_dir: str) -> None:
-    writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True).start().awaitTermination()
+def _drain(writer: DataStreamWriter, progress_dir: str) -> None:
+    writer.option("checkpointLocation", progress_dir).trigger(availableNow=True).start().awaitTermination()
 
 
 def append_stream(stream: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Append the available rows to the Parquet table `name`, and return the whole table."""
     path = f"{output_dir}/{name}"
-    _drain(stream.writeStream.format("parquet").option("path", path), output_dir)
+    _drain(stream.writeStream.format("parquet").option("path", path), f"{output_dir}/progress")
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
 def fold_stream(
     stream: DataFrame,
     output_dir: str,
-    table: BucketedTable | VersionedTable,
+    table: RangedTable | PartitionedTable,
     apply_batch: Callable[[DataFrame, int], None],
+    progress: str = "progress",
 ) -> None:
-    """Hand each available batch and its id to `apply_batch`, which commits the id as the table's `batch_id` note.
+    """Hand each available batch and its id to `apply_batch`, which records the id as the table's `batch_id` note.
 
-    After a stop Spark replays the last batch; the note tells whether the table already includes it. If nothing
-    has ever arrived, an empty batch creates the table.
+    After a stop Spark replays the last batch; the note tells whether the table already includes it. A batch that
+    does no harm when applied twice needs no note. If nothing has ever arrived, an empty batch creates the table.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +43,7 @@ def fold_stream(
         if last_applied < batch_id:
             apply_batch(batch, batch_id)
 
-    _drain(stream.writeStream.foreachBatch(apply_once), output_dir)
+    _drain(stream.writeStream.foreachBatch(apply_once), f"{output_dir}/{progress}")
     if not table.exists():
         apply_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
 
@@ -50,7 +51,7 @@ def fold_stream(
 def merge_stream(
     stream: DataFrame,
     output_dir: str,
-    table: BucketedTable,
+    table: RangedTable,
     reduce_rows: Callable[[DataFrame], DataFrame],
     ledger: Ledger | None = None,
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from sitelabels.sources.schemas import TABLES
 
@@ -41,6 +42,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
+def plain_read(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored table as any program would read it, after checking that Spark and PyArrow find as many rows."""
+    rows = spark.read.parquet(folder)
+    assert pq.read_table(folder).num_rows == rows.count()
+    return rows
+
+
 def json_lines(folder: str) -> list[dict]:
     return [json.loads(line) for path in Path(folder).glob("*.json") for line in path.read_bytes().splitlines()]
 

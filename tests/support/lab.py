@@ -108,6 +108,15 @@ class Lab:
         }
         return self.add("results", **(test | usual | fields))
 
+    def reading(self, sample: Record, cas_rn: str, text: str, **fields: object) -> Record:
+        """Add a result as it would be printed: `<2` is a non-detect with the limit 2."""
+        return self.result(sample, cas_rn, text.removeprefix("<"), "N" if text.startswith("<") else "Y", **fields)
+
+    def series(self, cas_rn: str, *texts: str, location: str = "MW-1") -> list[Record]:
+        """Add one reading for each day from the first of January 2020."""
+        samples = (self.sample(location=location, date=f"2020-01-{day:02}") for day in range(1, len(texts) + 1))
+        return [self.reading(sample, cas_rn, text) for sample, text in zip(samples, texts, strict=True)]
+
     def revise(self, result: Record, at: str, change_type: str = "put", **changes: object) -> Record:
         kept = RESULT_FIELDS if change_type.strip().lower() != "delete" else ("result_id", "facility_id")
         moment = datetime.fromisoformat(at)

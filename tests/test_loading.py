@@ -12,19 +12,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from sitelabels import LabTables
+from sitelabels.operators.revisions import original_versions, revised_versions
 from sitelabels.plans.loading.duckdb_sql import MERGE_RESULT_REVISIONS_SQL
 from sitelabels.plans.loading.facility_store import load_facility_store, open_facility_store
-from sitelabels.plans.loading.intake import PASSED, QUARANTINED, checked_table, load_revision_files, validate_results
+from sitelabels.plans.loading.intake import PASSED, QUARANTINED, load_revision_files, validate_results
 from sitelabels.plans.loading.refresh import refresh_label_table
 from sitelabels.plans.loading.revised_results import RevisedResults
 from sitelabels.plans.loading.revisions import detects_report_as_of, merge_result_revisions
 from sitelabels.plans.reports.detects import detects_report
 from sitelabels.plans.reports.duckdb_sql import detects_table
-from sitelabels.plans.reports.stored import label_table, read_labels
+from sitelabels.plans.reports.stored import StoredLabels
 from sitelabels.sources.revision_files import write_revision_files
 from sitelabels.sources.schemas import SchemaError
 from sitelabels.spec import VOLATILES
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from sitelabels.streaming.result_feed import stream_label_table
+from tests.support.compare import assert_same_rows, plain_read, rows_of, run_sql
 from tests.support.lab import Lab
 
 
@@ -49,6 +51,18 @@ def test_reloading_a_facility_replaces_only_its_rows(spark, lab, tmp_path, outpu
     assert rows_of(store.raw("samples"), "facility_id", "sys_sample_code") == [(1, "OLD"), (2, "NEW")]
     assert rows_of(store.raw("results"), "facility_id") == [(1,)]
 
+    load_facility_store(spark, lab.folder, output_dir)
+    assert rows_of(plain_read(spark, f"{output_dir}/samples"), "facility_id", "sys_sample_code") == [(1, "OLD"), (2, "OLD")]
+
+
+def test_a_renamed_column_in_a_later_delivery_stops_a_report(spark, lab):
+    lab.level("A", "1")
+    source = lab.write()
+    levels = pq.read_table(Path(source, "action_levels.parquet"))
+    pq.write_table(levels.rename_columns({"unit": "uom"}), Path(source, "action_levels.parquet", "delivery-1.parquet"))
+    with pytest.raises(SchemaError, match="action_levels.*unit is missing"):
+        detects_report(spark, source)
+
 
 def test_a_wrong_schema_fails_before_anything_is_stored(spark, lab, output_dir):
     source = lab.write()
@@ -74,24 +88,54 @@ def test_revision_files_keep_every_character(spark, lab, tmp_path, output_dir):
 
     loaded = load_revision_files(spark, str(tmp_path / "exports"), output_dir)
     assert_same_rows(loaded.drop("accepted"), revisions.distinct())
-    quarantine = checked_table(spark, f"{output_dir}/checked_revisions").read([QUARANTINED])
+    quarantine = plain_read(spark, f"{output_dir}/checked_revisions/outcome={QUARANTINED}")
     assert rows_of(quarantine, "revision_id", "accepted") == [(row["revision_id"], False) for row in incomplete]
 
 
 def test_passed_and_quarantined_results_are_exactly_the_input(spark, awkward_data, output_dir):
-    validate_results(spark, awkward_data, output_dir)
-    table = checked_table(spark, f"{output_dir}/checked_results")
-    assert_same_rows(table.read().drop("problems", "outcome"), LabTables(spark, awkward_data).raw("results"))
-    assert set(rows_of(table.read([PASSED]), "problems")) == {(None,)}
+    for _ in range(2):
+        validate_results(spark, awkward_data, output_dir)
+    table = plain_read(spark, f"{output_dir}/checked_results")
+    assert_same_rows(table.drop("problems", "outcome"), LabTables(spark, awkward_data).raw("results"))
+    assert set(rows_of(table.where(table.outcome == PASSED), "problems")) == {(None,)}
 
 
 def test_batches_of_revisions_may_repeat_and_come_in_any_order(spark, awkward_data, output_dir):
     tables, stored = LabTables(spark, awkward_data), RevisedResults(spark, output_dir)
-    stored.create(tables.raw("results"))
-    assert stored.read().count() == tables.raw("results").count()
-    for part in (2, 0, 1, 0):
-        stored.merge(tables.raw("result_revisions").where(f"pmod(hash(revision_id), 3) = {part}"))
-    assert_same_rows(stored.read(), run_sql(MERGE_RESULT_REVISIONS_SQL, awkward_data))
+    for part in (2, 0, "results", 1, 0):
+        if part == "results":
+            stored.merge(original_versions(tables.raw("results")))
+        else:
+            stored.merge(revised_versions(tables.raw("result_revisions").where(f"pmod(hash(revision_id), 3) = {part}")))
+    merged = plain_read(spark, f"{output_dir}/results").drop("range_start")
+    assert_same_rows(merged, run_sql(MERGE_RESULT_REVISIONS_SQL, awkward_data))
+
+
+def test_alternating_results_and_revisions_match_a_fresh_run_after_each(spark, lab, output_dir):
+    def assert_current(with_stream: bool = False):
+        tables = LabTables(spark, lab.write())
+        expected = run_sql(MERGE_RESULT_REVISIONS_SQL, lab.folder)
+        assert_same_rows(merge_result_revisions(spark, tables, f"{output_dir}/merged"), expected)
+        if with_stream:
+            stream_label_table(spark, tables, output_dir=output_dir)
+        changes = rows_of(refresh_label_table(spark, tables, output_dir=output_dir), "sys_loc_code", "change_kind")
+        revised = f"(SELECT *, changed_at AS loaded_at FROM ({MERGE_RESULT_REVISIONS_SQL}))"
+        assert_same_rows(StoredLabels(tables, output_dir).read(), run_sql(detects_table(revised), lab.folder))
+        return changes
+
+    first = lab.result(lab.sample(), "A", "1")
+    assert assert_current(with_stream=True) == []
+
+    lab.revise(first, "2020-01-01", result_text="2")
+    overtaken = lab.result(lab.sample(location="LATE"), "A", "3")
+    lab.rows["results"].remove(overtaken)
+    lab.revise(overtaken, "2020-01-01", "delete")
+    assert assert_current() == [("MW-1", "changed")]
+
+    lab.add("results", **overtaken)
+    lab.result(lab.sample(location="NEW"), "A", "4")
+    assert assert_current() == [("NEW", "added")]
+    assert assert_current(with_stream=True) == [("NEW", "added")]
 
 
 def test_an_older_put_arriving_late_does_not_revive_a_result(spark, lab, output_dir):
@@ -104,7 +148,7 @@ def test_an_older_put_arriving_late_does_not_revive_a_result(spark, lab, output_
     assert rows_of(merge_result_revisions(spark, lab.write(), output_dir), "result_text") == [("2.50",)]
 
 
-def test_refresh_reports_what_to_redraw_and_is_repeatable(spark, lab, output_dir):
+def test_refresh_reports_what_to_redraw_and_is_repeatable(spark, lab, output_dir, monkeypatch):
     neighbour, cleared, found = lab.sample(), lab.sample(location="MW-2"), lab.sample()
     lab.result(neighbour, "A", "1")
     lab.result(lab.sample(location="UNTOUCHED"), "A", "1")
@@ -124,14 +168,14 @@ def test_refresh_reports_what_to_redraw_and_is_repeatable(spark, lab, output_dir
         (found["sample_id"], "--", "removed", 0, None),
         (found["sample_id"], "ug/l", "added", None, 2),
     ]
-    stored = label_table(tables, output_dir)
-    assert_same_rows(read_labels(stored), expected)
+    assert_same_rows(StoredLabels(tables, output_dir).read(), expected)
 
-    commit = stored.storage.last_commit()
+    stored_files = set(Path(output_dir, "labels").rglob("*"))
+    monkeypatch.setattr(StoredLabels, "absorb", lambda *_: pytest.fail("nothing is new, so nothing may be read"))
     assert_same_rows(refresh_label_table(spark, tables, output_dir=output_dir), changes)
     with pytest.raises(ValueError, match="was made with"):
         refresh_label_table(spark, tables, replace(VOLATILES, facility_id=2), output_dir)
-    assert stored.storage.last_commit() == commit
+    assert set(Path(output_dir, "labels").rglob("*")) == stored_files
 
 
 def test_refresh_clears_the_location_that_an_earlier_revision_moved_a_result_to(spark, lab, output_dir):
@@ -141,7 +185,7 @@ def test_refresh_clears_the_location_that_an_earlier_revision_moved_a_result_to(
         lab.revise(misfiled, f"2020-01-0{day}", test_id=other["test_id"])
         tables = LabTables(spark, lab.write())
         refresh_label_table(spark, tables, output_dir=output_dir)
-    stored = read_labels(label_table(tables, output_dir))
+    stored = StoredLabels(tables, output_dir).read()
     assert rows_of(stored, "sys_loc_code", "units") == [("SECOND", "--"), ("THIRD", "ug/l")]
 
 

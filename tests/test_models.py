@@ -9,13 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitelabels import LabTables
-from sitelabels.operators import clustering
 from sitelabels.operators.logistic import fit_counts
 from sitelabels.plans.core.duckdb_sql import DAILY, SERIES, screened
 from sitelabels.plans.models.forecast import exceedance_forecast
 from sitelabels.plans.models.mixtures import fingerprint_clusters, source_apportionment
-from sitelabels.sources.versioned import VersionedTable
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, plain_read, rows_of, run_sql
 
 EXAMPLES = f"""
 SELECT {SERIES}, sample_day, lag(exceeds) OVER (PARTITION BY {SERIES} ORDER BY sample_day) AS previous_exceeds, exceeds
@@ -67,9 +65,7 @@ def test_logistic_fit_recovers_steep_chances_from_huge_counts():
         assert np.average(np.abs(fitted - chance), weights=totals) < 1e-4
 
 
-@pytest.mark.parametrize("pilot_size", [4000, 40])
-def test_clusters_are_tight_and_independent_of_partitioning(spark, medium_data, output_dir, monkeypatch, pilot_size):
-    monkeypatch.setattr(clustering, "PILOT_SIZE", pilot_size)
+def test_clusters_are_tight_and_independent_of_partitioning(spark, medium_data, output_dir):
     found = fingerprint_clusters(spark, medium_data, output_dir=output_dir).toArrow()
     samples = found.to_pandas().set_index("sample_id").sort_index()
     shares = run_sql(SHARES, medium_data).to_pandas()
@@ -88,13 +84,14 @@ def test_clusters_are_tight_and_independent_of_partitioning(spark, medium_data,
     assert np.mean(own <= distances.min(axis=1)) >= 0.98
     assert (own**2).sum() <= 0.6 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
-    stored = VersionedTable(spark, f"{output_dir}/cluster_fingerprints").read().toPandas()
+    stored = plain_read(spark, f"{output_dir}/cluster_fingerprints").toPandas()
     stored = stored.pivot(index="cluster_no", columns="cas_rn", values="share")
     assert stored[means.columns].to_numpy() == pytest.approx(means.to_numpy())
 
     tables = LabTables(spark, medium_data)
     reshuffled = tables.substitute(results=tables.raw("results").repartition(7))
-    assert rows_of(fingerprint_clusters(spark, reshuffled)) == rows_of(found)
+    assert rows_of(fingerprint_clusters(spark, reshuffled, output_dir=output_dir)) == rows_of(found)
+    assert plain_read(spark, f"{output_dir}/cluster_fingerprints").count() == stored.size
 
 
 def test_proportional_samples_share_a_cluster(spark, lab):
@@ -106,8 +103,7 @@ def test_proportional_samples_share_a_cluster(spark, lab):
     assert rows_of(clusters, "cluster_no", "top_cas_rn") == [(1, "C"), (1, "C"), (1, "C"), (2, "A")]
 
 
-def test_apportionment_recovers_planted_sources_and_their_number(spark, lab, output_dir, monkeypatch):
-    monkeypatch.setattr(clustering, "PILOT_SIZE", 30)
+def test_apportionment_recovers_planted_sources_and_their_number(spark, lab, output_dir):
     profiles = np.array([[0.6, 0.3, 0.1, 0, 0], [0, 0, 0.2, 0.3, 0.5]])
     draw = np.random.default_rng(1)
     first_shares = np.clip(draw.uniform(-0.2, 1.6, 150), 0, 1)
@@ -122,5 +118,17 @@ def test_apportionment_recovers_planted_sources_and_their_number(spark, lab, out
     assert list(shares.sum(axis=1)) == pytest.approx([1] * len(shares))
     assert set(zip(sources.source_no, sources.marker_cas_rn, strict=True)) == {(1, "A"), (2, "E")}
     assert sources.misfit.max() < 0.02
-    stored = rows_of(VersionedTable(spark, f"{output_dir}/source_profiles").read())
+    stored = rows_of(plain_read(spark, f"{output_dir}/source_profiles"))
     assert [share for *_, share in stored] == pytest.approx(profiles.ravel(), abs=0.02)
+
+
+def test_the_chosen_sources_are_the_fewest_that_explain_95_percent_of_all_samples(spark, many_tasks, medium_data):
+    squares = dict(rows_of(run_sql(f"SELECT sample_id, sum(share * share) FROM ({SHARES}) GROUP BY ALL", medium_data)))
+
+    def unexplained(sources) -> float:
+        misfits = dict(rows_of(sources, "sample_id", "misfit"))
+        return sum(misfits[sample] ** 2 * square for sample, square in squares.items()) / sum(squares.values())
+
+    chosen = source_apportionment(spark, medium_data).toArrow()
+    fewer = source_apportionment(spark, medium_data, source_count=max(chosen["source_no"].to_pylist()) - 1)
+    assert unexplained(chosen) <= 0.05 < unexplained(fewer)

@@ -13,11 +13,13 @@ from pyspark import cloudpickle
 from sitelabels import LabTables
 from sitelabels.operators.factorization import unmix
 from sitelabels.plans.core import stages
-from sitelabels.plans.core.results import result_labels, screened_results
-from sitelabels.plans.reports.detects import detects_label_rows, list_detects
-from sitelabels.plans.reports.fraction import sample_roster
+from sitelabels.plans.core.results import result_labels, results_view, screened_results
+from sitelabels.plans.loading.facility_store import load_facility_store, open_facility_store
+from sitelabels.plans.reports.detects import detects_label_rows, detects_long_table, list_detects
+from sitelabels.plans.reports.fraction import fraction_long_table, sample_roster
+from sitelabels.plans.reports.subfacility import subfacility_long_table
 from sitelabels.spec import VOLATILES, WATER
-from tests.support.compare import executed_plan
+from tests.support.compare import executed_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -48,6 +50,32 @@ def test_the_facility_filter_reaches_every_large_scan(spark, small_data):
         assert "EqualTo(facility_id,5100)" in scan
 
 
+def test_a_task_filter_reaches_the_files_of_the_facility_store(spark, small_data, output_dir):
+    load_facility_store(spark, small_data, output_dir, facility_id=5100)
+    site = open_facility_store(spark, output_dir, small_data, facility_id=5100)
+    plan = executed_plan(screened_results(spark, site, replace(WATER, tasks="wells-2021-q1")))
+    assert "EqualTo(task_code,WELLS-2021-Q1)" in plan and "EqualTo(result_type_code,TRG)" in plan
+
+
+def test_the_results_view_shuffles_the_samples_by_location_once(spark, small_data):
+    lines = executed_plan(results_view(spark, small_data)).splitlines()
+    above_samples, depth = [], 10**6
+    for line in reversed(lines[: lines.index(*scans_of("\n".join(lines), "samples")) + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            above_samples, depth = [*above_samples, line], indent
+    assert sum("Exchange" in line and "sys_loc_code" in line for line in above_samples) == 1
+
+
+@pytest.mark.parametrize("job", [detects_long_table, subfacility_long_table, fraction_long_table])
+def test_a_long_table_numbers_one_huge_sample_without_gathering_it(spark, lab, many_tasks, monkeypatch, job):
+    huge, plans, checkpoint = lab.sample(), [], type(spark.range(0)).checkpoint
+    results = [lab.result(huge, "BA"[number % 2], "1", fraction="D")["result_id"] for number in range(3000)]
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: plans.append(executed_plan(rows)) or checkpoint(rows))
+    slots = job(spark, lab.write())
+    assert not any("collect_list" in plan for plan in [*plans, executed_plan(slots)])
+    assert rows_of(slots, "slot", "result_id") == list(enumerate(results[1::2] + results[::2], 1))
+
+
 def test_unused_result_columns_are_not_read(spark, small_data):
     (scan,) = scans_of(executed_plan(sample_roster(spark, small_data)), "results")
     columns = re.findall(r"(\w+):(?:bigint|string)", scan.partition("ReadSchema")[2])

@@ -26,10 +26,8 @@ from sitelabels.plans.reports.fraction import (
     sample_roster,
 )
 from sitelabels.plans.reports.subfacility import subfacility_report
-from sitelabels.sources.label_tables import read_label_table
-from sitelabels.sources.versioned import VersionedTable
 from sitelabels.spec import AROMATICS, VOLATILES, WATER
-from tests.support.compare import assert_same_rows, json_lines, rows_of
+from tests.support.compare import assert_same_rows, json_lines, plain_read, rows_of
 from tests.support.lab import Lab
 
 EMPTY_SLOT = ("",) * 6
@@ -92,9 +90,9 @@ def test_a_nondetect_above_its_level_does_not_exceed(spark, two_wells):
 
 def test_one_fraction_run_stores_all_three_outputs(spark, two_wells, output_dir):
     wide = fraction_report(spark, two_wells, output_dir=output_dir)
-    assert_same_rows(nest_slots(read_label_table(spark, f"{output_dir}/fraction_labels")), wide)
+    assert_same_rows(nest_slots(plain_read(spark, f"{output_dir}/fraction_labels")), wide)
     for job in (sample_roster, fraction_long_table):
-        assert_same_rows(VersionedTable(spark, f"{output_dir}/{job.__name__}").read(), job(spark, two_wells))
+        assert_same_rows(plain_read(spark, f"{output_dir}/{job.__name__}"), job(spark, two_wells))
 
 
 @pytest.mark.parametrize(
@@ -219,7 +217,7 @@ def test_subfacility_report_is_sorted_by_date_and_replaced_by_a_second_run(spark
     assert (january.chem_cells, january.label_cells) == (["Zn       "], ["2".ljust(13)])
 
     subfacility_report(spark, source, replace(AROMATICS, fraction="t"), output_dir)
-    assert rows_of(read_label_table(spark, f"{output_dir}/subfacility_labels"), "sys_sample_code") == [("TOTAL-ONLY",)]
+    assert rows_of(plain_read(spark, f"{output_dir}/subfacility_labels"), "sys_sample_code") == [("TOTAL-ONLY",)]
 
 
 def test_depth_slots_hold_across_dates_and_one_result_fills_each(spark, lab):
@@ -247,7 +245,8 @@ def test_callouts_are_geojson_and_unplaced_labels_are_listed(spark, lab, output_
     lab.result(placed, "β-A", "1")
     lab.result(placed, "B", "2")
     lab.result(lab.sample(location="LOST"), "B", "3")
-    export_map_callouts(spark, lab.write(), output_dir=output_dir)
+    for _ in range(2):
+        export_map_callouts(spark, lab.write(), output_dir=output_dir)
 
     (feature,) = json_lines(f"{output_dir}/features/facility_id=1")
     assert (feature["type"], feature["geometry"]) == ("Feature", {"type": "Point", "coordinates": [1.5, -2.0]})

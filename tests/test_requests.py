@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -13,11 +14,9 @@ from sitelabels.plans.reports.depth import depth_report
 from sitelabels.plans.reports.detects import detects_report
 from sitelabels.plans.reports.fraction import fraction_report
 from sitelabels.plans.reports.subfacility import subfacility_report
-from sitelabels.plans.requests import batch
 from sitelabels.plans.requests.batch import report_path, requested_reports
-from sitelabels.sources.label_tables import read_label_table, write_label_table
-from sitelabels.sources.versioned import VersionedTable
-from tests.support.compare import assert_same_rows, rows_of
+from sitelabels.sources import files
+from tests.support.compare import assert_same_rows, plain_read, rows_of
 
 SINGLE_REPORTS = {
     "DETECTS": (detects_report, "exact"),
@@ -50,7 +49,7 @@ def test_each_stored_report_equals_the_report_run_on_its_own(spark, awkward_data
     runnable = [request for request in requests if request.report_kind in SINGLE_REPORTS]
     singles = run_together(spark, [partial(report_on_its_own, spark, awkward_data, request) for request in runnable])
     for request, expected in zip(runnable, singles, strict=True):
-        assert_same_rows(nest_slots(read_label_table(spark, report_path(output_dir, request.request_id))), expected)
+        assert_same_rows(nest_slots(plain_read(spark, report_path(output_dir, request.request_id))), expected)
         rows = expected.to_pylist()
         assert outcomes.pop(request.request_id)[1:] == (
             "done",
@@ -70,15 +69,18 @@ def test_a_restart_does_only_the_unfinished_requests(spark, lab, output_dir, mon
         lab.add("report_requests", request_id=request_id, report_kind="detects", facility_id=facility, grp_name=group)
     source = lab.write()
 
-    def fail_on_second(flat, path, **notes):
+    move = files.move
+
+    def fail_before_the_second_is_in_place(session, draft, path):
         if path == report_path(output_dir, 2):
             raise OSError("disk full")
-        write_label_table(flat, path, **notes)
+        move(session, draft, path)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="disk full"):
-        patched.setattr(batch, "write_label_table", fail_on_second)
+        patched.setattr(files, "move", fail_before_the_second_is_in_place)
         requested_reports(spark, source, output_dir)
-    assert not VersionedTable(spark, report_path(output_dir, 2)).exists()
+    assert not Path(report_path(output_dir, 2)).exists()
+    first_files = set(Path(report_path(output_dir, 1)).iterdir())
 
     outcomes = requested_reports(spark, source, output_dir)
     assert rows_of(outcomes, "request_id", "status", "report_rows", "slot_count") == [
@@ -88,4 +90,5 @@ def test_a_restart_does_only_the_unfinished_requests(spark, lab, output_dir, mon
         (4, "rejected", None, None),
         (5, "done", 0, 1),
     ]
-    assert VersionedTable(spark, report_path(output_dir, 1)).last_commit().number == 1
+    assert set(Path(report_path(output_dir, 1)).iterdir()) == first_files
+    assert [plain_read(spark, report_path(output_dir, request_id)).count() for request_id in (1, 2, 5)] == [1, 1, 0]

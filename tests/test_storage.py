@@ -10,70 +10,94 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sitelabels import LabTables
-from sitelabels.sources import files
-from sitelabels.sources.bucketed import BucketedTable
+from sitelabels.sources import files, ranged
 from sitelabels.sources.label_tables import write_label_table
+from sitelabels.sources.ranged import RangedTable
+from sitelabels.sources.stored import PartitionedTable, store_table
 from sitelabels.sources.tables import MAX_CATALOGUE_ROWS, collect_catalogue
-from sitelabels.sources.versioned import VersionedTable
 from sitelabels.sources.workspace import shared_folder
-from tests.support.compare import rows_of
+from tests.support.compare import plain_read, rows_of
 
 
 def numbered(spark, *rows):
     return spark.createDataFrame(list(rows), "part long, text string")
 
 
-def test_replacing_partitions_keeps_the_others_and_earlier_readers(spark, output_dir):
-    table = VersionedTable(spark, output_dir, partition_by="part")
-    table.replace(numbered(spark, (1, "a"), (2, "b"), (-3, "c")))
-    earlier = table.read()
-    table.replace(numbered(spark, (1, "new")), partitions=[1, 2])
+def test_a_second_run_replaces_a_table_for_every_reader_and_keeps_the_old_files_aside(spark, output_dir):
+    for text in ("old", "new"):
+        store_table(numbered(spark, (1, text)), f"{output_dir}/table")
+    assert rows_of(plain_read(spark, f"{output_dir}/table")) == [(1, "new")]
+    (replaced,) = Path(output_dir, "_replaced").iterdir()
+    assert rows_of(spark.read.parquet(str(replaced))) == [(1, "old")]
 
-    assert rows_of(table.read()) == [(-3, "c"), (1, "new")]
+
+def test_replacing_partitions_keeps_the_others_and_the_notes(spark, output_dir):
+    table = PartitionedTable(spark, output_dir, "part")
+    table.replace(numbered(spark, (1, "a"), (2, "b"), (-3, "c")), batch_id=0)
+    table.replace(numbered(spark, (1, "new"), (4, "d")), partitions=[1, 2, 4], by="second")
+
+    expected = [(-3, "c"), (1, "new"), (4, "d")]
+    assert rows_of(table.read()) == rows_of(plain_read(spark, output_dir), "part", "text") == expected
     assert rows_of(table.read([2])) == []
-    assert rows_of(earlier) == [(-3, "c"), (1, "a"), (2, "b")]
-    assert [Path(folder).name for folder in table.superseded()] == ["part=1", "part=2"]
-    assert VersionedTable(spark, output_dir).superseded() == table.superseded()
+    Path(output_dir, "_updates", "0000000001.json").unlink()
+    assert table.notes() == {"batch_id": 0, "by": "second"}
+
 
+@pytest.mark.parametrize("moves_done", range(4))
+def test_an_update_that_was_stopped_between_its_renames_is_finished(spark, output_dir, monkeypatch, moves_done):
+    table, move, allowed = PartitionedTable(spark, output_dir, "part"), files.move, iter(range(moves_done))
+    table.replace(numbered(spark, (1, "a"), (2, "b"), (3, "c")))
 
-def test_appended_folders_stay_in_use_until_the_table_is_replaced(spark, output_dir):
-    table = VersionedTable(spark, output_dir)
-    table.append(numbered(spark, (1, "a")), batch_id=0)
-    table.append(numbered(spark, (2, "b")))
-    assert (rows_of(table.read()), table.notes(), table.superseded()) == ([(1, "a"), (2, "b")], {"batch_id": 0}, [])
-    table.replace(numbered(spark, (3, "c")))
-    assert (rows_of(table.read()), len(table.superseded())) == ([(3, "c")], 2)
+    def stop_after_some(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        move(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(files, "move", stop_after_some)
+        table.replace(numbered(spark, (1, "new")), partitions=[1, 2], batch_id=1)
+    assert table.notes() == {"batch_id": 1}
+    assert rows_of(plain_read(spark, output_dir), "part", "text") == [(1, "new"), (3, "c")]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir):
-    table = VersionedTable(spark, output_dir, partition_by="part")
+    table = PartitionedTable(spark, output_dir, "part")
     table.replace(numbered(spark, (1, "a")))
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(numbered(spark, (1, "b")).withColumn("text", F.raise_error("stopped").cast("string")))
     with pytest.raises(ValueError, match="outside"):
         table.replace(numbered(spark, (2, "b")), partitions=[1])
-    assert rows_of(table.read()) == [(1, "a")]
+    assert rows_of(table.read()) == rows_of(plain_read(spark, output_dir), "part", "text") == [(1, "a")]
 
 
-def test_nothing_is_replaced_by_accident(spark, output_dir):
+def test_nothing_is_replaced_by_accident(spark, tmp_path, output_dir):
     write_label_table(numbered(spark, (1, "a")), output_dir)
     with pytest.raises(FileExistsError):
         write_label_table(numbered(spark, (1, "b")), output_dir, replace=False)
+    with pytest.raises(FileExistsError, match="left as it is"):
+        store_table(numbered(spark, (1, "b")), str(tmp_path))
     with pytest.raises(FileExistsError):
-        files.publish_text(spark, f"{output_dir}/_commits/0000000001.json", "{}")
+        files.publish_text(spark, f"{output_dir}/_SUCCESS", "{}")
     with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, f"{output_dir}/absent").read()
+        PartitionedTable(spark, f"{output_dir}/absent", "part").read()
+
 
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)"])
+def test_what_a_one_row_merge_rewrites_does_not_grow_with_the_table(spark, output_dir, monkeypatch, key):
+    monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 1000)
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, output_dir):
-    def totals(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+    def merge(start: int, end: int) -> int:
+        before = set(Path(output_dir).rglob("*.parquet"))
+        counts = spark.range(start, end).withColumn("n", F.lit(1))
+        RangedTable(spark, output_dir, key).merge(counts, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+        return sum(file.stat().st_size for file in set(Path(output_dir).rglob("*.parquet")) - before)
 
-    BucketedTable(spark, output_dir, ["id"], bucket_count=5).merge(spark.range(100).withColumn("n", F.lit(1)), totals)
-    reopened = BucketedTable(spark, output_dir, ["id"], bucket_count=99)
-    reopened.merge(spark.range(7, 8).withColumn("n", F.lit(1)), totals)
-    assert rows_of(reopened.read()) == [(i, 2 if i == 7 else 1) for i in range(100)]
-    assert len(reopened.storage.superseded()) == 1
+    merge(0, 300)
+    while_small = merge(7, 8)
+    merge(300, 3_000)
+    merge(3_000, 30_000)
+    assert merge(7, 8) < 3 * while_small
+    assert rows_of(plain_read(spark, output_dir), "id", "n") == [(i, 3 if i == 7 else 1) for i in range(30_000)]
 
 
 def test_a_cluster_must_name_its_shared_folder():

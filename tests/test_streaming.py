@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import json
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sitelabels import LabTables
-from sitelabels.plans.reports.stored import label_table
-from sitelabels.sources import bucketed, files
+from sitelabels.sources import files, ranged
 from sitelabels.streaming import duckdb_sql
 from sitelabels.streaming.result_feed import stream_exceedance_alerts, stream_label_table, stream_sample_status
 from sitelabels.streaming.revision_feed import stream_latest_revisions, stream_revision_activity, stream_validation_lag
@@ -36,7 +35,7 @@ def final_rows(job, source):
     ],
 )
 def test_shuffled_deliveries_with_a_restart_between_them(spark, tmp_path, output_dir, monkeypatch, job):
-    monkeypatch.setattr(bucketed, "IDS_PER_BLOCK", 256)
+    monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 200)
     lab = awkward_lab(tmp_path / "tables", seed=2)
     feeds = {table: lab.rows[table] for table in ("results", "result_revisions")}
     for rows in feeds.values():
@@ -72,7 +71,8 @@ def test_a_stop_around_the_commit_neither_loses_nor_doubles(
     assert_same_rows(job(spark, awkward_data, output_dir=output_dir), final_rows(job, awkward_data))
 
 
-def test_a_late_detect_relabels_its_location_and_leaves_other_buckets_alone(spark, lab, output_dir):
+def test_a_late_detect_relabels_its_location_and_leaves_other_ranges_alone(spark, lab, output_dir, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 10)
     clean = lab.sample("CLEAN")
     lab.result(clean, "A", "1", "N")
     for number in range(1, 30):
@@ -85,4 +85,5 @@ def test_a_late_detect_relabels_its_location_and_leaves_other_buckets_alone(spar
     names = dict(rows_of(stream_label_table(spark, source, output_dir=output_dir), "sys_sample_code", "chem_cells"))
     assert names["CLEAN"] == ["B        ", "Longer   "]
     assert (names["AT-1"], names["AT-2"]) == (["A        ", ""], ["A   ", ""])
-    assert len(label_table(LabTables(spark, source), output_dir).storage.superseded()) == 1
+    last_replaced = max(Path(output_dir, "_replaced").glob("labels-*"), key=lambda folder: folder.stat().st_mtime)
+    assert len(list(last_replaced.glob("range_start=*"))) == 1 < len(list(Path(output_dir).glob("labels/range_*")))
