@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitelabels.llm.expressions import largest_passing, let
+from sitelabels.functions.search import largest_passing
+from sitelabels.llm.expressions import let
 
 SKETCH_BITS_PER_EDIT = 4
 
@@ -60,9 +61,8 @@ def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
 
     def next_column(last: Column, character: Column) -> Column:
         rises, falls = last["rises"], last["falls"]
-        equal = _any(
-            *(F.when(F.get(rows, last["no"] + (bit - band)) == character, 1 << bit).otherwise(0) for bit in range(width))
-        )
+        in_band = (F.get(rows, last["no"] + (bit - band)) for bit in range(width))
+        equal = _any(*(F.when(row == character, 1 << bit).otherwise(0) for bit, row in enumerate(in_band)))
         carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
 
         def from_diagonal(unchanged: Column) -> Column:

@@ -7,40 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitelabels.functions.search import bits_for, power_of_two
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it. Spark would repeat it at each use inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def largest_passing(limit: Column, passes: Callable[[Column], Column]) -> Column:
-    """By binary search, the largest count from 1 to `limit` that passes a test which all below it pass, or 0."""
-
-    def advance(found: Column, bit: Column) -> Column:
-        further = found + _power_of_two(bit)
-        return F.when((further <= limit) & passes(further), further).otherwise(found)
-
-    return F.aggregate(F.sequence(_bits(limit), F.lit(0), F.lit(-1)), F.lit(0), advance)
-
-
-def count_below(ordered: Column, value: Column) -> Column:
-    """How many elements of a sorted array are less than the value."""
-    return largest_passing(F.size(ordered), lambda count: F.get(ordered, count - 1) < value)
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all those before it, in a logarithmic number of passes."""
 
     def widen(partial: Column, bit: Column) -> Column:
-        reach = _power_of_two(bit)
+        reach = power_of_two(bit)
         return F.transform(partial, lambda x, at: F.when(at >= reach, combine(partial[at - reach], x)).otherwise(x))
 
-    return let(values, lambda first: F.aggregate(F.sequence(F.lit(0), _bits(F.size(first))), first, widen))
-
-
-def _bits(count: Column) -> Column:
-    return F.ceil(F.log2(count + 1)).cast("int")
-
-
-def _power_of_two(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), bit)
+    return let(values, lambda first: F.aggregate(F.sequence(F.lit(0), bits_for(F.size(first))), first, widen))

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitelabels.functions.search import count_below, long_array
 from sitelabels.llm.documents import whole_text, words
-from sitelabels.llm.expressions import count_below, let
+from sitelabels.llm.expressions import let
 
 # An entry is one long, a hash above a position, since arrays of longs sort much faster than arrays of structs.
 _POSITION_MASK = (1 << 30) - 1
@@ -37,7 +38,7 @@ def order_minhash(text: Column, kmer_words: int = 5, tuple_size: int = 2, tuples
     """
     if min(kmer_words, tuple_size, tuples) < 1:
         raise ValueError("kmer_words, tuple_size and tuples must be at least 1")
-    rotations = F.array(*(F.lit((turn << 64) // tuples - (1 << 63)).cast("long") for turn in range(tuples)))
+    rotations = long_array([(turn << 64) // tuples - (1 << 63) for turn in range(tuples)])
 
     def signature(kmers: Column, ring: Column) -> Column:
         def tuple_hash(lowest: Column) -> Column:

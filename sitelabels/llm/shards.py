@@ -25,7 +25,7 @@ from sitelabels.llm import arrays
 from sitelabels.llm.documents import IDENTITY, identity, total_bytes, whole_text
 from sitelabels.llm.feistel import FeistelPermutation
 from sitelabels.llm.tokenization import highest_id, token_ids
-from sitelabels.sources.files import count_matches, full_uri, publish_text
+from sitelabels.sources.files import exists, full_uri, publish_text
 from sitelabels.sources.workspace import stage
 
 MANIFEST = "manifest.json"
@@ -92,7 +92,7 @@ def write_training_shards(
         in it, its `shard` and `byte_offset`, and the `ids_crc32` of its bytes there.
     """
     spark = docs.sparkSession
-    if count_matches(spark, f"{output_dir}/{MANIFEST}"):
+    if exists(spark, f"{output_dir}/{MANIFEST}"):
         raise FileExistsError(f"{output_dir} already holds finished shards")
     id_type = "<u2" if max(highest_id(tokenizer_path), layout.end_id) < 1 << 16 else "<u4"
     slotted, count = _assign_slots(stage(_sequences(docs, tokenizer_path, layout, id_type), "sequences"), layout.seed)
