@@ -42,12 +42,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return len(file_system.globStatus(hadoop_path) or [])
-
-
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last component of every path that matches a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
