@@ -29,18 +29,20 @@ class Recognizer:
     """One kind of personal data.
 
     Attributes:
-        trigger: A short pattern that every match contains; texts without any trigger are skipped at once.
         confirm: Whether a match is well formed. One that is not is dropped, and no part of it is tried again.
         score: The confidence in a confirmed match, out of 100, before its context is considered.
         context: Lower-case words that make it more likely.
+        trigger: A short pattern that every match contains; texts without any trigger are skipped at once.
+        is_fallback: Whether a span is dropped where an earlier one covers it.
     """
 
     kind: str
     pattern: str
-    trigger: str
     confirm: Callable[[Column], Column]
     score: int
     context: tuple[str, ...]
+    trigger: str = "[0-9]"
+    is_fallback: bool = False
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -90,6 +92,7 @@ def _is_routing_number(match: Column) -> Column:
     return sum(weighted) % 10 == 0
 
 
+_CARD_CONTEXT = ("card", "carte", "credit", "debit", "karte", "tarjeta", "visa")
 _PHONE_CONTEXT = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
 
 # Kinds that score at least MIN_SCORE + DOUBT_PENALTY count in any context; those below MIN_SCORE need their words.
@@ -97,15 +100,14 @@ RECOGNIZERS = (
     Recognizer(
         kind="email",
         pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        trigger="@",
         confirm=lambda match: F.lit(True),
         score=90,
         context=("contact", "correo", "courriel", "email", "mail"),
+        trigger="@",
     ),
     Recognizer(
         kind="ip",
         pattern=r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-        trigger="[0-9]",
         confirm=_is_ip_address,
         score=70,
         context=("address", "client", "host", "ip", "server"),
@@ -113,15 +115,13 @@ RECOGNIZERS = (
     Recognizer(
         kind="card",
         pattern=r"[0-9](?:[\x20-]?[0-9])++",
-        trigger="[0-9]",
         confirm=_is_card,
         score=80,
-        context=("card", "carte", "credit", "debit", "karte", "tarjeta", "visa"),
+        context=_CARD_CONTEXT,
     ),
     Recognizer(
         kind="phone",
         pattern=r"\+[0-9][\x20().0-9-]+[0-9]",
-        trigger="[0-9]",
         confirm=_is_phone,
         score=70,
         context=_PHONE_CONTEXT,
@@ -129,7 +129,6 @@ RECOGNIZERS = (
     Recognizer(
         kind="iban",
         pattern=r"\b[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]{4}){2,7}(?:\x20?[0-9A-Z]{1,3})?\b",
-        trigger="[0-9]",
         confirm=_is_iban,
         score=80,
         context=("account", "bank", "compte", "cuenta", "iban", "konto"),
@@ -137,7 +136,6 @@ RECOGNIZERS = (
     Recognizer(
         kind="ssn",
         pattern=r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        trigger="[0-9]",
         confirm=_is_social_security_number,
         score=40,
         context=("social security", "ssn", "taxpayer"),
@@ -145,7 +143,6 @@ RECOGNIZERS = (
     Recognizer(
         kind="routing",
         pattern=r"\b[0-9]{9}\b",
-        trigger="[0-9]",
         confirm=_is_routing_number,
         score=30,
         context=("aba", "routing", "wire"),
@@ -153,11 +150,27 @@ RECOGNIZERS = (
     Recognizer(
         kind="local_phone",
         pattern=r"(?<![0-9(+]|[0-9][\x20.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
-        trigger="[0-9]",
         confirm=_is_phone,
         score=30,
         context=_PHONE_CONTEXT,
     ),
+    # The broad card and phone patterns run on into a neighbouring number and then fail. These stop in time.
+    Recognizer(
+        kind="card_number",
+        pattern=r"\b(?:[0-9]{13,19}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b",
+        confirm=_is_card,
+        score=70,
+        context=_CARD_CONTEXT,
+        is_fallback=True,
+    ),
+    Recognizer(
+        kind="phone_number",
+        pattern=r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{4}\b",
+        confirm=_is_phone,
+        score=70,
+        context=_PHONE_CONTEXT,
+        is_fallback=True,
+    ),
 )
 
 
@@ -188,9 +201,20 @@ def mask_personal_data(
 
 
 def _all_spans(text: Column, recognizers: Sequence[Recognizer], min_score: int) -> Column:
+    fallbacks = [recognizer.kind for recognizer in recognizers if recognizer.is_fallback]
+
+    def needed(ordered: Column) -> Column:
+        def given_reach(reach: Column) -> Column:
+            def is_covered(span: Column, at: Column) -> Column:
+                return span["end"] <= F.coalesce(F.get(reach, at - 1), F.lit(0))
+
+            return F.filter(ordered, lambda span, at: ~(span["kind"].isin(fallbacks) & is_covered(span, at)))
+
+        return let(running(ordered["end"], F.greatest), given_reach)
+
     found = F.concat(*(_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
-    ordered = F.sort_array(F.filter(found, lambda span: span["score"] >= min_score))
-    spans = F.transform(ordered, lambda span: span.dropFields("rank"))
+    confident = F.sort_array(F.filter(found, lambda span: span["score"] >= min_score))
+    spans = F.transform(let(confident, needed), lambda span: span.dropFields("rank"))
     any_trigger = "|".join(dict.fromkeys(recognizer.trigger for recognizer in recognizers))
     return F.when(text.rlike(any_trigger), spans).otherwise(F.array())
 

@@ -32,7 +32,7 @@ PLAIN_RULES = {
 
 
 def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
-    matches = ((kind, match) for kind, (pattern, _) in PLAIN_RULES.items() for match in re.finditer(pattern, text or ""))
+    matches = ((kind, match) for kind, rule in PLAIN_RULES.items() for match in re.finditer(rule[0], text or ""))
     spans = [(kind, *match.span()) for kind, match in matches if PLAIN_RULES[kind][1](match[0])]
     return sorted(spans, key=lambda span: span[1])
 
@@ -44,7 +44,8 @@ def found(spark, texts) -> list[list[tuple]]:
 
 def test_jumbled_fragments_give_the_plain_matches(spark):
     rng = random.Random(1)
-    fragments = [*"@@..+- ()😀a\n", "b.c", "0", "007", "255", "256", "1.2.", "4111 1111 ", "11111111", "+49 30", "order "]
+    fragments = [*"@@..+- ()😀a\n", "b.c", "0", "007", "255", "256", "1.2."]
+    fragments += ["4111 1111 ", "11111111", "+49 30", "order "]
     texts = ["".join(rng.choices(fragments, k=rng.randint(0, 60))) for _ in range(3000)] + ["a@b.c_d@e.f"]
     common = [[span[:3] for span in spans if span[0] in PLAIN_RULES] for spans in found(spark, texts)]
     assert common == list(map(plain_spans, texts))
@@ -71,6 +72,14 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert dict(zip(expected, found(spark, expected))) == expected
 
 
+def test_numbers_that_stand_side_by_side_are_each_found(spark):
+    texts = ["+1 (202) 555-0143 4111111111111111", "4111-1111-1111-1111 192.0.2.1"]
+    assert [[span[:3] for span in spans] for spans in found(spark, texts)] == [
+        [("phone_number", 0, 17), ("card_number", 18, 34)],
+        [("card_number", 0, 19), ("ip", 20, 29)],
+    ]
+
+
 def test_very_long_runs_and_very_many_finds(spark):
     texts = ["a" * 500_000 + "1", "7" * 500_000, "x@y" + ".z" * 200_000, "é 10.0.0.1" * 30_000]
     assert list(map(len, found(spark, texts))) == [0, 0, 1, 30_000]
@@ -96,7 +105,14 @@ def test_the_query_counts_and_digests_the_spans(spark, medium_data):
         spans = plain_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
-        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
-
-    expected = {summary(row.doc_id, row.text) for row in read_documents(spark, medium_data).collect()}
-    assert set(map(tuple, queries.personal_data_spans(spark, medium_data).collect())) == expected
+        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
+
+    texts = dict(read_documents(spark, medium_data).select("doc_id", "text").collect())
+    rows = queries.personal_data_spans(spark, medium_data).collect()
+    assert {row[:-1] for row in rows} == {summary(*document) for document in texts.items()}
+    for row in rows:
+        spans = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans)]
+        assert [span for span in spans if span[0] in PLAIN_RULES] == plain_spans(texts[row.doc_id])
+        whole_cards = {match.span() for match in re.finditer(r"\b\d{16}\b", texts[row.doc_id]) if is_card(match[0])}
+        added = {span[1:] for span in spans if span[0] not in PLAIN_RULES}
+        assert added == whole_cards - {span[1:] for span in spans if span[0] == "card"}
