@@ -2,7 +2,8 @@
 
 Only text that may be repeated is moved, to a *home* where all its copies meet:
 
-1. The documents are dealt into blocks. This is the one shuffle of the whole text, and all steps reuse it.
+1. Repeated rows are combined, and the documents are dealt into blocks. This is the one shuffle of the whole
+   text, and all steps reuse it.
 2. Each block lists its distinct anchors. An anchor that is listed again, or repeats within its block, gets a home
    named after the page on which it was first seen, so a copied passage travels in one piece.
 3. Each block sends the passages around these anchors to their homes, where the search marks later copies.
@@ -15,7 +16,7 @@ Hashes only decide where text goes. The search compares the text itself, so no c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,6 +73,7 @@ _RESULT = pa.schema(
         "n_removed": pa.int64(),
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "kept": pa.binary(),
+        "rows": pa.int64(),
     }
 )
 
@@ -121,12 +123,14 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, sizes: WorkSizes = Wor
 
     def searched(rows: DataFrame) -> DataFrame:
         home = F.coalesce("home", F.when(F.isnull("content"), F.hash("doc_key")).otherwise(F.hash("content")))
-        at_home = rows.repartition(count, home).withColumn("home", home).sortWithinPartitions("home", *IDENTITY, "start")
-        return at_home.mapInArrow(steps.search_homes, from_arrow_schema(_PASSAGES))
+        at_home = rows.repartition(count, home).withColumn("home", home)
+        in_order = at_home.sortWithinPartitions("home", *IDENTITY, "start")
+        return in_order.mapInArrow(steps.search_homes, from_arrow_schema(_PASSAGES))
 
     texts = docs.select(F.col("doc_id").cast("long"), *identity(), whole_text().cast("binary").alias("text"))
     own_block = F.pmod("doc_key", count).cast("int").alias("block")
-    blocks = by_block(texts.select("*", own_block))
+    counted = texts.mapInArrow(_count_repeated_rows, f"{texts.schema.toDDL()}, rows long")
+    blocks = by_block(counted.select("*", own_block))
     anchors = blocks.applyInArrow(lambda block: steps.list_anchors(block), from_arrow_schema(_ANCHORS))
     buckets = anchors.repartitionById(count, "bucket").groupBy("bucket")
     homes = buckets.applyInArrow(lambda bucket: steps.assign_homes(bucket), from_arrow_schema(_HOMES))
@@ -135,9 +139,10 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, sizes: WorkSizes = Wor
     )
     every_start = F.expr("explode(array_append(coalesce(also_at, array()), start)) AS start")
     findings = searched(searched(passages)).select(own_block, *IDENTITY, every_start, "length")
-    return blocks.cogroup(by_block(findings)).applyInArrow(
+    cleaned = blocks.cogroup(by_block(findings)).applyInArrow(
         lambda block, its_findings: steps.remove(block, its_findings), from_arrow_schema(_RESULT)
     )
+    return cleaned.withColumn("rows", F.expr("explode(sequence(1, rows))")).drop("rows")
 
 
 class _Steps:
@@ -248,7 +253,7 @@ class _Steps:
             spans = pa.StructArray.from_arrays([firsts - base, ends - base], ["start", "end"])
             counts = np.diff(units.bounds), arrays.sums(ends - firsts, span_bounds)
             columns = [block["doc_id"][part], *counts, arrays.to_lists(spans, span_bounds), units.without(removed)]
-            results.append(pa.table(columns, schema=_RESULT))
+            results.append(pa.table([*columns, block["rows"][part]], schema=_RESULT))
         return pa.concat_tables(results)
 
     def _search(self, rows: pa.Table, is_new: np.ndarray) -> Iterator[pa.Table]:
@@ -266,8 +271,9 @@ class _Steps:
 
         undecided = is_new & rows["salted"].fill_null(False).to_numpy()
         if undecided.any():
-            firsts = np.flatnonzero(undecided[passage] & ~marked & arrays.whole_windows(units.bounds, self.search.window))
-            content = units.excerpts(firsts, firsts + self.search.window)
+            window = self.search.window
+            firsts = np.flatnonzero(undecided[passage] & ~marked & arrays.whole_windows(units.bounds, window))
+            content = units.excerpts(firsts, firsts + window)
             yield _single_windows(rows.select(IDENTITY).take(passage[firsts]), firsts + shift[passage[firsts]], content)
 
     def _read(self, docs: pa.Table) -> Iterator[tuple[slice, Units]]:
@@ -287,11 +293,23 @@ class _Steps:
             units_before += units.bounds[-1]
 
 
+def _count_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        order, bounds = _group_rows(batch[name].to_numpy() for name in IDENTITY)
+        yield batch.take(order[bounds[:-1]]).append_column("rows", pa.array(np.diff(bounds)))
+
+
 def _distinct_documents(block: pa.Table) -> pa.Table:
     """One row per document, in an order that a repeated task will find again."""
-    keys = [block[name].to_numpy() for name in IDENTITY]
+    order, bounds = _group_rows(block[name].to_numpy() for name in IDENTITY)
+    return block.take(order[bounds[:-1]])
+
+
+def _group_rows(keys: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings rows with equal keys together and keeps them in turn, and the offsets of the groups."""
+    keys = list(keys)
     order = np.lexsort(keys[::-1])
-    return block.take(order[arrays.run_bounds(*(key[order] for key in keys))[:-1]])
+    return order, arrays.run_bounds(*(key[order] for key in keys))
 
 
 def _per_anchor(rows: pa.Table, name: str) -> np.ndarray:
@@ -307,8 +325,7 @@ def _gather_lists(key_name: str, sorted_keys: np.ndarray, columns: dict[str, np.
 def _single_windows(places: pa.Table, starts: np.ndarray, content: pa.Array) -> pa.Table:
     """One row for each distinct window of a document."""
     keys = [content.dictionary_encode().indices.to_numpy(), *(places[name].to_numpy() for name in IDENTITY)]
-    order = np.lexsort(keys)
-    bounds = arrays.run_bounds(*(key[order] for key in keys))
+    order, bounds = _group_rows(keys)
     first = order[bounds[:-1]]
     also_at = arrays.to_lists(np.delete(starts[order], bounds[:-1]), bounds - np.arange(len(bounds)))
     return _passage_rows(places.take(first), start=starts[first], also_at=also_at, content=content.take(first))
