@@ -76,7 +76,7 @@ def report_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> D
 def _without_copies(docs: DataFrame, rules: LineRules) -> DataFrame:
     """Each `document` with the numbers of its `copies`, or null, and its `remaining` text."""
     copies = _duplicate_lines(docs, rules).groupBy(*IDENTITY).agg(F.expr("sort_array(collect_set(line_no)) AS copies"))
-    marked = boxed(docs, *identity()).join(copies.hint("shuffle_hash"), IDENTITY, "left")
+    marked = join_back(boxed(docs, *identity()), copies, IDENTITY, "left")
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "copies")
@@ -107,7 +107,7 @@ def _duplicate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     distinct = stage(distinct.select(*_DIGEST, "repeated", "first.*"), "lines")
 
     firsts = distinct.where("repeated").select(*_DIGEST, F.struct(*_PLACE).alias("first"))
-    found = [lines.join(firsts.hint("shuffle_hash"), _DIGEST).where(F.struct(*_PLACE) > F.col("first"))]
+    found = [lines.join(firsts, _DIGEST).where(F.struct(*_PLACE) > F.col("first"))]
 
     members = stage(_members_of_shared_buckets(distinct, lines, segments, rules), "segments")
     while True:
@@ -133,7 +133,8 @@ def _segments(text: Column, parent_bucket: Column, max_edits: int) -> Column:
             start = (number * width if 2 * number <= max_edits else length - (max_edits + 1 - number) * width) + shift
             bucket = F.xxhash64(parent_bucket, length_class, F.lit(number), F.substring(text, start + 1, width))
             indexed = length_class == _length_class(length) if shift == 0 else F.lit(False)
-            return F.struct(bucket.alias("bucket"), indexed.alias("indexed"), start.alias("start"), width.alias("width"))
+            fields = {"bucket": bucket, "indexed": indexed, "start": start, "width": width}
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         numbers = range(max_edits + 1)
         return F.array(*(segment(n, shift) for n in numbers for shift in shifts if abs(shift) <= min(n, max_edits - n)))
@@ -155,14 +156,14 @@ def _length_class(length: Column) -> Column:
 def _shared_buckets(probes: DataFrame) -> DataFrame:
     """The buckets in which a probe can meet another line, and the number of `entries` indexed in each."""
     sizes = probes.groupBy("bucket").agg(F.count("*").alias("probes"), F.count_if("indexed").alias("entries"))
-    return sizes.where("probes > 1 AND entries > 0").drop("probes").hint("shuffle_hash")
+    return sizes.where("probes > 1 AND entries > 0").drop("probes")
 
 
 def _members_of_shared_buckets(distinct: DataFrame, lines: DataFrame, segments: Column, rules: LineRules) -> DataFrame:
     probes = distinct.select(*_PLACE, F.inline(F.arrays_zip("keys.bucket", "keys.indexed")))
     shared = join_back(probes, _shared_buckets(probes), ["bucket"])
-    wanted = shared.groupBy(*_PLACE).agg(F.map_from_entries(F.collect_set(F.struct("bucket", "entries"))).alias("sizes"))
-    fetched = lines.join(wanted.hint("shuffle_hash"), _PLACE).select(*_PLACE, "line", "sizes").dropDuplicates(_PLACE)
+    wanted = shared.groupBy(*_PLACE).agg(F.expr("map_from_entries(collect_set(struct(bucket, entries))) AS sizes"))
+    fetched = join_back(lines, wanted, _PLACE).select(*_PLACE, "line", "sizes").dropDuplicates(_PLACE)
 
     sketch = F.when(F.array_max(F.map_values("sizes")) > _UNSKETCHED_ENTRIES, bigram_sketch(F.col("line")))
     members = fetched.withColumn("sketch", sketch).select("*", F.inline(segments))
