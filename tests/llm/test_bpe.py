@@ -19,7 +19,7 @@ from sitelabels.llm.documents import read_documents
 from sitelabels.llm.pretokenize import tokenizer_file
 from tests.llm.support import frame, odd_documents, prose
 
-AWKWARD_CHARACTERS = "ast'rel1.,-_ \n\t\r\x00\x1c\x85   　éàß日😀"
+AWKWARD_CHARACTERS = "ast'rel1.,-_ \n\t\r\x00\x1c\x85\xa0  　éàß日😀"
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +51,8 @@ def test_awkward_texts_encode_like_the_library_and_decode_again(codec, library_i
 
 
 def test_very_long_words(codec, library_ids):
-    rng = random.Random(1)
-    texts = ["x" + "a" * 50_001, " " * 3_000 + "z", "-=" * 2_000, "日本語" * 700, "".join(rng.choices("etaoin", k=9_000))]
+    letters = "".join(random.Random(1).choices("etaoin", k=9_000))
+    texts = ["x" + "a" * 50_001, " " * 3_000 + "z", "-=" * 2_000, "日本語" * 700, letters]
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 

@@ -78,7 +78,8 @@ def test_other_columns_stay_whatever_their_names(spark):
     cleaned = drop_duplicate_lines(docs)
     assert cleaned.dtypes == docs.dtypes and not runs_python(cleaned)
     others = (None, *["mine"] * len(clashing))
-    assert sorted(cleaned.collect()) == [(*documents[0], *others, 33), (2, "second", *others, 6), (3, None, *others, None)]
+    expected = [(*documents[0], *others, 33), (2, "second", *others, 6), (3, None, *others, None)]
+    assert sorted(cleaned.collect()) == expected
 
 
 def test_an_empty_table(spark):
@@ -95,7 +96,9 @@ def test_the_query_leaves_no_line_twice(spark, small_data):
 def test_the_bit_parallel_distance_agrees_with_levenshtein(spark, max_edits):
     rng = random.Random(max_edits)
     lines = ("".join(rng.choices("abé😀", k=rng.choice([0, 1, 3, 9, 30, 70]))) for _ in range(1500))
-    pairs = spark.createDataFrame([(line, edited(rng, line, rng.randint(0, 3 * max_edits + 2))) for line in lines], "a b".split())
+    rows = [(line, edited(rng, line, rng.randint(0, 3 * max_edits + 2))) for line in lines]
+    pairs = spark.createDataFrame(rows, "a string, b string")
     a, b, distance = F.col("a"), F.col("b"), F.levenshtein("a", "b")
     assert pairs.where(~within_edits(a, b, max_edits).eqNullSafe(distance <= max_edits)).collect() == []
-    assert pairs.where(F.bit_count(bigram_sketch(a).bitwiseXOR(bigram_sketch(b))) > SKETCH_BITS_PER_EDIT * distance).isEmpty()
+    changed_bits = F.bit_count(bigram_sketch(a).bitwiseXOR(bigram_sketch(b)))
+    assert pairs.where(changed_bits > SKETCH_BITS_PER_EDIT * distance).isEmpty()

@@ -40,15 +40,16 @@ def likenesses(spark, pairs, **options) -> list[float]:
 def test_each_tuple_is_the_lowest_numbered_kmers_in_text_order(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choices(["to", "be", "ör"], k=length)) for length in (2, 3, 4, 7, 8, 9, 64, 500)]
-    rows = spark.createDataFrame([(t, plain_tuples(t, 2, 3, 16)) for t in texts], "text string, plain array<array<long>>")
+    selections = [(text, plain_tuples(text, 2, 3, 16)) for text in texts]
+    rows = spark.createDataFrame(selections, "text string, plain array<array<long>>")
     expected = F.transform("plain", lambda selected: F.hash(selected))
     assert rows.where(order_minhash(F.col("text"), 2, 3, 16) == expected).count() == len(texts)
 
 
 def test_likeness_falls_as_edits_add_up(spark):
     rng = random.Random(2)
-    words = prose(rng, 2000).split()
-    variants = [[f"new{n}" if rng.random() < rate else w for n, w in enumerate(words)] for rate in (0, 0.01, 0.05, 0.2, 1)]
+    words, rates = prose(rng, 2000).split(), (0, 0.01, 0.05, 0.2, 1)
+    variants = [[f"new{n}" if rng.random() < rate else w for n, w in enumerate(words)] for rate in rates]
     found = likenesses(spark, [(" ".join(words), " ".join(variant)) for variant in variants])
     assert found == sorted(set(found), reverse=True) and (found[0], found[-1]) == (1, 0)
 

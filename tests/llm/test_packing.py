@@ -92,7 +92,7 @@ def test_best_fit_in_bulk_equals_best_fit_item_by_item(items):
 @pytest.mark.parametrize("tokenizer", [queries.TRAINING_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_rows_long_texts_and_clashing_columns(spark, many_tasks, tokenizer):
     rng = random.Random(1)
-    awkward = "".join(rng.choices("ast'rel1.,- \n\t\x00\x1c\x85  　éàß😀", k=5000))
+    awkward = "".join(rng.choices("ast'rel1.,- \n\t\x00\x1c\x85\xa0\u2003\u3000éàß😀", k=5000))
     documents = [*odd_documents(), (9, prose(rng, 50_000)), (10, "a <|endoftext|> b"), (11, awkward)]
     docs = frame(spark, documents, ["ids", "piece", "length", "end"])
     pieces = cut_pieces(docs, tokenizer_file(tokenizer), 256).withColumns({"row_id": F.lit(1), "offset": F.lit(-1)})

@@ -45,7 +45,7 @@ def passive_model(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a a ", "é#\n", "\n", "\x0b", " ", "<😀 "])), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(["a ", "a a a a ", "é#\n", "\n", "\x0b", "\xa0", "<😀 "])), min_size=1))
 def test_statistics_match_plain_counting(parts):
     texts = ["".join(text) for text in parts]
     measured = measure(pa.array(texts))

@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -131,7 +131,7 @@ def test_the_suffix_array_is_sorted_with_its_common_prefixes(symbols):
     symbols = [*symbols, 3]
     suffixes, common = suffix_array(np.array(symbols, np.int32))
     assert list(suffixes) == sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    assert list(common) == [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(suffixes, suffixes[1:])]
+    assert list(common) == [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in pairwise(suffixes)]
 
 
 @settings(deadline=None)

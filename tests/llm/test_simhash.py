@@ -48,7 +48,8 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     long = prose(random.Random(1), 60_000)
     documents = [*odd_documents(), (30, long), (31, long.upper()), (29, f"{long} and so on"), (32, "two words")]
     groups = group_near_duplicates(frame(spark, documents, ["fingerprint", "component_id", "first", "root"])).collect()
-    assert Counter((row.doc_id, row.fingerprint & ALL_BITS, row.component_id) for row in groups) == expected_rows(documents)
+    found = Counter((row.doc_id, row.fingerprint & ALL_BITS, row.component_id) for row in groups)
+    assert found == expected_rows(documents)
 
 
 def test_the_query_over_a_whole_table(spark, small_data):
@@ -73,11 +74,12 @@ def test_the_index_loses_no_link(spark, many_tasks, max_distance, cell_limit):
 def test_one_unchanged_row_of_each_group_stays(spark):
     rng = random.Random(2)
     copied, single, nameless = (prose(rng, 80) for _ in range(3))
-    documents = [(5, copied), (3, copied), (3, copied), (None, copied), (3, single), (None, nameless), (8, ""), (7, None)]
+    firsts = [(3, copied), (3, single), (None, nameless), (7, None)]
+    documents = [(5, copied), (3, copied), (None, copied), (8, ""), *firsts]
     docs = frame(spark, documents, ["doc_key", "copy", "tie_break", "document"]).withColumn("tags", F.create_map())
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row[:2] for row in kept.collect()) == Counter([(3, copied), (3, single), (None, nameless), (7, None)])
+    assert Counter(row[:2] for row in kept.collect()) == Counter(firsts)
 
 
 def test_an_empty_table(spark):
