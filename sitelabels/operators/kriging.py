@@ -6,6 +6,8 @@ tile then holds a bounded number of these *supports*.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,14 +16,8 @@ from pyspark.sql import functions as F
 from sitelabels.operators.hot_groups import join_back, spread_groups
 from sitelabels.sources.workspace import materialize
 
-SUPPORT_CELL = 50
-NODE_SPACING = 100
-SEARCH_RADIUS = 400
 TILE_NODES = 32
 
-LAG_WIDTH = 50
-LAG_COUNT = 12
-
 # The ranges tried for a site's exponential variogram: the distance at which correlation has all but gone.
 CANDIDATE_RANGES = (50, 100, 150, 200, 300, 400, 600, 800, 1200, 1600, 2400)
 
@@ -32,16 +28,34 @@ POOLED_PAIRS = 5
 MIN_VARIANCE = 1e-6
 
 
-def decluster(points: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class KrigingScales:
+    """The distances that shape a surface.
+
+    Attributes:
+        support_cell: The side of the cells in which points are averaged.
+        node_spacing: The distance between the nodes that are estimated.
+        search_radius: How far a node looks for supports.
+        lag_width: The width of each of the variogram's `lag_count` classes of distance.
+    """
+
+    support_cell: int = 50
+    node_spacing: int = 100
+    search_radius: int = 400
+    lag_width: int = 50
+    lag_count: int = 12
+
+
+def decluster(points: DataFrame, scales: KrigingScales = KrigingScales()) -> DataFrame:
     """Average the `x`, `y` and `value` of the points in each small cell of a facility."""
-    cell = [F.floor(F.col(axis) / SUPPORT_CELL) for axis in "xy"]
+    cell = [F.floor(F.col(axis) / scales.support_cell) for axis in "xy"]
     means = [F.round(F.avg(name), 8).alias(name) for name in ("x", "y", "value")]
     return points.groupBy("facility_id", *cell).agg(*means).select("facility_id", "x", "y", "value")
 
 
-def empirical_variograms(supports: DataFrame) -> DataFrame:
+def empirical_variograms(supports: DataFrame, scales: KrigingScales = KrigingScales()) -> DataFrame:
     """Per facility and `lag` class, the number of `pairs` and half their mean squared difference, `gamma`."""
-    reach = LAG_WIDTH * LAG_COUNT
+    reach = scales.lag_width * scales.lag_count
     celled = supports.selectExpr("*", f"floor(x / {reach}) AS cell_x", f"floor(y / {reach}) AS cell_y")
     around = celled.selectExpr("facility_id", "cell_x", "cell_y", "struct(x, y, value) AS other")
     around = around.withColumn("cell_x", F.expr("explode(sequence(cell_x - 1, cell_x))"))
@@ -49,19 +63,20 @@ def empirical_variograms(supports: DataFrame) -> DataFrame:
     return (
         celled.join(around, ["facility_id", "cell_x", "cell_y"])
         .where("x < other.x OR (x = other.x AND y < other.y)")
-        .withColumn("lag", F.expr(f"int(hypot(x - other.x, y - other.y) / {LAG_WIDTH})"))
-        .where(f"lag < {LAG_COUNT}")
+        .withColumn("lag", F.expr(f"int(hypot(x - other.x, y - other.y) / {scales.lag_width})"))
+        .where(f"lag < {scales.lag_count}")
         .groupBy("facility_id", "lag")
         .agg(F.expr("count(*) AS pairs"), F.expr("avg(pow(value - other.value, 2)) / 2 AS gamma"))
     )
 
 
-def fit_variograms(supports: DataFrame) -> DataFrame:
+def fit_variograms(supports: DataFrame, scales: KrigingScales = KrigingScales()) -> DataFrame:
     """Each facility's exponential variogram by weighted least squares: `nugget`, `partial_sill` and `range_ft`."""
-    own = materialize(empirical_variograms(supports))
+    own = materialize(empirical_variograms(supports, scales))
     pooled = own.groupBy("lag").agg(F.expr("sum(pairs * gamma) / sum(pairs) AS gamma"))
     sites = supports.select("facility_id").distinct()
-    borrowed = sites.withColumn("lag", F.expr(f"explode(sequence(0, {LAG_COUNT - 1}))")).join(pooled, "lag", "left")
+    all_lags = sites.withColumn("lag", F.expr(f"explode(sequence(0, {scales.lag_count - 1}))"))
+    borrowed = all_lags.join(pooled, "lag", "left")
     borrowed = borrowed.selectExpr("facility_id", "lag", f"IF(gamma IS NULL, NULL, {POOLED_PAIRS}) AS pairs", "gamma")
 
     # For a given range, gamma is a straight line in `rise`, which goes from 0 at no distance toward 1.
@@ -69,7 +84,7 @@ def fit_variograms(supports: DataFrame) -> DataFrame:
     means = (
         own.unionByName(borrowed)
         .withColumn("range_ft", F.explode(F.lit(list(CANDIDATE_RANGES))))
-        .withColumn("rise", F.expr(f"1 - exp(-3 * (lag + 0.5D) * {LAG_WIDTH} / range_ft)"))
+        .withColumn("rise", F.expr(f"1 - exp(-3 * (lag + 0.5D) * {scales.lag_width} / range_ft)"))
         .groupBy("facility_id", "range_ft")
         .agg(*(F.expr(f"sum(pairs * {term}) / sum(pairs) AS {name}") for name, term in terms.items()))
     )
@@ -86,24 +101,25 @@ def fit_variograms(supports: DataFrame) -> DataFrame:
     return chosen.selectExpr("facility_id", "fit.nugget", "fit.partial_sill", "double(fit.range_ft) AS range_ft")
 
 
-def krige(supports: DataFrame, variograms: DataFrame) -> DataFrame:
+def krige(supports: DataFrame, variograms: DataFrame, scales: KrigingScales = KrigingScales()) -> DataFrame:
     """The `estimate`, its standard error `estimate_sd` and the `support_count` at every node near a support."""
-    side = TILE_NODES * NODE_SPACING
+    side, radius = TILE_NODES * scales.node_spacing, scales.search_radius
     tiled = join_back(supports, variograms, ["facility_id"])
     for axis in "xy":
-        tiles = f"sequence(floor(({axis} - {SEARCH_RADIUS}) / {side}), floor(({axis} + {SEARCH_RADIUS}) / {side}))"
+        tiles = f"sequence(floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side}))"
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.expr(tiles)))
     schema = "facility_id long, node_x long, node_y long, support_count long, estimate double, estimate_sd double"
-    return spread_groups(tiled, ["facility_id", "tile_x", "tile_y"]).applyInArrow(_krige_tile, schema)
+    by_tile = spread_groups(tiled, ["facility_id", "tile_x", "tile_y"])
+    return by_tile.applyInArrow(lambda tile: _krige_tile(tile, scales), schema)
 
 
-def _krige_tile(supports: pa.Table) -> pa.Table:
+def _krige_tile(supports: pa.Table, scales: KrigingScales) -> pa.Table:
     site = supports.slice(0, 1).to_pylist()[0]
     points = supports["x"].to_numpy() + 1j * supports["y"].to_numpy()
     values = supports["value"].to_numpy()
-    columns, rows = ((site[f"tile_{axis}"] * TILE_NODES + np.arange(TILE_NODES)) * NODE_SPACING for axis in "xy")
-    nodes = (columns[:, None] + 1j * rows).ravel()
-    in_reach = np.abs(nodes[:, None] - points) <= SEARCH_RADIUS
+    columns, rows = (site[f"tile_{axis}"] * TILE_NODES + np.arange(TILE_NODES) for axis in "xy")
+    nodes = (columns[:, None] + 1j * rows).ravel() * scales.node_spacing
+    in_reach = np.abs(nodes[:, None] - points) <= scales.search_radius
     counts = in_reach.sum(axis=1)
 
     def covariance(offsets: np.ndarray) -> np.ndarray:
@@ -134,7 +150,7 @@ def _krige_tile(supports: pa.Table) -> pa.Table:
     return pa.table(surface).filter(counts > 0)
 
 
-def trace_contour(surface: DataFrame, level: float) -> DataFrame:
+def trace_contour(surface: DataFrame, level: float, scales: KrigingScales = KrigingScales()) -> DataFrame:
     """The line on which the estimate equals `level`, as segments that have the higher ground on their left.
 
     Each grid square is cut into two triangles, in which the line is unambiguous. `estimate_sd` is the
@@ -143,8 +159,8 @@ def trace_contour(surface: DataFrame, level: float) -> DataFrame:
     corners = surface.selectExpr(
         "facility_id",
         f"struct(node_x AS x, node_y AS y, estimate - {level}D AS height, estimate_sd AS sd) AS node",
-        f"explode(array(node_x - {NODE_SPACING}, node_x)) AS square_x",
-        f"explode(array(node_y - {NODE_SPACING}, node_y)) AS square_y",
+        f"explode(array(node_x - {scales.node_spacing}, node_x)) AS square_x",
+        f"explode(array(node_y - {scales.node_spacing}, node_y)) AS square_y",
     )
     squares = (
         corners.groupBy("facility_id", "square_x", "square_y")

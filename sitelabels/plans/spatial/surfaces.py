@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from sitelabels.functions.geometry import TICKS_PER_FOOT, grid_index, is_within, to_feet
 from sitelabels.operators.hot_groups import join_back
-from sitelabels.operators.kriging import decluster, fit_variograms, krige, trace_contour
+from sitelabels.operators.kriging import KrigingScales, decluster, fit_variograms, krige, trace_contour
 from sitelabels.plans.spatial.points import mapped_locations
-from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.stored import store_table
+from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import WATER, ReportSpec
 
@@ -46,20 +46,26 @@ def concentration_grid(
     )
 
 
-def _log_ratio_supports(tables: LabTables, spec: ReportSpec) -> DataFrame:
+def _log_ratio_supports(tables: LabTables, spec: ReportSpec, scales: KrigingScales, lowest_ratio: float) -> DataFrame:
     points = mapped_locations(tables, spec).select(
         "facility_id",
         to_feet(F.col("x")).alias("x"),
         to_feet(F.col("y")).alias("y"),
-        F.expr(f"log10(greatest(peak_ratio, {LOWEST_RATIO})) AS value"),
+        F.expr(f"log10(greatest(peak_ratio, {lowest_ratio})) AS value"),
     )
-    return materialize(decluster(points))
+    return materialize(decluster(points, scales))
 
 
-def kriged_surface(spark: SparkSession, source: Source, spec: ReportSpec = WATER) -> DataFrame:
+def kriged_surface(
+    spark: SparkSession,
+    source: Source,
+    spec: ReportSpec = WATER,
+    scales: KrigingScales = KrigingScales(),
+    lowest_ratio: float = LOWEST_RATIO,
+) -> DataFrame:
     """The kriged peak ratio at each grid node, with the standard error of its decimal logarithm."""
-    supports = _log_ratio_supports(open_tables(spark, source), spec)
-    return krige(supports, fit_variograms(supports)).selectExpr(
+    supports = _log_ratio_supports(open_tables(spark, source), spec, scales, lowest_ratio)
+    return krige(supports, fit_variograms(supports, scales), scales).selectExpr(
         "facility_id",
         "node_x",
         "node_y",
@@ -70,7 +76,12 @@ def kriged_surface(spark: SparkSession, source: Source, spec: ReportSpec = WATER
 
 
 def kriged_contours(
-    spark: SparkSession, source: Source, spec: ReportSpec = WATER, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    spec: ReportSpec = WATER,
+    output_dir: str | None = None,
+    scales: KrigingScales = KrigingScales(),
+    lowest_ratio: float = LOWEST_RATIO,
 ) -> DataFrame:
     """The line on which the kriged concentration equals the screening level, as segments for the map.
 
@@ -79,8 +90,8 @@ def kriged_contours(
     decimal logarithms of the ratio are stored in `output_dir`.
     """
     output_dir = output_dir or fresh_folder(spark, "kriging")
-    supports = _log_ratio_supports(open_tables(spark, source), spec)
-    variograms = store_table(fit_variograms(supports), f"{output_dir}/variograms")
-    surface = store_table(krige(supports, variograms), f"{output_dir}/log_ratio_surface")
-    segments = trace_contour(surface, level=0.0).withColumnRenamed("estimate_sd", "log10_sd")
+    supports = _log_ratio_supports(open_tables(spark, source), spec, scales, lowest_ratio)
+    variograms = store_table(fit_variograms(supports, scales), f"{output_dir}/variograms")
+    surface = store_table(krige(supports, variograms, scales), f"{output_dir}/log_ratio_surface")
+    segments = trace_contour(surface, 0.0, scales).withColumnRenamed("estimate_sd", "log10_sd")
     return join_back(segments, variograms.select("facility_id", "range_ft"), ["facility_id"])

@@ -21,6 +21,8 @@ from sitelabels.plans.spatial.surfaces import kriged_contours, kriged_surface
 from sitelabels.plans.summaries.duckdb_sql import RATED_LOCATIONS
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
+SCALES = kriging.KrigingScales()
+
 SUPPORTS = "facility_id long, x double, y double, value double"
 
 
@@ -177,11 +179,11 @@ def as_supports(spark, points, values):
 def test_variogram_counts_every_close_pair_once_and_finds_the_range(spark, random_field):
     points, values = random_field
     first, second = np.triu_indices(len(points), 1)
-    lags = np.abs(points[first] - points[second]) // kriging.LAG_WIDTH
+    lags = np.abs(points[first] - points[second]) // SCALES.lag_width
     halves = (values[first] - values[second]) ** 2 / 2
     supports = as_supports(spark, points, values)
     assert rows_of(kriging.empirical_variograms(supports)) == [
-        (1, lag, (lags == lag).sum(), pytest.approx(halves[lags == lag].mean())) for lag in range(kriging.LAG_COUNT)
+        (1, lag, (lags == lag).sum(), pytest.approx(halves[lags == lag].mean())) for lag in range(SCALES.lag_count)
     ]
     (fit,) = kriging.fit_variograms(supports).collect()
     assert 400 <= fit.range_ft <= 800
@@ -194,7 +196,7 @@ def test_kriging_by_tiles_equals_solving_each_node(spark, random_field):
     expected = []
     for x in range(-2000, 2001, 100):
         for y in range(-2000, 2001, 100):
-            near = np.abs(points - complex(x, y)) <= kriging.SEARCH_RADIUS
+            near = np.abs(points - complex(x, y)) <= SCALES.search_radius
             if near.any():
                 gamma = 1.1 - np.exp(-3 * np.abs(points[near][:, None] - [*points[near], complex(x, y)]) / 600)
                 system = np.pad(gamma[:, :-1], (0, 1), constant_values=1) * (1 - np.eye(near.sum() + 1))
