@@ -62,7 +62,9 @@ def with_task_ids(rows: DataFrame, tables: LabTables, spec: ReportSpec) -> DataF
     return join_tasks(rows, number_tasks(select_tasks(samples, spec.tasks)))
 
 
-def long_table(slots: DataFrame, places: DataFrame, style: LabelStyle, tables: LabTables, spec: ReportSpec) -> DataFrame:
+def long_table(
+    slots: DataFrame, places: DataFrame, style: LabelStyle, tables: LabTables, spec: ReportSpec
+) -> DataFrame:
     """A report with one unpadded row per filled slot or placeholder, which traces each cell back to its result."""
     placed = join_back(with_task_ids(slots, tables, spec), places, LOCATION, "left")
     return format_headers(placed, spec.method_group).selectExpr(

@@ -68,7 +68,8 @@ class RangedTable:
 
     def _split_large(self, ranges: Collection[int]) -> set[int]:
         """Cut those of the ranges that are too large into half-full ones, and return the starts that are new."""
-        sizes = dict(self.storage.read(ranges).groupBy("range_start").count().where(f"count > {ROWS_PER_RANGE}").collect())
+        counted = self.storage.read(ranges).groupBy("range_start").count()
+        sizes = dict(counted.where(F.col("count") > ROWS_PER_RANGE).collect())
         if not sizes:
             return set()
         keys = self.storage.read(sizes).select("range_start", self.key.alias("key"))

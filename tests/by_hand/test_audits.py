@@ -59,7 +59,8 @@ def test_the_funnel_names_the_first_rule_that_fails(spark, lab):
     lab.reading(lab.sample(), "A", "<1", method="OTHER")
     lab.series("A", "<1", "1")
     outcomes = ("listed", "no_task", "not_detected", "not_in_group", "not_reportable")
-    assert rows_of(losses.selection_funnel(spark, lab.write())) == [(1, outcome, 1, approx(0.2)) for outcome in outcomes]
+    funnel = losses.selection_funnel(spark, lab.write())
+    assert rows_of(funnel) == [(1, outcome, 1, approx(0.2)) for outcome in outcomes]
 
 
 def test_each_unmapped_location_has_its_cause(spark, lab):
@@ -80,8 +81,8 @@ def test_a_request_is_resolved_and_checked_item_by_item(spark, lab):
     lab.analyte("A", "1,4-Dioxane")
     for task in ("Q2", "q2", "Q10", "Q3"):
         lab.reading(lab.sample(task=task), "A", "1", fraction="N")
-    lists = {"task_codes": " q2 ||Q10|Q2|Q9", "chemical_names": "1,4-dioxane|Benzine"}
-    lab.add("report_requests", request_id=7, report_kind="Depth", facility_id=1, grp_name="water", units="UG/L", **lists)
+    given = {"task_codes": " q2 ||Q10|Q2|Q9", "chemical_names": "1,4-dioxane|Benzine", "units": "UG/L"}
+    lab.add("report_requests", request_id=7, report_kind="Depth", facility_id=1, grp_name="water", **given)
     source = lab.write()
     assert rows_of(parameters.request_tasks(spark, source)) == [(7, "Q10", 1, 1), (7, "Q2", 2, 2)]
     assert rows_of(parameters.request_group_members(spark, source)) == [

@@ -12,7 +12,7 @@ from tests.support.compare import rows_of
 
 
 def test_boxes_that_only_touch_do_not_overlap(spark, lab):
-    for location, x, y in (("A", "0.1", "0.1"), ("BESIDE", "240.1", "0.1"), ("ABOVE", "0.1", "30.1"), ("C", "-229.9", "-27.9")):
+    for location, x, y in (("A", 0.1, 0.1), ("BESIDE", 240.1, 0.1), ("ABOVE", 0.1, 30.1), ("C", -229.9, -27.9)):
         lab.point(location, x, y, 1)
     assert rows_of(callout_boxes.label_overlaps(spark, lab.write())) == [(1, "Q1", "A", "C", approx(20))]
 
@@ -86,4 +86,5 @@ def test_the_flat_subfacility_table_names_a_location_that_has_no_coordinates(spa
     lab.add("subfacilities", facility_id=1, subfacility_code="N", subfacility_name="North")
     lab.reading(lab.sample("S"), "Zinc", "2.50", fraction="D")
     header = (1, 1, "North", "Q1", "AROMATICS", "S", "MW-1", "Well one", "primary", "03/05/2017", None, None, "ug/l")
-    assert rows_of(subfacility.subfacility_flat_table(spark, lab.write())) == [(*header, "Zinc   ", "2.50", "2.5", "NL", "1", "0")]
+    flat = subfacility.subfacility_flat_table(spark, lab.write())
+    assert rows_of(flat) == [(*header, "Zinc   ", "2.50", "2.5", "NL", "1", "0")]

@@ -10,10 +10,12 @@ from tests.support.compare import rows_of
 
 def test_a_duplicate_that_differs_by_exactly_30_percent_passes(spark, lab):
     primary, duplicate = lab.sample("P"), lab.sample(kind="FD", parent_sample_code="p ")
-    for cas_rn, first, second in (("A", "0.17", "0.23"), ("B", "0.17", "0.23000001"), ("C", "<1", "2"), ("D", "<1", "<1")):
+    pairs = {"A": ("0.17", "0.23"), "B": ("0.17", "0.23000001"), "C": ("<1", "2"), "D": ("<1", "<1")}
+    for cas_rn, (first, second) in pairs.items():
         lab.reading(primary, cas_rn, first)
         lab.reading(duplicate, cas_rn, second)
-    assert rows_of(agreement.field_duplicate_precision(spark, lab.write()), "cas_rn", "percent_difference", "outcome") == [
+    precision = agreement.field_duplicate_precision(spark, lab.write())
+    assert rows_of(precision, "cas_rn", "percent_difference", "outcome") == [
         ("A", approx(30), "pass"),
         ("B", approx(30), "fail"),
         ("C", None, "one_sided"),

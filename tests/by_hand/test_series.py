@@ -88,7 +88,8 @@ def test_the_mass_below_a_limit_goes_to_the_detects_beneath_it(spark, lab):
 def test_background_values_are_trimmed_round_by_round(spark, lab):
     lab.series("A", *["2"] * 8, "20", "2000000")
     lab.series("B", *["2"] * 7)
-    assert rows_of(distributions.background_thresholds(spark, lab.write())) == [(1, "A", "T", 10, 8, 2, approx(2), approx(2))]
+    thresholds = distributions.background_thresholds(spark, lab.write())
+    assert rows_of(thresholds) == [(1, "A", "T", 10, 8, 2, approx(2), approx(2))]
 
 
 def test_correlations_need_five_common_visits(spark, lab):

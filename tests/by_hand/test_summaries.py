@@ -64,7 +64,8 @@ def test_level_sets_are_screened_independently(spark, site):
 
 def test_frequent_exceedances_and_detected_samples(spark, site):
     assert rows_of(portfolio.frequent_exceedances(spark, site)) == [(1, "HIGH", "A", 2, 2)]
-    assert rows_of(detected_samples(spark, site), "sys_loc_code", "detect_count") == [("HIGH", 1)] * 2 + [("LOW", 1)] * 2
+    detected = detected_samples(spark, site)
+    assert rows_of(detected, "sys_loc_code", "detect_count") == [("HIGH", 1)] * 2 + [("LOW", 1)] * 2
 
 
 def test_the_five_worst_locations_break_ties_by_code(spark, lab):
@@ -72,7 +73,8 @@ def test_the_five_worst_locations_break_ties_by_code(spark, lab):
     for location, texts in {"P": ["2"], "Q": ["2"], "R": ["3"], "S": ["4"], "T": ["1", "9"], "U": ["4"]}.items():
         lab.series("A", *texts, location=location)
     top = locations.top_exceedance_locations(spark, lab.write())
-    assert rows_of(top, "place", "sys_loc_code", "exceed_count") == [(1, "T", 2), (2, "S", 1), (3, "U", 1), (4, "R", 1), (5, "P", 1)]
+    expected = [(1, "T", 2), (2, "S", 1), (3, "U", 1), (4, "R", 1), (5, "P", 1)]
+    assert rows_of(top, "place", "sys_loc_code", "exceed_count") == expected
 
 
 def test_toxic_equivalents_count_each_analyte_once(spark, lab):
@@ -81,4 +83,5 @@ def test_toxic_equivalents_count_each_analyte_once(spark, lab):
     sample = lab.sample()
     for cas_rn, text in (("A", "10"), ("A", "30"), ("B", "<4"), ("B", "<8"), ("C", "99")):
         lab.reading(sample, cas_rn, text, unit="ug/kg")
-    assert rows_of(analytes.toxic_equivalents(spark, lab.write())) == [(1, 1, "MW-1", 2, 1, approx(3), approx(5), approx(7))]
+    equivalents = analytes.toxic_equivalents(spark, lab.write())
+    assert rows_of(equivalents) == [(1, 1, "MW-1", 2, 1, approx(3), approx(5), approx(7))]

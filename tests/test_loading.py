@@ -52,7 +52,8 @@ def test_reloading_a_facility_replaces_only_its_rows(spark, lab, tmp_path, outpu
     assert rows_of(store.raw("results"), "facility_id") == [(1,)]
 
     load_facility_store(spark, lab.folder, output_dir)
-    assert rows_of(plain_read(spark, f"{output_dir}/samples"), "facility_id", "sys_sample_code") == [(1, "OLD"), (2, "OLD")]
+    reloaded = plain_read(spark, f"{output_dir}/samples")
+    assert rows_of(reloaded, "facility_id", "sys_sample_code") == [(1, "OLD"), (2, "OLD")]
 
 
 def test_a_renamed_column_in_a_later_delivery_stops_a_report(spark, lab):

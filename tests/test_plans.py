@@ -68,9 +68,10 @@ def test_the_results_view_shuffles_the_samples_by_location_once(spark, small_dat
 
 @pytest.mark.parametrize("job", [detects_long_table, subfacility_long_table, fraction_long_table])
 def test_a_long_table_numbers_one_huge_sample_without_gathering_it(spark, lab, many_tasks, monkeypatch, job):
-    huge, plans, checkpoint = lab.sample(), [], type(spark.range(0)).checkpoint
+    huge, frame_type = lab.sample(), type(spark.range(0))
+    plans, checkpoint = [], frame_type.checkpoint
     results = [lab.result(huge, "BA"[number % 2], "1", fraction="D")["result_id"] for number in range(3000)]
-    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: plans.append(executed_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(executed_plan(rows)) or checkpoint(rows))
     slots = job(spark, lab.write())
     assert not any("collect_list" in plan for plan in [*plans, executed_plan(slots)])
     assert rows_of(slots, "slot", "result_id") == list(enumerate(results[1::2] + results[::2], 1))
