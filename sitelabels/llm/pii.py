@@ -20,6 +20,7 @@ MIN_SCORE = 50
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 30
 DOUBT_PENALTY = 20
+_CHUNK_CHARS = 256
 # Words that announce a number or address which identifies nobody.
 DOUBTFUL_CONTEXT = ("example", "invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
@@ -255,18 +256,21 @@ def _score(recognizer: Recognizer, nearby: Column) -> Column:
 
 
 def _mask(text: Column, spans: Column) -> Column:
-    # Slicing an array of characters is direct, whereas each substring would count from the start of the text.
-    def rewritten(characters: Column, masked_up_to: Column) -> Column:
+    # A substring counts characters from the start of its text, so each is taken from just the chunks that hold it.
+    def rewritten(chunks: Column, masked_up_to: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((place / _CHUNK_CHARS).cast("int") for place in (start, end))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return F.substring(around, start % _CHUNK_CHARS + 1, end - start)
 
         def gap_and_mark(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(masked_up_to, at - 1), F.lit(0))
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark))
 
-        tail = between(F.element_at(masked_up_to, -1), F.size(characters))
+        tail = between(F.element_at(masked_up_to, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, gap_and_mark), ""), tail)
 
     ends = running(spans["end"], F.greatest)
-    return let(F.split(text, ""), lambda characters: let(ends, lambda reached: rewritten(characters, reached)))
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    return let(chunked, lambda chunks: let(ends, lambda reached: rewritten(chunks, reached)))

@@ -81,9 +81,9 @@ def test_numbers_that_stand_side_by_side_are_each_found(spark):
 
 
 def test_very_long_runs_and_very_many_finds(spark):
-    texts = ["a" * 500_000 + "1", "7" * 500_000, "x@y" + ".z" * 200_000, "é 10.0.0.1" * 30_000]
+    texts = ["a" * 500_000 + "1", "7" * 500_000, "x@y" + ".z" * 200_000, "é\n😀 10.0.0.1" * 30_000]
     assert list(map(len, found(spark, texts))) == [0, 0, 1, 30_000]
-    assert mask_personal_data(frame(spark, [(1, texts[3])])).first().text == "é [IP]" * 30_000
+    assert mask_personal_data(frame(spark, [(1, texts[3])])).first().text == "é\n😀 [IP]" * 30_000
 
 
 def test_masking_merges_overlaps_and_leaves_the_rest(spark):
