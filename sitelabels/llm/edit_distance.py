@@ -20,13 +20,19 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     """
 
     def after_prefix(prefix: Column) -> Column:
-        suffix = largest_passing(shorter - prefix, lambda count: F.right(one, count) == F.right(other, count))
+        left_over = F.least(F.length(one), F.length(other)) - prefix
+        suffix = largest_passing(left_over, lambda count: F.right(one, count) == F.right(other, count))
         middles = let(suffix, lambda end: F.array(_characters(one, prefix, end), _characters(other, prefix, end)))
         return let(middles, lambda both: _banded_distance(both[0], both[1], max_edits))
 
+    distance = let(common_prefix(one, other), after_prefix)
+    return (F.abs(F.length(one) - F.length(other)) <= max_edits) & (distance <= max_edits)
+
+
+def common_prefix(one: Column, other: Column) -> Column:
+    """How many code points two strings share at their start."""
     shorter = F.least(F.length(one), F.length(other))
-    prefix = largest_passing(shorter, lambda count: F.left(one, count) == F.left(other, count))
-    return (F.abs(F.length(one) - F.length(other)) <= max_edits) & (let(prefix, after_prefix) <= max_edits)
+    return largest_passing(shorter, lambda count: F.left(one, count) == F.left(other, count))
 
 
 def bigram_sketch(text: Column) -> Column:

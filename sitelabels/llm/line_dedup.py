@@ -5,7 +5,7 @@ segment than there may be edits, so a near copy holds one of them untouched and
 by length class and not by length, so a line probes the indexes of one or two classes only.
 
 The join first runs on hashes alone, and text is fetched only for the lines that share a segment. A bucket with
-too many entries is not compared: its lines lose the segment they share, and what is left is partitioned again.
+too many entries is not compared: its lines lose what they all share, and what is left is partitioned again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelabels.llm.documents import IDENTITY, WORD, boxed, identity, recount_characters, unboxed, whole_text
-from sitelabels.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
+from sitelabels.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, common_prefix, within_edits
 from sitelabels.llm.expressions import let
 from sitelabels.operators.hot_groups import join_back
 from sitelabels.sources.workspace import stage
@@ -115,7 +115,7 @@ def _duplicate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
         crowded = members.where("rest IS NOT NULL")
         if crowded.isEmpty():
             return reduce(DataFrame.union, (rows.select(*_PLACE) for rows in found))
-        members = stage(_partition_again(crowded, rules), "segments")
+        members = stage(_partition_again(_without_common_ends(crowded), rules), "segments")
 
 
 def _segments(text: Column, parent_bucket: Column, max_edits: int) -> Column:
@@ -171,6 +171,20 @@ def _members_of_shared_buckets(distinct: DataFrame, lines: DataFrame, segments:
     return _with_rest(members, "line", rules)
 
 
+def _without_common_ends(crowded: DataFrame) -> DataFrame:
+    """Cut from each `rest` the start and end that its whole bucket has, which leaves of a template what varies."""
+    backwards = F.reverse("rest")
+    extremes = crowded.groupBy("bucket").agg(
+        F.array(F.min("rest"), F.max("rest"), F.min(backwards), F.max(backwards)).alias("texts"),
+        F.min(F.length("rest")).alias("shortest"),
+    )
+    texts = F.col("texts")
+    prefix = common_prefix(texts[0], texts[1])
+    suffix = F.least(common_prefix(texts[2], texts[3]), F.col("shortest") - prefix)
+    measured = join_back(crowded, extremes.select("bucket", prefix.alias("prefix"), suffix.alias("suffix")), ["bucket"])
+    return measured.withColumn("rest", F.expr("substring(rest, prefix + 1, length(rest) - prefix - suffix)"))
+
+
 def _partition_again(crowded: DataFrame, rules: LineRules) -> DataFrame:
     segments = _segments(F.col("rest"), F.col("bucket"), rules.max_edits)
     probes = crowded.select(*_PLACE, "line", "sketch", "rest", F.col("indexed").alias("before"), F.inline(segments))

@@ -8,9 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sitelabels.llm import queries
+from sitelabels.llm import line_dedup, queries
 from sitelabels.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
 from sitelabels.llm.line_dedup import LineRules, drop_duplicate_lines, report_duplicate_lines
+from sitelabels.sources.workspace import stage
 from tests.llm.support import frame, in_corpus_order, odd_documents, prose, runs_python, words_of
 
 
@@ -65,6 +66,15 @@ def test_crowded_buckets_are_partitioned_again_without_loss(spark, rules):
     assert_exact(frame(spark, families(7, (12, 24), 200)), rules)
 
 
+def test_a_template_that_most_lines_share_is_taken_apart_in_one_step(spark, monkeypatch):
+    rng, staged = random.Random(3), []
+    before, after = prose(rng, 30), prose(rng, 30)
+    documents = [(n, f"{before} {''.join(rng.choices('0123456', k=6))} {after}") for n in range(300)]
+    monkeypatch.setattr(line_dedup, "stage", lambda rows, purpose: staged.append(purpose) or stage(rows, purpose))
+    assert_exact(frame(spark, documents), LineRules(bucket_limit=50))
+    assert staged.count("segments") == 2
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long = prose(random.Random(1), 40_000)
     near, far = f"x{long[:-1]}", f"xy{long[:99]}z{long[99:]}"
