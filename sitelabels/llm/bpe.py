@@ -1,7 +1,6 @@
 """Encoding and decoding documents by byte-level BPE. Each partition is worked off by its own `Codec`.
 
-Every row is handled alone and whole, so null ids, repeated ids and repeated rows need no rule, and nothing is
-shuffled. `token_ids` is binary, with each id a little-endian unsigned 32-bit integer.
+Nothing is shuffled. `token_ids` is binary, with each id a little-endian unsigned 32-bit integer.
 """
 
 from __future__ import annotations
@@ -21,7 +20,11 @@ SLICE_BYTES = 8 << 20
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace `token_ids`. There are no special tokens, and a null or empty text has no ids."""
+    """Add or replace `token_ids`, without special tokens, and keep all other columns.
+
+    A null or empty text has no ids, and texts and words of any length are encoded whole. Each row is handled alone,
+    so null ids, shared ids and repeated rows need no rule. An empty table stays empty.
+    """
     return docs.withColumn("token_ids", _run_codec(docs, vocabulary, Codec.encode, _valid_text(), "binary"))
 
 

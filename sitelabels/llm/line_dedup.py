@@ -54,7 +54,8 @@ def drop_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Dat
     Lines end at a line feed and are judged on the input, so a line also goes if its only match has gone. Lines
     without a word always stay. A null text stays null, and a text may become empty; no row is dropped. Null ids
     come last, texts that share an id are ordered by their hash, and repeated rows get the same result.
-    Other columns are unchanged, except that `n_chars` is counted again.
+    Lines of any length are compared whole, and an empty table stays empty. Other columns are unchanged, except
+    that `n_chars` is counted again.
     """
     return recount_characters(unboxed(_without_copies(docs, rules), {"text": F.col("remaining")}))
 

@@ -25,7 +25,8 @@ _POSITION_MASK = (1 << 30) - 1
 def fingerprint_documents(docs: DataFrame, kmer_words: int = 5, tuple_size: int = 2, tuples: int = 64) -> DataFrame:
     """Add or replace `fingerprint`, the `order_minhash` of each row's whole text.
 
-    Null, empty and blank texts share one fingerprint. Ids play no part, so they may be null or repeated.
+    Null, empty and blank texts share one fingerprint. Other columns are kept and play no part, so ids may be null
+    or shared, and repeated rows get equal fingerprints. An empty table stays empty.
     """
     return docs.withColumn("fingerprint", order_minhash(whole_text(), kmer_words, tuple_size, tuples))
 

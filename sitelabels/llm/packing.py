@@ -28,7 +28,8 @@ _PLAN_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequ
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenise each row, end it with `end_id`, and cut it if it is too long. Only its first piece can be short.
 
-    A null or empty text is one piece of one token. Every row is cut, also one with a null or repeated id.
+    A null or empty text is one piece of one token. Every row is cut, also one that is repeated or has a null or
+    shared id, and an empty table has no pieces.
 
     Returns:
         `doc_id`, `piece` from 0, `start` within the document, `length`, `token_ids` as little-endian unsigned

@@ -182,7 +182,8 @@ def find_personal_data(
 
     Places count code points from 0, and `end` is exclusive. Spans are in order of start, and on a tie in the order
     of the recognizers. Spans of one kind never overlap; those of different kinds may. A null or empty text has
-    none. Each row is searched on its own and in full, whatever its id and however often it is repeated.
+    none. Each row is searched on its own and in full, whatever its id and however often it is repeated. Other
+    columns are kept, and an empty table stays empty.
     """
     return docs.withColumn("pii_spans", _all_spans(whole_text(), recognizers, min_score))
 

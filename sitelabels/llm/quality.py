@@ -74,7 +74,8 @@ def score_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
 
     A text fails the base rules if it has too few words, as a null or empty one has, or if too many of its words
     are repeats. It is kept if it passes them and reaches `min_score`. Each row is judged by its whole text
-    alone, so null or repeated ids and repeated rows need no rule. Columns with these names are replaced.
+    alone, so null or repeated ids and repeated rows need no rule, and an empty table stays empty. Columns with
+    these names are replaced, and all others kept.
     """
     assessment = _assessment(model)
     added = {name: assessment[name] for name in (*STATISTICS, "quality_score")}

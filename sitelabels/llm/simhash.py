@@ -38,7 +38,8 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Group the documents that a chain of fingerprints, each within `max_distance` bits of the next, connects.
 
-    Null, empty and blank texts have the fingerprint 0, which links like any other. Equal ids do not link rows.
+    Null, empty and blank texts have the fingerprint 0, which links like any other, and a long text is hashed
+    whole. Repeated rows get the same result, but an id alone links nothing. An empty table gives no rows.
 
     Returns:
         For each input row its `doc_id`, `fingerprint` and `component_id`, the lowest id in its group, which is

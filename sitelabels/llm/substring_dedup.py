@@ -30,8 +30,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, sizes: WorkSi
     """Remove every word in a run of `min_words` that also starts earlier, in any document or in its own.
 
     Words must be equal, but the white space between them may differ. Runs are judged on the input, so the first
-    copy of each stays. A null or empty text has no words. Null ids come last, texts that share an id are
-    ordered by their hash, and repeated rows are one document and get the same result.
+    copy of each stays. A null or empty text has no words, and a long one is searched whole. Null ids come last,
+    texts that share an id are ordered by their hash, and repeated rows are one document and get the same result.
+    An empty table gives no rows.
 
     Returns:
         For each input row its `doc_id`, `n_words`, `n_removed`, the removed `spans` as word numbers from `start`

@@ -17,8 +17,9 @@ from sitelabels.llm.units import Bytes
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, sizes: WorkSizes = WorkSizes()) -> DataFrame:
     """Remove every UTF-8 byte in a string of `min_bytes` that a document with a lower id also holds.
 
-    Strings are judged on the input, so the first document keeps each. A null or empty text has no bytes. Rows
-    with equal ids, repeated rows among them, never remove from each other, and null ids are equal and come last.
+    Strings are judged on the input, so the first document keeps each. A null or empty text has no bytes, and a
+    long one is searched whole. Rows with equal ids, repeated rows among them, never remove from each other, and
+    null ids are equal and come last. An empty table gives no rows.
 
     Returns:
         For each input row its `doc_id`, `n_bytes`, `n_removed`, the removed `spans` as byte offsets from `start`
