@@ -3,8 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything the stage before it kept. All but the last return
-exactly the columns they were given, whatever their names. Nulls in other columns pass through, an empty table
-stays empty, and null ids, shared ids and repeated rows follow the rules of `sitelabels.llm`.
+exactly the columns they were given, whatever their names. Nulls in other columns pass through, long texts are
+processed whole, and an empty table stays empty. Where order matters, null ids come last and texts that share an id
+go by their hash. Repeated rows are treated alike until the near-duplicate stage keeps one of them.
 """
 
 from __future__ import annotations
