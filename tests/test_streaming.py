@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
 import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sitelabels.sources import files, ranged
+from sitelabels.sources import ranged
+from sitelabels.sources.stored import PartitionedTable
 from sitelabels.streaming import duckdb_sql
 from sitelabels.streaming.result_feed import stream_exceedance_alerts, stream_label_table, stream_sample_status
 from sitelabels.streaming.revision_feed import stream_latest_revisions, stream_revision_activity, stream_validation_lag
@@ -56,17 +56,17 @@ def test_shuffled_deliveries_with_a_restart_between_them(spark, tmp_path, output
 def test_a_stop_around_the_commit_neither_loses_nor_doubles(
     spark, awkward_data, output_dir, monkeypatch, job, committed
 ):
-    publish = files.publish_text
+    commit = PartitionedTable.replace
 
-    def stop_at_the_last_commit(session, path, text):
-        is_last = "batch_id" in json.loads(text)["notes"]
+    def stop_at_the_last_commit(*arguments, **notes):
+        is_last = "batch_id" in notes
         if committed or not is_last:
-            publish(session, path, text)
+            commit(*arguments, **notes)
         if is_last:
             raise OSError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
-        patched.setattr(files, "publish_text", stop_at_the_last_commit)
+        patched.setattr(PartitionedTable, "replace", stop_at_the_last_commit)
         job(spark, awkward_data, output_dir=output_dir)
     assert_same_rows(job(spark, awkward_data, output_dir=output_dir), final_rows(job, awkward_data))
 
