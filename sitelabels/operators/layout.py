@@ -108,13 +108,15 @@ def number_slots(rows: DataFrame, keys: Sequence[str], by_fraction: bool = False
     A sample without entries has one row, with `is_placeholder` and its `detect_tallies`. With `by_fraction`,
     each fraction's slots start again from 1.
     """
-    reduced = materialize(rows.groupBy(*keys, "entry").agg(*detect_tallies("entry IS NOT NULL")))
-    tallies = (F.sum(name).alias(name) for name in reduced.columns[len(keys) + 1 :])
-    unlisted = reduced.groupBy(*keys).agg(*tallies).where("detect_count = 0")
-    restart = "entry.fraction" if by_fraction else "''"
-    listed = reduced.where("entry IS NOT NULL").selectExpr(*keys, "entry", f"{restart} AS restart")
-    numbered = number_rows(listed, ["sample_id", "restart"], ["entry.sort_name", "entry.cas_rn", "entry.result_id"])
-    slots = numbered.selectExpr(*keys, "entry", "int(row_no) AS slot").unionByName(unlisted, allowMissingColumns=True)
+    reduced = rows.groupBy(*keys, "entry").agg(*detect_tallies("entry IS NOT NULL"))
+    tallies = [F.sum(name).alias(name) for name in reduced.columns[len(keys) + 1 :]]
+    grouped = reduced.withColumn("restart", F.col("entry.fraction") if by_fraction else F.lit(""))
+    in_order = [F.isnull("entry"), "entry.sort_name", "entry.cas_rn", "entry.result_id"]
+    numbered = number_rows(grouped, ["sample_id", "restart"], in_order)
+
+    listed = numbered.where("entry IS NOT NULL").selectExpr(*keys, "entry", "int(row_no) AS slot")
+    unlisted = numbered.groupBy(*keys).agg(*tallies).where("detect_count = 0")
+    slots = listed.unionByName(unlisted, allowMissingColumns=True)
     return slots.withColumn("is_placeholder", F.isnull("slot"))
 
 
