@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 IDENTITY = ["doc_order", "doc_key"]
 ORDER_OF_NULL_ID = 2**63 - 1
+_ROW_BYTES = 32
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,4 +57,5 @@ def recount_characters(docs: DataFrame) -> DataFrame:
 
 
 def total_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    """The room that the documents take in memory, where even an empty one needs some."""
+    return docs.agg(F.sum(F.octet_length(whole_text()) + _ROW_BYTES)).first()[0] or 0

@@ -153,8 +153,7 @@ def _sequences(docs: DataFrame, tokenizer_path: str, layout: ShardLayout, id_typ
             }
         )
 
-    # A row also takes room for its end token, even if it has no text.
-    streams = min((total_bytes(docs) + docs.count()) // layout.stream_bytes + 1, MAX_STREAMS)
+    streams = min(total_bytes(docs) // layout.stream_bytes + 1, MAX_STREAMS)
     ids = token_ids(docs.sparkSession, whole_text(), tokenizer_path, layout.end_id, id_type)
     tokenized = docs.select(F.col("doc_id").cast("long"), *identity(), ids.alias("ids"))
     dealt = tokenized.withColumn("stream", F.pmod("doc_key", streams).cast("int")).repartitionById(streams, "stream")
