@@ -1,6 +1,7 @@
 """Running an exact in-memory search for repeated text over a corpus of any size.
 
-Only text that may be repeated is moved, to a *home* where all its copies meet:
+Every window of text has an *anchor*, a short stretch within it that equal windows share. Only text around repeated
+anchors is moved, to a *home* where all its copies meet:
 
 1. Repeated rows are combined, and the documents are dealt into blocks. This is the one shuffle of the whole
    text, and all steps reuse it.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -145,6 +147,20 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, sizes: WorkSizes = Wor
     return cleaned.withColumn("rows", F.expr("explode(sequence(1, rows))")).drop("rows")
 
 
+class _Runs(NamedTuple):
+    """Runs of windows that share an `anchor`: from `first` to `end` in a batch, and at `offset` in their `doc`."""
+
+    first: np.ndarray
+    end: np.ndarray
+    doc: np.ndarray
+    offset: np.ndarray
+    page: np.ndarray
+    anchor: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> _Runs:
+        return _Runs(*(column[chosen] for column in self))
+
+
 class _Steps:
     """The steps that run inside tasks. There are as many buckets of anchors as blocks of documents."""
 
@@ -155,11 +171,10 @@ class _Steps:
 
     def list_anchors(self, block: pa.Table) -> pa.Table:
         """The block's distinct anchors, as one row of lists per bucket."""
-        runs = [(anchor, page, doc) for *_, anchor, page, doc in self._anchor_runs(_distinct_documents(block))]
-        if not runs:
+        listed = [(runs.anchor, runs.page, runs.doc) for _, runs in self._anchor_runs(_distinct_documents(block))]
+        if not listed:
             return _ANCHORS.empty_table()
-        anchor, page, doc = map(np.concatenate, zip(*runs))
-        del runs
+        anchor, page, doc = map(np.concatenate, zip(*listed))
         order = np.argsort(anchor)
         bounds = arrays.run_bounds(anchor[order])
         first, last = np.minimum.reduceat(order, bounds[:-1]), np.maximum.reduceat(order, bounds[:-1])
@@ -203,19 +218,20 @@ class _Steps:
         repeated, origins, salt_bits = repeated[order], origins[order], salt_bits[order].astype(np.uint64)
         docs = _distinct_documents(block)
         places = docs.select(IDENTITY).combine_chunks()
-        for units, first, end, offset, anchor, page, doc in self._anchor_runs(docs):
-            entry = np.minimum(np.searchsorted(repeated, anchor), len(repeated) - 1)
-            hit = repeated[entry] == anchor
-            entry, first, end, offset, page, doc = (column[hit] for column in (entry, first, end, offset, page, doc))
-            salt = arrays.scramble(places["doc_key"].to_numpy()[doc] + page) & ((1 << salt_bits[entry]) - 1)
+        for units, runs in self._anchor_runs(docs):
+            entry = np.minimum(np.searchsorted(repeated, runs.anchor), len(repeated) - 1)
+            is_repeated = repeated[entry] == runs.anchor
+            entry, runs = entry[is_repeated], runs.only(is_repeated)
+            salt = arrays.scramble(places["doc_key"].to_numpy()[runs.doc] + runs.page) & ((1 << salt_bits[entry]) - 1)
             salted = salt_bits[entry] > 0
             home = arrays.scramble(arrays.scramble(origins[entry]) + salt).astype(np.int32)
 
-            gaps_so_far = first - arrays.offsets_of(end - first)[:-1]
-            bounds = arrays.run_bounds(home, salted, gaps_so_far, doc)
-            heads, stops = bounds[:-1], end[bounds[1:] - 1] + self.overhang
-            found = {"start": offset[heads], "content": units.excerpts(first[heads], stops)}
-            passages.append(_passage_rows(places.take(doc[heads]), **found, home=home[heads], salted=salted[heads]))
+            gaps_so_far = runs.first - arrays.offsets_of(runs.end - runs.first)[:-1]
+            bounds = arrays.run_bounds(home, salted, gaps_so_far, runs.doc)
+            heads, lasts = bounds[:-1], bounds[1:] - 1
+            content = units.excerpts(runs.first[heads], runs.end[lasts] + self.overhang)
+            columns = {"start": runs.offset[heads], "content": content, "home": home[heads], "salted": salted[heads]}
+            passages.append(_passage_rows(places.take(runs.doc[heads]), **columns))
         return pa.concat_tables(passages).combine_chunks()
 
     def search_homes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,8 +296,7 @@ class _Steps:
         for part in arrays.slices(arrays.byte_lengths(docs["text"]), _READ_BYTES):
             yield part, self.search.units(docs["text"][part].combine_chunks())
 
-    def _anchor_runs(self, docs: pa.Table) -> Iterator[tuple]:
-        """Some units, and of their runs: first window, end, offset in the document, anchor, page and document."""
+    def _anchor_runs(self, docs: pa.Table) -> Iterator[tuple[Units, _Runs]]:
         units_before = 0
         for part, units in self._read(docs):
             for first, end, hashed in anchor_runs(units, self.search.window, (self.search.window + 1) // 2):
@@ -289,7 +304,8 @@ class _Steps:
                 anchor = hashed % (self.buckets << 32)
                 doc = np.searchsorted(units.bounds, first, "right") - 1
                 page = ((units_before + first) // self.page_units).astype(np.int16)
-                yield units, first, end, first - units.bounds[doc], anchor, page, (part.start + doc).astype(np.int32)
+                in_block = (part.start + doc).astype(np.int32)
+                yield units, _Runs(first, end, in_block, first - units.bounds[doc], page, anchor)
             units_before += units.bounds[-1]
 
 
