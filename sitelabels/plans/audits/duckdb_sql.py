@@ -79,7 +79,8 @@ JOIN (
     SELECT {code("param_code")} AS cas_rn, {number("action_level")} AS listed, {unit("unit")} AS level_unit
     FROM action_levels WHERE {code("action_level_code")} = 'WATER-2021'
 ) USING (cas_rn)
-WHERE detected AND result_value IS NOT NULL AND listed IS NOT NULL AND coalesce(level_unit != result_unit, true)
+WHERE detected AND result_value IS NOT NULL AND listed IS NOT NULL
+    AND coalesce(upper(level_unit) != upper(result_unit), true)
 GROUP BY ALL
 """
 

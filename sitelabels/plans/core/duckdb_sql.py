@@ -61,7 +61,7 @@ JOIN tests t ON t.test_id = r.test_id AND t.facility_id = r.facility_id
 JOIN samples s ON s.sample_id = t.sample_id AND s.facility_id = t.facility_id
 JOIN analytes a ON {code("a.cas_rn")} = {code("r.cas_rn")}
 LEFT JOIN (FROM unit_factors WHERE {unit("to_unit")} = '{report_unit}' AND {unit("from_unit")} != '{report_unit}') f
-    ON {unit("f.from_unit")} = {unit("r.result_unit")}
+    ON {code("f.from_unit")} = {code("r.result_unit")}
 LEFT JOIN locations l ON l.facility_id = s.facility_id AND {code("l.sys_loc_code")} = {code("s.sys_loc_code")}
 LEFT JOIN (FROM coordinates WHERE {code("coord_type_code")} = 'PLANE-FT') c
     ON c.facility_id = s.facility_id AND {code("c.sys_loc_code")} = {code("s.sys_loc_code")}
@@ -75,7 +75,7 @@ SELECT {code("action_level_code")} AS action_level_code, {code("param_code")} AS
        CASE WHEN factor IS NULL THEN {unit("unit")} ELSE '{report_unit}' END AS result_unit
 FROM action_levels
 LEFT JOIN (FROM unit_factors WHERE {unit("to_unit")} = '{report_unit}' AND {unit("from_unit")} != '{report_unit}')
-    ON {unit("from_unit")} = {unit("unit")}
+    ON {code("from_unit")} = {code("unit")}
 """
 
 
@@ -96,7 +96,7 @@ FROM ({flat_results(report_unit, results)}) v
 JOIN ({MEMBERS}) m ON m.grp_name = '{group}' AND m.analytic_method = v.analytic_method AND m.cas_rn = v.cas_rn
     AND m.match_fraction = CASE v.fraction WHEN 'N' THEN 'T' ELSE v.fraction END
 LEFT JOIN (FROM ({levels(report_unit)}) WHERE action_level_code = '{level_set}') l
-    ON l.cas_rn = v.cas_rn AND l.result_unit = v.result_unit
+    ON l.cas_rn = v.cas_rn AND upper(l.result_unit) = upper(v.result_unit)
 WHERE v.task_code IS NOT NULL AND v.sample_type_code IN ('N', 'FD') AND v.result_type_code = 'TRG'
     AND v.reportable_result LIKE '{reportable}'
 """

@@ -35,8 +35,8 @@ SELECT result_id, facility_id, result_text, concat_ws('|',
     CASE WHEN NOT EXISTS (FROM analytes a WHERE {code("a.cas_rn")} = {code("r.cas_rn")}) THEN 'unknown_analyte' END,
     CASE WHEN {number("result_text")} IS NULL THEN 'bad_number' END,
     CASE WHEN {number("result_text")} < 0 THEN 'negative_value' END,
-    CASE WHEN result_unit IS NULL OR {unit("result_unit")} NOT IN (
-        SELECT '%' UNION SELECT {unit("from_unit")} FROM unit_factors UNION SELECT {unit("to_unit")} FROM unit_factors
+    CASE WHEN result_unit IS NULL OR {code("result_unit")} NOT IN (
+        SELECT '%' UNION SELECT {code("from_unit")} FROM unit_factors UNION SELECT {code("to_unit")} FROM unit_factors
     ) THEN 'unknown_unit' END,
     CASE WHEN detect_flag IS NULL OR {code("detect_flag")} NOT IN ('Y', 'N') THEN 'bad_detect_flag' END,
     CASE WHEN {code("reportable_result")} LIKE 'Y%' AND {code("reportable_result")} != 'YES'

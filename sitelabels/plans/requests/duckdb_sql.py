@@ -1,6 +1,6 @@
 """The request parameter jobs restated in DuckDB SQL, for tests to compare with."""
 
-from sitelabels.plans.core.duckdb_sql import MEMBERS, code, unit
+from sitelabels.plans.core.duckdb_sql import MEMBERS, code
 
 
 def _items(column: str) -> str:
@@ -53,7 +53,7 @@ WHERE NOT EXISTS (
 )
 UNION ALL
 SELECT request_id, 'unknown_unit', '' FROM report_requests r
-WHERE NOT EXISTS (FROM unit_factors WHERE {unit("to_unit")} = {unit("r.units")})
+WHERE NOT EXISTS (FROM unit_factors WHERE {code("to_unit")} = {code("r.units")})
 UNION ALL
 SELECT request_id, 'unknown_task', item FROM report_requests r JOIN ({_items("task_codes")}) USING (request_id)
 WHERE NOT EXISTS (FROM samples s WHERE s.facility_id = r.facility_id AND {code("s.task_code")} = item)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelabels.functions.codes import code_list
+from sitelabels.functions.codes import code_list, unit_key
 from sitelabels.keys import MEMBER
 from sitelabels.operators.results import normalize_fraction
 from sitelabels.operators.selection import explode_code_list, name_members, number_tasks, select_tasks
@@ -73,6 +73,7 @@ def request_checks(spark: SparkSession, source: Source) -> DataFrame:
     tasks = _at_requested_sites(tables, "samples", sites).select("facility_id", "task_code").distinct()
     coord_types = _at_requested_sites(tables, "coordinates", sites).select("facility_id", "coord_type_code").distinct()
     members = name_members(tables.read("method_groups"), tables.lookup("analytes"))
+    target_units = tables.lookup("unit_factors").select(unit_key("to_unit").alias("units"))
 
     def unknown(problem: str, asked: DataFrame, known: DataFrame, keys: list[str], item: str = "''") -> DataFrame:
         unmatched = asked.join(known, keys, "left_anti")
@@ -85,7 +86,7 @@ def request_checks(spark: SparkSession, source: Source) -> DataFrame:
         unknown("unknown_group", requests, tables.lookup("method_groups"), ["grp_name"]),
         unknown("unknown_level_set", requests, tables.lookup("action_levels"), ["action_level_code"]),
         unknown("unknown_coord_type", requests, coord_types, ["facility_id", "coord_type_code"]),
-        unknown("unknown_unit", requests, tables.lookup("unit_factors").selectExpr("to_unit AS units"), ["units"]),
+        unknown("unknown_unit", requests.withColumn("units", unit_key("units")), target_units, ["units"]),
         unknown(
             "unknown_task",
             explode_code_list(requests, "task_codes", "task_code"),
