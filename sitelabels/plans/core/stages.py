@@ -139,7 +139,11 @@ def daily_series(tables: LabTables, spec: ReportSpec) -> DataFrame:
 
 def screened_series(tables: LabTables, spec: ReportSpec) -> DataFrame:
     """`daily_series` with `action_level` and `exceeds`, ready for `series_window`."""
-    return with_levels(daily_series(tables, spec), tables, spec).withColumn("series_hash", F.xxhash64(*SERIES))
+    return with_series_hash(with_levels(daily_series(tables, spec), tables, spec))
+
+
+def with_series_hash(days: DataFrame) -> DataFrame:
+    return days.withColumn("series_hash", F.xxhash64(*SERIES))
 
 
 def series_window() -> WindowSpec:

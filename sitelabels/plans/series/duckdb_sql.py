@@ -94,3 +94,25 @@ FROM (
     GROUP BY ALL HAVING count(*) >= 4 AND count(DISTINCT result_value) >= 2
 )
 """
+
+RELEASE_CONTROL_CHARTS_SQL = f"""
+WITH RECURSIVE days AS MATERIALIZED (
+    SELECT {SERIES}, sample_day, detected, {whole("result_value")} * (1 + detected::INT) AS doubled,
+           doubled / 2e17 AS chart_value, row_number() OVER (PARTITION BY {SERIES} ORDER BY sample_day) AS day_no
+    FROM ({DAILY}) WHERE result_value > 0
+),
+charts AS (
+    SELECT {SERIES}, 8::BIGINT AS day_no, avg(chart_value) AS baseline_mean,
+           stddev_samp(chart_value) AS baseline_sd, avg(chart_value) AS cusum
+    FROM days WHERE days.day_no <= 8 GROUP BY {SERIES} HAVING bool_or(detected) AND min(doubled) < max(doubled)
+    UNION ALL
+    SELECT {SERIES}, d.day_no, baseline_mean, baseline_sd,
+           greatest(baseline_mean, cusum + chart_value - baseline_mean - baseline_sd)
+    FROM charts c JOIN days d USING ({SERIES}) WHERE d.day_no = c.day_no + 1
+)
+SELECT {SERIES}, sample_day, chart_value, baseline_mean, baseline_sd, cusum,
+       baseline_mean + 5 * baseline_sd AS control_limit,
+       CASE WHEN NOT detected THEN 'none' WHEN chart_value > control_limit * (1 + 1e-9) THEN 'jump'
+            WHEN cusum > control_limit * (1 + 1e-9) THEN 'drift' ELSE 'none' END AS signal
+FROM charts JOIN days USING ({SERIES}, day_no) WHERE day_no > 8
+"""
