@@ -10,6 +10,7 @@ from datetime import date
 
 from sitelabels.jobs import Job, all_jobs, summary
 from sitelabels.session import build_session
+from sitelabels.sources.delimited import write_csv
 
 _SPEC_OPTIONS = {
     "facility_id": {"type": int, "help": "report one site only"},
@@ -71,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     rows = job(build_session(f"sitelabels {job.__name__}", master), **options)
     if save is None:
         rows.show(truncate=40)
+    elif file_format == "csv":
+        write_csv(rows, save)
     else:
-        # CSV would otherwise lose the blanks that align the labels.
-        text_options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        rows.write.options(**(text_options if file_format == "csv" else {})).format(file_format).save(save)
+        rows.write.format(file_format).save(save)

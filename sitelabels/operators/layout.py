@@ -235,6 +235,14 @@ def nest_slots(flat: DataFrame) -> DataFrame:
     return flat.selectExpr(*header, *arrays)
 
 
+def stack_slots(wide: DataFrame) -> DataFrame:
+    """One row per `slot` of each wide row, used or not, with its six cells in place of the arrays."""
+    cells = F.arrays_zip(*CELL_COLUMNS)
+    stacked = wide.select(*wide.drop(*CELL_COLUMNS).columns, F.posexplode(cells).alias("slot", "cells"))
+    named = {stem: F.col(f"cells.{name}") for name, stem in CELL_COLUMNS.items()}
+    return stacked.withColumns({"slot": F.col("slot") + 1, **named}).drop("cells")
+
+
 def order_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort ascending with nulls first, or not at all if there are no keys."""
     return rows.orderBy(*keys) if keys else rows

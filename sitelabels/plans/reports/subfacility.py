@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.functions.labels import ALL_NONDETECT, clip_text
-from sitelabels.operators.layout import LabelStyle, assign_slots, nest_slots, slot_entry
+from sitelabels.operators.layout import LabelStyle, assign_slots, nest_slots, slot_entry, stack_slots
 from sitelabels.operators.nondetects import detect_tallies, is_clean, nd_statuses, placeholder_rows
 from sitelabels.operators.results import join_subfacility, name_places
 from sitelabels.operators.selection import analyte_display_name, filter_fraction, name_members
 from sitelabels.plans.core import stages
 from sitelabels.plans.reports.detects import detects_slots, rows_by_unit
 from sitelabels.plans.reports.report import SAMPLE_HEADER, LabelReport, long_table
-from sitelabels.sources.label_tables import write_label_table
+from sitelabels.sources.label_tables import publish_parquet_and_csv, write_label_table
 from sitelabels.sources.tables import LabTables, Source, open_tables
 from sitelabels.sources.workspace import fresh_folder, materialize
 from sitelabels.spec import AROMATICS, ReportSpec
@@ -96,6 +96,20 @@ def subfacility_flat_table(spark: SparkSession, source: Source, spec: ReportSpec
     return build_subfacility_report(open_tables(spark, source), spec).flat()
 
 
+def publish_label_table(
+    spark: SparkSession, source: Source, spec: ReportSpec = AROMATICS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the flat subfacility report as Parquet and CSV, for mapping software to read without this library.
+
+    The folders are `label_table/parquet` and `label_table/csv` in `output_dir`. Publishing again replaces both, and
+    leaves no earlier row or column. Returns what the CSV holds, as one row per label and slot.
+    """
+    path = f"{output_dir or fresh_folder(spark, 'publication')}/label_table"
+    cells = stack_slots(nest_slots(publish_parquet_and_csv(subfacility_flat_table(spark, source, spec), path)))
+    key = ["sample_id", "units", "slot"]
+    return cells.select(*key, *cells.drop(*key).columns)
+
+
 def subfacility_long_table(spark: SparkSession, source: Source, spec: ReportSpec = AROMATICS) -> DataFrame:
     """The subfacility report before pivoting: which result fills which slot, under which name."""
     tables = open_tables(spark, source)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from sitelabels.sources import files
+from sitelabels.sources.delimited import read_csv, write_csv
 from sitelabels.sources.stored import by_folder, replace_folder, store_table
 
 
@@ -20,6 +21,21 @@ def write_label_table(flat: DataFrame, path: str, replace: bool = True) -> DataF
     return store_table(flat, path)
 
 
+def publish_parquet_and_csv(flat: DataFrame, path: str) -> DataFrame:
+    """Store a flat table in the folders `parquet` and `csv` under `path`, and return it as read back from the CSV.
+
+    Both take the place of an earlier pair in one step, so they always hold the same table.
+    """
+    spark = flat.sparkSession
+
+    def write_both(draft: str) -> None:
+        flat.write.parquet(f"{draft}/parquet")
+        write_csv(spark.read.schema(flat.schema).parquet(f"{draft}/parquet"), f"{draft}/csv")
+
+    replace_folder(spark, path, write_both)
+    return read_csv(spark, f"{path}/csv", flat.schema)
+
+
 def write_json_lines(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the folder at `path` with the rows as JSON objects, one per line, that name their null fields too."""
     writer = rows.write.partitionBy(*partition_by)
@@ -31,13 +47,30 @@ def write_point_features(points: DataFrame, path: str) -> None:
 
     `x_coord` and `y_coord` become the geometry, in the site's own grid, and the other columns its properties.
     """
-    properties = [name for name in points.columns if name not in ("x_coord", "y_coord")]
-    features = points.select(
-        "facility_id",
-        F.expr("'Feature' AS type"),
-        F.expr("named_struct('type', 'Point', 'coordinates', array(x_coord, y_coord)) AS geometry"),
-        F.struct(*properties).alias("properties"),
+    geometry = F.expr("named_struct('type', 'Point', 'coordinates', array(x_coord, y_coord))")
+    _write_features(points.withColumn("geometry", geometry).drop("x_coord", "y_coord"), path)
+
+
+def write_outline_features(outlines: DataFrame, path: str) -> None:
+    """Like `write_point_features`, for the corners in `outline_x` and `outline_y`: a point, a line or a polygon."""
+
+    # The three kinds nest their coordinates to different depths, which only a variant can hold in one column.
+    def shaped(kind: str, coordinates: str) -> Column:
+        return F.expr(f"named_struct('type', '{kind}', 'coordinates', to_variant_object({coordinates}))")
+
+    corners = "zip_with(outline_x, outline_y, (x, y) -> array(x, y))"
+    first = "array(outline_x[0], outline_y[0])"
+    geometry = (
+        F.when(F.size("outline_x") == 1, shaped("Point", first))
+        .when(F.size("outline_x") == 2, shaped("LineString", corners))
+        .otherwise(shaped("Polygon", f"array(array_append({corners}, {first}))"))
     )
+    _write_features(outlines.withColumn("geometry", geometry).drop("outline_x", "outline_y"), path)
+
+
+def _write_features(rows: DataFrame, path: str) -> None:
+    properties = F.struct(*rows.drop("geometry").columns).alias("properties")
+    features = rows.select("facility_id", F.expr("'Feature' AS type"), "geometry", properties)
     write_json_lines(by_folder(features, "facility_id"), path, "facility_id")
 
 

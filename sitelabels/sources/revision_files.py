@@ -1,41 +1,18 @@
-"""Result revisions as UTF-8 CSV files that keep every character.
-
-Fields are quoted as in RFC 4180. A null is an empty field, and empty text is `""`.
-"""
+"""Result revisions as CSV files that keep every character."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from sitelabels.sources.delimited import read_csv, write_csv
 from sitelabels.sources.schemas import schema_of
 
-# A file whose fields may hold line breaks is read by a single task, so each is kept to a modest size.
-ROWS_PER_FILE = 500_000
-
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "quote": '"',
-    "escape": '"',
-    # Left unset, this is the NUL character, which the reader would then swallow.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
 
 def write_revision_files(revisions: DataFrame, path: str) -> None:
     """Export revisions into a new folder."""
-    ordered = revisions.select(*schema_of("result_revisions").names)
-    ordered.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    write_csv(revisions.select(*schema_of("result_revisions").names), path)
 
 
 def read_revision_files(spark: SparkSession, path: str) -> DataFrame:
     """Read exported revisions. A file with another header or an unreadable field fails the job."""
-    # Spark reads as null any text that equals its null marker, so the marker must be one that no file contains.
-    options = {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema_of("result_revisions")).options(**_DIALECT, **options).csv(path)
+    return read_csv(spark, path, schema_of("result_revisions"))
