@@ -20,6 +20,10 @@ def to_feet(ticks: Column) -> Column:
     return ticks / float(TICKS_PER_FOOT)
 
 
+def to_square_feet(square_ticks: Column) -> Column:
+    return square_ticks / float(TICKS_PER_FOOT**2)
+
+
 def grid_index(position: str, size: int) -> Column:
     """The cell that holds a whole-numbered position, rounding down on both sides of zero."""
     return F.expr(f"(({position}) - pmod({position}, {size})) div {size}")

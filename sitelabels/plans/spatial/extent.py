@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitelabels.functions.geometry import TICKS_PER_FOOT, squared_length, to_feet
+from sitelabels.functions.geometry import squared_length, to_feet
 from sitelabels.keys import LOCATION
 from sitelabels.operators.hot_groups import join_back
-from sitelabels.operators.linkage import link_points
 from sitelabels.operators.proximity import nearest_candidates
 from sitelabels.plans.core import stages
 from sitelabels.plans.spatial.points import mapped_locations
@@ -38,18 +37,6 @@ def nearest_clean_location(spark: SparkSession, source: Source, spec: ReportSpec
     )
 
 
-def plume_clusters(spark: SparkSession, source: Source, spec: ReportSpec = WATER, link_ft: int = 150) -> DataFrame:
-    """Group exceeding locations into plumes: those connected by chains of links no longer than `link_ft`."""
-    exceeding = mapped_locations(open_tables(spark, source), spec, exceeding_only=True)
-    members = materialize(link_points(exceeding, link_ft * TICKS_PER_FOOT).select(*LOCATION, "peak_ratio", "cluster"))
-    plumes = members.groupBy("facility_id", "cluster").agg(
-        F.expr("min(sys_loc_code) AS plume_code"),
-        F.expr("count(*) AS plume_size"),
-        F.expr("double(max(peak_ratio)) AS plume_peak_ratio"),
-    )
-    return join_back(members, plumes, ["facility_id", "cluster"]).drop("peak_ratio", "cluster")
-
-
 def exceeding_depth_zones(spark: SparkSession, source: Source, spec: ReportSpec = SOILS) -> DataFrame:
     """Merge each boring's exceeding depth intervals into zones, and find the clean sample that bounds each below."""
     boring = [*LOCATION, "depth_unit"]

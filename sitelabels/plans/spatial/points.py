@@ -20,7 +20,10 @@ def mapped_locations(tables: LabTables, spec: ReportSpec, exceeding_only: bool =
         rated = rate_locations(screened.where("detected")).where("status = 'exceeding'")
     else:
         rated = rate_locations(screened)
-    mapped = join_coordinates(rated, stages.positions_of(tables, spec).dropna(), "inner")
-    return mapped.select(
-        *LOCATION, "status", "peak_ratio", to_ticks("x_coord").alias("x"), to_ticks("y_coord").alias("y")
-    )
+    return on_site_grid(rated, tables, spec).select(*LOCATION, "status", "peak_ratio", "x", "y")
+
+
+def on_site_grid(rows: DataFrame, tables: LabTables, spec: ReportSpec) -> DataFrame:
+    """The rows whose location has both coordinates, with `x` and `y` in ticks."""
+    mapped = join_coordinates(rows, stages.positions_of(tables, spec).dropna(), "inner")
+    return mapped.withColumns({"x": to_ticks("x_coord"), "y": to_ticks("y_coord")})

@@ -15,8 +15,9 @@ from sitelabels.operators.placement import CORNERS, place_labels
 from sitelabels.operators.proximity import nearest_candidates
 from sitelabels.plans.spatial.callout_boxes import label_placement
 from sitelabels.plans.spatial.duckdb_sql import NEAREST_CLEAN_LOCATION_SQL, PLUME_CLUSTERS_SQL
-from sitelabels.plans.spatial.extent import nearest_clean_location, plume_clusters
+from sitelabels.plans.spatial.extent import nearest_clean_location
 from sitelabels.plans.spatial.grids import legacy_coordinate_fit
+from sitelabels.plans.spatial.plumes import plume_clusters
 from sitelabels.plans.spatial.surfaces import kriged_contours, kriged_surface
 from sitelabels.plans.summaries.duckdb_sql import RATED_LOCATIONS
 from tests.support.compare import assert_same_rows, rows_of, run_sql
