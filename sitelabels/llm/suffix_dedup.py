@@ -27,17 +27,24 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, sizes: WorkSizes
     """
 
     def later_copies(passages: Bytes, doc_order: np.ndarray) -> np.ndarray:
-        return longest_previous_factors(passages.data, passages.bounds, doc_order, min_bytes) >= min_bytes
+        factors = longest_previous_factors(passages.data, passages.bounds, doc_order, floor=min_bytes, depth=min_bytes)
+        return factors >= min_bytes
 
     cleaned = remove_repeats(docs, RepeatSearch(Bytes, min_bytes, False, later_copies), sizes)
     return cleaned.withColumnsRenamed({"n_units": "n_bytes", "kept": "kept_bytes"})
 
 
-def longest_previous_factors(data: np.ndarray, bounds: np.ndarray, positions: np.ndarray, floor: int = 1) -> np.ndarray:
-    """For each byte, the longest string from there that a passage at a smaller position holds; 0 if below `floor`."""
+def longest_previous_factors(
+    data: np.ndarray, bounds: np.ndarray, positions: np.ndarray, floor: int = 1, depth: int | None = None
+) -> np.ndarray:
+    """For each byte, the longest string from there that a passage at a smaller position holds; 0 if below `floor`.
+
+    With `depth`, a longer factor is only known to be at least that long. The factors that start within it still
+    cover it to its end.
+    """
     # A different end mark after each passage keeps matches from running on into the next.
     symbols = np.insert(data.astype(np.int32), bounds[1:], 256 + np.arange(len(positions)))
-    suffixes, common = suffix_array(symbols)
+    suffixes, common = suffix_array(symbols, depth)
     position = np.repeat(positions, np.diff(bounds) + 1)[suffixes]
     with_previous = _shared_with_previous_smaller(position, common, floor)
     with_next = _shared_with_previous_smaller(position[::-1], common[::-1], floor)[::-1]
@@ -46,11 +53,14 @@ def longest_previous_factors(data: np.ndarray, bounds: np.ndarray, positions: np
     return factors[symbols < 256]
 
 
-def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(symbols: np.ndarray, depth: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order, and the length of the prefix that each two neighbours share, by prefix doubling.
 
-    The last symbol must occur nowhere else.
+    The last symbol must occur nowhere else. Doubling stops once `depth` symbols are compared, and suffixes that are
+    equal so far stay in text order.
     """
+    count = len(symbols)
+    depth = min(depth or count, count)
     levels, classes = [symbols], int(symbols.max()) + 1
     while True:
         reach = 1 << (len(levels) - 1)
@@ -58,29 +68,46 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ranks[:-reach] += levels[-1][reach:]
         classes *= classes
         # Pairs of ranks serve as ranks themselves for as long as they fit, which saves most sorts.
-        if classes >= 1 << 31 or reach >= len(symbols):
-            suffixes = np.argsort(ranks)
-            in_order = ranks[suffixes]
-            ranks[suffixes] = np.cumsum(np.concatenate([[False], in_order[1:] != in_order[:-1]]))
-            classes = int(ranks[suffixes[-1]]) + 1
-            if classes == len(symbols):
+        if classes >= 1 << 31 or 2 * reach >= depth:
+            suffixes, in_order = _sort_ranks(ranks, classes)
+            dense = np.cumsum(np.concatenate([[False], in_order[1:] != in_order[:-1]]))
+            classes = int(dense[-1]) + 1
+            if classes == count or 2 * reach >= depth:
                 break
+            ranks[suffixes] = dense
         levels.append(ranks.astype(np.int32))
+    suffixes = np.sort((dense << 32) | suffixes) & 0xFFFFFFFF
 
-    common = np.zeros(len(symbols) - 1, np.int64)
+    differing = np.flatnonzero(dense[1:] != dense[:-1])
+    left, right = suffixes[differing], suffixes[differing + 1]
     for level, ranks in reversed(list(enumerate(levels))):
-        common += (ranks[suffixes[:-1] + common] == ranks[suffixes[1:] + common]) << level
+        step = (ranks.take(left) == ranks.take(right)) << level
+        left += step
+        right += step
+    common = np.full(count - 1, 2 * reach)
+    common[differing] = left - suffixes[differing]
     return suffixes, common
 
 
+def _sort_ranks(ranks: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the ranks, and the ranks in it. A plain sort is much faster where each index fits in its rank."""
+    index_bits = len(ranks).bit_length()
+    if classes << index_bits >= 1 << 63:
+        order = np.argsort(ranks)
+        return order, ranks[order]
+    packed = np.sort((ranks << index_bits) | np.arange(len(ranks)))
+    return packed & ((1 << index_bits) - 1), packed >> index_bits
+
+
 def _shared_with_previous_smaller(position: np.ndarray, common: np.ndarray, floor: int) -> np.ndarray:
     """What each suffix shares with the nearest before it that has a smaller position, by pointer jumping."""
     nearest = np.arange(len(position)) - 1
     shared = np.concatenate([[0], common])
     seeking = np.flatnonzero(shared >= floor)
     while len(seeking):
-        seeking = seeking[position[nearest[seeking]] >= position[seeking]]
+        seeking = seeking.compress(position[nearest[seeking]] >= position[seeking])
         passed = nearest[seeking]
-        shared[seeking], nearest[seeking] = np.minimum(shared[seeking], shared[passed]), nearest[passed]
-        seeking = seeking[shared[seeking] >= floor]
-    return np.where(shared >= floor, shared, 0)
+        still_shared = np.minimum(shared[seeking], shared[passed])
+        shared[seeking], nearest[seeking] = still_shared, nearest[passed]
+        seeking = seeking.compress(still_shared >= floor)
+    return shared * (shared >= floor)

@@ -145,3 +145,12 @@ def test_longest_previous_factors(passages):
     data = np.frombuffer("".join(texts).encode(), np.uint8)
     found = longest_previous_factors(data, offsets_of(list(map(len, texts))), np.array(positions))
     assert list(found) == [longest(position, text[at:]) for position, text in passages for at in range(len(text))]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.text("ab", max_size=30)), min_size=1, max_size=6), st.integers(1, 12))
+def test_a_depth_changes_only_the_factors_that_exceed_it(passages, depth):
+    positions, texts = zip(*passages)
+    corpus = np.frombuffer("".join(texts).encode(), np.uint8), offsets_of(list(map(len, texts))), np.array(positions)
+    whole, bounded = longest_previous_factors(*corpus), longest_previous_factors(*corpus, depth=depth)
+    assert list(np.minimum(bounded, depth)) == list(np.minimum(whole, depth))
