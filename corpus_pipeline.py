@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelabels import build_session
-from sitelabels.llm.documents import read_documents, read_labels
+from sitelabels.llm.documents import WORD, read_documents, read_labels
 from sitelabels.llm.line_dedup import drop_duplicate_lines
 from sitelabels.llm.packing import cut_pieces, pack_pieces
 from sitelabels.llm.pii import mask_personal_data
@@ -37,8 +37,9 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and emptied texts are one such group."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    """Keep one row of each group of near duplicates. Null texts are one such group, and emptied texts all go."""
+    kept = drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    return kept.where(kept["text"].isNull() | kept["text"].rlike(WORD))
 
 
 def mask_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -11,13 +12,17 @@ from sitelabels.functions.search import largest_passing
 from sitelabels.llm.expressions import let
 
 SKETCH_BITS_PER_EDIT = 4
+# The widest band that fits a signed 32-bit integer together with its carry.
+MAX_EDITS = 14
+_SCREENED_CHARS = 256
 
 
-def within_edits(one: Column, other: Column, max_edits: int) -> Column:
+def within_edits(one: Column, other: Column, max_edits: int, allowed: Column | None = None) -> Column:
     """Whether at most `max_edits` insertions, deletions and substitutions of code points turn one into the other.
 
-    What the two share at either end needs no edit and is skipped.
+    `allowed` lowers that limit row by row. What the two share at either end needs no edit and is skipped.
     """
+    limit = F.lit(max_edits) if allowed is None else F.least(allowed, F.lit(max_edits))
 
     def after_prefix(prefix: Column) -> Column:
         left_over = F.least(F.length(one), F.length(other)) - prefix
@@ -26,7 +31,19 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
         return let(middles, lambda both: _banded_distance(both[0], both[1], max_edits))
 
     distance = let(common_prefix(one, other), after_prefix)
-    return (F.abs(F.length(one) - F.length(other)) <= max_edits) & (distance <= max_edits)
+    return (F.abs(F.length(one) - F.length(other)) <= limit) & (distance <= limit)
+
+
+def may_be_within(one: Column, other: Column, allowed: Column) -> Column:
+    """A quick test that all strings within `allowed` edits of each other pass, and few others.
+
+    Spark's own distance is quadratic in the length, so it sees only the starts of long strings. Cutting both to
+    one length adds at most the difference of their lengths to the distance.
+    """
+    surplus = F.abs(F.length(one) - F.length(other))
+    slack = F.when(F.greatest(F.length(one), F.length(other)) > _SCREENED_CHARS, surplus).otherwise(0)
+    starts = (F.substring(text, 1, _SCREENED_CHARS) for text in (one, other))
+    return (surplus <= allowed) & (F.call_function("levenshtein", *starts, allowed + slack) >= 0)
 
 
 def common_prefix(one: Column, other: Column) -> Column:

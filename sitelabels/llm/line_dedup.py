@@ -4,8 +4,11 @@ Near copies are found by a segment-partition join (Li et al., "Pass-Join", 2011)
 segment than there may be edits, so a near copy holds one of them untouched and almost in place. Segments are cut
 by length class and not by length, so a line probes the indexes of one or two classes only.
 
-The join first runs on hashes alone, and text is fetched only for the lines that share a segment. A bucket with
-too many entries is not compared: its lines lose what they all share, and what is left is partitioned again.
+The join first runs on hashes alone, and text is fetched only for the lines that share a segment. Near copies share
+many, so the smallest buckets are reduced to distinct pairs, and in the others a line tries the first entry first.
+A bucket with too many entries then loses what all its lines share, and what is left is partitioned again.
+
+A replaced word may cost more edits than its line is allowed, so such copies are also found by hashes of the words.
 """
 
 from __future__ import annotations
@@ -17,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelabels.llm.documents import IDENTITY, WORD, boxed, identity, recount_characters, unboxed, whole_text
-from sitelabels.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, common_prefix, within_edits
+from sitelabels.llm.edit_distance import (
+    MAX_EDITS,
+    SKETCH_BITS_PER_EDIT,
+    bigram_sketch,
+    common_prefix,
+    may_be_within,
+    within_edits,
+)
 from sitelabels.llm.expressions import let
 from sitelabels.operators.hot_groups import join_back
 from sitelabels.sources.workspace import stage
@@ -27,25 +37,42 @@ _PLACE = [*IDENTITY, "line_no"]
 _DIGEST = ["digest_1", "digest_2"]
 # In buckets up to this size, verifying every candidate costs less than sketching the lines.
 _UNSKETCHED_ENTRIES = 4
+# The probes take several times the room of their text, so they are joined in this many passes, one after the other.
+_PASSES = 4
 
 
 @dataclass(frozen=True)
 class LineRules:
     """When a line is a copy of another.
 
+    Two lines may be one edit apart for every `chars_per_edit` characters of the shorter, or differ in one word.
+
     Attributes:
-        max_edits: The most insertions, deletions and substitutions of code points, from 0 to 7.
+        max_edits: The most insertions, deletions and substitutions of code points at any length, from 0 to 14.
         min_near_chars: Shorter lines match only their equals, as a few edits would make any two of them alike.
-        bucket_limit: The most entries that one probe is compared with. It shapes the work, never the result.
+        bucket_limit: A bucket with more entries and more probes is cut up. It shapes the work, never the result.
+        min_edits: The edits allowed to lines too short to earn as many, unless `max_edits` is lower.
+        chars_per_edit: The characters that earn one edit. With 20, lines are to be 95% equal.
+        min_near_words: From this many words on, one may be replaced whatever the edits. None turns that off.
     """
 
-    max_edits: int = 2
+    max_edits: int = MAX_EDITS
     min_near_chars: int = 20
     bucket_limit: int = 4096
+    min_edits: int = 2
+    chars_per_edit: int = 20
+    min_near_words: int | None = 12
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= 7:
-            raise ValueError("max_edits must lie between 0 and 7")
+        if not 0 <= self.max_edits <= MAX_EDITS:
+            raise ValueError(f"max_edits must lie between 0 and {MAX_EDITS}")
+        if self.chars_per_edit < 1:
+            raise ValueError("chars_per_edit must be at least 1")
+
+    def edits_for(self, length: Column) -> Column:
+        """The edits allowed between a line of this length and one that is no shorter."""
+        earned = (length / self.chars_per_edit).cast("int")
+        return F.least(F.greatest(earned, F.lit(self.min_edits)), F.lit(self.max_edits))
 
 
 def drop_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
@@ -96,80 +123,165 @@ def _duplicate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
         .where(F.col("line").rlike(WORD))
         .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
     )
-    segments = F.when(F.length("line") >= rules.min_near_chars, _segments(F.col("line"), F.lit(0), rules.max_edits))
 
     # Equal lines, however many, enter the join once, at their first place.
-    keys = let(segments, lambda cut: F.struct(cut["bucket"].alias("bucket"), cut["indexed"].alias("indexed")))
-    distinct = (
-        lines.select(*_DIGEST, F.struct(*_PLACE, keys.alias("keys")).alias("first"))
-        .groupBy(*_DIGEST)
-        .agg(F.min("first").alias("first"), F.expr("count(*) > 1 AS repeated"))
+    distinct = lines.groupBy(*_DIGEST).agg(
+        F.min(F.struct(*_PLACE, "line")).alias("first"), F.expr("count(*) > 1 AS repeated")
     )
     distinct = stage(distinct.select(*_DIGEST, "repeated", "first.*"), "lines")
 
     firsts = distinct.where("repeated").select(*_DIGEST, F.struct(*_PLACE).alias("first"))
     found = [lines.join(firsts, _DIGEST).where(F.struct(*_PLACE) > F.col("first"))]
 
-    members = stage(_members_of_shared_buckets(distinct, lines, segments, rules), "segments")
+    long_enough = distinct.where(F.length("line") >= rules.min_near_chars)
+    if rules.min_near_words is not None:
+        found.append(_with_one_word_replaced(long_enough, rules.min_near_words))
+
+    hits = _shared_buckets(long_enough, rules)
+    fetched = stage(join_back(long_enough, _wanted_lines(hits), ["digest_1"]), "fetched")
+    found.append(_later_of_near_pairs(hits, fetched, rules))
+
+    members = stage(_members_of_larger_buckets(fetched, rules), "segments")
     while True:
-        found.append(_with_earlier_match(members.where("rest IS NULL"), rules.max_edits))
-        crowded = members.where("rest IS NOT NULL")
-        if crowded.isEmpty():
+        settled, unsettled = _settle_by_first_entry(members, rules)
+        found += [settled, _with_earlier_match(unsettled.where("rest IS NULL"), rules)]
+        if members.where("rest IS NOT NULL").isEmpty():
             return reduce(DataFrame.union, (rows.select(*_PLACE) for rows in found))
-        members = stage(_partition_again(_without_common_ends(crowded), rules), "segments")
+        members = stage(_partition_again(_without_common_ends(unsettled.where("rest IS NOT NULL")), rules), "segments")
+
 
+def _with_one_word_replaced(lines: DataFrame, min_words: int) -> DataFrame:
+    """The lines that have the words of an earlier one in all positions but one.
 
-def _segments(text: Column, parent_bucket: Column, max_edits: int) -> Column:
-    """The substrings with which a text probes: `bucket`, `start`, `width`, and whether it is `indexed` there.
+    Two such lines share half of their words. Lines that do are hashed once without each word of the other half.
+    """
+    words = F.col("words")
+    worded = lines.withColumn("words", F.regexp_extract_all("line", F.lit(WORD), 0))
+    middle = F.shiftright(F.size(words), 1)
+    parts = (F.slice(words, 1, middle), F.slice(words, middle + 1, F.size(words)))
+    keys = F.array(*(F.xxhash64(F.lit(side), F.size(words), part) for side, part in enumerate(parts)))
+    halves = worded.select(*_PLACE, F.posexplode(F.when(F.size(words) >= min_words, keys)).alias("side", "half"))
+    shared = join_back(halves, halves.groupBy("half").count().where("count > 1"), ["half"])
+    wanted = shared.groupBy(*_PLACE).agg(F.collect_set("side").alias("sides"))
+
+    def without_each_word(name: str) -> Column:
+        def of_hashes(hashes: Column) -> Column:
+            whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, one: bits.bitwiseXOR(one))
+            return let(whole, lambda bits: F.transform(hashes, lambda one, at: F.xxhash64(at, bits.bitwiseXOR(one))))
+
+        return let(F.transform(words, lambda word, at: F.xxhash64(F.lit(name), at, word)), of_hashes).alias(name)
+
+    gapped = (
+        join_back(lines, wanted, _PLACE)
+        .withColumn("words", F.regexp_extract_all("line", F.lit(WORD), 0))
+        .select(*_PLACE, "sides", middle.alias("middle"), *map(without_each_word, _DIGEST))
+        .select(*_PLACE, "sides", "middle", F.posexplode(F.arrays_zip(*_DIGEST)).alias("gap", "digests"))
+        .where("array_contains(sides, int(gap < middle))")
+    )
+    gapped = stage(gapped.select(*_PLACE, "digests.*"), "words")
+    firsts = gapped.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return join_back(gapped, firsts, _DIGEST).where(F.struct(*_PLACE) > F.col("first"))
 
+
+def _segments(rows: DataFrame, text: str, parent_bucket: Column, reach: Column, class_edits: Column) -> DataFrame:
+    """A row for each substring with which a text probes: `bucket`, `start`, `width`, and whether it is `indexed`.
+
+    A text probes each `length_class` within `reach` of its length, whose texts are cut to survive `class_edits`.
     Some untouched segment has no more edits before it than segments, and likewise after it. So the segments are
     placed from the nearer end, and the n-th from that end has moved by less than n.
     """
-    shifts = range(-max_edits, max_edits + 1)
+    length, length_class, edits, number, width = map(F.col, ("length", "length_class", "edits", "number", "width"))
+    shortest = F.greatest(length - reach, F.lit(0))
+    lengths = F.sequence(_length_class(shortest), length + reach, _class_size(shortest))
+    slack = F.least(number, edits - number)
+    in_place = F.when(2 * number <= edits, number * width).otherwise(length - (edits + 1 - number) * width)
+    earliest, offset, last_offset = F.greatest(in_place - slack, F.lit(0)), F.col("offset"), F.length("window") - width
+    return (
+        rows.withColumn("length", F.length(text))
+        .withColumn("length_class", F.explode(F.array_distinct(F.transform(lengths, _length_class))))
+        .withColumn("edits", class_edits)
+        .withColumn("width", (length_class / (edits + 1)).cast("int"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), edits)))
+        .withColumn("window", F.substring(text, earliest + 1, in_place + slack + width - earliest))
+        .withColumn("offset", F.explode(F.when(last_offset >= 0, F.sequence(F.lit(0), last_offset))))
+        .withColumn("start", earliest + offset)
+        .withColumn("indexed", (F.col("start") == in_place) & (length_class == _length_class(length)))
+        .withColumn("bucket", F.xxhash64(parent_bucket, length_class, number, F.substring("window", offset + 1, width)))
+    )
 
-    def for_class(length: Column, length_class: Column) -> Column:
-        width = (length_class / (max_edits + 1)).cast("int")
 
-        def segment(number: int, shift: int) -> Column:
-            start = (number * width if 2 * number <= max_edits else length - (max_edits + 1 - number) * width) + shift
-            bucket = F.xxhash64(parent_bucket, length_class, F.lit(number), F.substring(text, start + 1, width))
-            indexed = length_class == _length_class(length) if shift == 0 else F.lit(False)
-            fields = {"bucket": bucket, "indexed": indexed, "start": start, "width": width}
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _length_class(length: Column) -> Column:
+    """The length rounded down to three significant bits."""
+    return length - length % _class_size(length)
 
-        numbers = range(max_edits + 1)
-        return F.array(*(segment(n, shift) for n in numbers for shift in shifts if abs(shift) <= min(n, max_edits - n)))
 
-    def for_length(length: Column) -> Column:
-        classes = F.array_distinct(F.array(*(_length_class(F.greatest(length + shift, F.lit(0))) for shift in shifts)))
-        segments = F.flatten(F.transform(classes, lambda length_class: for_class(length, length_class)))
-        return F.filter(segments, lambda segment: segment["start"].between(0, length - segment["width"]))
+def _class_size(length: Column) -> Column:
+    """How many lengths share the class of this one."""
+    return F.call_function("shiftleft", F.lit(1), F.greatest(F.log2(length + 0.5).cast("int") - 2, F.lit(0)))
 
-    return let(F.length(text), for_length)
 
+def _line_segments(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """`_segments` of whole lines. A class is cut for the edits that its longest line is allowed."""
+    longest = F.col("length_class") + _class_size(F.col("length_class")) - 1
+    return _segments(lines, "line", F.lit(0), rules.edits_for(F.col("length")), rules.edits_for(longest))
 
-def _length_class(length: Column) -> Column:
-    """The length rounded down to three significant bits."""
-    spare_bits = F.greatest(F.log2(length + 0.5).cast("int") - 2, F.lit(0))
-    return F.call_function("shiftleft", F.call_function("shiftright", length, spare_bits), spare_bits)
 
+def _shared_buckets(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """Each `bucket` in which a line meets another, its number of `entries`, and those `met` if they are one or two.
+
+    Lines go by `digest_1` alone: a clash only adds candidates.
+    """
+
+    def hits_in(pass_no: int) -> DataFrame:
+        probes = _line_segments(lines, rules).where(F.col("number") % _PASSES == pass_no)
+        met = F.expr("if(count(*) <= 2, array_distinct(array(min(digest_1), max(digest_1))), NULL) AS met")
+        index = probes.where("indexed").groupBy("bucket").agg(F.count("*").alias("entries"), met)
+        hits = join_back(probes, index, ["bucket"]).where("entries > int(indexed)")
+        return stage(hits.select("digest_1", "bucket", "entries", "met"), "buckets")
+
+    return reduce(DataFrame.union, map(hits_in, range(min(_PASSES, rules.max_edits + 1))))
 
-def _shared_buckets(probes: DataFrame) -> DataFrame:
-    """The buckets in which a probe can meet another line, and the number of `entries` indexed in each."""
-    sizes = probes.groupBy("bucket").agg(F.count("*").alias("probes"), F.count_if("indexed").alias("entries"))
-    return sizes.where("probes > 1 AND entries > 0").drop("probes")
 
+def _wanted_lines(hits: DataFrame) -> DataFrame:
+    """The lines whose text is needed, with the `sizes` of their buckets of more than two entries."""
+    both_sides = hits.withColumn("digest_1", F.expr("explode(array_append(coalesce(met, array()), digest_1))"))
+    sizes = F.expr("map_from_entries(collect_set(struct(bucket, entries)) FILTER (WHERE met IS NULL)) AS sizes")
+    return both_sides.groupBy("digest_1").agg(sizes)
 
-def _members_of_shared_buckets(distinct: DataFrame, lines: DataFrame, segments: Column, rules: LineRules) -> DataFrame:
-    probes = distinct.select(*_PLACE, F.inline(F.arrays_zip("keys.bucket", "keys.indexed")))
-    shared = join_back(probes, _shared_buckets(probes), ["bucket"])
-    wanted = shared.groupBy(*_PLACE).agg(F.expr("map_from_entries(collect_set(struct(bucket, entries))) AS sizes"))
-    fetched = join_back(lines, wanted, _PLACE).select(*_PLACE, "line", "sizes").dropDuplicates(_PLACE)
 
+def _later_of_near_pairs(hits: DataFrame, fetched: DataFrame, rules: LineRules) -> DataFrame:
+    met = hits.select("digest_1", F.explode("met").alias("met")).where("digest_1 != met")
+    pairs = met.selectExpr("least(digest_1, met) AS one_digest", "greatest(digest_1, met) AS other_digest").distinct()
+    for side in ("one", "other"):
+        texts = fetched.select(F.col("digest_1").alias(f"{side}_digest"), F.struct(*_PLACE, "line").alias(side))
+        pairs = pairs.join(texts, f"{side}_digest")
+    near = pairs.where(_is_near(F.col("one.line"), F.col("other.line"), rules))
+    return stage(near.select(F.greatest("one", "other").alias("later")).select("later.*").drop("line"), "pairs")
+
+
+def _members_of_larger_buckets(fetched: DataFrame, rules: LineRules) -> DataFrame:
     sketch = F.when(F.array_max(F.map_values("sizes")) > _UNSKETCHED_ENTRIES, bigram_sketch(F.col("line")))
-    members = fetched.withColumn("sketch", sketch).select("*", F.inline(segments))
-    members = members.withColumn("entries", F.try_element_at("sizes", "bucket")).where("entries IS NOT NULL")
-    return _with_rest(members, "line", rules)
+    lines = fetched.where("size(sizes) > 0").withColumns({"sketch": sketch, "probing": F.lit(True)})
+    members = _line_segments(lines, rules).withColumn("entries", F.try_element_at("sizes", "bucket"))
+    return _with_rest(members.where("entries IS NOT NULL"), "line", F.col("entries"), rules)
+
+
+def _settle_by_first_entry(members: DataFrame, rules: LineRules) -> tuple[DataFrame, DataFrame]:
+    """The lines that copy the first entry of one of their buckets, and the buckets in which others are `probing` on.
+
+    Near copies of one line share most segments, so partitioning alone would multiply them and hardly part them.
+    """
+    place = F.struct(*_PLACE)
+    firsts = members.where("indexed").groupBy("bucket").agg(F.min(F.struct(place.alias("at"), "line")).alias("first"))
+    probes = join_back(members.where("probing"), firsts, ["bucket"]).where(place > F.col("first.at"))
+    tried = probes.groupBy(*_PLACE, "line").agg(F.collect_set("first.line").alias("others"))
+    settled = tried.where(F.exists("others", lambda other: _is_near(F.col("line"), other, rules)))
+    settled = stage(settled.select(*_PLACE, F.lit(True).alias("settled")), "settled")
+
+    open_buckets = probes.join(settled, _PLACE, "anti").select("bucket").distinct()
+    unsettled = join_back(join_back(members, open_buckets, ["bucket"]), settled, _PLACE, "left")
+    unsettled = unsettled.withColumn("probing", F.expr("probing AND settled IS NULL")).where("probing OR indexed")
+    return settled, stage(unsettled.drop("settled"), "unsettled")
 
 
 def _without_common_ends(crowded: DataFrame) -> DataFrame:
@@ -187,27 +299,37 @@ def _without_common_ends(crowded: DataFrame) -> DataFrame:
 
 
 def _partition_again(crowded: DataFrame, rules: LineRules) -> DataFrame:
-    segments = _segments(F.col("rest"), F.col("bucket"), rules.max_edits)
-    probes = crowded.select(*_PLACE, "line", "sketch", "rest", F.col("indexed").alias("before"), F.inline(segments))
-    probes = probes.withColumn("indexed", F.col("indexed") & F.col("before"))
-    return _with_rest(join_back(probes, _shared_buckets(probes), ["bucket"]), "rest", rules).distinct()
+    edits = F.col("edits")
+    members = _segments(crowded.withColumnRenamed("indexed", "before"), "rest", F.col("bucket"), edits, edits)
+    members = members.withColumn("indexed", F.col("indexed") & F.col("before")).where("probing OR indexed")
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.count_if("probing").alias("probes"), F.count_if("indexed").alias("entries")
+    )
+    shared = join_back(members, sizes.where("members > 1 AND probes > 0 AND entries > 0"), ["bucket"])
+    return _with_rest(shared, "rest", F.least("probes", "entries"), rules).distinct()
 
 
-def _with_rest(members: DataFrame, text: str, rules: LineRules) -> DataFrame:
+def _with_rest(members: DataFrame, text: str, bucket_size: Column, rules: LineRules) -> DataFrame:
     """`rest` is the text without the segment if the bucket is to be partitioned again, and otherwise null."""
-    is_crowded = (F.col("entries") > rules.bucket_limit) & (F.col("width") > 0)
+    is_crowded = (bucket_size > rules.bucket_limit) & (F.col("width") > 0)
     rest = F.when(is_crowded, F.overlay(text, F.lit(""), F.col("start") + 1, F.col("width")))
-    return members.select(*_PLACE, "line", "sketch", "bucket", "indexed", rest.alias("rest"))
+    return members.select(*_PLACE, "line", "sketch", "bucket", "edits", "indexed", "probing", rest.alias("rest"))
 
 
-def _with_earlier_match(members: DataFrame, max_edits: int) -> DataFrame:
+def _with_earlier_match(members: DataFrame, rules: LineRules) -> DataFrame:
     """A semi join stops at a probe's first match and emits no pairs."""
     members = members.withColumns({"place": F.struct(*_PLACE), "length": F.length("line")})
     compared = ("bucket", "place", "length", "sketch", "line")
     entries = members.where("indexed").select(*(F.col(name).alias(f"other_{name}") for name in compared))
     is_candidate = F.expr(
-        f"""bucket = other_bucket AND abs(length - other_length) <= {max_edits}
-        AND coalesce(bit_count(sketch ^ other_sketch), 0) <= {SKETCH_BITS_PER_EDIT * max_edits}
+        f"""bucket = other_bucket AND abs(length - other_length) <= edits
+        AND coalesce(bit_count(sketch ^ other_sketch), 0) <= {SKETCH_BITS_PER_EDIT} * edits
         AND other_place < place"""
     )
-    return members.join(entries, is_candidate & within_edits(F.col("line"), F.col("other_line"), max_edits), "semi")
+    is_match = is_candidate & _is_near(F.col("line"), F.col("other_line"), rules)
+    return members.where("probing").join(entries, is_match, "semi")
+
+
+def _is_near(line: Column, other: Column, rules: LineRules) -> Column:
+    allowed = rules.edits_for(F.least(F.length(line), F.length(other)))
+    return may_be_within(line, other, allowed) & within_edits(line, other, rules.max_edits, allowed)

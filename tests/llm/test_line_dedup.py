@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ def edited(rng: random.Random, line: str, edits: int, alphabet: str = "abé😀"
     return line
 
 
+@lru_cache(maxsize=4096)
 def is_within(one: str, other: str, edits: int) -> bool:
     if one == other or edits == 0 or abs(len(one) - len(other)) > edits:
         return one == other
@@ -29,6 +31,15 @@ def is_within(one: str, other: str, edits: int) -> bool:
     return any(is_within(one[at + a :], other[at + b :], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
 
 
+def is_near(one: str, other: str, rules: LineRules) -> bool:
+    words, others = one.split(), other.split()
+    if rules.min_near_words is not None and len(words) == len(others) >= rules.min_near_words:
+        if sum(a != b for a, b in zip(words, others)) <= 1:
+            return True
+    earned = min(len(one), len(other)) // rules.chars_per_edit
+    return is_within(one, other, min(max(earned, rules.min_edits), rules.max_edits))
+
+
 def assert_exact(docs, rules: LineRules) -> None:
     seen, expected = set(), {}
     for doc_id, text in in_corpus_order(docs):
@@ -36,7 +47,7 @@ def assert_exact(docs, rules: LineRules) -> None:
         for line_no, line in enumerate(lines):
             long_enough = (other for other in seen if min(len(line), len(other)) >= rules.min_near_chars)
             if words_of(line):
-                if line in seen or any(is_within(line, other, rules.max_edits) for other in long_enough):
+                if line in seen or any(is_near(line, other, rules) for other in long_enough):
                     removed.append(line_no)
                 seen.add(line)
         kept = text and "\n".join(line for line_no, line in enumerate(lines) if line_no not in removed)
@@ -61,6 +72,46 @@ def test_the_join_finds_every_near_copy(spark, max_edits):
     assert_exact(frame(spark, documents), LineRules(max_edits, min_near_chars=2))
 
 
+def test_a_line_with_one_replaced_word_is_a_copy(spark):
+    # The lines and their changes are made up for the test.
+    long, short = prose(random.Random(5), 140).split(), "we go to the old mill by the sea at six today".split()
+
+    def replaced(words: list[str], *places: int) -> str:
+        return " ".join(f"incomprehensibilities{at}" if at in places else word for at, word in enumerate(words))
+
+    lines = [replaced(long), replaced(long, 70), replaced(short), *(replaced(short, at) for at in (0, 5, 6, 11))]
+    lines += [replaced(short, 2, 8), replaced(short[:7]), replaced(short[:7], 3)]
+    rows = report_duplicate_lines(frame(spark, enumerate(lines))).collect()
+    assert sorted(row.doc_id for row in rows if row.removed_lines) == [1, 3, 4, 5, 6]
+
+
+def test_longer_lines_are_allowed_more_edits(spark):
+    rng, documents = random.Random(2), []
+    for length, allowed in ((20, 2), (59, 2), (60, 3), (159, 7), (198, 9), (255, 12), (280, 14), (919, 14)):
+        for edits in (allowed, allowed + 1):
+            for kept in (0, 1):
+                line, places = rng.choices("abcdefgé", k=length), rng.sample(range(length), edits)
+                copy = ("😀" + kept * character if at in places else character for at, character in enumerate(line))
+                pair = rng.sample(["".join(line), "".join(copy)], 2)
+                documents.append((2 * len(documents) + (edits == allowed), "\n".join(pair)))
+    rows = report_duplicate_lines(frame(spark, documents)).collect()
+    assert {row.doc_id: row.removed_lines for row in rows} == {doc_id: [1] * (doc_id % 2) for doc_id, _ in documents}
+
+
+@pytest.mark.parametrize("rules", [LineRules(), LineRules(3, 2, min_edits=3, min_near_words=None)])
+def test_the_join_is_exact_where_lengths_change_class(spark, rules):
+    assert_exact(frame(spark, families(3, (3, 8, 15, 16, 20, 31, 33, 64, 80, 127, 256), 600)), rules)
+
+
+def test_a_crowd_of_near_copies_is_settled_without_multiplying(spark, monkeypatch):
+    rng, staged = random.Random(4), []
+    original = prose(rng, 60)
+    documents = [(n, edited(rng, original, 4 if n else 0)) for n in range(200)]
+    monkeypatch.setattr(line_dedup, "stage", lambda rows, purpose: staged.append(purpose) or stage(rows, purpose))
+    rows = report_duplicate_lines(frame(spark, documents), LineRules(bucket_limit=20)).collect()
+    assert [row.doc_id for row in rows if not row.removed_lines] == [0] and staged.count("segments") == 2
+
+
 @pytest.mark.parametrize("rules", [LineRules(1, 1, bucket_limit=2), LineRules(2, 5, bucket_limit=12)])
 def test_crowded_buckets_are_partitioned_again_without_loss(spark, rules):
     assert_exact(frame(spark, families(7, (12, 24), 200)), rules)
@@ -102,7 +153,7 @@ def test_the_query_leaves_no_line_twice(spark, small_data):
     assert len(kept) == len(set(kept)) and sum(row.n_removed for row in rows) > 0
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2, 4, 7])
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 4, 7, 14])
 def test_the_bit_parallel_distance_agrees_with_levenshtein(spark, max_edits):
     rng = random.Random(max_edits)
     lines = ("".join(rng.choices("abé😀", k=rng.choice([0, 1, 3, 9, 30, 70]))) for _ in range(1500))
