@@ -224,11 +224,13 @@ def _all_spans(text: Column, recognizers: Sequence[Recognizer], min_score: int)
 def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     """A span for each confirmed match and a null for each other. Places follow from the lengths of the gaps."""
 
-    def located(matches: Column, gaps: Column) -> Column:
+    def located(matches: Column, gaps: Column, chunks: Column) -> Column:
         def span(end: Column, at: Column) -> Column:
-            nearby = F.concat_ws(" ", F.right(gaps[at], reach), F.left(gaps[at + 1], reach))
+            start = end - F.length(matches[at])
+            before = _between(chunks, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+            nearby = F.concat_ws(" ", before, _between(chunks, end, end + CONTEXT_CHARS))
             fields = {
-                "start": end - F.length(matches[at]),
+                "start": start,
                 "rank": F.lit(rank),
                 "end": end,
                 "kind": F.lit(recognizer.kind),
@@ -237,12 +239,12 @@ def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
             named = (value.alias(name) for name, value in fields.items())
             return F.when(recognizer.confirm(matches[at]), F.struct(*named))
 
-        reach = F.lit(CONTEXT_CHARS)
         advances = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
         return F.transform(running(advances, operator.add), span)
 
     def confirmed(matches: Column) -> Column:
-        spans = let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
+        split = F.split(text, recognizer.pattern)
+        spans = let(split, lambda gaps: let(_chunks(text), lambda chunks: located(matches, gaps, chunks)))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), confirmed)
@@ -256,22 +258,26 @@ def _score(recognizer: Recognizer, nearby: Column) -> Column:
     return F.least(recognizer.score + adjustment, F.lit(100))
 
 
-def _mask(text: Column, spans: Column) -> Column:
+def _chunks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+
+
+def _between(chunks: Column, start: Column, end: Column) -> Column:
     # A substring counts characters from the start of its text, so each is taken from just the chunks that hold it.
-    def rewritten(chunks: Column, masked_up_to: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            first, last = ((place / _CHUNK_CHARS).cast("int") for place in (start, end))
-            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
-            return F.substring(around, start % _CHUNK_CHARS + 1, end - start)
+    first, last = ((place / _CHUNK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substring(around, start % _CHUNK_CHARS + 1, end - start)
 
+
+def _mask(text: Column, spans: Column) -> Column:
+    def rewritten(chunks: Column, masked_up_to: Column) -> Column:
         def gap_and_mark(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(masked_up_to, at - 1), F.lit(0))
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark))
+            return F.when(span["start"] >= done, F.concat(_between(chunks, done, span["start"]), mark))
 
-        tail = between(F.element_at(masked_up_to, -1), F.length(text))
+        tail = _between(chunks, F.element_at(masked_up_to, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, gap_and_mark), ""), tail)
 
     ends = running(spans["end"], F.greatest)
-    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
-    return let(chunked, lambda chunks: let(ends, lambda reached: rewritten(chunks, reached)))
+    return let(_chunks(text), lambda chunks: let(ends, lambda reached: rewritten(chunks, reached)))

@@ -80,6 +80,27 @@ def test_numbers_that_stand_side_by_side_are_each_found(spark):
     ]
 
 
+def test_a_context_word_reaches_past_a_neighbouring_match(spark):
+    # The numbers are made up for the test.
+    expected = {
+        "call 202-555-0143 or 202-555-0199": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "219-09-9999 and 219-09-9998 (SSN)": "[SSN] and [SSN] (SSN)",
+        "routing 123456780, 123456780": "routing [ROUTING], [ROUTING]",
+        "202-555-0143 or 202-555-0199": "202-555-0143 or 202-555-0199",
+    }
+    masked = mask_personal_data(frame(spark, enumerate(expected))).collect()
+    assert [row.text for row in masked] == list(expected.values())
+
+
+def test_the_context_is_equally_wide_anywhere_in_a_text(spark):
+    expected = {}
+    for indent in (0, *range(200, 260)):
+        for dots in (36, 37):
+            for parts in (("call", "202-555-0143"), ("202-555-0143", "call")):
+                expected["😀" * indent + ("." * dots).join(parts)] = int(dots == 36)
+    assert list(map(len, found(spark, expected))) == list(expected.values())
+
+
 def test_very_long_runs_and_very_many_finds(spark):
     texts = ["a" * 500_000 + "1", "7" * 500_000, "x@y" + ".z" * 200_000, "é\n😀 10.0.0.1" * 30_000]
     assert list(map(len, found(spark, texts))) == [0, 0, 1, 30_000]
