@@ -14,42 +14,46 @@ from sitelabels.llm.expressions import let
 SKETCH_BITS_PER_EDIT = 4
 # The widest band that fits a signed 32-bit integer together with its carry.
 MAX_EDITS = 14
-_SCREENED_CHARS = 256
+_SCREENED_CHARS = 64
+_CHARACTER_GROUPS = 32
 
 
-def within_edits(one: Column, other: Column, max_edits: int, allowed: Column | None = None) -> Column:
+def within_edits(
+    one: Column, other: Column, max_edits: int, allowed: Column | None = None, screened: int = _SCREENED_CHARS
+) -> Column:
     """Whether at most `max_edits` insertions, deletions and substitutions of code points turn one into the other.
 
-    `allowed` lowers that limit row by row. What the two share at either end needs no edit and is skipped.
+    `allowed` lowers that limit row by row. What the two share at either end needs no edit and is skipped, and
+    `screened` characters of the rest go through `may_be_within` first. More of them pay where most pairs fail.
     """
     limit = F.lit(max_edits) if allowed is None else F.least(allowed, F.lit(max_edits))
 
-    def after_prefix(prefix: Column) -> Column:
-        left_over = F.least(F.length(one), F.length(other)) - prefix
-        suffix = largest_passing(left_over, lambda count: F.right(one, count) == F.right(other, count))
-        middles = let(suffix, lambda end: F.array(_characters(one, prefix, end), _characters(other, prefix, end)))
-        return let(middles, lambda both: _banded_distance(both[0], both[1], max_edits))
+    def of_middles(middles: Column) -> Column:
+        characters = F.transform(middles, _characters)
+        distance = let(characters, lambda both: _banded_distance(both[0], both[1], max_edits))
+        return may_be_within(middles[0], middles[1], limit, screened) & (distance <= limit)
 
-    distance = let(common_prefix(one, other), after_prefix)
-    return (F.abs(F.length(one) - F.length(other)) <= limit) & (distance <= limit)
+    # Reversing both strings keeps their distance, and turns their common end into a common start.
+    backwards = F.transform(_without_common_prefix(F.array(one, other)), lambda text: F.reverse(text))
+    return (F.abs(F.length(one) - F.length(other)) <= limit) & let(let(backwards, _without_common_prefix), of_middles)
 
 
-def may_be_within(one: Column, other: Column, allowed: Column) -> Column:
+def may_be_within(one: Column, other: Column, allowed: Column, screened: int = _SCREENED_CHARS) -> Column:
     """A quick test that all strings within `allowed` edits of each other pass, and few others.
 
     Spark's own distance is quadratic in the length, so it sees only the starts of long strings. Cutting both to
     one length adds at most the difference of their lengths to the distance.
     """
     surplus = F.abs(F.length(one) - F.length(other))
-    slack = F.when(F.greatest(F.length(one), F.length(other)) > _SCREENED_CHARS, surplus).otherwise(0)
-    starts = (F.substring(text, 1, _SCREENED_CHARS) for text in (one, other))
+    slack = F.when(F.greatest(F.length(one), F.length(other)) > screened, surplus).otherwise(0)
+    starts = (F.substring(text, 1, screened) for text in (one, other))
     return (surplus <= allowed) & (F.call_function("levenshtein", *starts, allowed + slack) >= 0)
 
 
 def common_prefix(one: Column, other: Column) -> Column:
     """How many code points two strings share at their start."""
     shorter = F.least(F.length(one), F.length(other))
-    return largest_passing(shorter, lambda count: F.left(one, count) == F.left(other, count))
+    return let(shorter, lambda most: largest_passing(most, lambda count: F.startswith(one, F.left(other, count))))
 
 
 def bigram_sketch(text: Column) -> Column:
@@ -64,8 +68,30 @@ def bigram_sketch(text: Column) -> Column:
     return let(F.split(text, ""), of_characters)
 
 
-def _characters(text: Column, prefix: Column, suffix: Column) -> Column:
-    return F.array_remove(F.split(F.substring(text, prefix + 1, F.length(text) - prefix - suffix), ""), "")
+def character_counts(text: Column) -> Column:
+    """How many characters of the text fall in each of a fixed number of groups."""
+
+    def count_groups(groups: Column) -> Column:
+        def count(group: Column) -> Column:
+            return F.octet_length(groups) - F.octet_length(F.replace(groups, F.char(group)))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(_CHARACTER_GROUPS - 1)), count)
+
+    grouped = F.transform(_characters(text), lambda character: F.char(F.ascii(character) % _CHARACTER_GROUPS))
+    return let(F.array_join(grouped, ""), count_groups)
+
+
+def count_difference(counts: Column, others: Column) -> Column:
+    """How far two `character_counts` are apart. A substitution adds at most two, and any other edit one."""
+    return sum(F.abs(F.get(counts, group) - F.get(others, group)) for group in range(_CHARACTER_GROUPS))
+
+
+def _characters(text: Column) -> Column:
+    return F.array_remove(F.split(text, ""), "")
+
+
+def _without_common_prefix(both: Column) -> Column:
+    return let(common_prefix(both[0], both[1]), lambda count: F.transform(both, lambda text: F.substr(text, count + 1)))
 
 
 def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
@@ -74,6 +100,9 @@ def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
     This is Myers' bit-parallel algorithm on a diagonal band (Hyyrö, 2003). One integer holds the cells of a column
     that rise by one from the cell above, and another those that fall. Bit `band` lies on the main diagonal. The
     distance is followed along the diagonal that ends in the last cell, on which it never falls.
+
+    Between edits a column soon falls to one lowest cell and rises from there. While the characters at that cell
+    match, the next column is the same, which one comparison shows.
     """
     width = 2 * band + 1
     surplus = F.size(rows) - F.size(columns)
@@ -85,8 +114,11 @@ def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
     def next_column(last: Column, character: Column) -> Column:
         rises, falls = last["rises"], last["falls"]
         in_band = (F.get(rows, last["no"] + (bit - band)) for bit in range(width))
-        equal = _any(*(F.when(row == character, 1 << bit).otherwise(0) for bit, row in enumerate(in_band)))
-        carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
+        matches = _any(*(F.when(row == character, 1 << bit).otherwise(0) for bit, row in enumerate(in_band)))
+
+        def unchanged_cells(equal: Column) -> Column:
+            carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
+            return _any(carried, equal, falls).bitwiseAND((1 << width) - 1)
 
         def from_diagonal(unchanged: Column) -> Column:
             grows = _any(falls, F.bitwise_not(_any(unchanged, rises)))
@@ -99,8 +131,11 @@ def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
                 last["no"] + 1,
             )
 
-        advanced = let(_any(carried, equal, falls).bitwiseAND((1 << width) - 1), from_diagonal)
-        return F.when(last["distance"] > band, last).otherwise(advanced)
+        advanced = let(let(matches, unchanged_cells), from_diagonal)
+        is_valley = (rises + falls + 1).bitwiseOR(falls.bitwiseAND(falls + 1)).bitwiseAND((1 << width) - 1) == 0
+        stays = is_valley & (F.get(rows, last["no"] + F.bit_count(falls) - band) == character)
+        same = state(rises, falls, last["distance"], last["no"] + 1)
+        return F.when(last["distance"] > band, last).when(stays, same).otherwise(advanced)
 
     first = state(F.lit((1 << width) - 1 - above_first_row), F.lit(above_first_row), F.abs(surplus), F.lit(0))
     return F.aggregate(columns, first, next_column)["distance"]

@@ -2,7 +2,7 @@
 
 Near copies are found by a segment-partition join (Li et al., "Pass-Join", 2011). A line is cut into one more
 segment than there may be edits, so a near copy holds one of them untouched and almost in place. Segments are cut
-by length class and not by length, so a line probes the indexes of one or two classes only.
+by length class and not by length, and two lines meet in the class of the longer, so a line joins one or two only.
 
 The join first runs on hashes alone, and text is fetched only for the lines that share a segment. Near copies share
 many, so the smallest buckets are reduced to distinct pairs, and in the others a line tries the first entry first.
@@ -24,7 +24,9 @@ from sitelabels.llm.edit_distance import (
     MAX_EDITS,
     SKETCH_BITS_PER_EDIT,
     bigram_sketch,
+    character_counts,
     common_prefix,
+    count_difference,
     may_be_within,
     within_edits,
 )
@@ -38,7 +40,13 @@ _DIGEST = ["digest_1", "digest_2"]
 # In buckets up to this size, verifying every candidate costs less than sketching the lines.
 _UNSKETCHED_ENTRIES = 4
 # The probes take several times the room of their text, so they are joined in this many passes, one after the other.
-_PASSES = 4
+_PASSES = 3
+# A hash join spares sorting the probes, but cannot spill. It is used while a task has at most this many entries.
+_HASHED_ENTRIES = 2_000_000
+# With more edits than this, the sketches of unrelated lines are mostly as near as those of copies.
+_SKETCHED_EDITS = 4
+# Lines that copy no first entry seldom copy another, so this much of them is screened before it is verified.
+_UNLIKELY_SCREENED_CHARS = 768
 
 
 @dataclass(frozen=True)
@@ -128,12 +136,12 @@ def _duplicate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     distinct = lines.groupBy(*_DIGEST).agg(
         F.min(F.struct(*_PLACE, "line")).alias("first"), F.expr("count(*) > 1 AS repeated")
     )
-    distinct = stage(distinct.select(*_DIGEST, "repeated", "first.*"), "lines")
+    distinct = _stage_lines(distinct.select(*_DIGEST, "repeated", "first.*"))
 
     firsts = distinct.where("repeated").select(*_DIGEST, F.struct(*_PLACE).alias("first"))
     found = [lines.join(firsts, _DIGEST).where(F.struct(*_PLACE) > F.col("first"))]
 
-    long_enough = distinct.where(F.length("line") >= rules.min_near_chars)
+    long_enough = distinct.where(F.col("length") >= rules.min_near_chars)
     if rules.min_near_words is not None:
         found.append(_with_one_word_replaced(long_enough, rules.min_near_words))
 
@@ -150,17 +158,39 @@ def _duplicate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
         members = stage(_partition_again(_without_common_ends(unsettled.where("rest IS NOT NULL")), rules), "segments")
 
 
+def _stage_lines(lines: DataFrame) -> DataFrame:
+    """Store the lines with their `length` and their `codes`, the last UTF-8 byte of each character.
+
+    Codes can be cut anywhere without being read from their start. An ASCII line equals its codes, and is stored once.
+    """
+    raw, is_wide = F.col("line").cast("binary"), F.octet_length("line") > F.col("length")
+    last_bytes = F.regexp_replace(F.decode(raw, "ISO-8859-1"), r"[\xC0-\xFF][\x80-\xBF]*(?=[\x80-\xBF])", "")
+    codes = F.when(is_wide, F.encode(last_bytes, "ISO-8859-1")).otherwise(raw)
+    measured = lines.withColumn("length", F.length("line"))
+    stored = stage(measured.withColumns({"codes": codes, "line": F.when(is_wide, F.col("line"))}), "lines")
+    return stored.withColumn("line", F.coalesce("line", F.col("codes").cast("string")))
+
+
+def _single_spaced(line: Column) -> Column:
+    """The words of a line joined by single blanks. Most lines are so already, and are spared the pattern."""
+    is_irregular = reduce(lambda one, other: one | other, map(line.contains, ("  ", *"\t\x0b\x0c\r")))
+    return F.trim(F.when(is_irregular, F.array_join(F.regexp_extract_all(line, F.lit(WORD), 0), " ")).otherwise(line))
+
+
 def _with_one_word_replaced(lines: DataFrame, min_words: int) -> DataFrame:
     """The lines that have the words of an earlier one in all positions but one.
 
     Two such lines share half of their words. Lines that do are hashed once without each word of the other half.
     """
-    words = F.col("words")
-    worded = lines.withColumn("words", F.regexp_extract_all("line", F.lit(WORD), 0))
+    words, n_words = F.col("words"), F.col("n_words")
     middle = F.shiftright(F.size(words), 1)
-    parts = (F.slice(words, 1, middle), F.slice(words, middle + 1, F.size(words)))
-    keys = F.array(*(F.xxhash64(F.lit(side), F.size(words), part) for side, part in enumerate(parts)))
-    halves = worded.select(*_PLACE, F.posexplode(F.when(F.size(words) >= min_words, keys)).alias("side", "half"))
+    counted = lines.withColumn("line", _single_spaced(F.col("line"))).withColumn(
+        "n_words", F.expr("octet_length(line) - octet_length(replace(line, ' ', '')) + 1")
+    )
+    parts = (F.expr(f"substring_index(line, ' ', shiftright(n_words, 1) - {skipped})") for skipped in (0, "n_words"))
+    keys = F.array(*(F.xxhash64(F.lit(side), n_words, part) for side, part in enumerate(parts)))
+    halves = counted.select(*_PLACE, F.posexplode(F.when(n_words >= min_words, keys)).alias("side", "half"))
+    halves = stage(halves, "halves")
     shared = join_back(halves, halves.groupBy("half").count().where("count > 1"), ["half"])
     wanted = shared.groupBy(*_PLACE).agg(F.collect_set("side").alias("sides"))
 
@@ -183,23 +213,22 @@ def _with_one_word_replaced(lines: DataFrame, min_words: int) -> DataFrame:
     return join_back(gapped, firsts, _DIGEST).where(F.struct(*_PLACE) > F.col("first"))
 
 
-def _segments(rows: DataFrame, text: str, parent_bucket: Column, reach: Column, class_edits: Column) -> DataFrame:
+def _segments(rows: DataFrame, text: str, parent_bucket: Column) -> DataFrame:
     """A row for each substring with which a text probes: `bucket`, `start`, `width`, and whether it is `indexed`.
 
-    A text probes each `length_class` within `reach` of its length, whose texts are cut to survive `class_edits`.
+    A text probes each `length_class` within `edits` of its length, whose texts are cut to survive as many.
     Some untouched segment has no more edits before it than segments, and likewise after it. So the segments are
     placed from the nearer end, and the n-th from that end has moved by less than n.
     """
     length, length_class, edits, number, width = map(F.col, ("length", "length_class", "edits", "number", "width"))
-    shortest = F.greatest(length - reach, F.lit(0))
-    lengths = F.sequence(_length_class(shortest), length + reach, _class_size(shortest))
+    shortest = F.greatest(length - edits, F.lit(0))
+    lengths = F.sequence(_length_class(shortest), length + edits, _class_size(shortest))
     slack = F.least(number, edits - number)
     in_place = F.when(2 * number <= edits, number * width).otherwise(length - (edits + 1 - number) * width)
     earliest, offset, last_offset = F.greatest(in_place - slack, F.lit(0)), F.col("offset"), F.length("window") - width
     return (
         rows.withColumn("length", F.length(text))
         .withColumn("length_class", F.explode(F.array_distinct(F.transform(lengths, _length_class))))
-        .withColumn("edits", class_edits)
         .withColumn("width", (length_class / (edits + 1)).cast("int"))
         .withColumn("number", F.explode(F.sequence(F.lit(0), edits)))
         .withColumn("window", F.substring(text, earliest + 1, in_place + slack + width - earliest))
@@ -220,26 +249,56 @@ def _class_size(length: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), F.greatest(F.log2(length + 0.5).cast("int") - 2, F.lit(0)))
 
 
-def _line_segments(lines: DataFrame, rules: LineRules) -> DataFrame:
-    """`_segments` of whole lines. A class is cut for the edits that its longest line is allowed."""
-    longest = F.col("length_class") + _class_size(F.col("length_class")) - 1
-    return _segments(lines, "line", F.lit(0), rules.edits_for(F.col("length")), rules.edits_for(longest))
+def _line_segments(lines: DataFrame, rules: LineRules, moved: bool = True) -> DataFrame:
+    """A row for each substring by which a line meets others: `bucket`, `start`, `width`, and whether it is `in_place`.
+
+    A class is cut for the edits that its longest line is allowed. Cut the alignment of two lines wherever the one
+    that is ahead, seen from the nearer end, completes a segment. Some n-th piece is then untouched, in place in one
+    line, and less than n nearer to that end in the other. So segments are `moved` in that direction only.
+    """
+    length, length_class, edits, number, width = map(F.col, ("length", "length_class", "edits", "number", "width"))
+    start, shift = F.col("start"), F.col("shift")
+    lengths = F.sequence(_length_class(length), length + rules.edits_for(length), _class_size(length))
+    shifts = F.explode(F.sequence(F.lit(0), F.least(number, edits - number))) if moved else F.lit(0)
+    from_end = length - (edits + 1 - number) * width + shift
+    return (
+        lines.withColumn("length_class", F.explode(lengths))
+        .where(length_class == _length_class(length_class))
+        .withColumn("edits", rules.edits_for(length_class + _class_size(length_class) - 1))
+        .withColumn("width", (length_class / (edits + 1)).cast("int"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), edits)))
+        .withColumn("shift", shifts)
+        .withColumn("start", F.when(2 * number <= edits, number * width - shift).otherwise(from_end))
+        .where(start.between(0, length - width))
+        .withColumn("in_place", shift == 0)
+        .withColumn("bucket", F.xxhash64(length_class, number, F.substring("codes", start + 1, width)))
+    )
 
 
 def _shared_buckets(lines: DataFrame, rules: LineRules) -> DataFrame:
     """Each `bucket` in which a line meets another, its number of `entries`, and those `met` if they are one or two.
 
-    Lines go by `digest_1` alone: a clash only adds candidates.
+    The entries are the segments in place. Lines go by `digest_1` alone: a clash only adds candidates.
     """
+    passes = min(_PASSES, rules.max_edits + 1)
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits_memory = lines.count() * (rules.max_edits + 1) <= _HASHED_ENTRIES * tasks * passes
+    # Testing the codes has Spark fetch them once for a line, and not once for each of its segments.
+    lines = lines.where(F.octet_length("codes") > 0)
 
     def hits_in(pass_no: int) -> DataFrame:
-        probes = _line_segments(lines, rules).where(F.col("number") % _PASSES == pass_no)
-        met = F.expr("if(count(*) <= 2, array_distinct(array(min(digest_1), max(digest_1))), NULL) AS met")
-        index = probes.where("indexed").groupBy("bucket").agg(F.count("*").alias("entries"), met)
-        hits = join_back(probes, index, ["bucket"]).where("entries > int(indexed)")
-        return stage(hits.select("digest_1", "bucket", "entries", "met"), "buckets")
+        in_pass = F.col("number") % _PASSES == pass_no
+        entries = _line_segments(lines, rules, moved=False).where(in_pass)
+        index = entries.groupBy("bucket").agg(
+            F.count("*").alias("entries"), F.min("digest_1").alias("lowest"), F.max("digest_1").alias("highest")
+        )
+        probes = _line_segments(lines, rules).where(in_pass)
+        hits = join_back(probes, index.hint("shuffle_hash") if fits_memory else index, ["bucket"])
+        met = F.expr("if(entries <= 2, array_distinct(array(lowest, highest)), NULL) AS met")
+        hits = hits.where("entries > 1 OR lowest != digest_1")
+        return stage(hits.select("digest_1", "bucket", "entries", met), "buckets")
 
-    return reduce(DataFrame.union, map(hits_in, range(min(_PASSES, rules.max_edits + 1))))
+    return reduce(DataFrame.union, map(hits_in, range(passes)))
 
 
 def _wanted_lines(hits: DataFrame) -> DataFrame:
@@ -260,10 +319,21 @@ def _later_of_near_pairs(hits: DataFrame, fetched: DataFrame, rules: LineRules)
 
 
 def _members_of_larger_buckets(fetched: DataFrame, rules: LineRules) -> DataFrame:
-    sketch = F.when(F.array_max(F.map_values("sizes")) > _UNSKETCHED_ENTRIES, bigram_sketch(F.col("line")))
-    lines = fetched.where("size(sizes) > 0").withColumns({"sketch": sketch, "probing": F.lit(True)})
-    members = _line_segments(lines, rules).withColumn("entries", F.try_element_at("sizes", "bucket"))
-    return _with_rest(members.where("entries IS NOT NULL"), "line", F.col("entries"), rules)
+    """Either line of a pair may have the segment in place, so each bucket gets a mirror with the roles exchanged."""
+    is_worth_sketching = (F.array_max(F.map_values("sizes")) > _UNSKETCHED_ENTRIES) & (
+        rules.edits_for(F.col("length")) <= _SKETCHED_EDITS
+    )
+    sketch = F.when(is_worth_sketching, bigram_sketch(F.col("line")))
+    lines = fetched.where("size(sizes) > 0").withColumn("sketch", sketch)
+    members = (
+        _line_segments(lines, rules)
+        .withColumn("entries", F.try_element_at("sizes", "bucket"))
+        .where("entries IS NOT NULL")
+        .withColumn("mirrored", F.expr("explode(array(false, true))"))
+        .withColumn("bucket", F.xxhash64("bucket", "mirrored"))
+        .withColumns({"indexed": F.expr("in_place != mirrored"), "probing": F.expr("in_place OR NOT mirrored")})
+    )
+    return _with_rest(members, "line", F.col("entries"), rules)
 
 
 def _settle_by_first_entry(members: DataFrame, rules: LineRules) -> tuple[DataFrame, DataFrame]:
@@ -299,8 +369,7 @@ def _without_common_ends(crowded: DataFrame) -> DataFrame:
 
 
 def _partition_again(crowded: DataFrame, rules: LineRules) -> DataFrame:
-    edits = F.col("edits")
-    members = _segments(crowded.withColumnRenamed("indexed", "before"), "rest", F.col("bucket"), edits, edits)
+    members = _segments(crowded.withColumnRenamed("indexed", "before"), "rest", F.col("bucket"))
     members = members.withColumn("indexed", F.col("indexed") & F.col("before")).where("probing OR indexed")
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("members"), F.count_if("probing").alias("probes"), F.count_if("indexed").alias("entries")
@@ -317,17 +386,33 @@ def _with_rest(members: DataFrame, text: str, bucket_size: Column, rules: LineRu
 
 
 def _with_earlier_match(members: DataFrame, rules: LineRules) -> DataFrame:
-    """A semi join stops at a probe's first match and emits no pairs."""
-    members = members.withColumns({"place": F.struct(*_PLACE), "length": F.length("line")})
-    compared = ("bucket", "place", "length", "sketch", "line")
-    entries = members.where("indexed").select(*(F.col(name).alias(f"other_{name}") for name in compared))
-    is_candidate = F.expr(
-        f"""bucket = other_bucket AND abs(length - other_length) <= edits
-        AND coalesce(bit_count(sketch ^ other_sketch), 0) <= {SKETCH_BITS_PER_EDIT} * edits
-        AND other_place < place"""
+    """A semi join stops at a probe's first match and emits no pairs.
+
+    Variants of one line meet in many buckets, and are compared only in the lowest.
+    """
+    lines = members.groupBy(*_PLACE, "line", "sketch").agg(
+        F.collect_set(F.struct("bucket", "indexed", "probing")).alias("roles")
+    )
+    lines = stage(lines.withColumns({"length": F.length("line"), "counts": character_counts(F.col("line"))}), "counted")
+
+    def in_role(role: str) -> DataFrame:
+        roles = lines.withColumn("roles", F.filter("roles", lambda one: one[role]))
+        lower = F.filter("roles.bucket", lambda bucket: bucket < F.col("bucket"))
+        return roles.select("*", F.inline("roles")).withColumns({"place": F.struct(*_PLACE), "lower": lower})
+
+    compared = ("bucket", "place", "length", "sketch", "counts", "lower", "line")
+    entries = in_role("indexed").select(*(F.col(name).alias(f"other_{name}") for name in compared))
+    allowed, surplus = rules.edits_for(F.least("length", "other_length")), F.expr("abs(length - other_length)")
+    is_candidate = (
+        (surplus <= allowed)
+        & (F.expr("coalesce(bit_count(sketch ^ other_sketch), 0)") <= SKETCH_BITS_PER_EDIT * allowed)
+        & F.expr("other_place < place")
+        & (count_difference(F.col("counts"), F.col("other_counts")) + surplus <= 2 * allowed)
+        & ~F.arrays_overlap("lower", "other_lower")
     )
-    is_match = is_candidate & _is_near(F.col("line"), F.col("other_line"), rules)
-    return members.where("probing").join(entries, is_match, "semi")
+    is_near = within_edits(F.col("line"), F.col("other_line"), rules.max_edits, allowed, _UNLIKELY_SCREENED_CHARS)
+    # Outside a conditional, Spark would measure both texts for every pair before it tries the cheap tests.
+    return in_role("probing").join(entries, F.expr("bucket = other_bucket") & F.when(is_candidate, is_near), "semi")
 
 
 def _is_near(line: Column, other: Column, rules: LineRules) -> Column:

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitelabels.llm import line_dedup, queries
-from sitelabels.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
+from sitelabels.llm.edit_distance import (
+    SKETCH_BITS_PER_EDIT,
+    bigram_sketch,
+    character_counts,
+    count_difference,
+    within_edits,
+)
 from sitelabels.llm.line_dedup import LineRules, drop_duplicate_lines, report_duplicate_lines
 from sitelabels.sources.workspace import stage
 from tests.llm.support import frame, in_corpus_order, odd_documents, prose, runs_python, words_of
@@ -163,3 +169,23 @@ def test_the_bit_parallel_distance_agrees_with_levenshtein(spark, max_edits):
     assert pairs.where(~within_edits(a, b, max_edits).eqNullSafe(distance <= max_edits)).collect() == []
     changed_bits = F.bit_count(bigram_sketch(a).bitwiseXOR(bigram_sketch(b)))
     assert pairs.where(changed_bits > SKETCH_BITS_PER_EDIT * distance).isEmpty()
+    counted = pairs.select("*", F.explode(F.array(F.array(character_counts(a), character_counts(b)))).alias("counts"))
+    changed = count_difference(F.col("counts")[0], F.col("counts")[1]) + F.abs(F.length(a) - F.length(b))
+    assert counted.where(~(changed <= 2 * distance).eqNullSafe(True)).isEmpty()
+
+
+def test_a_line_probes_in_one_direction_only(spark):
+    lines = spark.createDataFrame([("x" * 300, b"x" * 300, 300)], "line string, codes binary, length int")
+    assert line_dedup._line_segments(lines, LineRules()).count() == 64
+
+
+def test_shifted_variants_are_found_whichever_comes_first(spark):
+    # Made-up families of lines, whose shared middle lies at other distances from both ends.
+    rng, lines = random.Random(6), []
+    for _ in range(40):
+        middle = "".join(rng.choices("abcdé日😀", k=36))
+        for _ in range(14):
+            before, after = ("".join(rng.choices("uvwxyz", k=rng.randint(2, 3))) for _ in range(2))
+            lines += [before + middle + after, before[1:] + middle + after[:-1]]
+    rng.shuffle(lines)
+    assert_exact(frame(spark, enumerate(lines[:600])), LineRules())
