@@ -8,8 +8,9 @@ anchors is moved, to a *home* where all its copies meet:
 2. Each block lists its distinct anchors. An anchor that is listed again, or repeats within its block, gets a home
    named after the page on which it was first seen, so a copied passage travels in one piece.
 3. Each block sends the passages around these anchors to their homes, where the search marks later copies.
-4. An anchor with too many uses is salted over several homes. The few windows that stay unmarked there go on
-   singly, to meet their equals by their own hash, and are searched again.
+4. An anchor with too many uses is salted over several homes. The few windows that stay unmarked there go on in
+   runs to one home for their anchor, and are searched again. If even these could be too many for one home, they go
+   singly, to meet their equals by their own hash.
 5. The marks return to their blocks.
 
 Hashes only decide where text goes. The search compares the text itself, so no collision can change a result.
@@ -34,6 +35,8 @@ from sitelabels.llm.units import Units, anchor_runs
 
 _READ_BYTES = 1 << 20
 _SEARCH_BYTES = 40_000
+# One home takes what is left of an anchor with up to this many salt bits: at worst the passages of 64 homes.
+_REUNITED_SALT_BITS = 6
 
 _ANCHORS = pa.schema(
     {
@@ -65,7 +68,7 @@ _PASSAGES = pa.schema(
         "also_at": pa.list_(pa.int64()),
         "content": pa.binary(),
         "home": pa.int32(),
-        "salted": pa.bool_(),
+        "salt_bits": pa.int8(),
     }
 )
 _RESULT = pa.schema(
@@ -167,6 +170,7 @@ class _Steps:
     def __init__(self, search: RepeatSearch, sizes: WorkSizes, buckets: int):
         self.search, self.sizes, self.buckets = search, sizes, buckets
         self.overhang = search.window - 1
+        self.anchor_units = (search.window + 1) // 2
         self.page_units = sizes.page_windows * search.window
 
     def list_anchors(self, block: pa.Table) -> pa.Table:
@@ -223,14 +227,14 @@ class _Steps:
             is_repeated = repeated[entry] == runs.anchor
             entry, runs = entry[is_repeated], runs.only(is_repeated)
             salt = arrays.scramble(places["doc_key"].to_numpy()[runs.doc] + runs.page) & ((1 << salt_bits[entry]) - 1)
-            salted = salt_bits[entry] > 0
+            bits = salt_bits[entry].astype(np.int8)
             home = arrays.scramble(arrays.scramble(origins[entry]) + salt).astype(np.int32)
 
             gaps_so_far = runs.first - arrays.offsets_of(runs.end - runs.first)[:-1]
-            bounds = arrays.run_bounds(home, salted, gaps_so_far, runs.doc)
+            bounds = arrays.run_bounds(home, bits > 0, bits > _REUNITED_SALT_BITS, gaps_so_far, runs.doc)
             heads, lasts = bounds[:-1], bounds[1:] - 1
             content = units.excerpts(runs.first[heads], runs.end[lasts] + self.overhang)
-            columns = {"start": runs.offset[heads], "content": content, "home": home[heads], "salted": salted[heads]}
+            columns = {"start": runs.offset[heads], "content": content, "home": home[heads], "salt_bits": bits[heads]}
             passages.append(_passage_rows(places.take(runs.doc[heads]), **columns))
         return pa.concat_tables(passages).combine_chunks()
 
@@ -285,12 +289,28 @@ class _Steps:
         places = rows.select([*IDENTITY, "also_at"]).take(passage[firsts])
         yield _passage_rows(places, start=firsts + shift[passage[firsts]], length=ends - firsts + self.overhang)
 
-        undecided = is_new & rows["salted"].fill_null(False).to_numpy()
-        if undecided.any():
-            window = self.search.window
-            firsts = np.flatnonzero(undecided[passage] & ~marked & arrays.whole_windows(units.bounds, window))
-            content = units.excerpts(firsts, firsts + window)
-            yield _single_windows(rows.select(IDENTITY).take(passage[firsts]), firsts + shift[passage[firsts]], content)
+        salt_bits = rows["salt_bits"].fill_null(0).to_numpy() * is_new
+        if not salt_bits.any():
+            return
+        undecided = (salt_bits > 0)[passage] & ~marked & arrays.whole_windows(units.bounds, self.search.window)
+        firsts, ends = arrays.marked_runs(undecided, units.bounds)
+        places, in_runs = rows.select(IDENTITY), salt_bits[passage[firsts]] <= _REUNITED_SALT_BITS
+        if in_runs.any():
+            at = firsts[in_runs]
+            content = units.excerpts(at, ends[in_runs] + self.overhang)
+            yield self._by_anchor(places.take(passage[at]), at + shift[passage[at]], content)
+        if not in_runs.all():
+            at = arrays.ranges(firsts[~in_runs], ends[~in_runs])
+            content = units.excerpts(at, at + self.search.window)
+            yield _single_windows(places.take(passage[at]), at + shift[passage[at]], content)
+
+    def _by_anchor(self, places: pa.Table, starts: np.ndarray, content: pa.Array) -> pa.Table:
+        """Cut passages into the runs of windows that share an anchor, whose hash is their home."""
+        units = self.search.units(content)
+        first, end, hashed = map(np.concatenate, zip(*anchor_runs(units, self.search.window, self.anchor_units)))
+        passage = np.searchsorted(units.bounds, first, "right") - 1
+        start, content = starts[passage] + first - units.bounds[passage], units.excerpts(first, end + self.overhang)
+        return _passage_rows(places.take(passage), start=start, content=content, home=hashed.astype(np.int32))
 
     def _read(self, docs: pa.Table) -> Iterator[tuple[slice, Units]]:
         for part in arrays.slices(arrays.byte_lengths(docs["text"]), _READ_BYTES):
@@ -299,7 +319,7 @@ class _Steps:
     def _anchor_runs(self, docs: pa.Table) -> Iterator[tuple[Units, _Runs]]:
         units_before = 0
         for part, units in self._read(docs):
-            for first, end, hashed in anchor_runs(units, self.search.window, (self.search.window + 1) // 2):
+            for first, end, hashed in anchor_runs(units, self.search.window, self.anchor_units):
                 # An anchor is its bucket above 32 bits. Buckets keep their size as a corpus grows, so that is enough.
                 anchor = hashed % (self.buckets << 32)
                 doc = np.searchsorted(units.bounds, first, "right") - 1
@@ -348,6 +368,8 @@ def _single_windows(places: pa.Table, starts: np.ndarray, content: pa.Array) ->
 
 
 def _passage_rows(places: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
-    """The given columns, and nulls for the others."""
-    nulls = {field.name: pa.nulls(len(places), field.type) for field in _PASSAGES}
-    return pa.table(nulls | dict(zip(places.column_names, places.columns)) | columns, schema=_PASSAGES)
+    """The given columns, with the others left empty."""
+    empty = {field.name: pa.nulls(len(places), field.type) for field in _PASSAGES}
+    # Spark is far slower at handing a long run of null lists to Python than a run of empty ones.
+    empty["also_at"] = arrays.to_lists(np.empty(0, np.int64), np.zeros(len(places) + 1, np.int32))
+    return pa.table(empty | dict(zip(places.column_names, places.columns)) | columns, schema=_PASSAGES)

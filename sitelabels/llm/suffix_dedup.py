@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
+from sitelabels.llm import arrays
 from sitelabels.llm.repeats import RepeatSearch, WorkSizes, remove_repeats
 from sitelabels.llm.units import Bytes
 
@@ -27,8 +28,14 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, sizes: WorkSizes
     """
 
     def later_copies(passages: Bytes, doc_order: np.ndarray) -> np.ndarray:
-        factors = longest_previous_factors(passages.data, passages.bounds, doc_order, floor=min_bytes, depth=min_bytes)
-        return factors >= min_bytes
+        # Equal passages have the same suffixes, so these are sorted once, at the position of the first.
+        numbered = arrays.from_bytes(passages.data, passages.bounds).dictionary_encode()
+        number, (data, bounds) = numbered.indices.to_numpy(), arrays.to_bytes(numbered.dictionary)
+        positions = doc_order[arrays.is_first(number)]
+        is_long = longest_previous_factors(data, bounds, positions, floor=min_bytes, depth=min_bytes) >= min_bytes
+        is_later = np.repeat(doc_order > positions[number], np.diff(passages.bounds))
+        in_first = arrays.ranges(bounds[number], bounds[number + 1])
+        return is_long[in_first] | (is_later & arrays.whole_windows(passages.bounds, min_bytes))
 
     cleaned = remove_repeats(docs, RepeatSearch(Bytes, min_bytes, False, later_copies), sizes)
     return cleaned.withColumnsRenamed({"n_units": "n_bytes", "kept": "kept_bytes"})

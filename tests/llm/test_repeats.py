@@ -9,16 +9,18 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sitelabels.llm import queries
+from sitelabels.llm import queries, repeats
 from sitelabels.llm.arrays import offsets_of
 from sitelabels.llm.documents import read_documents
 from sitelabels.llm.repeats import WorkSizes
 from sitelabels.llm.substring_dedup import long_factors, remove_repeated_passages
 from sitelabels.llm.suffix_dedup import longest_previous_factors, remove_repeated_bytes, suffix_array
+from sitelabels.llm.units import Bytes
 from tests.llm.support import frame, in_corpus_order, odd_documents, plan_of, prose, words_of
 
 CLASHING = ("block", "doc_key", "home", "n_removed", "spans", "start")
@@ -87,6 +89,25 @@ def test_salted_anchors_and_homes_that_span_batches(spark, configure):
     assert_exact(frame(spark, patchwork(1)), 6, 21, WorkSizes(block_bytes=5_000, page_windows=2, home_copies=3))
 
 
+def test_what_a_salted_home_leaves_open_goes_on_in_runs():
+    text = prose(random.Random(3), 600).encode()
+    search = repeats.RepeatSearch(Bytes, 50, False, lambda units, _: np.zeros(units.bounds[-1], bool))
+    steps = repeats._Steps(search, WorkSizes(home_copies=1), 1)
+    block = pa.table({"doc_order": [1, 2], "doc_key": [1, 2], "text": [text] * 2, "block": pa.array([0, 0], "int32")})
+    passages = steps.cut_passages(block, steps.assign_homes(steps.list_anchors(block))).sort_by("home")
+    sent = pa.Table.from_batches(steps.search_homes(iter(passages.to_batches()))).to_pylist()
+    windows = [(row["doc_key"], row["start"] + at) for row in sent for at in range(len(row["content"]) - 49)]
+    assert sorted(windows) == [(doc, start) for doc in (1, 2) for start in range(len(text) - 49)]
+    assert 8 * len(sent) < len(windows)
+
+
+def test_a_passage_in_hundreds_of_documents_beside_rarer_ones(spark):
+    rng = random.Random(4)
+    common = prose(rng, 20)
+    crowd = [(1000 + n, f"{prose(rng, 2)} {common} {prose(rng, 2)}") for n in range(300)]
+    assert_exact(frame(spark, [*patchwork(2), *crowd]), 6, 21, WorkSizes(page_windows=2, home_copies=2))
+
+
 def test_windows_of_one_unit(spark):
     assert_exact(frame(spark, odd_documents()), 1, 1, WorkSizes(home_copies=2))
 
