@@ -17,6 +17,7 @@ def map_slices(column: Column, start_kernel: Callable[[], Kernel], result_type:
     """Apply a kernel, started once per task, to a text or binary column without nulls.
 
     The kernel gets about `slice_bytes` at a time, or one longer value, which bounds the memory that it needs.
+    A Python worker outlives its task, so what Arrow has freed is handed back rather than held through later stages.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -25,6 +26,7 @@ def map_slices(column: Column, start_kernel: Callable[[], Kernel], result_type:
             kernel = kernel or start_kernel()
             for part in slices(byte_lengths(values), slice_bytes):
                 yield kernel(values[part])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(column)
 

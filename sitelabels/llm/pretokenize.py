@@ -34,7 +34,12 @@ def encode_by_stretches(texts: pa.Array, encode: Encoder) -> pa.ListArray:
     numbered = pa.chunked_array([stretches for stretches, _ in scanned], pa.binary()).dictionary_encode()
     bounds = arrays.offsets_of(np.concatenate([counts for _, counts in scanned]))
     del scanned
-    return encode_distinct(numbered.combine_chunks(), bounds, encode)
+    numbered = numbered.combine_chunks()
+    pa.default_memory_pool().release_unused()
+    ids = encode_distinct(numbered, bounds, encode)
+    del numbered
+    pa.default_memory_pool().release_unused()
+    return ids
 
 
 def encode_distinct(parts: pa.DictionaryArray, bounds: np.ndarray, encode: Encoder) -> pa.ListArray:

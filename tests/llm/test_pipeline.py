@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from sitelabels.llm import arrays
 from sitelabels.llm.pretokenize import tokenizer_file
 from sitelabels.llm.queries import TRAINING_TOKENIZER
 from tests.llm.support import frame, odd_documents, prose
@@ -73,3 +76,13 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, corpus, output_di
 @pytest.mark.parametrize("name", STAGES)
 def test_each_stage_takes_an_empty_table(spark, corpus, name):
     assert STAGES[name](spark, frame(spark, []), corpus[0]).collect() == []
+
+
+def test_a_worker_hands_back_freed_memory_before_its_task_ends(monkeypatch):
+    events = []
+    pool = SimpleNamespace(release_unused=lambda: events.append("released"))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    monkeypatch.setattr(arrays.F, "arrow_udf", lambda function, _: function)
+    for result in arrays.map_slices(iter([pa.array(["ab", "cd"])]), lambda: lambda texts: texts, "string", 2):
+        events.extend(result.to_pylist())
+    assert events == ["ab", "cd", "released"]
