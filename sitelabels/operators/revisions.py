@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from sitelabels.functions.codes import code
@@ -51,3 +51,15 @@ def revise_results(originals: DataFrame, latest: DataFrame) -> DataFrame:
     """The results that survive their latest revisions. Any revision beats an original, whenever that was loaded."""
     current = originals.join(latest, "result_id", "left_anti").unionByName(latest)
     return current.where("NOT is_deleted").drop("is_deleted")
+
+
+def surviving_versions(versions: DataFrame, same_result: WindowSpec) -> DataFrame:
+    """`revise_results` for a few versions per result that lie together already. A null `is_deleted` is false."""
+    order = ["changed_at", "revision_id"]
+    fields = [name for name in versions.columns if name not in order]
+    latest_first = same_result.orderBy(F.isnull("revision_id"), *map(F.desc, order + fields))
+    ranked = versions.withColumns(
+        {"is_latest": F.row_number().over(latest_first) == 1, "deciding_id": F.first("revision_id").over(latest_first)}
+    )
+    current = ranked.where("IF(revision_id IS NULL, deciding_id IS NULL OR result_id IS NULL, is_latest)")
+    return current.where("is_deleted IS NOT TRUE").drop("is_latest", "deciding_id", "is_deleted")

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelabels.operators.revisions import latest_versions, revise_results
+from sitelabels.operators.revisions import latest_versions, surviving_versions
 from sitelabels.sources.ranged import RangedTable
 from sitelabels.sources.workspace import materialize
 
@@ -28,10 +28,5 @@ class RevisedResults:
         revisions = materialize(latest_versions(batch.where("revision_id IS NOT NULL")))
         self.withdrawals.merge(revisions.where("is_deleted"), latest_versions)
         withdrawn = self.withdrawals.read(self.withdrawals.ranges_of(batch)).join(batch, "result_id", "left_semi")
-
-        def with_batch(stored: DataFrame) -> DataFrame:
-            stored = stored.selectExpr("*", "false AS is_deleted")
-            revised = stored.where("revision_id IS NOT NULL").unionByName(revisions).unionByName(withdrawn)
-            return revise_results(stored.unionByName(batch).where("revision_id IS NULL"), latest_versions(revised))
-
-        self.current.update(batch, batch.drop("is_deleted"), with_batch, **notes)
+        changes = batch.where("revision_id IS NULL").unionByName(revisions).unionByName(materialize(withdrawn))
+        self.current.upsert(changes, "result_id", surviving_versions, **notes)

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sitelabels.functions.search import count_below, long_array
 from sitelabels.sources.stored import PartitionedTable, by_folder
-from sitelabels.sources.workspace import materialize
+from sitelabels.sources.workspace import ROWS_PER_TASK, materialize, stage
 
 # A range is split when it outgrows this, so what a small change rewrites does not grow with the table.
 ROWS_PER_RANGE = 2_000_000
 
 _LOWEST_KEY = -(2**63)
+# The cuts are placed by a sample of the keys. It decides only how even the ranges are.
+_SAMPLED_KEYS_PER_RANGE = 2_000
 
 
 class RangedTable:
@@ -53,8 +55,25 @@ class RangedTable:
         If the table does not exist yet, `revise` gets no rows, with the columns of `like`.
         """
         ranges = self.ranges_of(touched) if self.exists() else [_LOWEST_KEY]
-        self._write(revise(self.read(ranges) if self.exists() else like.limit(0)), ranges, notes)
-        return self.read({*ranges, *self._split_large(ranges)})
+        rows = stage(revise(self.read(ranges) if self.exists() else like.limit(0)), "revised")
+        ranges, _ = self._split_large(rows, ranges)
+        return self._write(by_folder(self._placed(rows, ranges), "range_start"), ranges, notes)
+
+    def upsert(
+        self, changes: DataFrame, id_column: str, settle: Callable[[DataFrame, WindowSpec], DataFrame], **notes: Any
+    ) -> DataFrame:
+        """Like `update`, but in a single shuffle, for changes that compete with the few stored rows of their id.
+
+        `settle` gets the changes among the rows of their ranges, and a window over the rows of one id. It returns
+        those that stay, with their `range_start`. The changes are read several times, and may have further columns.
+        """
+        rows, ranges = changes, [_LOWEST_KEY]
+        if self.exists():
+            ranges = self.ranges_of(changes)
+            rows = self.read(ranges).unionByName(changes, allowMissingColumns=True)
+        ranges, count = self._split_large(rows, ranges)
+        placed = self._placed(rows, ranges).repartitionByRange(count // ROWS_PER_TASK + 1, "range_start", id_column)
+        return self._write(settle(placed, Window.partitionBy("range_start", id_column)), ranges, notes)
 
     def merge(self, changes: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame], **notes: Any) -> DataFrame:
         """`update` with `reduce_rows`, which leaves one row per key and must accept its own output."""
@@ -62,24 +81,26 @@ class RangedTable:
             changes = materialize(reduce_rows(changes))
         return self.update(changes, changes, lambda stored: reduce_rows(stored.unionByName(changes)), **notes)
 
-    def _write(self, rows: DataFrame, ranges: Collection[int], notes: dict[str, Any]) -> None:
-        placed = by_folder(rows.withColumn("range_start", self._range_start(ranges)), "range_start")
+    def _write(self, placed: DataFrame, ranges: Collection[int], notes: dict[str, Any]) -> DataFrame:
         self.storage.replace(placed, ranges, made_with=self.made_with, **notes)
-
-    def _split_large(self, ranges: Collection[int]) -> set[int]:
-        """Cut those of the ranges that are too large into half-full ones, and return the starts that are new."""
-        counted = self.storage.read(ranges).groupBy("range_start").count()
-        sizes = dict(counted.where(F.col("count") > ROWS_PER_RANGE).collect())
-        if not sizes:
-            return set()
-        keys = self.storage.read(sizes).select("range_start", self.key.alias("key"))
-        sliced = keys.repartitionByRange(2 * sum(sizes.values()) // ROWS_PER_RANGE, "key")
-        lowest = sliced.groupBy("range_start", F.spark_partition_id()).agg(F.min("key")).collect()
-        firsts = sorted((start, key) for start, _, key in lowest)
-        cuts = {key for (before, _), (start, key) in zip(firsts, firsts[1:]) if before == start}
-        if cuts:
-            self._write(self.read(sizes), {*sizes, *cuts}, {})
-        return cuts
+        return self.read(ranges)
+
+    def _placed(self, rows: DataFrame, ranges: Collection[int]) -> DataFrame:
+        return rows.withColumn("range_start", self._range_start(ranges))
+
+    def _split_large(self, rows: DataFrame, ranges: Collection[int]) -> tuple[set[int], int]:
+        """The ranges, with those that the rows would overfill cut into half-full ones, and the number of rows."""
+        sizes = dict(self._placed(rows, ranges).groupBy("range_start").count().collect())
+        large = {start: size for start, size in sizes.items() if size > ROWS_PER_RANGE}
+        cuts = set()
+        if large:
+            sampled = self._placed(rows.where(F.rand(0) < _SAMPLED_KEYS_PER_RANGE / ROWS_PER_RANGE), ranges)
+            keys = sampled.select("range_start", self.key.alias("key")).where(F.col("range_start").isin(*large))
+            sliced = keys.dropna().repartitionByRange(2 * sum(large.values()) // ROWS_PER_RANGE, "key")
+            lowest = sliced.groupBy("range_start", F.spark_partition_id()).agg(F.min("key")).collect()
+            firsts = sorted((start, key) for start, _, key in lowest)
+            cuts = {key for (before, _), (start, key) in zip(firsts, firsts[1:]) if before == start}
+        return {*ranges, *cuts}, sum(sizes.values())
 
     def _range_start(self, starts: Collection[int]) -> Column:
         later = sorted(set(starts) - {_LOWEST_KEY})

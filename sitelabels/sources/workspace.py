@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 STAGED_ROW_GROUP_BYTES = 16 << 20
+# This many results can be sorted or grouped in a few hundred megabytes, so their task need not spill.
+ROWS_PER_TASK = 250_000
 
 
 def shared_folder(spark: SparkSession) -> str:

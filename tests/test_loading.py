@@ -22,6 +22,7 @@ from sitelabels.plans.loading.revisions import detects_report_as_of, merge_resul
 from sitelabels.plans.reports.detects import detects_report
 from sitelabels.plans.reports.duckdb_sql import detects_table
 from sitelabels.plans.reports.stored import StoredLabels
+from sitelabels.sources import ranged
 from sitelabels.sources.revision_files import write_revision_files
 from sitelabels.sources.schemas import SchemaError
 from sitelabels.spec import VOLATILES
@@ -139,6 +140,18 @@ def test_alternating_results_and_revisions_match_a_fresh_run_after_each(spark, l
     assert assert_current(with_stream=True) == [("NEW", "added")]
 
 
+def test_a_large_delivery_is_split_into_ranges_before_it_is_written(spark, lab, output_dir, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 40)
+    sample = lab.sample()
+    results = [lab.result(sample, "A", "1") for _ in range(100)]
+    lab.revise(results[3], "2020-01-01", "delete")
+    lab.revise(results[70], "2020-01-01", result_text="2")
+    merged = merge_result_revisions(spark, lab.write(), output_dir)
+    assert_same_rows(merged, run_sql(MERGE_RESULT_REVISIONS_SQL, lab.folder))
+    assert len(list(Path(output_dir, "results").glob("range_start=*"))) > 2
+    assert not Path(output_dir, "_replaced").exists()
+
+
 def test_an_older_put_arriving_late_does_not_revive_a_result(spark, lab, output_dir):
     withdrawn = lab.result(lab.sample(), "A", "1")
     corrected = lab.result(lab.sample(), "A", "2", loaded_at=datetime(2030, 1, 1))
