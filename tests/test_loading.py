@@ -192,6 +192,25 @@ def test_refresh_reports_what_to_redraw_and_is_repeatable(spark, lab, output_dir
     assert set(Path(output_dir, "labels").rglob("*")) == stored_files
 
 
+@pytest.mark.parametrize("revised", [1, 4])
+def test_a_batch_lays_out_the_touched_locations_once(spark, lab, output_dir, revised):
+    results = [lab.result(lab.sample(location=f"MW-{number}"), "A", "1") for number in range(5)]
+    for result in results[:revised]:
+        lab.revise(result, "2020-01-01", result_text="2")
+    tables, announced = LabTables(spark, lab.write()), []
+    stored = StoredLabels(tables, output_dir)
+
+    def announce(old, new):
+        announced.extend(rows_of(labels, "sys_loc_code") for labels in (old, new))
+        assert not any("coordinates" in path for path in new.inputFiles())
+
+    stored.absorb(original_versions(tables.raw("results")))
+    stored.absorb(revised_versions(tables.raw("result_revisions")), announce)
+    assert announced == [[(f"MW-{number}",) for number in range(revised)]] * 2
+    expected = [(f"MW-{number}", ["2" if number < revised else "1"]) for number in range(5)]
+    assert rows_of(stored.read(), "sys_loc_code", "label_cells") == expected
+
+
 def test_refresh_clears_the_location_that_an_earlier_revision_moved_a_result_to(spark, lab, output_dir):
     misfiled = lab.result(lab.sample(location="FIRST"), "A", "5")
     for day, location in enumerate(["SECOND", "THIRD"], 1):
