@@ -50,15 +50,16 @@ def _label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per label that differs. Cells beyond the end of a row count as empty."""
     # Within a struct, null units and locations match each other.
     identity = "struct(sample_id, units, facility_id, sys_loc_code) AS identity"
-    label = f"struct({', '.join(CELL_COLUMNS)})"
-    old = old.selectExpr("sample_id", identity, f"{label} AS old")
-    paired = old.join(new.selectExpr("sample_id", identity, f"{label} AS new"), ["sample_id", "identity"], "full")
-    differs = "array_contains(zip_with(old.{0}, new.{0}, (a, b) -> coalesce(a, '') != coalesce(b, '')), true)"
-    changed = " OR ".join(differs.format(cells) for cells in CELL_COLUMNS)
-    listed = "array_size(array_remove({}.detect_cells, ''))"
-    return paired.where(f"old IS NULL OR new IS NULL OR (old != new AND ({changed}))").selectExpr(
+    # Only a digest of the filled cells and their slots is shuffled.
+    filled = "filter(transform({0}, (cell, slot) -> named_struct('c', cell, 's', slot)), one -> one.c != '') AS {0}"
+    digest = f"unhex(sha2(to_json(struct({', '.join(map(filled.format, CELL_COLUMNS))})), 256))"
+    listed = "array_size(array_remove(detect_cells, ''))"
+    old = old.selectExpr("sample_id", identity, f"{digest} AS old", f"{listed} AS old_results")
+    new = new.selectExpr("sample_id", identity, f"{digest} AS new", f"{listed} AS new_results")
+    paired = old.join(new, ["sample_id", "identity"], "full")
+    return paired.where("NOT old <=> new").selectExpr(
         "identity.*",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_kind",
-        f"{listed.format('old')} AS old_results",
-        f"{listed.format('new')} AS new_results",
+        "old_results",
+        "new_results",
     )

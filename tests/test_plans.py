@@ -12,9 +12,11 @@ from pyspark import cloudpickle
 
 from sitelabels import LabTables
 from sitelabels.operators.factorization import unmix
+from sitelabels.operators.layout import CELL_COLUMNS
 from sitelabels.plans.core import stages
 from sitelabels.plans.core.results import result_labels, results_view, screened_results
 from sitelabels.plans.loading.facility_store import load_facility_store, open_facility_store
+from sitelabels.plans.loading.refresh import _label_changes
 from sitelabels.plans.reports.detects import detects_label_rows, detects_long_table, list_detects
 from sitelabels.plans.reports.fraction import fraction_long_table, sample_roster
 from sitelabels.plans.reports.subfacility import subfacility_long_table
@@ -77,6 +79,18 @@ def test_a_long_table_numbers_one_huge_sample_without_gathering_it(spark, lab, m
     assert rows_of(slots, "slot", "result_id") == list(enumerate(results[1::2] + results[::2], 1))
 
 
+def test_labels_are_compared_without_shuffling_their_cells(spark):
+    def labels(*cells: list[str | None]):
+        rows = spark.createDataFrame(list(enumerate(cells)), "sample_id long, texts array<string>")
+        header = ("'ug/l' AS units", "1L AS facility_id", "'MW-1' AS sys_loc_code")
+        return rows.selectExpr("sample_id", *header, *(f"texts AS {name}" for name in CELL_COLUMNS))
+
+    old, new = labels(["a"], ["a", "b"], ["a", ""], [None]), labels(["a", ""], ["ab"], ["", "a"], [], ["c"])
+    changes = _label_changes(old, new)
+    assert "_cells" not in executed_plan(changes).partition("Exchange")[0]
+    assert rows_of(changes, "sample_id", "change_kind") == [(1, "changed"), (2, "changed"), (4, "added")]
+
+
 def test_unused_result_columns_are_not_read(spark, small_data):
     (scan,) = scans_of(executed_plan(sample_roster(spark, small_data)), "results")
     columns = re.findall(r"(\w+):(?:bigint|string)", scan.partition("ReadSchema")[2])
