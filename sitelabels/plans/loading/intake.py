@@ -15,7 +15,7 @@ from sitelabels.operators.revisions import is_delete
 from sitelabels.sources.revision_files import read_revision_files
 from sitelabels.sources.stored import store_table
 from sitelabels.sources.tables import LabTables, Source, open_tables
-from sitelabels.sources.workspace import fresh_folder
+from sitelabels.sources.workspace import fresh_folder, shuffling_into
 
 PASSED = "passed"
 QUARANTINED = "quarantined"
@@ -71,5 +71,7 @@ def find_problems(tables: LabTables) -> DataFrame:
 def validate_results(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Quarantine the results that would break a report or silently fall out of it, and list them."""
     path = f"{output_dir or fresh_folder(spark, 'validation')}/checked_results"
-    table = _store_checked(find_problems(open_tables(spark, source)), F.isnull("problems"), path)
+    tables = open_tables(spark, source)
+    with shuffling_into(spark, tables.tasks_for("results")):
+        table = _store_checked(find_problems(tables), F.isnull("problems"), path)
     return table.where(F.col("outcome") == QUARANTINED).select("result_id", "facility_id", "result_text", "problems")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sitelabels.functions.codes import code, unit_code
-from sitelabels.sources import files
+from sitelabels.sources import files, workspace
 from sitelabels.sources.schemas import CODE, TABLES, UNIT, check_schema, columns_of, schema_of
 
 # Catalogues do not grow with the results. They are broadcast while their files stay below this size.
@@ -121,6 +121,13 @@ class LabTables:
         size = copies * sum(files.size_in_bytes(self.spark, self.path(table)) for table in made_from)
         return F.broadcast(rows) if size <= limit else rows
 
+    def tasks_for(self, table: str) -> int:
+        """How many tasks it takes to hold a table's rows in memory, and at least one for each core.
+
+        Spark sizes tasks by their compressed bytes, which for these rows are a small part of their size in memory.
+        """
+        return max(self.spark.sparkContext.defaultParallelism, self.raw(table).count() // workspace.ROWS_PER_TASK + 1)
+
     def _check(self, table: str) -> None:
         """Fail on a missing or mistyped column, which a declared schema would hide or meet only mid-job."""
         if files.exists(self.spark, self.path(table)):

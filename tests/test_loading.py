@@ -22,7 +22,7 @@ from sitelabels.plans.loading.revisions import detects_report_as_of, merge_resul
 from sitelabels.plans.reports.detects import detects_report
 from sitelabels.plans.reports.duckdb_sql import detects_table
 from sitelabels.plans.reports.stored import StoredLabels
-from sitelabels.sources import ranged
+from sitelabels.sources import ranged, workspace
 from sitelabels.sources.revision_files import write_revision_files
 from sitelabels.sources.schemas import SchemaError
 from sitelabels.spec import VOLATILES
@@ -102,6 +102,18 @@ def test_passed_and_quarantined_results_are_exactly_the_input(spark, awkward_dat
     assert set(rows_of(table.where(table.outcome == PASSED), "problems")) == {(None,)}
 
 
+def test_more_results_are_validated_in_more_tasks(spark, lab, output_dir, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 10, raising=False)
+    for _ in range(400):
+        lab.result(lab.sample(), "A", "1")
+    earlier = spark.conf.get("spark.sql.shuffle.partitions")
+    validate_results(spark, lab.write(), output_dir)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet")]
+    assert sum(sizes) == 400 and max(sizes) <= 25
+    assert spark.conf.get("spark.sql.shuffle.partitions") == earlier
+
+
 def test_batches_of_revisions_may_repeat_and_come_in_any_order(spark, awkward_data, output_dir):
     tables, stored = LabTables(spark, awkward_data), RevisedResults(spark, output_dir)
     for part in (2, 0, "results", 1, 0):
