@@ -133,8 +133,12 @@ def daily_series(tables: LabTables, spec: ReportSpec) -> DataFrame:
     """The governing value of each series on each sampled day.
 
     However busy a location is, a series now has at most one row per calendar day, so windows over it are safe.
+    Few results share a day, so they are grouped only after the shuffle, in tasks whose size does not grow.
     """
-    return governing_values(located_days(comparable(tables, spec)), [*SERIES, "sample_day"])
+    keys = [*SERIES, "sample_day"]
+    results = located_days(comparable(tables, spec))
+    tasks = tables.for_facility(spec.facility_id).tasks_for("results")
+    return governing_values(results.repartition(tasks, *keys), keys)
 
 
 def screened_series(tables: LabTables, spec: ReportSpec) -> DataFrame:

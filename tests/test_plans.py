@@ -11,6 +11,7 @@ import pytest
 from pyspark import cloudpickle
 
 from sitelabels import LabTables
+from sitelabels.jobs import all_jobs
 from sitelabels.operators.factorization import unmix
 from sitelabels.operators.layout import CELL_COLUMNS
 from sitelabels.plans.core import stages
@@ -20,6 +21,7 @@ from sitelabels.plans.loading.refresh import _label_changes
 from sitelabels.plans.reports.detects import detects_label_rows, detects_long_table, list_detects
 from sitelabels.plans.reports.fraction import fraction_long_table, sample_roster
 from sitelabels.plans.reports.subfacility import subfacility_long_table
+from sitelabels.sources import workspace
 from sitelabels.spec import VOLATILES, WATER
 from tests.support.compare import executed_plan, rows_of
 
@@ -45,6 +47,33 @@ def test_the_detects_report_scans_the_results_once(spark, small_data):
     assert "Window" not in plan
 
 
+def test_daily_series_are_grouped_in_tasks_of_bounded_size(spark, lab, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 10, raising=False)
+    for number in range(400):
+        lab.result(lab.sample(location=f"MW-{number}"), "A", "1")
+    days = stages.daily_series(LabTables(spark, lab.write()), WATER)
+    sizes = [size for _, size in days.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 25
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "censored_lognormal_fit",
+    ],
+)
+def test_a_series_job_takes_more_tasks_for_more_results(spark, lab, monkeypatch, job):
+    def stop_at_grouping(rows, keys):
+        raise InterruptedError(f"in {rows.rdd.getNumPartitions()} tasks")
+
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1, raising=False)
+    monkeypatch.setattr(stages, "governing_values", stop_at_grouping)
+    for _ in range(400):
+        lab.result(lab.sample(), "A", "1")
+    with pytest.raises(InterruptedError, match="in 401 tasks"):
+        all_jobs()[job](spark, lab.write())
+
+
 def test_the_facility_filter_reaches_every_large_scan(spark, small_data):
     plan = executed_plan(screened_results(spark, small_data, replace(WATER, facility_id=5100)))
     for table in ("results", "tests", "samples"):
