@@ -60,6 +60,7 @@ def test_daily_series_are_grouped_in_tasks_of_bounded_size(spark, lab, monkeypat
     "job",
     [
         "censored_lognormal_fit",
+        "censored_means",
     ],
 )
 def test_a_series_job_takes_more_tasks_for_more_results(spark, lab, monkeypatch, job):
