@@ -62,6 +62,7 @@ def test_daily_series_are_grouped_in_tasks_of_bounded_size(spark, lab, monkeypat
         "censored_lognormal_fit",
         "censored_means",
         "changes_since_last_visit",
+        "exceedance_episodes",
     ],
 )
 def test_a_series_job_takes_more_tasks_for_more_results(spark, lab, monkeypatch, job):
