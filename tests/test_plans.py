@@ -65,6 +65,7 @@ def test_daily_series_are_grouped_in_tasks_of_bounded_size(spark, lab, monkeypat
         "exceedance_episodes",
         "exceedance_forecast",
         "release_control_charts",
+        "running_annual_average",
     ],
 )
 def test_a_series_job_takes_more_tasks_for_more_results(spark, lab, monkeypatch, job):
