@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitelabels.functions.search import largest_passing
+from sitelabels.functions.search import largest_passing, power_of_two
 from sitelabels.llm.expressions import let
 
 SKETCH_BITS_PER_EDIT = 4
-# The widest band that fits a signed 32-bit integer together with its carry.
+# Each further edit widens the band, and gives a line more segments to probe with.
 MAX_EDITS = 14
 _SCREENED_CHARS = 64
 _CHARACTER_GROUPS = 32
@@ -29,8 +29,10 @@ def within_edits(
     limit = F.lit(max_edits) if allowed is None else F.least(allowed, F.lit(max_edits))
 
     def of_middles(middles: Column) -> Column:
-        characters = F.transform(middles, _characters)
-        distance = let(characters, lambda both: _banded_distance(both[0], both[1], max_edits))
+        def of_rows(rows: Column) -> Column:
+            return let(_characters(middles[1]), lambda columns: _banded_distance(rows, columns, max_edits))
+
+        distance = let(_characters(middles[0]), of_rows)
         return may_be_within(middles[0], middles[1], limit, screened) & (distance <= limit)
 
     # Reversing both strings keeps their distance, and turns their common end into a common start.
@@ -98,23 +100,29 @@ def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
     """The edit distance of two arrays whose lengths differ by at most `band`, or some larger number beyond it.
 
     This is Myers' bit-parallel algorithm on a diagonal band (Hyyrö, 2003). One integer holds the cells of a column
-    that rise by one from the cell above, and another those that fall. Bit `band` lies on the main diagonal. The
-    distance is followed along the diagonal that ends in the last cell, on which it never falls.
+    that rise by one from the cell above, and another those that fall. An alignment must get from the main diagonal
+    to the one that ends in the last cell, so it stays on the `band + 1` diagonals around the two (Ukkonen, 1985).
+    The distance is followed along the latter, on which it never falls.
 
-    Between edits a column soon falls to one lowest cell and rises from there. While the characters at that cell
-    match, the next column is the same, which one comparison shows.
+    Between edits a column soon falls to one lowest cell and rises from there, and `valley` is that cell's diagonal.
+    While the characters on it match, the next column is the same, which one comparison shows.
     """
-    width = 2 * band + 1
+    width = band + 1
     surplus = F.size(rows) - F.size(columns)
-    above_first_row = (1 << band) - 1
+    above = F.shiftright(band - surplus, 1)
+    above_first_row = power_of_two(above) - 1
+
+    def state(rises: Column, falls: Column, distance: Column) -> Column:
+        is_valley = (rises + falls + 1).bitwiseOR(falls.bitwiseAND(falls + 1)).bitwiseAND((1 << width) - 1) == 0
+        valley = F.when(is_valley, F.bit_count(falls) - above)
+        return F.struct(rises.alias("rises"), falls.alias("falls"), distance.alias("distance"), valley.alias("valley"))
 
-    def state(rises: Column, falls: Column, distance: Column, column_no: Column) -> Column:
-        return F.struct(rises.alias("rises"), falls.alias("falls"), distance.alias("distance"), column_no.alias("no"))
+    def matching_cells(top: Column, character: Column) -> Column:
+        return _any(*(F.when(F.get(rows, top + bit) == character, 1 << bit).otherwise(0) for bit in range(width)))
 
-    def next_column(last: Column, character: Column) -> Column:
-        rises, falls = last["rises"], last["falls"]
-        in_band = (F.get(rows, last["no"] + (bit - band)) for bit in range(width))
-        matches = _any(*(F.when(row == character, 1 << bit).otherwise(0) for bit, row in enumerate(in_band)))
+    def next_column(last: Column, column_no: Column) -> Column:
+        rises, falls, character = last["rises"], last["falls"], F.get(columns, column_no)
+        matches = let(column_no - above, lambda top: let(character, lambda bound: matching_cells(top, bound)))
 
         def unchanged_cells(equal: Column) -> Column:
             carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
@@ -127,18 +135,14 @@ def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
             return state(
                 _any(shrinks, F.bitwise_not(_any(moved_up, grows))),
                 moved_up.bitwiseAND(grows),
-                last["distance"] + 1 - F.bit_get(unchanged, band + surplus),
-                last["no"] + 1,
+                last["distance"] + 1 - F.bit_get(unchanged, above + surplus),
             )
 
-        advanced = let(let(matches, unchanged_cells), from_diagonal)
-        is_valley = (rises + falls + 1).bitwiseOR(falls.bitwiseAND(falls + 1)).bitwiseAND((1 << width) - 1) == 0
-        stays = is_valley & (F.get(rows, last["no"] + F.bit_count(falls) - band) == character)
-        same = state(rises, falls, last["distance"], last["no"] + 1)
-        return F.when(last["distance"] > band, last).when(stays, same).otherwise(advanced)
+        stays = (F.get(rows, column_no + last["valley"]) == character) | (last["distance"] > band)
+        return F.when(stays, last).otherwise(let(let(matches, unchanged_cells), from_diagonal))
 
-    first = state(F.lit((1 << width) - 1 - above_first_row), F.lit(above_first_row), F.abs(surplus), F.lit(0))
-    return F.aggregate(columns, first, next_column)["distance"]
+    first = state((1 << width) - 1 - above_first_row, above_first_row, F.abs(surplus))
+    return F.aggregate(F.transform(columns, lambda _, column_no: column_no), first, next_column)["distance"]
 
 
 def _any(*bits: Column) -> Column:

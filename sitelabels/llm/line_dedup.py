@@ -32,7 +32,7 @@ from sitelabels.llm.edit_distance import (
 )
 from sitelabels.llm.expressions import let
 from sitelabels.operators.hot_groups import join_back
-from sitelabels.sources.workspace import stage
+from sitelabels.sources.workspace import stage, staged_meanwhile
 
 _PLACE = [*IDENTITY, "line_no"]
 # Lines count as equal when these two 64-bit hashes are.
@@ -41,8 +41,12 @@ _DIGEST = ["digest_1", "digest_2"]
 _UNSKETCHED_ENTRIES = 4
 # The probes take several times the room of their text, so they are joined in this many passes, one after the other.
 _PASSES = 3
-# A hash join spares sorting the probes, but cannot spill. It is used while a task has at most this many entries.
-_HASHED_ENTRIES = 2_000_000
+# A hash join spares sorting the probes, but cannot spill. So there is a task for at most about this many entries.
+_HASHED_ENTRIES = 500_000
+# Buckets that would overload a task are recognised in a sample of the lines. It shapes the work, never the result.
+_SAMPLED_LINES = 20_000
+_FREQUENT_PROBES = 64
+_FREQUENT_BUCKETS = 1000
 # With more edits than this, the sketches of unrelated lines are mostly as near as those of copies.
 _SKETCHED_EDITS = 4
 # Lines that copy no first entry seldom copy another, so this much of them is screened before it is verified.
@@ -112,7 +116,8 @@ def report_duplicate_lines(docs: DataFrame, rules: LineRules = LineRules()) -> D
 def _without_copies(docs: DataFrame, rules: LineRules) -> DataFrame:
     """Each `document` with the numbers of its `copies`, or null, and its `remaining` text."""
     copies = _duplicate_lines(docs, rules).groupBy(*IDENTITY).agg(F.expr("sort_array(collect_set(line_no)) AS copies"))
-    marked = join_back(boxed(docs, *identity()), copies, IDENTITY, "left")
+    # Staging frees the shuffles of the search before the documents are shuffled.
+    marked = join_back(boxed(docs, *identity()), stage(copies, "copies"), IDENTITY, "left")
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "copies")
@@ -136,19 +141,21 @@ def _duplicate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     distinct = lines.groupBy(*_DIGEST).agg(
         F.min(F.struct(*_PLACE, "line")).alias("first"), F.expr("count(*) > 1 AS repeated")
     )
-    distinct = _stage_lines(distinct.select(*_DIGEST, "repeated", "first.*"))
+    distinct = _with_codes(_with_halves(distinct.select(*_DIGEST, "repeated", "first.*"), rules.min_near_words))
 
-    firsts = distinct.where("repeated").select(*_DIGEST, F.struct(*_PLACE).alias("first"))
-    found = [lines.join(firsts, _DIGEST).where(F.struct(*_PLACE) > F.col("first"))]
+    # An ASCII line equals its codes, and is stored once.
+    with staged_meanwhile(distinct.withColumn("line", F.when(_is_wide(), F.col("line"))), "lines") as stored:
+        firsts = stored.where("repeated").select(*_DIGEST, F.struct(*_PLACE).alias("first"))
+        equal = lines.join(firsts, _DIGEST).where(F.struct(*_PLACE) > F.col("first"))
+        found = [stage(equal.select(*_PLACE), "equal")]
 
-    long_enough = distinct.where(F.col("length") >= rules.min_near_chars)
-    if rules.min_near_words is not None:
-        found.append(_with_one_word_replaced(long_enough, rules.min_near_words))
-
-    hits = _shared_buckets(long_enough, rules)
-    fetched = stage(join_back(long_enough, _wanted_lines(hits), ["digest_1"]), "fetched")
-    found.append(_later_of_near_pairs(hits, fetched, rules))
+        long_enough = stored.where(F.col("length") >= rules.min_near_chars)
+        hits = _shared_buckets(long_enough, rules)
+        wanted = stage(_wanted_lines(hits, _shared_halves(long_enough)), "wanted")
+        texts = long_enough.selectExpr(*_PLACE, "digest_1", "coalesce(line, string(codes)) AS line")
+        fetched = stage(texts.join(wanted, "digest_1"), "fetched")
 
+    found += [_with_one_word_replaced(fetched), _later_of_near_pairs(hits, fetched, rules)]
     members = stage(_members_of_larger_buckets(fetched, rules), "segments")
     while True:
         settled, unsettled = _settle_by_first_entry(members, rules)
@@ -158,17 +165,19 @@ def _duplicate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
         members = stage(_partition_again(_without_common_ends(unsettled.where("rest IS NOT NULL")), rules), "segments")
 
 
-def _stage_lines(lines: DataFrame) -> DataFrame:
-    """Store the lines with their `length` and their `codes`, the last UTF-8 byte of each character.
+def _with_codes(lines: DataFrame) -> DataFrame:
+    """Add each line's `length` and its `codes`, the last UTF-8 byte of each character.
 
-    Codes can be cut anywhere without being read from their start. An ASCII line equals its codes, and is stored once.
+    Codes can be cut anywhere without being read from their start.
     """
-    raw, is_wide = F.col("line").cast("binary"), F.octet_length("line") > F.col("length")
+    raw = F.col("line").cast("binary")
     last_bytes = F.regexp_replace(F.decode(raw, "ISO-8859-1"), r"[\xC0-\xFF][\x80-\xBF]*(?=[\x80-\xBF])", "")
-    codes = F.when(is_wide, F.encode(last_bytes, "ISO-8859-1")).otherwise(raw)
-    measured = lines.withColumn("length", F.length("line"))
-    stored = stage(measured.withColumns({"codes": codes, "line": F.when(is_wide, F.col("line"))}), "lines")
-    return stored.withColumn("line", F.coalesce("line", F.col("codes").cast("string")))
+    codes = F.when(_is_wide(), F.encode(last_bytes, "ISO-8859-1")).otherwise(raw)
+    return lines.withColumn("length", F.length("line")).withColumn("codes", codes)
+
+
+def _is_wide() -> Column:
+    return F.octet_length("line") > F.col("length")
 
 
 def _single_spaced(line: Column) -> Column:
@@ -177,22 +186,31 @@ def _single_spaced(line: Column) -> Column:
     return F.trim(F.when(is_irregular, F.array_join(F.regexp_extract_all(line, F.lit(WORD), 0), " ")).otherwise(line))
 
 
-def _with_one_word_replaced(lines: DataFrame, min_words: int) -> DataFrame:
+def _with_halves(lines: DataFrame, min_words: int | None) -> DataFrame:
+    """Add `halves`, a hash of the first and of the second half of the words, or null if there are too few words."""
+    n_words = F.col("n_words")
+    counted = lines.withColumn("spaced", _single_spaced(F.col("line"))).withColumn(
+        "n_words", F.expr("octet_length(spaced) - octet_length(replace(spaced, ' ', '')) + 1")
+    )
+    parts = (F.expr(f"substring_index(spaced, ' ', shiftright(n_words, 1) - {skipped})") for skipped in (0, "n_words"))
+    keys = F.array(*(F.xxhash64(F.lit(side), n_words, part) for side, part in enumerate(parts)))
+    has_enough = F.lit(False) if min_words is None else n_words >= min_words
+    return counted.withColumn("halves", F.when(has_enough, keys)).drop("spaced", "n_words")
+
+
+def _shared_halves(lines: DataFrame) -> DataFrame:
+    """The `digest_1` of a line for each `side` on which it has the same half as another."""
+    halves = lines.select("digest_1", F.posexplode("halves").alias("side", "half"))
+    return join_back(halves, halves.groupBy("half").count().where("count > 1"), ["half"]).select("digest_1", "side")
+
+
+def _with_one_word_replaced(fetched: DataFrame) -> DataFrame:
     """The lines that have the words of an earlier one in all positions but one.
 
     Two such lines share half of their words. Lines that do are hashed once without each word of the other half.
     """
-    words, n_words = F.col("words"), F.col("n_words")
+    words = F.col("words")
     middle = F.shiftright(F.size(words), 1)
-    counted = lines.withColumn("line", _single_spaced(F.col("line"))).withColumn(
-        "n_words", F.expr("octet_length(line) - octet_length(replace(line, ' ', '')) + 1")
-    )
-    parts = (F.expr(f"substring_index(line, ' ', shiftright(n_words, 1) - {skipped})") for skipped in (0, "n_words"))
-    keys = F.array(*(F.xxhash64(F.lit(side), n_words, part) for side, part in enumerate(parts)))
-    halves = counted.select(*_PLACE, F.posexplode(F.when(n_words >= min_words, keys)).alias("side", "half"))
-    halves = stage(halves, "halves")
-    shared = join_back(halves, halves.groupBy("half").count().where("count > 1"), ["half"])
-    wanted = shared.groupBy(*_PLACE).agg(F.collect_set("side").alias("sides"))
 
     def without_each_word(name: str) -> Column:
         def of_hashes(hashes: Column) -> Column:
@@ -202,7 +220,7 @@ def _with_one_word_replaced(lines: DataFrame, min_words: int) -> DataFrame:
         return let(F.transform(words, lambda word, at: F.xxhash64(F.lit(name), at, word)), of_hashes).alias(name)
 
     gapped = (
-        join_back(lines, wanted, _PLACE)
+        fetched.where("size(sides) > 0")
         .withColumn("words", F.regexp_extract_all("line", F.lit(WORD), 0))
         .select(*_PLACE, "sides", middle.alias("middle"), *map(without_each_word, _DIGEST))
         .select(*_PLACE, "sides", "middle", F.posexplode(F.arrays_zip(*_DIGEST)).alias("gap", "digests"))
@@ -255,20 +273,22 @@ def _line_segments(lines: DataFrame, rules: LineRules, moved: bool = True) -> Da
     A class is cut for the edits that its longest line is allowed. Cut the alignment of two lines wherever the one
     that is ahead, seen from the nearer end, completes a segment. Some n-th piece is then untouched, in place in one
     line, and less than n nearer to that end in the other. So segments are `moved` in that direction only.
+
+    A line takes segments from its two ends in turn, and only one more than the edits that it is allowed itself.
     """
     length, length_class, edits, number, width = map(F.col, ("length", "length_class", "edits", "number", "width"))
-    start, shift = F.col("start"), F.col("shift")
+    start, shift, nth = F.col("start"), F.col("shift"), F.shiftright(number, 1)
     lengths = F.sequence(_length_class(length), length + rules.edits_for(length), _class_size(length))
-    shifts = F.explode(F.sequence(F.lit(0), F.least(number, edits - number))) if moved else F.lit(0)
-    from_end = length - (edits + 1 - number) * width + shift
+    shifts = F.explode(F.sequence(F.lit(0), nth)) if moved else F.lit(0)
+    from_end = length - (nth + 1) * width + shift
     return (
         lines.withColumn("length_class", F.explode(lengths))
         .where(length_class == _length_class(length_class))
         .withColumn("edits", rules.edits_for(length_class + _class_size(length_class) - 1))
         .withColumn("width", (length_class / (edits + 1)).cast("int"))
-        .withColumn("number", F.explode(F.sequence(F.lit(0), edits)))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), rules.edits_for(length))))
         .withColumn("shift", shifts)
-        .withColumn("start", F.when(2 * number <= edits, number * width - shift).otherwise(from_end))
+        .withColumn("start", F.when(number % 2 == 0, nth * width - shift).otherwise(from_end))
         .where(start.between(0, length - width))
         .withColumn("in_place", shift == 0)
         .withColumn("bucket", F.xxhash64(length_class, number, F.substring("codes", start + 1, width)))
@@ -279,33 +299,51 @@ def _shared_buckets(lines: DataFrame, rules: LineRules) -> DataFrame:
     """Each `bucket` in which a line meets another, its number of `entries`, and those `met` if they are one or two.
 
     The entries are the segments in place. Lines go by `digest_1` alone: a clash only adds candidates.
+    An entry is shuffled once, to be indexed and to probe. Spark cannot split the tasks of such a join, so the
+    frequent buckets have a join of their own that it can split.
     """
-    passes = min(_PASSES, rules.max_edits + 1)
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fits_memory = lines.count() * (rules.max_edits + 1) <= _HASHED_ENTRIES * tasks * passes
+    passes, n_lines = min(_PASSES, rules.max_edits + 1), lines.count()
+    needed = n_lines * (rules.max_edits + 1) // (passes * _HASHED_ENTRIES) + 1
+    tasks = max(needed, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Testing the codes has Spark fetch them once for a line, and not once for each of its segments.
     lines = lines.where(F.octet_length("codes") > 0)
+    is_frequent = _is_frequent(lines.where(F.col("digest_1") % (n_lines // _SAMPLED_LINES + 1) == 0), rules)
+
+    def index(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("bucket").agg(
+            F.count("*").alias("entries"), F.min("digest_1").alias("lowest"), F.max("digest_1").alias("highest")
+        )
+
+    def dealt_out(segments: DataFrame) -> DataFrame:
+        return segments.where(~is_frequent).select("bucket", "digest_1").repartition(tasks, "bucket")
 
     def hits_in(pass_no: int) -> DataFrame:
         in_pass = F.col("number") % _PASSES == pass_no
         entries = _line_segments(lines, rules, moved=False).where(in_pass)
-        index = entries.groupBy("bucket").agg(
-            F.count("*").alias("entries"), F.min("digest_1").alias("lowest"), F.max("digest_1").alias("highest")
-        )
         probes = _line_segments(lines, rules).where(in_pass)
-        hits = join_back(probes, index.hint("shuffle_hash") if fits_memory else index, ["bucket"])
+        in_place, moved = dealt_out(entries), dealt_out(probes.where("NOT in_place"))
+        rare = in_place.union(moved).join(index(in_place).hint("shuffle_hash"), "bucket")
+        frequent = join_back(probes.where(is_frequent), index(entries.where(is_frequent)), ["bucket"])
+        hits = rare.union(frequent.select(rare.columns)).where("entries > 1 OR lowest != digest_1")
         met = F.expr("if(entries <= 2, array_distinct(array(lowest, highest)), NULL) AS met")
-        hits = hits.where("entries > 1 OR lowest != digest_1")
         return stage(hits.select("digest_1", "bucket", "entries", met), "buckets")
 
     return reduce(DataFrame.union, map(hits_in, range(passes)))
 
 
-def _wanted_lines(hits: DataFrame) -> DataFrame:
-    """The lines whose text is needed, with the `sizes` of their buckets of more than two entries."""
-    both_sides = hits.withColumn("digest_1", F.expr("explode(array_append(coalesce(met, array()), digest_1))"))
-    sizes = F.expr("map_from_entries(collect_set(struct(bucket, entries)) FILTER (WHERE met IS NULL)) AS sizes")
-    return both_sides.groupBy("digest_1").agg(sizes)
+def _is_frequent(sample: DataFrame, rules: LineRules) -> Column:
+    """Whether `bucket` is one of those that these lines probe most often."""
+    counts = _line_segments(sample, rules).groupBy("bucket").count().where(F.col("count") >= _FREQUENT_PROBES)
+    largest = counts.orderBy(F.desc("count")).take(_FREQUENT_BUCKETS)
+    return F.col("bucket").isin([row.bucket for row in largest]) if largest else F.lit(False)
+
+
+def _wanted_lines(hits: DataFrame, halves: DataFrame) -> DataFrame:
+    """The lines whose text is needed, the `sizes` of their buckets of more than two entries, and shared `sides`."""
+    both_lines = hits.withColumn("digest_1", F.expr("explode(array_append(coalesce(met, array()), digest_1))"))
+    sizes = F.expr("map_from_entries(collect_set(struct(bucket, entries)) FILTER (WHERE entries > 2)) AS sizes")
+    reasons = both_lines.unionByName(halves, allowMissingColumns=True)
+    return reasons.groupBy("digest_1").agg(sizes, F.collect_set("side").alias("sides"))
 
 
 def _later_of_near_pairs(hits: DataFrame, fetched: DataFrame, rules: LineRules) -> DataFrame:
@@ -324,7 +362,7 @@ def _members_of_larger_buckets(fetched: DataFrame, rules: LineRules) -> DataFram
         rules.edits_for(F.col("length")) <= _SKETCHED_EDITS
     )
     sketch = F.when(is_worth_sketching, bigram_sketch(F.col("line")))
-    lines = fetched.where("size(sizes) > 0").withColumn("sketch", sketch)
+    lines = _with_codes(fetched.where("size(sizes) > 0")).withColumn("sketch", sketch)
     members = (
         _line_segments(lines, rules)
         .withColumn("entries", F.try_element_at("sizes", "bucket"))
@@ -417,4 +455,4 @@ def _with_earlier_match(members: DataFrame, rules: LineRules) -> DataFrame:
 
 def _is_near(line: Column, other: Column, rules: LineRules) -> Column:
     allowed = rules.edits_for(F.least(F.length(line), F.length(other)))
-    return may_be_within(line, other, allowed) & within_edits(line, other, rules.max_edits, allowed)
+    return may_be_within(line, other, allowed) & within_edits(line, other, rules.max_edits, allowed, screened=0)

@@ -36,6 +36,12 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"{path} could not be renamed to {new_path}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has named and made in this run."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything beneath a folder."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -9,6 +9,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitelabels.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 STAGED_ROW_GROUP_BYTES = 16 << 20
@@ -43,8 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `materialize`, but as compressed Parquet: for rows that are large, or of which readers need few columns."""
+    return _stage_in(fresh_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def staged_meanwhile(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `stage`, but the new folder goes when the block ends. Rows that are needed later must be staged inside."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    try:
+        yield _stage_in(folder, rows)
+    finally:
+        files.remove_own_folder(rows.sparkSession, folder)
+
+
+def _stage_in(folder: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    folder = fresh_folder(spark, purpose)
     with releasing_shuffles(spark):
         rows.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

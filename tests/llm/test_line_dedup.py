@@ -18,8 +18,10 @@ from sitelabels.llm.edit_distance import (
     within_edits,
 )
 from sitelabels.llm.line_dedup import LineRules, drop_duplicate_lines, report_duplicate_lines
-from sitelabels.sources.workspace import stage
+from sitelabels.sources import files
+from sitelabels.sources.workspace import shared_folder, stage
 from tests.llm.support import frame, in_corpus_order, odd_documents, prose, runs_python, words_of
+from tests.support.compare import executed_plan
 
 
 def edited(rng: random.Random, line: str, edits: int, alphabet: str = "abé😀") -> str:
@@ -189,3 +191,33 @@ def test_shifted_variants_are_found_whichever_comes_first(spark):
             lines += [before + middle + after, before[1:] + middle + after[:-1]]
     rng.shuffle(lines)
     assert_exact(frame(spark, enumerate(lines[:600])), LineRules())
+
+
+def test_a_line_takes_no_more_segments_than_its_own_edits_need(spark):
+    lines = spark.createDataFrame([(b"x" * 195, 195)], "codes binary, length int")
+    segments = line_dedup._line_segments(lines, LineRules()).collect()
+    assert (sum(row.in_place for row in segments), len(segments)) == (10, 30)
+
+
+def test_segments_are_shuffled_once_whether_in_place_or_moved(spark, monkeypatch):
+    plans = []
+
+    def run(rows, purpose):
+        rows.collect()
+        plans.append(executed_plan(rows).partition("Initial Plan")[0])
+        return rows
+
+    monkeypatch.setattr(line_dedup, "stage", run)
+    lines = spark.range(50).selectExpr("id AS digest_1", "binary(sha2(string(id), 512)) AS codes", "128 AS length")
+    line_dedup._shared_buckets(stage(lines, "coded"), LineRules())
+    assert [plan.count("- Exchange") for plan in plans] == [2, 2, 2]
+
+
+def test_the_search_gives_back_its_disk_before_the_documents_are_rewritten(spark):
+    pattern = f"{shared_folder(spark)}/lines-*"
+    earlier = files.matching_names(spark, pattern)
+    documents = [(1, "Subscribe to our newsletter"), (2, "second\nSubscribe to our newsletter!")]
+    cleaned = drop_duplicate_lines(frame(spark, documents))
+    assert files.matching_names(spark, pattern) == earlier
+    assert all("/copies-" in file for file in cleaned.inputFiles())
+    assert sorted(row.text for row in cleaned.collect()) == ["Subscribe to our newsletter", "second"]
