@@ -70,13 +70,21 @@ def member_results(
     """The reportable target results of some samples that belong to a method group.
 
     Membership spans tests and results, so each is first cut down by its own half before the two are joined.
+    The results pass a hash table of the tests unsorted, and a task holds a bounded number of tests.
     """
-    sample_tests = join_sample_tests(samples, tables.read("tests"))
+    # With a scope a test may occur many times, so the size of the tables proves nothing.
+    is_small = not scope and tables.are_small("samples", "tests")
+    is_hashed = not (scope or is_small or tables.substitutes)
+    tests = tables.read("tests")
+    if is_hashed:
+        tests = tables.spread_if_large(tests, "tests", "sample_id", "facility_id")
+    sample_tests = join_sample_tests(samples, tests)
     sample_tests = sample_tests.join(members, [*scope, "analytic_method", "match_fraction"], "left_semi")
-    # Spark overestimates a join's size, and would sooner broadcast the results than these far fewer rows.
-    # With a scope a test may occur many times, so the size of the files proves nothing.
-    if not scope:
-        sample_tests = tables.broadcast_if_small(sample_tests, "samples", "tests")
+    if is_hashed:
+        sample_tests = tables.spread_if_large(sample_tests, "tests", "test_id", "facility_id").hint("shuffle_hash")
+    elif is_small:
+        # Spark overestimates a join's size, and would sooner broadcast the results than these far fewer rows.
+        sample_tests = F.broadcast(sample_tests)
     results = filter_target_results(filter_reportable(tables.read("results"), reportable))
     results = results.join(members, "cas_rn", "left_semi")
     return join_method_group(results_of(tables, sample_tests, results), members, scope)

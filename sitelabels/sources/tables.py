@@ -115,11 +115,14 @@ class LabTables:
         Beyond the limit they are returned as they are and join by shuffle. The limit for tables that grow
         with the data is the session's broadcast threshold. `copies` is how often a row can be repeated.
         """
-        if any(table in self.substitutes for table in made_from):
-            return rows
-        limit = CATALOGUE_BROADCAST_BYTES if CATALOGUES.issuperset(made_from) else _broadcast_threshold(self.spark)
-        size = copies * sum(files.size_in_bytes(self.spark, self.path(table)) for table in made_from)
-        return F.broadcast(rows) if size <= limit else rows
+        return F.broadcast(rows) if self.are_small(*made_from, copies=copies) else rows
+
+    def are_small(self, *tables: str, copies: int = 1) -> bool:
+        """Whether the tables are read from files that are small enough to broadcast that many times over."""
+        if any(table in self.substitutes for table in tables):
+            return False
+        limit = CATALOGUE_BROADCAST_BYTES if CATALOGUES.issuperset(tables) else _broadcast_threshold(self.spark)
+        return copies * sum(files.size_in_bytes(self.spark, self.path(table)) for table in tables) <= limit
 
     def tasks_for(self, table: str) -> int:
         """How many tasks it takes to hold a table's rows in memory, and at least one for each core.
@@ -128,6 +131,12 @@ class LabTables:
         """
         return max(self.spark.sparkContext.defaultParallelism, self.raw(table).count() // workspace.ROWS_PER_TASK + 1)
 
+    def spread_if_large(self, rows: DataFrame, table: str, *keys: str) -> DataFrame:
+        """Deal rows of a table out by their keys, if it needs more tasks than the session gives a shuffle."""
+        tasks = self.tasks_for(table)
+        is_large = tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, *keys) if is_large else rows
+
     def _check(self, table: str) -> None:
         """Fail on a missing or mistyped column, which a declared schema would hide or meet only mid-job."""
         if files.exists(self.spark, self.path(table)):

@@ -80,6 +80,17 @@ def test_a_series_job_takes_more_tasks_for_more_results(spark, lab, monkeypatch,
         all_jobs()[job](spark, lab.write())
 
 
+def test_results_meet_their_tests_unsorted_in_tasks_of_bounded_size(spark, lab, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 10)
+    for _ in range(400):
+        lab.result(lab.sample(), "A", "1")
+    rows = stages.comparable(LabTables(spark, lab.write()), WATER)
+    sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 25
+    assert "Sort [test_id" not in executed_plan(rows)
+
+
 def test_the_facility_filter_reaches_every_large_scan(spark, small_data):
     plan = executed_plan(screened_results(spark, small_data, replace(WATER, facility_id=5100)))
     for table in ("results", "tests", "samples"):
