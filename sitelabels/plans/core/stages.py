@@ -151,13 +151,18 @@ def daily_series(tables: LabTables, spec: ReportSpec) -> DataFrame:
 
 def screened_series(tables: LabTables, spec: ReportSpec) -> DataFrame:
     """`daily_series` with `action_level` and `exceeds`, ready for `series_window`."""
-    return with_series_hash(with_levels(daily_series(tables, spec), tables, spec))
+    return by_series(with_levels(daily_series(tables, spec), tables, spec), tables, spec)
 
 
 def with_series_hash(days: DataFrame) -> DataFrame:
     return days.withColumn("series_hash", F.xxhash64(*SERIES))
 
 
+def by_series(days: DataFrame, tables: LabTables, spec: ReportSpec) -> DataFrame:
+    """Bring the days of each series together for `series_window`, in tasks whose size does not grow."""
+    return with_series_hash(days).repartition(tables.for_facility(spec.facility_id).tasks_for("results"), "series_hash")
+
+
 def series_window() -> WindowSpec:
     """The days of one series. Leading with a hash of its codes spares the sort most text comparisons."""
     return Window.partitionBy("series_hash", *SERIES)

@@ -91,6 +91,23 @@ def test_results_meet_their_tests_unsorted_in_tasks_of_bounded_size(spark, lab,
     assert "Sort [test_id" not in executed_plan(rows)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "changes_since_last_visit",
+    ],
+)
+def test_series_are_sorted_in_more_tasks_for_more_results(spark, lab, monkeypatch, job):
+    frame_type = type(spark.range(0))
+    plans, checkpoint = [], frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(executed_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1)
+    lab.series("A", *["1", "3"] * 10)
+    lab.level("A", "2")
+    plans.append(executed_plan(all_jobs()[job](spark, lab.write())))
+    assert re.findall(r"hashpartitioning\(series_hash.*, (\d+)\)", "\n".join(plans)) == ["21"]
+
+
 def test_the_facility_filter_reaches_every_large_scan(spark, small_data):
     plan = executed_plan(screened_results(spark, small_data, replace(WATER, facility_id=5100)))
     for table in ("results", "tests", "samples"):
