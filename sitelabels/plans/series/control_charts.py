@@ -27,8 +27,9 @@ def release_control_charts(
     """
     if baseline_days < 2:
         raise ValueError(f"A baseline needs at least 2 days to vary, not {baseline_days}")
-    days = stages.daily_series(open_tables(spark, source), spec).where("result_value > 0")
-    charted = _after_baseline(stages.with_series_hash(days), baseline_days)
+    tables = open_tables(spark, source)
+    days = stages.daily_series(tables, spec).where("result_value > 0")
+    charted = _after_baseline(stages.by_series(days, tables, spec), baseline_days)
 
     # A sum that is held at a floor equals the free sum less the lowest that one has been, so no recursion is needed.
     to_date = stages.series_window().orderBy("sample_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
