@@ -154,13 +154,10 @@ def screened_series(tables: LabTables, spec: ReportSpec) -> DataFrame:
     return by_series(with_levels(daily_series(tables, spec), tables, spec), tables, spec)
 
 
-def with_series_hash(days: DataFrame) -> DataFrame:
-    return days.withColumn("series_hash", F.xxhash64(*SERIES))
-
-
 def by_series(days: DataFrame, tables: LabTables, spec: ReportSpec) -> DataFrame:
     """Bring the days of each series together for `series_window`, in tasks whose size does not grow."""
-    return with_series_hash(days).repartition(tables.for_facility(spec.facility_id).tasks_for("results"), "series_hash")
+    tasks = tables.for_facility(spec.facility_id).tasks_for("results")
+    return days.withColumn("series_hash", F.xxhash64(*SERIES)).repartition(tasks, "series_hash")
 
 
 def series_window() -> WindowSpec:
