@@ -15,6 +15,8 @@ import corpus_pipeline
 from sitelabels.llm import arrays
 from sitelabels.llm.pretokenize import tokenizer_file
 from sitelabels.llm.queries import TRAINING_TOKENIZER
+from sitelabels.sources import files
+from sitelabels.sources.workspace import shared_folder
 from tests.llm.support import frame, odd_documents, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -86,3 +88,12 @@ def test_a_worker_hands_back_freed_memory_before_its_task_ends(monkeypatch):
     for result in arrays.map_slices(iter([pa.array(["ab", "cd"])]), lambda: lambda texts: texts, "string", 2):
         events.extend(result.to_pylist())
     assert events == ["ab", "cd", "released"]
+
+
+def test_line_dedup_leaves_no_copy_of_the_corpus_for_the_later_stages(spark, small_data):
+    rng = random.Random(2)
+    texts = [rng.randbytes(2000).hex() for _ in range(500)]
+    earlier = files.size_in_bytes(spark, shared_folder(spark))
+    cleaned = STAGES["line_dedup"](spark, frame(spark, enumerate(texts)), small_data)
+    assert sorted(row.text for row in cleaned.collect()) == sorted(texts)
+    assert files.size_in_bytes(spark, shared_folder(spark)) - earlier < sum(map(len, texts)) / 10
