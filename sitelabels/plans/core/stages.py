@@ -70,7 +70,8 @@ def member_results(
     """The reportable target results of some samples that belong to a method group.
 
     Membership spans tests and results, so each is first cut down by its own half before the two are joined.
-    The results pass a hash table of the tests unsorted, and a task holds a bounded number of tests.
+    The results pass a hash table of the tests unsorted. Tasks are sized by both, since each holds its tests in that
+    table and its joined results in the buffer of the next shuffle.
     """
     # With a scope a test may occur many times, so the size of the tables proves nothing.
     is_small = not scope and tables.are_small("samples", "tests")
@@ -81,7 +82,8 @@ def member_results(
     sample_tests = join_sample_tests(samples, tests)
     sample_tests = sample_tests.join(members, [*scope, "analytic_method", "match_fraction"], "left_semi")
     if is_hashed:
-        sample_tests = tables.spread_if_large(sample_tests, "tests", "test_id", "facility_id").hint("shuffle_hash")
+        sample_tests = tables.spread_if_large(sample_tests, "tests", "test_id", "facility_id", joined_to="results")
+        sample_tests = sample_tests.hint("shuffle_hash")
     elif is_small:
         # Spark overestimates a join's size, and would sooner broadcast the results than these far fewer rows.
         sample_tests = F.broadcast(sample_tests)

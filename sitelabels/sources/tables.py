@@ -131,10 +131,18 @@ class LabTables:
         """
         return max(self.spark.sparkContext.defaultParallelism, self.raw(table).count() // workspace.ROWS_PER_TASK + 1)
 
-    def spread_if_large(self, rows: DataFrame, table: str, *keys: str) -> DataFrame:
-        """Deal rows of a table out by their keys, if it needs more tasks than the session gives a shuffle."""
-        tasks = self.tasks_for(table)
-        is_large = tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    def spread_if_large(self, rows: DataFrame, table: str, *keys: str, joined_to: str | None = None) -> DataFrame:
+        """Deal rows of a table out by their keys, if it needs more tasks than a shuffle is sure to get.
+
+        However many partitions the session asks for, Spark may merge them until there is one for each core.
+        A larger table that the rows will be `joined_to` adds tasks, up to as many as its scan can write to directly.
+        For more, each task of that scan would first gather all its rows in memory.
+        """
+        context, tasks = self.spark.sparkContext, self.tasks_for(table)
+        if joined_to is not None:
+            unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+            tasks = max(tasks, min(self.tasks_for(joined_to), unbuffered))
+        is_large = tasks > min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), context.defaultParallelism)
         return rows.repartition(tasks, *keys) if is_large else rows
 
     def _check(self, table: str) -> None:

@@ -91,6 +91,28 @@ def test_results_meet_their_tests_unsorted_in_tasks_of_bounded_size(spark, lab,
     assert "Sort [test_id" not in executed_plan(rows)
 
 
+@pytest.mark.parametrize("partitions", [2, 50])
+def test_many_results_of_few_tests_are_spread_whatever_the_partitions(spark, lab, configure, monkeypatch, partitions):
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 50)
+    for _ in range(200):
+        first = lab.result(lab.sample(), "A", "1")
+        for rerun in range(1, 10):
+            lab.add("results", **first | {"result_id": first["result_id"] + 1000 * rerun})
+    rows = stages.comparable(LabTables(spark, lab.write()), WATER)
+    sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 150
+
+
+def test_results_add_no_more_tasks_than_their_scan_can_write_to_directly(spark, lab, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1)
+    first = lab.result(lab.sample(), "A", "1")
+    for rerun in range(1, 300):
+        lab.add("results", **first | {"result_id": first["result_id"] + rerun})
+    plan = executed_plan(stages.comparable(LabTables(spark, lab.write()), WATER))
+    assert re.findall(r"hashpartitioning\(test_id.*, (\d+)\)", plan) == ["200", "200"]
+
+
 @pytest.mark.parametrize(
     "job",
     [
