@@ -134,6 +134,19 @@ def test_series_are_sorted_in_more_tasks_for_more_results(spark, lab, monkeypatc
     assert re.findall(r"hashpartitioning\(series_hash.*, (\d+)\)", "\n".join(plans)) == ["21"]
 
 
+def test_the_forecast_joins_its_results_in_tasks_that_are_not_merged(spark, lab, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "150"})
+    frame_type = type(spark.range(0))
+    plans, checkpoint = [], frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(executed_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1)
+    for well in range(5):
+        lab.series("A", *["1", "3"] * 10, location=f"MW-{well}")
+    lab.level("A", "2")
+    all_jobs()["exceedance_forecast"](spark, lab.write())
+    assert re.search(r"hashpartitioning\(test_id.*REPARTITION_BY_NUM", plans[0])
+
+
 def test_the_facility_filter_reaches_every_large_scan(spark, small_data):
     plan = executed_plan(screened_results(spark, small_data, replace(WATER, facility_id=5100)))
     for table in ("results", "tests", "samples"):
