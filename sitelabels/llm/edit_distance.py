@@ -16,40 +16,37 @@ SKETCH_BITS_PER_EDIT = 4
 MAX_EDITS = 14
 _SCREENED_CHARS = 64
 _CHARACTER_GROUPS = 32
+_BLOCK_CHARS = 16
+_UTF32_BYTES = 4
 
 
-def within_edits(
-    one: Column, other: Column, max_edits: int, allowed: Column | None = None, screened: int = _SCREENED_CHARS
-) -> Column:
+def within_edits(one: Column, other: Column, max_edits: int, allowed: Column | None = None) -> Column:
     """Whether at most `max_edits` insertions, deletions and substitutions of code points turn one into the other.
 
-    `allowed` lowers that limit row by row. What the two share at either end needs no edit and is skipped, and
-    `screened` characters of the rest go through `may_be_within` first. More of them pay where most pairs fail.
+    `allowed` lowers that limit row by row.
     """
     limit = F.lit(max_edits) if allowed is None else F.least(allowed, F.lit(max_edits))
 
-    def of_middles(middles: Column) -> Column:
-        def of_rows(rows: Column) -> Column:
-            return let(_characters(middles[1]), lambda columns: _banded_distance(rows, columns, max_edits))
+    def of_texts(texts: Column, most: Column) -> Column:
+        encoded = F.transform(texts, lambda text: F.encode(text, "UTF-32"))
+        distance = let(encoded, lambda both: _banded_distance(both[0], both[1], max_edits, most))
+        return may_be_within(texts[0], texts[1], most) & (distance <= most)
 
-        distance = let(_characters(middles[0]), of_rows)
-        return may_be_within(middles[0], middles[1], limit, screened) & (distance <= limit)
+    is_within = let(F.array(one, other), lambda texts: let(limit, lambda most: of_texts(texts, most)))
+    return (F.abs(F.length(one) - F.length(other)) <= limit) & is_within
 
-    # Reversing both strings keeps their distance, and turns their common end into a common start.
-    backwards = F.transform(_without_common_prefix(F.array(one, other)), lambda text: F.reverse(text))
-    return (F.abs(F.length(one) - F.length(other)) <= limit) & let(let(backwards, _without_common_prefix), of_middles)
 
-
-def may_be_within(one: Column, other: Column, allowed: Column, screened: int = _SCREENED_CHARS) -> Column:
+def may_be_within(one: Column, other: Column, allowed: Column) -> Column:
     """A quick test that all strings within `allowed` edits of each other pass, and few others.
 
     Spark's own distance is quadratic in the length, so it sees only the starts of long strings. Cutting both to
     one length adds at most the difference of their lengths to the distance.
     """
     surplus = F.abs(F.length(one) - F.length(other))
-    slack = F.when(F.greatest(F.length(one), F.length(other)) > screened, surplus).otherwise(0)
-    starts = (F.substring(text, 1, screened) for text in (one, other))
-    return (surplus <= allowed) & (F.call_function("levenshtein", *starts, allowed + slack) >= 0)
+    slack = F.when(F.greatest(F.length(one), F.length(other)) > _SCREENED_CHARS, surplus).otherwise(0)
+    starts = (F.substring(text, 1, _SCREENED_CHARS) for text in (one, other))
+    is_close = F.call_function("levenshtein", *starts, allowed + slack) >= 0
+    return (surplus <= allowed) & (F.startswith(one, F.substring(other, 1, _SCREENED_CHARS // 2)) | is_close)
 
 
 def common_prefix(one: Column, other: Column) -> Column:
@@ -92,12 +89,15 @@ def _characters(text: Column) -> Column:
     return F.array_remove(F.split(text, ""), "")
 
 
-def _without_common_prefix(both: Column) -> Column:
-    return let(common_prefix(both[0], both[1]), lambda count: F.transform(both, lambda text: F.substr(text, count + 1)))
+def _piece(encoded: Column, start: Column, count: int = 1) -> Column:
+    """Some characters of a text in UTF-32, which unlike a string is cut without being read from its start."""
+    return F.substring(encoded, _UTF32_BYTES * start + 1, _UTF32_BYTES * count)
+
 
+def _banded_distance(rows: Column, columns: Column, band: int, limit: Column) -> Column:
+    """The edit distance of two texts in UTF-32, or some number beyond `limit` if it is larger than that.
 
-def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
-    """The edit distance of two arrays whose lengths differ by at most `band`, or some larger number beyond it.
+    Neither `limit` nor the difference of the lengths may be above `band`.
 
     This is Myers' bit-parallel algorithm on a diagonal band (Hyyrö, 2003). One integer holds the cells of a column
     that rise by one from the cell above, and another those that fall. An alignment must get from the main diagonal
@@ -105,24 +105,20 @@ def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
     The distance is followed along the latter, on which it never falls.
 
     Between edits a column soon falls to one lowest cell and rises from there, and `valley` is that cell's diagonal.
-    While the characters on it match, the next column is the same, which one comparison shows.
+    While the characters on it match, the next column is the same. One comparison shows that for a whole block of
+    columns, so only the blocks around the edits are taken apart into characters.
     """
     width = band + 1
-    surplus = F.size(rows) - F.size(columns)
-    above = F.shiftright(band - surplus, 1)
-    above_first_row = power_of_two(above) - 1
+    n_rows, n_columns = ((F.octet_length(text) / _UTF32_BYTES).cast("int") for text in (rows, columns))
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
         is_valley = (rises + falls + 1).bitwiseOR(falls.bitwiseAND(falls + 1)).bitwiseAND((1 << width) - 1) == 0
-        valley = F.when(is_valley, F.bit_count(falls) - above)
+        valley = F.when(is_valley, F.bit_count(falls))
         return F.struct(rises.alias("rises"), falls.alias("falls"), distance.alias("distance"), valley.alias("valley"))
 
-    def matching_cells(top: Column, character: Column) -> Column:
-        return _any(*(F.when(F.get(rows, top + bit) == character, 1 << bit).otherwise(0) for bit in range(width)))
-
-    def next_column(last: Column, column_no: Column) -> Column:
-        rises, falls, character = last["rises"], last["falls"], F.get(columns, column_no)
-        matches = let(column_no - above, lambda top: let(character, lambda bound: matching_cells(top, bound)))
+    def next_column(last: Column, nearby: Column, top: Column, character: Column, goal: Column) -> Column:
+        rises, falls = last["rises"], last["falls"]
+        matches = _any(*(F.when(F.get(nearby, top + bit) == character, 1 << bit).otherwise(0) for bit in range(width)))
 
         def unchanged_cells(equal: Column) -> Column:
             carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
@@ -130,19 +126,38 @@ def _banded_distance(rows: Column, columns: Column, band: int) -> Column:
 
         def from_diagonal(unchanged: Column) -> Column:
             grows = _any(falls, F.bitwise_not(_any(unchanged, rises)))
-            shrinks = unchanged.bitwiseAND(rises)
             moved_up = F.shiftright(unchanged, 1)
-            return state(
-                _any(shrinks, F.bitwise_not(_any(moved_up, grows))),
-                moved_up.bitwiseAND(grows),
-                last["distance"] + 1 - F.bit_get(unchanged, above + surplus),
-            )
+            next_rises = _any(unchanged.bitwiseAND(rises), F.bitwise_not(_any(moved_up, grows)))
+            distance = last["distance"] + 1 - F.bit_get(unchanged, goal)
+            return let(moved_up.bitwiseAND(grows), lambda next_falls: state(next_rises, next_falls, distance))
 
-        stays = (F.get(rows, column_no + last["valley"]) == character) | (last["distance"] > band)
+        stays = (F.get(nearby, top + last["valley"]) == character) | (last["distance"] > limit)
         return F.when(stays, last).otherwise(let(let(matches, unchanged_cells), from_diagonal))
 
-    first = state((1 << width) - 1 - above_first_row, above_first_row, F.abs(surplus))
-    return F.aggregate(F.transform(columns, lambda _, column_no: column_no), first, next_column)["distance"]
+    def on_band(above: Column, goal: Column) -> Column:
+        """Diagonals count from the top of the band. The main one is number `above`, and `goal` has the last cell."""
+
+        def next_block(before: Column, start: Column) -> Column:
+            def by_columns(nearby: Column) -> Column:
+                def step(last: Column, top: Column) -> Column:
+                    return let(_piece(columns, start + top), lambda one: next_column(last, nearby, top, one, goal))
+
+                n_tops = F.least(n_columns - start, F.lit(_BLOCK_CHARS))
+                return F.aggregate(F.sequence(F.lit(0), n_tops - 1), before, step)
+
+            first_row = start - above
+            row_numbers = F.sequence(first_row, first_row + (_BLOCK_CHARS + band - 1))
+            characters = F.transform(row_numbers, lambda row_no: F.when(row_no >= 0, _piece(rows, row_no)))
+            matches = _piece(rows, first_row + before["valley"], _BLOCK_CHARS) == _piece(columns, start, _BLOCK_CHARS)
+            stays = (before["distance"] > limit) | matches | (start == n_columns)
+            return F.when(stays, before).otherwise(let(characters, by_columns))
+
+        above_first_row = power_of_two(above) - 1
+        first = state((1 << width) - 1 - above_first_row, above_first_row, F.abs(goal - above))
+        return F.aggregate(F.sequence(F.lit(0), n_columns, F.lit(_BLOCK_CHARS)), first, next_block)["distance"]
+
+    surplus = n_rows - n_columns
+    return let(F.shiftright(band - surplus, 1), lambda above: let(above + surplus, lambda goal: on_band(above, goal)))
 
 
 def _any(*bits: Column) -> Column:

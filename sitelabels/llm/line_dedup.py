@@ -27,7 +27,6 @@ from sitelabels.llm.edit_distance import (
     character_counts,
     common_prefix,
     count_difference,
-    may_be_within,
     within_edits,
 )
 from sitelabels.llm.expressions import let
@@ -49,8 +48,6 @@ _FREQUENT_PROBES = 64
 _FREQUENT_BUCKETS = 1000
 # With more edits than this, the sketches of unrelated lines are mostly as near as those of copies.
 _SKETCHED_EDITS = 4
-# Lines that copy no first entry seldom copy another, so this much of them is screened before it is verified.
-_UNLIKELY_SCREENED_CHARS = 768
 
 
 @dataclass(frozen=True)
@@ -133,7 +130,7 @@ def _duplicate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     lines = (
         docs.select(*identity(), whole_text().alias("text"))
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
+        .where(_has_word(F.col("line")))
         .withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
     )
 
@@ -165,6 +162,11 @@ def _duplicate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
         members = stage(_partition_again(_without_common_ends(unsettled.where("rest IS NOT NULL")), rules), "segments")
 
 
+def _has_word(line: Column) -> Column:
+    """Most lines begin with a word, and are spared the pattern."""
+    return (F.ascii(line) > ord(" ")) | line.rlike(WORD)
+
+
 def _with_codes(lines: DataFrame) -> DataFrame:
     """Add each line's `length` and its `codes`, the last UTF-8 byte of each character.
 
@@ -448,11 +450,10 @@ def _with_earlier_match(members: DataFrame, rules: LineRules) -> DataFrame:
         & (count_difference(F.col("counts"), F.col("other_counts")) + surplus <= 2 * allowed)
         & ~F.arrays_overlap("lower", "other_lower")
     )
-    is_near = within_edits(F.col("line"), F.col("other_line"), rules.max_edits, allowed, _UNLIKELY_SCREENED_CHARS)
+    is_near = within_edits(F.col("line"), F.col("other_line"), rules.max_edits, allowed)
     # Outside a conditional, Spark would measure both texts for every pair before it tries the cheap tests.
     return in_role("probing").join(entries, F.expr("bucket = other_bucket") & F.when(is_candidate, is_near), "semi")
 
 
 def _is_near(line: Column, other: Column, rules: LineRules) -> Column:
-    allowed = rules.edits_for(F.least(F.length(line), F.length(other)))
-    return may_be_within(line, other, allowed) & within_edits(line, other, rules.max_edits, allowed, screened=0)
+    return within_edits(line, other, rules.max_edits, rules.edits_for(F.least(F.length(line), F.length(other))))

@@ -221,3 +221,15 @@ def test_the_search_gives_back_its_disk_before_the_documents_are_rewritten(spark
     assert files.matching_names(spark, pattern) == earlier
     assert all("/copies-" in file for file in cleaned.inputFiles())
     assert sorted(row.text for row in cleaned.collect()) == ["Subscribe to our newsletter", "second"]
+
+
+def test_long_lines_are_compared_without_being_taken_apart(spark):
+    # Made-up lines with edits all along them, among them byte order marks and null characters.
+    rng, alphabet = random.Random(8), "ab\ufeff\x00日😀"
+    lines = ("".join(rng.choices(alphabet, k=rng.choice([15, 16, 17, 32, 160, 401]))) for _ in range(1500))
+    rows = [(line, edited(rng, line, rng.randint(0, 20), alphabet), rng.randint(0, 14)) for line in lines]
+    pairs = spark.createDataFrame(rows, "a string, b string, allowed int")
+    is_close = within_edits(F.col("a"), F.col("b"), 14, F.col("allowed"))
+    wrong = pairs.where(~is_close.eqNullSafe(F.levenshtein("a", "b") <= F.col("allowed")))
+    assert wrong.collect() == []
+    assert "split(" not in executed_plan(wrong)
