@@ -78,7 +78,10 @@ def member_results(
     is_hashed = not (scope or is_small or tables.substitutes)
     tests = tables.read("tests")
     if is_hashed:
-        tests = tables.spread_if_large(tests, "tests", "sample_id", "facility_id")
+        spread = tables.spread_if_large(tests, "tests", "sample_id", "facility_id")
+        if spread is not tests:
+            # Going by their compressed bytes, Spark might still give every task all the samples.
+            tests, samples = spread, samples.hint("merge")
     sample_tests = join_sample_tests(samples, tests)
     sample_tests = sample_tests.join(members, [*scope, "analytic_method", "match_fraction"], "left_semi")
     if is_hashed:

@@ -21,7 +21,7 @@ from sitelabels.plans.loading.refresh import _label_changes
 from sitelabels.plans.reports.detects import detects_label_rows, detects_long_table, list_detects
 from sitelabels.plans.reports.fraction import fraction_long_table, sample_roster
 from sitelabels.plans.reports.subfacility import subfacility_long_table
-from sitelabels.sources import workspace
+from sitelabels.sources import files, workspace
 from sitelabels.spec import VOLATILES, WATER
 from tests.support.compare import executed_plan, rows_of
 
@@ -147,6 +147,20 @@ def test_the_forecast_joins_its_results_in_tasks_that_are_not_merged(spark, lab,
     assert re.search(r"hashpartitioning\(test_id.*REPARTITION_BY_NUM", plans[0])
 
 
+def test_no_task_of_a_large_forecast_holds_all_samples(spark, lab, configure, monkeypatch):
+    frame_type = type(spark.range(0))
+    plans, checkpoint = [], frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(executed_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 1)
+    lab.level("A", "2")
+    for year in range(2012, 2026):
+        lab.result(lab.sample(date=f"{year}-06-01"), "A", str(year % 4))
+    tables = LabTables(spark, lab.write())
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(files.size_in_bytes(spark, tables.path("samples")))})
+    assert all_jobs()["exceedance_forecast"](spark, tables).count() == 4
+    assert re.findall(r"(\w+Join) \[sample_id", plans[0]) == ["SortMergeJoin"]
+
+
 def test_the_facility_filter_reaches_every_large_scan(spark, small_data):
     plan = executed_plan(screened_results(spark, small_data, replace(WATER, facility_id=5100)))
     for table in ("results", "tests", "samples"):
