@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sitelabels.functions.search import largest_passing, power_of_two
-from sitelabels.llm.expressions import let
+from sitelabels.llm.expressions import bind, let
 
 SKETCH_BITS_PER_EDIT = 4
 # Each further edit widens the band, and gives a line more segments to probe with.
@@ -29,10 +29,10 @@ def within_edits(one: Column, other: Column, max_edits: int, allowed: Column | N
 
     def of_texts(texts: Column, most: Column) -> Column:
         encoded = F.transform(texts, lambda text: F.encode(text, "UTF-32"))
-        distance = let(encoded, lambda both: _banded_distance(both[0], both[1], max_edits, most))
+        distance = bind(encoded, lambda both: _banded_distance(both[0], both[1], max_edits, most))
         return may_be_within(texts[0], texts[1], most) & (distance <= most)
 
-    is_within = let(F.array(one, other), lambda texts: let(limit, lambda most: of_texts(texts, most)))
+    is_within = bind(F.array(one, other), lambda texts: bind(limit, lambda most: of_texts(texts, most)))
     return (F.abs(F.length(one) - F.length(other)) <= limit) & is_within
 
 
@@ -74,10 +74,16 @@ def character_counts(text: Column) -> Column:
         def count(group: Column) -> Column:
             return F.octet_length(groups) - F.octet_length(F.replace(groups, F.char(group)))
 
-        return F.transform(F.sequence(F.lit(0), F.lit(_CHARACTER_GROUPS - 1)), count)
+        return F.transform(F.sequence(F.lit(1), F.lit(_CHARACTER_GROUPS)), count)
 
-    grouped = F.transform(_characters(text), lambda character: F.char(F.ascii(character) % _CHARACTER_GROUPS))
-    return let(F.array_join(grouped, ""), count_groups)
+    # Groups count from 1, as Spark takes a translation to the null character for a deletion.
+    names = "".join(chr(byte % _CHARACTER_GROUPS + 1) for byte in range(256))
+    return let(F.translate(last_bytes(text), "".join(map(chr, range(256))), names), count_groups)
+
+
+def last_bytes(text: Column) -> Column:
+    """The last UTF-8 byte of each character, read as Latin-1. It holds the low six bits of the code point."""
+    return F.regexp_replace(F.decode(text.cast("binary"), "ISO-8859-1"), r"[\xC0-\xFF][\x80-\xBF]*(?=[\x80-\xBF])", "")
 
 
 def count_difference(counts: Column, others: Column) -> Column:
@@ -85,10 +91,6 @@ def count_difference(counts: Column, others: Column) -> Column:
     return sum(F.abs(F.get(counts, group) - F.get(others, group)) for group in range(_CHARACTER_GROUPS))
 
 
-def _characters(text: Column) -> Column:
-    return F.array_remove(F.split(text, ""), "")
-
-
 def _piece(encoded: Column, start: Column, count: int = 1) -> Column:
     """Some characters of a text in UTF-32, which unlike a string is cut without being read from its start."""
     return F.substring(encoded, _UTF32_BYTES * start + 1, _UTF32_BYTES * count)
@@ -129,10 +131,10 @@ def _banded_distance(rows: Column, columns: Column, band: int, limit: Column) ->
             moved_up = F.shiftright(unchanged, 1)
             next_rises = _any(unchanged.bitwiseAND(rises), F.bitwise_not(_any(moved_up, grows)))
             distance = last["distance"] + 1 - F.bit_get(unchanged, goal)
-            return let(moved_up.bitwiseAND(grows), lambda next_falls: state(next_rises, next_falls, distance))
+            return bind(moved_up.bitwiseAND(grows), lambda next_falls: state(next_rises, next_falls, distance))
 
         stays = (F.get(nearby, top + last["valley"]) == character) | (last["distance"] > limit)
-        return F.when(stays, last).otherwise(let(let(matches, unchanged_cells), from_diagonal))
+        return F.when(stays, last).otherwise(bind(bind(matches, unchanged_cells), from_diagonal))
 
     def on_band(above: Column, goal: Column) -> Column:
         """Diagonals count from the top of the band. The main one is number `above`, and `goal` has the last cell."""
@@ -140,7 +142,7 @@ def _banded_distance(rows: Column, columns: Column, band: int, limit: Column) ->
         def next_block(before: Column, start: Column) -> Column:
             def by_columns(nearby: Column) -> Column:
                 def step(last: Column, top: Column) -> Column:
-                    return let(_piece(columns, start + top), lambda one: next_column(last, nearby, top, one, goal))
+                    return bind(_piece(columns, start + top), lambda one: next_column(last, nearby, top, one, goal))
 
                 n_tops = F.least(n_columns - start, F.lit(_BLOCK_CHARS))
                 return F.aggregate(F.sequence(F.lit(0), n_tops - 1), before, step)
@@ -150,14 +152,14 @@ def _banded_distance(rows: Column, columns: Column, band: int, limit: Column) ->
             characters = F.transform(row_numbers, lambda row_no: F.when(row_no >= 0, _piece(rows, row_no)))
             matches = _piece(rows, first_row + before["valley"], _BLOCK_CHARS) == _piece(columns, start, _BLOCK_CHARS)
             stays = (before["distance"] > limit) | matches | (start == n_columns)
-            return F.when(stays, before).otherwise(let(characters, by_columns))
+            return F.when(stays, before).otherwise(bind(characters, by_columns))
 
         above_first_row = power_of_two(above) - 1
         first = state((1 << width) - 1 - above_first_row, above_first_row, F.abs(goal - above))
         return F.aggregate(F.sequence(F.lit(0), n_columns, F.lit(_BLOCK_CHARS)), first, next_block)["distance"]
 
     surplus = n_rows - n_columns
-    return let(F.shiftright(band - surplus, 1), lambda above: let(above + surplus, lambda goal: on_band(above, goal)))
+    return bind(F.shiftright(band - surplus, 1), lambda above: bind(above + surplus, lambda goal: on_band(above, goal)))
 
 
 def _any(*bits: Column) -> Column:

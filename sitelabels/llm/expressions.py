@@ -15,6 +15,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Like `let`, for inner loops: a fold over nothing hands the value to `body` without building any array."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all those before it, in a logarithmic number of passes."""
 

@@ -5,7 +5,7 @@ segment than there may be edits, so a near copy holds one of them untouched and
 by length class and not by length, and two lines meet in the class of the longer, so a line joins one or two only.
 
 The join first runs on hashes alone, and text is fetched only for the lines that share a segment. Near copies share
-many, so the smallest buckets are reduced to distinct pairs, and in the others a line tries the first entry first.
+many, so the smallest buckets are reduced to distinct pairs, and in large ones a line tries the first entry first.
 A bucket with too many entries then loses what all its lines share, and what is left is partitioned again.
 
 A replaced word may cost more edits than its line is allowed, so such copies are also found by hashes of the words.
@@ -27,6 +27,7 @@ from sitelabels.llm.edit_distance import (
     character_counts,
     common_prefix,
     count_difference,
+    last_bytes,
     within_edits,
 )
 from sitelabels.llm.expressions import let
@@ -38,6 +39,8 @@ _PLACE = [*IDENTITY, "line_no"]
 _DIGEST = ["digest_1", "digest_2"]
 # In buckets up to this size, verifying every candidate costs less than sketching the lines.
 _UNSKETCHED_ENTRIES = 4
+# Up to this size, trying a bucket's first entry apart saves less than it costs to verify the misses twice.
+_UNTRIED_ENTRIES = 16
 # The probes take several times the room of their text, so they are joined in this many passes, one after the other.
 _PASSES = 3
 # A hash join spares sorting the probes, but cannot spill. So there is a task for at most about this many entries.
@@ -172,9 +175,8 @@ def _with_codes(lines: DataFrame) -> DataFrame:
 
     Codes can be cut anywhere without being read from their start.
     """
-    raw = F.col("line").cast("binary")
-    last_bytes = F.regexp_replace(F.decode(raw, "ISO-8859-1"), r"[\xC0-\xFF][\x80-\xBF]*(?=[\x80-\xBF])", "")
-    codes = F.when(_is_wide(), F.encode(last_bytes, "ISO-8859-1")).otherwise(raw)
+    line = F.col("line")
+    codes = F.when(_is_wide(), F.encode(last_bytes(line), "ISO-8859-1")).otherwise(line.cast("binary"))
     return lines.withColumn("length", F.length("line")).withColumn("codes", codes)
 
 
@@ -229,8 +231,8 @@ def _with_one_word_replaced(fetched: DataFrame) -> DataFrame:
         .where("array_contains(sides, int(gap < middle))")
     )
     gapped = stage(gapped.select(*_PLACE, "digests.*"), "words")
-    firsts = gapped.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"))
-    return join_back(gapped, firsts, _DIGEST).where(F.struct(*_PLACE) > F.col("first"))
+    firsts = gapped.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"), F.expr("count(*) > 1 AS shared"))
+    return join_back(gapped, firsts.where("shared"), _DIGEST).where(F.struct(*_PLACE) > F.col("first"))
 
 
 def _segments(rows: DataFrame, text: str, parent_bucket: Column) -> DataFrame:
@@ -377,18 +379,22 @@ def _members_of_larger_buckets(fetched: DataFrame, rules: LineRules) -> DataFram
 
 
 def _settle_by_first_entry(members: DataFrame, rules: LineRules) -> tuple[DataFrame, DataFrame]:
-    """The lines that copy the first entry of one of their buckets, and the buckets in which others are `probing` on.
+    """The lines that copy the first entry of a `large` bucket, and the buckets in which others are `probing` on.
 
     Near copies of one line share most segments, so partitioning alone would multiply them and hardly part them.
     """
     place = F.struct(*_PLACE)
-    firsts = members.where("indexed").groupBy("bucket").agg(F.min(F.struct(place.alias("at"), "line")).alias("first"))
-    probes = join_back(members.where("probing"), firsts, ["bucket"]).where(place > F.col("first.at"))
+
+    def after_first(rows: DataFrame, *carry: str) -> DataFrame:
+        firsts = rows.where("indexed").groupBy("bucket").agg(F.min(F.struct(place.alias("at"), *carry)).alias("first"))
+        return join_back(rows.where("probing"), firsts, ["bucket"]).where(place > F.col("first.at"))
+
+    probes = after_first(members.where("large"), "line")
     tried = probes.groupBy(*_PLACE, "line").agg(F.collect_set("first.line").alias("others"))
     settled = tried.where(F.exists("others", lambda other: _is_near(F.col("line"), other, rules)))
     settled = stage(settled.select(*_PLACE, F.lit(True).alias("settled")), "settled")
 
-    open_buckets = probes.join(settled, _PLACE, "anti").select("bucket").distinct()
+    open_buckets = after_first(members).join(settled, _PLACE, "anti").select("bucket").distinct()
     unsettled = join_back(join_back(members, open_buckets, ["bucket"]), settled, _PLACE, "left")
     unsettled = unsettled.withColumn("probing", F.expr("probing AND settled IS NULL")).where("probing OR indexed")
     return settled, stage(unsettled.drop("settled"), "unsettled")
@@ -422,7 +428,8 @@ def _with_rest(members: DataFrame, text: str, bucket_size: Column, rules: LineRu
     """`rest` is the text without the segment if the bucket is to be partitioned again, and otherwise null."""
     is_crowded = (bucket_size > rules.bucket_limit) & (F.col("width") > 0)
     rest = F.when(is_crowded, F.overlay(text, F.lit(""), F.col("start") + 1, F.col("width")))
-    return members.select(*_PLACE, "line", "sketch", "bucket", "edits", "indexed", "probing", rest.alias("rest"))
+    large = (bucket_size > min(_UNTRIED_ENTRIES, rules.bucket_limit)).alias("large")
+    return members.select(*_PLACE, "line", "sketch", "bucket", "edits", "indexed", "probing", large, rest.alias("rest"))
 
 
 def _with_earlier_match(members: DataFrame, rules: LineRules) -> DataFrame:

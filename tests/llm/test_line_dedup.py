@@ -233,3 +233,27 @@ def test_long_lines_are_compared_without_being_taken_apart(spark):
     wrong = pairs.where(~is_close.eqNullSafe(F.levenshtein("a", "b") <= F.col("allowed")))
     assert wrong.collect() == []
     assert "split(" not in executed_plan(wrong)
+
+
+def test_small_buckets_are_verified_once(spark, monkeypatch):
+    staged = {}
+
+    def keep(rows, purpose):
+        staged[purpose] = stage(rows, purpose)
+        return staged[purpose]
+
+    monkeypatch.setattr(line_dedup, "stage", keep)
+    # Made-up variants of one line, some near to it and some not.
+    original = prose(random.Random(9), 60)
+    documents = [(n, original + str(n) * 4 * n) for n in range(8)]
+    assert_exact(frame(spark, documents), LineRules())
+    assert staged["settled"].isEmpty() and not staged["unsettled"].isEmpty()
+
+
+def test_characters_are_counted_without_being_taken_apart(spark):
+    # Made-up texts with characters of every width, and control characters.
+    texts = ["", "aAa\x00\x00 ", "é日😀\ufeff" * 3, "".join(map(chr, range(3000)))]
+    counted = frame(spark, enumerate(texts)).select("text", character_counts(F.col("text")))
+    expected = {text: [sum(ord(one) % 32 == group for one in text) for group in range(32)] for text in texts}
+    assert dict(counted.collect()) == expected
+    assert "split(" not in executed_plan(counted)
