refresh_label_table: stop rereading the delivery to plan each write

Symptom: A refresh read 145.6 million rows for a delivery of 6.9 million, because no filter reaches the files behind a stream's batch and every step that planned a write scanned them again.
Evidence: The event log shows 12 full scans of the batch; each stored table was counted, sampled for its cuts and sampled again by repartitionByRange before its one shuffle, and the labels were staged twice.
Fix: Stage the revisions once, and take a table's sizes, cuts and tasks from one sample of its keys, so the batch is read twice and an upsert reads its rows once before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4502 -> 2935 s, shuffle 8.10 -> 7.52 GB, spill 0.09 -> 0.00 GB, read 10.03 -> 3.65 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 575 -> 575 MB; at 6 GB of input CPU 21065 -> 14592 s, shuffle 49.36 -> 49.90 GB, spill 16.70 -> 17.59 GB, read 59.57 -> 22.05 GB, longest task 51 -> 75 s, peak JVM execution memory of a task 2483 -> 2550 MB; with hot keys, at 1 GB of input CPU 2886 -> 1857 s, shuffle 5.18 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 2.95 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 575 -> 575 MB.

@@ -9,7 +9,7 @@ from sitelabels.plans.loading.revisions import delivered_versions
 from sitelabels.plans.reports.stored import StoredLabels
 from sitelabels.sources.stored import PartitionedTable
 from sitelabels.sources.tables import Source, open_tables
-from sitelabels.sources.workspace import fresh_folder
+from sitelabels.sources.workspace import fresh_folder, stage
 from sitelabels.spec import VOLATILES, ReportSpec
 from sitelabels.streaming.sinks import fold_stream
 
@@ -35,10 +35,12 @@ def refresh_label_table(
                 changes = _label_changes(old, new).selectExpr("*", f"bigint({refresh_no}) AS refresh_no")
                 redraw.replace(changes, [refresh_no], refresh_no=refresh_no)
 
+        # No filter reaches the files behind a stream's batch, so every use of it reads all of them.
+        revisions = stage(batch.where("revision_id IS NOT NULL"), "revisions")
         if not stored.labels.exists():
-            stored.absorb(batch.where("revision_id IS NULL"))
-            batch = batch.where("revision_id IS NOT NULL")
-        stored.absorb(batch, list_changes)
+            stored.absorb(batch.where("revision_id IS NULL"), revisions=revisions.limit(0))
+            batch = revisions
+        stored.absorb(batch, list_changes, revisions)
         refreshes.append(refresh_no)
 
     refreshes: list[int] = []

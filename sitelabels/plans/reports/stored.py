@@ -53,15 +53,23 @@ class StoredLabels:
         slot_count = rows.agg(highest_slot("chem_cells")).first()[0]
         return fill_slots(rows, slot_count).select(*DETECTS_STYLE.header, *CELL_COLUMNS)
 
-    def absorb(self, batch: DataFrame, announce: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+    def absorb(
+        self,
+        batch: DataFrame,
+        announce: Callable[[DataFrame, DataFrame], None] | None = None,
+        revisions: DataFrame | None = None,
+    ) -> None:
         """Lay out anew the locations that a batch of versions touches. Batches may repeat and come in any order.
 
-        `announce` is shown the old and the new labels of those locations before the table changes.
+        `announce` is shown the old and the new labels of those locations before the table changes. A caller that
+        has the batch's `revisions` at hand passes them, which saves reading the batch a second time to find them.
         """
+        if revisions is None:
+            revisions = stage(batch.where("revision_id IS NOT NULL").select(*_VERSION), "revisions")
         screened = stages.screened(self.tables.substitute(results=batch.where("NOT is_deleted")), self.spec)
         listed = list_detects(screened).select(*_VERSION, *SAMPLE_HEADER, "entry", "detect_flag", "validated_yn")
         arrived = stage(listed, "arrived")
-        known = self._all_versions(batch, arrived)
+        known = self._all_versions(revisions, arrived)
         shown = known.where("shown_at IS NOT NULL").select("result_id", "shown_at.*")
         touched = materialize(shown.select(*LOCATION).distinct())
 
@@ -85,10 +93,10 @@ class StoredLabels:
 
         self.labels.update(touched, new, with_new_labels)
 
-    def _all_versions(self, batch: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _all_versions(self, revisions: DataFrame, arrived: DataFrame) -> DataFrame:
         """Record the batch, and return every known version of its results, perhaps more than once."""
         shown = arrived.select(*_VERSION, F.struct(*LOCATION).alias("shown_at"))
-        new = shown.unionByName(batch.where("revision_id IS NOT NULL").select(*_VERSION), allowMissingColumns=True)
+        new = shown.unionByName(revisions.select(*_VERSION), allowMissingColumns=True)
         had_versions = self.versions.exists()
         stored = self.versions.upsert(new, "result_id", _without_repeats)
         return materialize(stored.join(new, "result_id", "left_semi")) if had_versions else stored

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -16,8 +17,10 @@ from sitelabels.sources.workspace import ROWS_PER_TASK, materialize, stage
 ROWS_PER_RANGE = 2_000_000
 
 _LOWEST_KEY = -(2**63)
-# The cuts are placed by a sample of the keys. It decides only how even the ranges are.
+# Ranges are measured and cut by a sample of the keys. It decides only how even the ranges and their tasks are.
 _SAMPLED_KEYS_PER_RANGE = 2_000
+# Neighbouring ids have similar rows, which compress well together, so they go to tasks in blocks.
+_IDS_PER_BLOCK = 256
 
 
 class RangedTable:
@@ -45,18 +48,20 @@ class RangedTable:
 
     def ranges_of(self, rows: DataFrame) -> list[int]:
         """The ranges in which the rows' keys belong."""
-        return [start for (start,) in rows.select(self._range_start(self.storage.partitions())).distinct().collect()]
+        starts = rows.select(self._range_start(self.storage.partitions(), self.key))
+        return [start for (start,) in starts.distinct().collect()]
 
     def update(
         self, touched: DataFrame, like: DataFrame, revise: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> DataFrame:
         """Pass the ranges that hold the keys of `touched` through `revise`, and return their rows as stored anew.
 
-        If the table does not exist yet, `revise` gets no rows, with the columns of `like`.
+        If the table does not exist yet, `revise` gets no rows, with the columns of `like`. What it returns is read
+        twice, first for the keys alone.
         """
         ranges = self.ranges_of(touched) if self.exists() else [_LOWEST_KEY]
-        rows = stage(revise(self.read(ranges) if self.exists() else like.limit(0)), "revised")
-        ranges, _ = self._split_large(rows, ranges)
+        rows = revise(self.read(ranges) if self.exists() else like.limit(0))
+        ranges = self._split_large(rows, ranges)
         return self._write(by_folder(self._placed(rows, ranges), "range_start"), ranges, notes)
 
     def upsert(
@@ -71,38 +76,77 @@ class RangedTable:
         if self.exists():
             ranges = self.ranges_of(changes)
             rows = self.read(ranges).unionByName(changes, allowMissingColumns=True)
-        ranges, count = self._split_large(rows, ranges)
-        placed = self._placed(rows, ranges).repartitionByRange(count // ROWS_PER_TASK + 1, "range_start", id_column)
-        return self._write(settle(placed, Window.partitionBy("range_start", id_column)), ranges, notes)
+        sizes = self._split_large(rows, ranges)
+        same_id = Window.partitionBy("range_start", id_column, "task_no")
+        settled = settle(self._in_tasks(rows, sizes, id_column), same_id)
+        return self._write(settled.drop("task_no"), sizes, notes)
 
     def merge(self, changes: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame], **notes: Any) -> DataFrame:
         """`update` with `reduce_rows`, which leaves one row per key and must accept its own output."""
         if self.exists():
             changes = materialize(reduce_rows(changes))
-        return self.update(changes, changes, lambda stored: reduce_rows(stored.unionByName(changes)), **notes)
+
+        def with_changes(stored: DataFrame) -> DataFrame:
+            return stage(reduce_rows(stored.unionByName(changes)), "revised")
+
+        return self.update(changes, changes, with_changes, **notes)
 
     def _write(self, placed: DataFrame, ranges: Collection[int], notes: dict[str, Any]) -> DataFrame:
         self.storage.replace(placed, ranges, made_with=self.made_with, **notes)
         return self.read(ranges)
 
     def _placed(self, rows: DataFrame, ranges: Collection[int]) -> DataFrame:
-        return rows.withColumn("range_start", self._range_start(ranges))
+        return rows.withColumn("range_start", self._range_start(ranges, self.key))
+
+    def _in_tasks(self, rows: DataFrame, sizes: Mapping[int, int], id_column: str) -> DataFrame:
+        """Add `range_start`, and shuffle by `task_no`. Each range gets tasks of its own, as many as its size needs.
+
+        `repartitionByRange` would read all the rows once or twice more to find out what `sizes` already tells.
+        """
+        starts = _in_order(sizes)
+        counts = [sizes[start] // ROWS_PER_TASK + 1 if start in sizes else 0 for start in starts]
+        firsts = list(accumulate(counts, initial=0))
+        start, count, first = (F.get(long_array(values), F.col("range_no")) for values in (starts, counts, firsts))
+        task_no = first + F.pmod(F.hash(F.expr(f"{id_column} DIV {_IDS_PER_BLOCK}")), count)
+        numbered = rows.withColumn("range_no", _range_no(starts, self.key))
+        placed = numbered.withColumns({"range_start": start, "task_no": task_no.cast("int")}).drop("range_no")
+        return placed.repartitionById(max(sum(counts), 1), "task_no")
+
+    def _split_large(self, rows: DataFrame, ranges: Collection[int]) -> dict[int, int]:
+        """The ranges, with those that the rows would overfill cut into half-full ones, and about how many each gets.
+
+        The rows are read once, for a sample of their keys.
+        """
+        share = min(_SAMPLED_KEYS_PER_RANGE / ROWS_PER_RANGE, 1.0)
+        sampled = materialize(rows.select(self.key.alias("key")).sample(share, seed=0))
+
+        def placed_in(starts: Collection[int]) -> DataFrame:
+            return sampled.withColumn("range_start", self._range_start(starts, F.col("key")))
 
-    def _split_large(self, rows: DataFrame, ranges: Collection[int]) -> tuple[set[int], int]:
-        """The ranges, with those that the rows would overfill cut into half-full ones, and the number of rows."""
-        sizes = dict(self._placed(rows, ranges).groupBy("range_start").count().collect())
+        def sizes_of(starts: Collection[int]) -> dict[int, int]:
+            counts = dict(placed_in(starts).groupBy("range_start").count().collect())
+            return {start: round(counts.get(start, 0) / share) for start in starts}
+
+        sizes = sizes_of(ranges)
         large = {start: size for start, size in sizes.items() if size > ROWS_PER_RANGE}
-        cuts = set()
-        if large:
-            sampled = self._placed(rows.where(F.rand(0) < _SAMPLED_KEYS_PER_RANGE / ROWS_PER_RANGE), ranges)
-            keys = sampled.select("range_start", self.key.alias("key")).where(F.col("range_start").isin(*large))
-            sliced = keys.dropna().repartitionByRange(2 * sum(large.values()) // ROWS_PER_RANGE, "key")
-            lowest = sliced.groupBy("range_start", F.spark_partition_id()).agg(F.min("key")).collect()
-            firsts = sorted((start, key) for start, _, key in lowest)
-            cuts = {key for (before, _), (start, key) in zip(firsts, firsts[1:]) if before == start}
-        return {*ranges, *cuts}, sum(sizes.values())
-
-    def _range_start(self, starts: Collection[int]) -> Column:
-        later = sorted(set(starts) - {_LOWEST_KEY})
-        passed = count_below(long_array([start - 1 for start in later]), self.key) if later else F.lit(0)
-        return F.get(long_array([_LOWEST_KEY, *later]), passed)
+        if not large:
+            return sizes
+        keys = placed_in(ranges).where(F.col("range_start").isin(*large))
+        sliced = keys.dropna().repartitionByRange(2 * sum(large.values()) // ROWS_PER_RANGE, "key")
+        lowest = sliced.groupBy("range_start", F.spark_partition_id()).agg(F.min("key")).collect()
+        firsts = sorted((start, key) for start, _, key in lowest)
+        cuts = {key for (before, _), (start, key) in zip(firsts, firsts[1:]) if before == start}
+        return sizes_of({*ranges, *cuts})
+
+    def _range_start(self, starts: Collection[int], key: Column) -> Column:
+        return F.get(long_array(_in_order(starts)), _range_no(starts, key))
+
+
+def _in_order(starts: Collection[int]) -> list[int]:
+    return sorted({_LOWEST_KEY, *starts})
+
+
+def _range_no(starts: Collection[int], key: Column) -> Column:
+    """The place of a key's range in `_in_order(starts)`. A null key belongs to the lowest."""
+    later = _in_order(starts)[1:]
+    return count_below(long_array([start - 1 for start in later]), key) if later else F.lit(0)

@@ -13,6 +13,7 @@ import pytest
 
 from sitelabels import LabTables
 from sitelabels.operators.revisions import original_versions, revised_versions
+from sitelabels.plans.loading import refresh
 from sitelabels.plans.loading.duckdb_sql import MERGE_RESULT_REVISIONS_SQL
 from sitelabels.plans.loading.facility_store import load_facility_store, open_facility_store
 from sitelabels.plans.loading.intake import PASSED, QUARANTINED, load_revision_files, validate_results
@@ -29,6 +30,7 @@ from sitelabels.spec import VOLATILES
 from sitelabels.streaming.result_feed import stream_label_table
 from tests.support.compare import assert_same_rows, plain_read, rows_of, run_sql
 from tests.support.lab import Lab
+from tests.support.passes import watch_batches
 
 
 def test_one_site_can_be_reported_from_the_store(spark, awkward_data, output_dir):
@@ -204,6 +206,15 @@ def test_refresh_reports_what_to_redraw_and_is_repeatable(spark, lab, output_dir
     assert set(Path(output_dir, "labels").rglob("*")) == stored_files
 
 
+def test_a_refresh_reads_its_delivery_twice(spark, lab, output_dir, monkeypatch):
+    passes = watch_batches(monkeypatch, refresh)
+    for location in ("FIRST", "SECOND"):
+        lab.revise(lab.result(lab.sample(location=location), "A", "1"), "2020-01-01", result_text="2")
+        changes = refresh_label_table(spark, lab.write(), output_dir=output_dir)
+        assert rows_of(changes, "sys_loc_code") == [(location,)]
+    assert passes == [2, 2]
+
+
 @pytest.mark.parametrize("revised", [1, 4])
 def test_a_batch_lays_out_the_touched_locations_once(spark, lab, output_dir, revised):
     results = [lab.result(lab.sample(location=f"MW-{number}"), "A", "1") for number in range(5)]

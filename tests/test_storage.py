@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from sitelabels.sources.stored import PartitionedTable, store_table
 from sitelabels.sources.tables import MAX_CATALOGUE_ROWS, collect_catalogue
 from sitelabels.sources.workspace import shared_folder
 from tests.support.compare import plain_read, rows_of
+from tests.support.passes import counting_passes
 
 
 def numbered(spark, *rows):
@@ -100,6 +103,44 @@ def test_what_a_one_row_merge_rewrites_does_not_grow_with_the_table(spark, outpu
     assert rows_of(plain_read(spark, output_dir), "id", "n") == [(i, 3 if i == 7 else 1) for i in range(30_000)]
 
 
+def highest_of_each_id(rows, same_id):
+    return rows.withColumn("highest", F.max("n").over(same_id)).where("n = highest").drop("highest")
+
+
+def test_an_upsert_that_splits_its_range_reads_the_changes_twice(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 200)
+    monkeypatch.setattr(ranged, "ROWS_PER_TASK", 50)
+    changes, passes = counting_passes(spark.range(1000).withColumn("n", F.lit(1)))
+    RangedTable(spark, output_dir, "id").upsert(changes, "id", highest_of_each_id)
+    assert passes() == 2
+    assert rows_of(plain_read(spark, output_dir), "id") == [(i,) for i in range(1000)]
+
+
+def test_an_upsert_spreads_a_hot_key_over_tasks_in_one_shuffle(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 20_000)
+    monkeypatch.setattr(ranged, "ROWS_PER_TASK", 5_000)
+
+    def settle(rows, same_id):
+        settled = highest_of_each_id(rows, same_id)
+        assert settled._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        return settled
+
+    changes = spark.range(100_000).selectExpr("id", "IF(id % 2 = 0, 7, id) AS site", "1 AS n")
+    RangedTable(spark, output_dir, "site").upsert(changes, "id", settle)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(output_dir).rglob("*.parquet")]
+    assert sum(sizes) == 100_000 and max(sizes) < 10_000
+
+
+def test_an_upsert_keeps_null_keys_and_repeated_rows_and_takes_no_rows(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 10)
+    first = [(i, 1) for i in range(-20, 20)] + [(None, 1), (5, 1)]
+    for rows in ([], first, [(19, 2)], [], [(None, 2), (None, 2)]):
+        changes = spark.createDataFrame(rows, "id long, n int")
+        RangedTable(spark, output_dir, "id").upsert(changes, "id", highest_of_each_id)
+    expected = [(i, 1) for i in range(-20, 19)] + [(5, 1), (19, 2), (None, 2), (None, 2)]
+    assert Counter(rows_of(RangedTable(spark, output_dir, "id").read())) == Counter(expected)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
