merge_result_revisions: bound the rows that each task holds

Symptom: On large deliveries the merge spills, because a scan task takes millions of compressed rows and buffers them all once the shuffle has more partitions than Spark writes to directly (200, about 50 million results).
Evidence: With that threshold scaled to 20 for 6.9 million rows (local[8], 2 GB heap, event log), 220 of 267 MB were spilled by the scan feeding the shuffle, and the largest task, 537 MB, was outside that write; the plan also sorted every delivered id just to pick the withdrawals.
Fix: Copy the batch into files of at most 250,000 rows and read one file per task, size the shuffle of the revisions by their rows, and pick withdrawals by the ranges being rewritten instead of by a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3441 -> 1855 s, shuffle 2.83 -> 2.50 GB, spill 2.07 -> 0.00 GB, read 5.74 -> 1.81 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 906 -> 75 MB; at 6 GB of input CPU 13882 -> 9328 s, shuffle 16.95 -> 15.00 GB, spill 14.93 -> 0.00 GB, read 29.39 -> 10.85 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 906 -> 75 MB; with hot keys, at 1 GB of input CPU 2863 -> 1830 s, shuffle 2.95 -> 2.61 GB, spill 2.28 -> 0.00 GB, read 6.38 -> 1.98 GB, longest task 41 -> 32 s, peak JVM execution memory of a task 906 -> 75 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitelabels.operators.revisions import latest_versions, surviving_versions
 from sitelabels.sources.ranged import RangedTable
-from sitelabels.sources.workspace import materialize
+from sitelabels.sources.workspace import materialize, shuffling_for, staged_meanwhile, using_bounded_files
 
 
 class RevisedResults:
@@ -20,13 +20,34 @@ class RevisedResults:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self.spark = spark
         self.current = RangedTable(spark, f"{output_dir}/results", "result_id")
         self.withdrawals = RangedTable(spark, f"{output_dir}/withdrawals", "result_id")
 
     def merge(self, batch: DataFrame, **notes: Any) -> None:
-        """Merge a batch of versions. They may come in any order, and revisions may repeat."""
-        revisions = materialize(latest_versions(batch.where("revision_id IS NOT NULL")))
-        self.withdrawals.merge(revisions.where("is_deleted"), latest_versions)
-        withdrawn = self.withdrawals.read(self.withdrawals.ranges_of(batch)).join(batch, "result_id", "left_semi")
-        changes = batch.where("revision_id IS NULL").unionByName(revisions).unionByName(materialize(withdrawn))
-        self.current.upsert(changes, "result_id", surviving_versions, **notes)
+        """Merge a batch of versions. They may come in any order, and revisions may repeat.
+
+        The batch is first copied into files of bounded size, so that what a task holds does not depend on how the
+        delivery was cut into files.
+        """
+        # A stream's batch has a session of its own, while the stored tables are read through ours.
+        with (
+            using_bounded_files(self.spark),
+            using_bounded_files(batch.sparkSession),
+            staged_meanwhile(batch, "versions") as versions,
+        ):
+            revised = versions.where("revision_id IS NOT NULL")
+            with shuffling_for(revised):
+                revisions = materialize(latest_versions(revised))
+            self.withdrawals.merge(revisions.where("is_deleted"), latest_versions)
+            withdrawn = materialize(self._withdrawals_near(versions))
+            changes = versions.where("revision_id IS NULL").unionByName(revisions).unionByName(withdrawn)
+            self.current.upsert(changes, "result_id", surviving_versions, **notes)
+
+    def _withdrawals_near(self, versions: DataFrame) -> DataFrame:
+        """The withdrawals of the versions' results, among others in the ranges that are rewritten anyway.
+
+        Applying the others again changes nothing, and leaving them out would take a sort of every delivered id.
+        """
+        withdrawn = self.withdrawals.read(self.withdrawals.ranges_of(versions)).where("result_id IS NOT NULL")
+        return self.current.in_ranges(withdrawn, self.current.ranges_of(versions))

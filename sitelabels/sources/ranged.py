@@ -51,6 +51,10 @@ class RangedTable:
         starts = rows.select(self._range_start(self.storage.partitions(), self.key))
         return [start for (start,) in starts.distinct().collect()]
 
+    def in_ranges(self, rows: DataFrame, ranges: Collection[int]) -> DataFrame:
+        """The rows whose keys belong in the given ranges."""
+        return rows.where(self._range_start(self.storage.partitions(), self.key).isin(list(ranges)))
+
     def update(
         self, touched: DataFrame, like: DataFrame, revise: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> DataFrame:

@@ -76,6 +76,25 @@ def shuffling_into(spark: SparkSession, tasks: int) -> AbstractContextManager[No
     return _with_settings(spark, settings)
 
 
+def shuffling_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """`shuffling_into` as many tasks as it takes to hold the rows in memory, and at least one for each core."""
+    spark = rows.sparkSession
+    return shuffling_into(spark, max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1))
+
+
+def using_bounded_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write files of at most `ROWS_PER_TASK` rows inside, and read every file in a task of its own.
+
+    Spark fills a scan's tasks by compressed bytes, which can be millions of rows. A task holds them all in memory
+    if it sorts them, or if it feeds a shuffle with more partitions than `spark.shuffle.sort.bypassMergeThreshold`.
+    """
+    settings = {
+        "spark.sql.files.maxRecordsPerFile": str(ROWS_PER_TASK),
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+    }
+    return _with_settings(spark, settings)
+
+
 @contextmanager
 def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in settings}

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sitelabels import LabTables
 from sitelabels.operators.revisions import original_versions, revised_versions
@@ -166,6 +167,47 @@ def test_a_large_delivery_is_split_into_ranges_before_it_is_written(spark, lab,
     assert not Path(output_dir, "_replaced").exists()
 
 
+def test_no_task_of_a_merge_holds_a_whole_delivery(spark, lab, output_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "ROWS_PER_TASK", 25)
+    split_large, largest = ranged.RangedTable._split_large, []
+
+    def measure_tasks(table, rows, ranges):
+        largest.append(max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()))
+        return split_large(table, rows, ranges)
+
+    monkeypatch.setattr(ranged.RangedTable, "_split_large", measure_tasks)
+    sample, earlier = lab.sample(), spark.conf.get("spark.sql.files.openCostInBytes")
+    for _ in range(2):
+        results = [lab.result(sample, "A", "1") for _ in range(150)]
+        lab.revise(results[0], "2020-01-01", "delete")
+        for result in results[1:60]:
+            lab.revise(result, "2020-01-01", result_text="2")
+        merged = merge_result_revisions(spark, lab.write(), output_dir)
+    assert_same_rows(merged, run_sql(MERGE_RESULT_REVISIONS_SQL, lab.folder))
+    assert max(largest) <= 2 * workspace.ROWS_PER_TASK
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == earlier
+
+
+def test_earlier_withdrawals_leave_other_results_and_ranges_alone(spark, lab, output_dir, monkeypatch):
+    monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 20)
+    sample = lab.sample()
+    results = [lab.result(sample, "A", "1") for _ in range(40)]
+    revived, repeated, corrected, distant = *results[:3], results[-1]
+    lab.add("results", **repeated)
+    for result in (revived, distant, corrected | {"result_id": None}):
+        lab.revise(result, "2020-02-01", "delete")
+    merge_result_revisions(spark, lab.write(), output_dir)
+    lab.revise(revived, "2020-03-01", result_text="revived")
+    merge_result_revisions(spark, lab.write(), output_dir)
+    lab.revise(corrected, "2020-01-01", result_text="corrected")
+    lab.revise(corrected, "2020-01-01", result_id=None, result_text="without id")
+
+    merged = merge_result_revisions(spark, lab.write(), output_dir)
+    assert rows_of(merged, "result_text") == [("1",)] * 38 + [("corrected",), ("revived",), ("without id",)]
+    replaced = [list(folder.glob("range_start=*")) for folder in Path(output_dir, "_replaced").glob("results-*")]
+    assert list(map(len, replaced)) == [1, 1]
+
+
 def test_an_older_put_arriving_late_does_not_revive_a_result(spark, lab, output_dir):
     withdrawn = lab.result(lab.sample(), "A", "1")
     corrected = lab.result(lab.sample(), "A", "2", loaded_at=datetime(2030, 1, 1))
