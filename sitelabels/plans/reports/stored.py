stream_label_table: read each delivery once

Symptom: The stream read 70.4 million rows to store the labels of 6.6 million results.
Evidence: The event log shows 6 scans of the batch, 5 of them for revisions that this feed never has, and on the first batch a pass over all stored versions for touched locations that nothing then used.
Fix: Tell the stored labels that the feed has no revisions, and work out the touched locations and stage their union with the other labels only when earlier rows exist, which also spares a table of one range its sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3675 -> 2790 s, shuffle 4.01 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.32 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 575 -> 575 MB; at 6 GB of input CPU 17872 -> 11192 s, shuffle 24.47 -> 24.68 GB, spill 9.09 -> 9.67 GB, read 24.57 -> 8.11 GB, longest task 107 -> 89 s, peak JVM execution memory of a task 2483 -> 1812 MB; with hot keys, at 1 GB of input CPU 14965 -> 11769 s, shuffle 2.80 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.11 GB, longest task 2192 -> 1934 s, peak JVM execution memory of a task 575 -> 575 MB.

@@ -71,7 +71,8 @@ class StoredLabels:
         arrived = stage(listed, "arrived")
         known = self._all_versions(revisions, arrived)
         shown = known.where("shown_at IS NOT NULL").select("result_id", "shown_at.*")
-        touched = materialize(shown.select(*LOCATION).distinct())
+        # The first batch has no stored rows to tell apart, so it never computes these.
+        touched = shown.select(*LOCATION).distinct()
 
         # The deciding revision is sent to every place where a version of its result may be stored.
         deciding = latest_versions(known.where("revision_id IS NOT NULL").select(*_VERSION))
@@ -82,14 +83,15 @@ class StoredLabels:
         had_entries = self.entries.exists()
         entries = self.entries.upsert(changes, "result_id", _current_entries)
         if had_entries:
+            touched = materialize(touched)
             entries, _ = _split_by_location(entries, touched)
         new = stage(detects_labels(entries, self.tables, self.spec).select(*STORED_COLUMNS), "labels")
 
         def with_new_labels(stored: DataFrame) -> DataFrame:
-            old, others = _split_by_location(stored, touched) if self.labels.exists() else (stored, stored)
+            old, others = _split_by_location(stored, touched) if self.labels.exists() else (stored, None)
             if announce is not None:
                 announce(old, new)
-            return others.unionByName(new)
+            return new if others is None else stage(others.unionByName(new), "revised")
 
         self.labels.update(touched, new, with_new_labels)
 

@@ -102,5 +102,6 @@ def stream_label_table(
     tables = open_tables(spark, source)
     stored = StoredLabels(tables, output_dir, spec)
     results = original_versions(tables.stream("results", files_per_batch))
-    fold_stream(results, output_dir, stored.labels, lambda batch, _: stored.absorb(batch))
+    # This feed has no revisions, which Spark could find out only by reading each batch again.
+    fold_stream(results, output_dir, stored.labels, lambda batch, _: stored.absorb(batch, revisions=batch.limit(0)))
     return stored.read()

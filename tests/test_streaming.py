@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from sitelabels.sources import ranged
 from sitelabels.sources.stored import PartitionedTable
-from sitelabels.streaming import duckdb_sql
+from sitelabels.streaming import duckdb_sql, result_feed
 from sitelabels.streaming.result_feed import stream_exceedance_alerts, stream_label_table, stream_sample_status
 from sitelabels.streaming.revision_feed import stream_latest_revisions, stream_revision_activity, stream_validation_lag
 from tests.support.awkward import awkward_lab
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.passes import watch_batches
 
 DELIVERIES = 3
 
@@ -71,6 +72,17 @@ def test_a_stop_around_the_commit_neither_loses_nor_doubles(
     assert_same_rows(job(spark, awkward_data, output_dir=output_dir), final_rows(job, awkward_data))
 
 
+def test_the_label_stream_reads_each_delivery_once(spark, lab, output_dir, monkeypatch):
+    passes = watch_batches(monkeypatch, result_feed)
+    placed, unplaced = lab.sample("PLACED"), lab.sample("UNPLACED", location=None)
+    for cas_rn, text in (("A", "1"), ("B", None)):
+        lab.result(unplaced, cas_rn, text)
+        lab.add("results", **lab.result(placed, cas_rn, "2"))
+        labels = stream_label_table(spark, lab.write(), output_dir=output_dir)
+    assert passes == [1, 1]
+    assert rows_of(labels, "sys_sample_code", "label_cells") == [("PLACED", ["2", "2"]), ("UNPLACED", ["1", ""])]
+
+
 def test_a_late_detect_relabels_its_location_and_leaves_other_ranges_alone(spark, lab, output_dir, monkeypatch):
     monkeypatch.setattr(ranged, "ROWS_PER_RANGE", 10)
     clean = lab.sample("CLEAN")
